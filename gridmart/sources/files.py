@@ -1,0 +1,39 @@
+"""Listing and small files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """Access to paths below ``root`` through Hadoop, with the session's own credentials.
+
+    PySpark has no public API for this, so the calls into the JVM are confined to this class.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._root = root
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(configuration)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a relative pattern."""
+        literal_root = re.sub(r"([*?\[\]{}])", r"\\\1", self._root)
+        matches = self._system.globStatus(self._path(f"{literal_root}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        paths = [matches[index].getPath().toString() for index in range(len(matches))]
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(f"{self._root}/{path}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file, failing if it exists."""
+        overwrite = False
+        with closing(self._system.create(self._path(f"{self._root}/{path}"), overwrite)) as stream:
+            stream.write(text.encode())
