@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from gridmart.operators.cleanse import union_all
 from gridmart.operators.groups import first_rows
+from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import ENTRY
 
-LAPS_PER_BLOCK = 4096
-
 # percentile_approx is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 1000
 
@@ -52,54 +51,48 @@ def entry_reconciliation(source: Tables) -> DataFrame:
     return entries.withColumn("verdict", verdict).drop("has_result")
 
 
-def stints(source: Tables, laps_per_block: int = LAPS_PER_BLOCK) -> DataFrame:
-    """Each entry's pace between pit stops. The lap on which a driver stops ends the stint.
-
-    Stops are counted along blocks of lap numbers, and the stops of earlier blocks are added
-    afterwards. A real race is one block, but no entry can be too long for a task.
-    """
-    block = F.floor(F.col("lap") / laps_per_block).alias("block")
-    laps = source["lap_times"].select(*ENTRY, block, "lap", "time_ms", F.lit(0).alias("is_stop"))
-    stops = source["pit_stops"].where("lap IS NOT NULL")
-    stops = stops.select(*ENTRY, block, "lap", F.lit(1).alias("is_stop"))
-
-    in_block = Window.partitionBy(*ENTRY, "block").orderBy("lap", "is_stop")
-    pieces = (
-        union_all([laps, stops])
-        .withColumn("stops_in_block", F.sum("is_stop").over(in_block))
-        .where("is_stop = 0")
-        .groupBy(*ENTRY, "block", "stops_in_block")
+def stints(source: Tables) -> DataFrame:
+    """Each entry's pace between pit stops. The lap on which a driver stops ends the stint."""
+    laps = in_blocks(source["lap_times"], "lap")
+    stops = in_blocks(source["pit_stops"].where("lap IS NOT NULL"), "lap")
+    in_stretch = "(after_lap IS NULL OR lap > after_lap) AND (to_lap IS NULL OR lap <= to_lap)"
+    return (
+        join_per_block(laps, _stretches(laps, stops), ENTRY, "inner")
+        .where(in_stretch)
+        .groupBy(*ENTRY, "stint_no")
         .agg(
             F.min("lap").alias("first_lap"),
             F.max("lap").alias("last_lap"),
             F.count("*").alias("lap_count"),
             F.min("time_ms").alias("best_lap_ms"),
-            F.sum("time_ms").alias("total_ms"),
-            F.count("time_ms").alias("timed_laps"),
-        )
-    )
-    stint_no = F.expr("CAST(1 + coalesce(earlier_stops, 0) + stops_in_block AS INT) AS stint_no")
-    return (
-        pieces.join(_stops_before_blocks(laps, stops), [*ENTRY, "block"], "left")
-        .groupBy(*ENTRY, stint_no)
-        .agg(
-            F.min("first_lap").alias("first_lap"),
-            F.max("last_lap").alias("last_lap"),
-            F.sum("lap_count").alias("lap_count"),
-            F.min("best_lap_ms").alias("best_lap_ms"),
-            F.expr("try_divide(sum(total_ms), sum(timed_laps)) / 1000 AS avg_lap_seconds"),
+            F.expr("try_divide(sum(time_ms), count(time_ms)) / 1000 AS avg_lap_seconds"),
         )
     )
 
 
-def _stops_before_blocks(laps: DataFrame, stops: DataFrame) -> DataFrame:
-    """The blocks that follow a stop in an earlier block, with the number of such stops."""
-    columns = [*ENTRY, "block", "is_stop"]
-    events = laps.select(*columns).distinct().unionByName(stops.select(*columns))
-    blocks = events.groupBy(*ENTRY, "block").agg(F.sum("is_stop").alias("stops"))
-    so_far = F.sum("stops").over(Window.partitionBy(*ENTRY).orderBy("block"))
-    earlier = blocks.select(*ENTRY, "block", (so_far - F.col("stops")).alias("earlier_stops"))
-    return earlier.where("earlier_stops > 0")
+def _stretches(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Cut each block of laps at its stops, and give every stretch its stint number.
+
+    Stops are counted within their block and then from block to block, so no window holds more
+    than a block's laps or an entry's blocks. A null bound is the block's start or end.
+    """
+    block = [*ENTRY, BLOCK]
+    block_ends = laps.select(*block).distinct()
+    cuts = union_all([stops.select(*block, "lap"), block_ends])
+    cuts = cuts.groupBy(*block, "lap").agg(F.count("lap").alias("stops"))
+
+    totals = cuts.groupBy(*block).agg(F.sum("stops").alias("stops"))
+    so_far = F.sum("stops").over(Window.partitionBy(*ENTRY).orderBy(BLOCK))
+    starts = totals.select(*block, (1 + so_far - F.col("stops")).alias("first_stint"))
+
+    along_block = Window.partitionBy(*block).orderBy(F.asc_nulls_last("lap"))
+    stint_no = F.col("first_stint") + F.sum("stops").over(along_block) - F.col("stops")
+    return cuts.join(starts, block).select(
+        *block,
+        F.lag("lap").over(along_block).alias("after_lap"),
+        F.col("lap").alias("to_lap"),
+        stint_no.cast("int").alias("stint_no"),
+    )
 
 
 def lap_time_percentiles(source: Tables) -> DataFrame:
@@ -107,7 +100,7 @@ def lap_time_percentiles(source: Tables) -> DataFrame:
 
     Unlike the mean, they are not distorted by the very long laps of a halted race.
     """
-    timed = _at_venues(source["lap_times"].where("time_ms IS NOT NULL"), source)
+    timed = _timed_laps_at_venues(source)
     percents = (10, 50, 90)
     quantiles = F.percentile_approx("time_ms", [p / 100 for p in percents], PERCENTILE_ACCURACY)
     return timed.groupBy(*_VENUE).agg(
@@ -121,11 +114,12 @@ def lap_time_trend(source: Tables) -> DataFrame:
 
     The opening lap and laps with a pit stop are slow for other reasons, and are left out.
     """
-    timed = source["lap_times"].where("time_ms IS NOT NULL AND lap > 1")
-    racing = timed.join(source["pit_stops"], [*ENTRY, "lap"], "left_anti")
+    stops = in_blocks(source["pit_stops"], "lap").groupBy(*ENTRY, BLOCK)
+    stop_laps = stops.agg(F.collect_set("lap").alias("stop_laps"))
     has_a_line = F.min("lap") < F.max("lap")
     return (
-        _at_venues(racing, source)
+        join_per_block(_timed_laps_at_venues(source), stop_laps, ENTRY, "left")
+        .where("lap > 1 AND array_contains(stop_laps, lap) IS NOT TRUE")
         .groupBy(*_VENUE)
         .agg(
             F.count("*").alias("lap_count"),
@@ -135,5 +129,8 @@ def lap_time_trend(source: Tables) -> DataFrame:
     )
 
 
-def _at_venues(laps: DataFrame, source: Tables) -> DataFrame:
-    return laps.join(source["races"].select("race_id", *_VENUE), "race_id")
+def _timed_laps_at_venues(source: Tables) -> DataFrame:
+    laps = in_blocks(source["lap_times"], "lap")
+    venues = source["races"].select("race_id", *_VENUE)
+    blocks = laps.select(*ENTRY, BLOCK).distinct().join(venues, "race_id")
+    return join_per_block(laps, blocks, ENTRY, "inner").where("time_ms IS NOT NULL")

@@ -30,7 +30,7 @@ def lap_pace_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct drivers and entries with timed laps per season, decade and in all."""
-    return participation.distinct_participants(read_source(spark, folder))
+    return participation.distinct_participants(read_source(spark, folder, keep_lap_copies=True))
 
 
 def teammate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,13 @@ def teammate_groups(results: DataFrame) -> DataFrame:
     """
     entries = results.select(*_LINE_UP, "driver_id")
     seats = entries.dropna()
-    linked = attach_aggregates(seats, seats, _LINE_UP, anchor=F.min("driver_id"))
+    linked = attach_aggregates(seats, seats, _LINE_UP, anchor="min(driver_id)")
     alone = entries.where("driver_id IS NOT NULL").selectExpr("driver_id", "driver_id AS anchor")
     edges = materialize(linked.select(*alone.columns).unionByName(alone).distinct())
 
     members = connected_components(edges)
     groups = attach_aggregates(
-        members, members, ["component"], group_id=F.min("node"), group_size=F.count("*")
+        members, members, ["component"], group_id="min(node)", group_size="count(*)"
     )
     return groups.selectExpr("node AS driver_id", "group_id", "group_size")
 

@@ -47,8 +47,8 @@ def starting_conditions(source: Tables) -> DataFrame:
     starts = source["results"].join(races, "race_id").withColumn("is_win", flag(IS_WIN))
     qualified = source["qualifying"].where("quali_position > 0")
 
-    rows = attach_aggregates(starts, source["results"], ["race_id"], field_size=F.count("*"))
-    rows = attach_aggregates(rows, qualified, ENTRY, quali_position=F.min("quali_position"))
+    rows = attach_aggregates(starts, source["results"], ["race_id"], field_size="count(*)")
+    rows = attach_aggregates(rows, qualified, ENTRY, quali_position="min(quali_position)")
     for member, name in (("driver_id", "driver_form"), ("constructor_id", "team_form")):
         rows = rows.join(_form(starts, member, name), [member, "race_date"], "left")
     rows = rows.fillna(0.0, ["driver_form", "team_form"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def look_up(value: Column, table: Mapping[str, str | int], default: str | None = None) -> Column:
+def look_up(value: Column, table: Mapping[str, str], default: str | None = None) -> Column:
     """The table's entry for the exact value, else ``default``.
 
     The table becomes a constant of the plan, so no join is needed.
     """
-    entries = F.create_map(*[F.lit(item) for entry in table.items() for item in entry])
+    entries = F.from_json(F.lit(json.dumps(dict(table))), "map<string, string>")
     return F.coalesce(F.try_element_at(entries, value), F.lit(default))
 
 

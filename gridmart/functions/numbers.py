@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 def flag(condition: Column | str) -> Column:
     """1 where the condition (a column or SQL text) holds; 0 where it is false or null."""
-    holds = F.expr(condition) if isinstance(condition, str) else condition
-    return F.when(holds, 1).otherwise(0)
+    if isinstance(condition, str):
+        return F.expr(f"IF({condition}, 1, 0)")
+    return F.when(condition, 1).otherwise(0)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, sql_type: str) -> Column:

@@ -24,18 +24,14 @@ def changed_rows(
     no change can hide behind a collision. Adds ``change_type`` (new or changed), the names of the
     ``changed_columns``, and the stored row's ``keep_stored`` columns.
     """
-    before = stored.select(*keys, *keep_stored, F.struct(*columns).alias("_before"))
-    is_new = F.isnull("_before")
-    names = [
-        F.expr(f"IF(_before IS NULL OR {name} <=> _before.{name}, NULL, '{name}')")
-        for name in columns
-    ]
-    return (
-        incoming.join(before, list(keys), "left")
-        .where(~F.struct(*columns).eqNullSafe(F.col("_before")))
-        .withColumn("change_type", F.when(is_new, NEW).otherwise(CHANGED))
-        .withColumn("changed_columns", F.array_compact(F.array(*names)))
-        .drop("_before")
+    values = f"struct({', '.join(columns)})"
+    before = stored.selectExpr(*keys, *keep_stored, f"{values} AS _before")
+    names = [f"IF(_before IS NULL OR {name} <=> _before.{name}, NULL, '{name}')" for name in columns]
+    differing = incoming.join(before, list(keys), "left").where(f"NOT {values} <=> _before")
+    return differing.selectExpr(
+        "* EXCEPT (_before)",
+        f"IF(_before IS NULL, '{NEW}', '{CHANGED}') AS change_type",
+        f"array_compact(array({', '.join(names)})) AS changed_columns",
     )
 
 
@@ -46,8 +42,8 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame | None, grain: Sequence[s
     """
     if stored is None:
         return incoming
-    unseen = incoming.join(stored.select(*grain), list(grain), "left_anti")
-    return unseen.select(*incoming.columns)
+    unseen = incoming.join(stored, list(grain), "left_anti")
+    return unseen.selectExpr(*incoming.columns)
 
 
 def merge_snapshot(

@@ -55,13 +55,10 @@ def column_violations(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values of ``keys`` that several rows hold, with ``row_count``. Null keys are left out."""
-    counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counted.where("row_count > 1")
-
+    """The values of ``keys`` that several rows hold; those with a null are left out.
 
-def conflicting_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``repeated_keys`` plus ``distinct_rows``, which tells plain copies from real conflicts."""
+    ``row_count`` and ``distinct_rows`` tell plain copies from real conflicts.
+    """
     copies = rows.dropna(subset=list(keys)).groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
     counted = copies.groupBy(*keys).agg(
         F.sum("_rows").alias("row_count"), F.count("*").alias("distinct_rows")
@@ -90,17 +87,20 @@ def missing_parents(children: Tables, parents: Tables, nulls_pass: bool = True)
     )
 
 
-def orphan_count(child: DataFrame, parents: Tables) -> DataFrame:
-    """One row with the number of ``orphan_rows``: those with any foreign key that has no parent.
+def orphan_counts(children: Tables, parents: Tables) -> DataFrame:
+    """Per non-empty ``table_name``, its ``row_count`` and its ``orphan_rows``.
 
-    ``parents`` maps each foreign key column to a table in which that column is unique.
+    An orphan has at least one foreign key without a parent; a null passes. The children hold only
+    foreign key columns, and ``parents`` maps each of those to a table in which it is unique.
     """
-    combinations = child.groupBy(*parents).count()
+    combinations = union_tagged(children, "table_name").groupBy("table_name", *parents).count()
     for column, parent in parents.items():
         defined = parent.selectExpr(column, f"true AS _has_{column}")
         combinations = combinations.join(defined, column, "left")
-    is_orphan = " OR ".join(f"({column} IS NOT NULL AND _has_{column} IS NULL)" for column in parents)
-    return combinations.where(is_orphan).agg(F.expr("coalesce(sum(count), 0) AS orphan_rows"))
+    is_orphan = " OR ".join(f"({name} IS NOT NULL AND _has_{name} IS NULL)" for name in parents)
+    return combinations.groupBy("table_name").agg(
+        F.expr("sum(count) AS row_count"), F.expr(f"sum(IF({is_orphan}, count, 0)) AS orphan_rows")
+    )
 
 
 def members_with_several_parents(links: DataFrame, member: str, parent: str) -> DataFrame:
@@ -121,22 +121,18 @@ def table_counts(tables: Tables, /, **conditions: Mapping[str, str]) -> DataFram
     Each keyword adds a column that counts the rows meeting a SQL condition, given per table. The
     column is null for tables without a condition.
     """
+    counted = {"row_count": dict.fromkeys(tables, "true"), **conditions}
+
+    def marks(table: str, mark: str) -> list[str]:
+        tests = [by_table.get(table) for by_table in counted.values()]
+        return [f"'{table}'", *(mark.format(test) if test else "INT(NULL)" for test in tests)]
+
+    # A row of zeros for each table keeps the empty ones in the result.
     spark = next(iter(tables.values())).sparkSession
-    one_row = spark.range(0, 1, numPartitions=1)
-    parts = []
-    for table, rows in tables.items():
-        tests = {name: by_table[table] for name, by_table in conditions.items() if table in by_table}
-        tests["row_count"] = "true"
-        label = F.lit(table).alias("table_name")
-        ones = [F.expr(f"IF({test}, 1, 0) AS {name}") for name, test in tests.items()]
-        zeros = [F.expr(f"0 AS {name}") for name in tests]
-        parts += [rows.select(label, *ones), one_row.select(label, *zeros)]
-    stacked = union_all(parts)
-    sums = [
-        F.expr(f"sum({name if name in stacked.columns else 'CAST(NULL AS INT)'}) AS {name}")
-        for name in ("row_count", *conditions)
-    ]
-    return stacked.groupBy("table_name").agg(*sums)
+    zeros = spark.sql("VALUES " + ", ".join(f"({', '.join(marks(name, '0'))})" for name in tables))
+    ones = [rows.selectExpr(*marks(name, "IF({}, 1, 0)")) for name, rows in tables.items()]
+    stacked = union_all(part.toDF("table_name", *counted) for part in (zeros, *ones))
+    return stacked.groupBy("table_name").sum(*counted).toDF("table_name", *counted)
 
 
 def verdict(expected: str, loaded: str) -> Column:

@@ -59,7 +59,12 @@ def clean_and_cast(
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    parts = list(tables)
+    if len(parts) < 2:
+        return parts[0]
+    # Halving keeps the plan shallow; Spark analyzes it anew for every union.
+    middle = len(parts) // 2
+    return union_all(parts[:middle]).unionByName(union_all(parts[middle:]), allowMissingColumns=True)
 
 
 def union_tagged(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

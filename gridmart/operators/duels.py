@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.groups import summarize
-from gridmart.session import in_parallel, materialize
+from gridmart.session import materialize
 
-# Iterations that run as one plan before the ratings are stored and checked.
-_STEPS_PER_CHECK = 6
+# Steps that run as one plan before the ratings are stored and checked.
+_STEPS_PER_CHECK = 5
+
+# A node of the duel graph is a player or a pool of duels.
+_NODE = ["is_pool", "id"]
+_TARGET = ["to_pool", "to_id"]
 
 
 def duel_ratings(
@@ -28,73 +32,96 @@ def duel_ratings(
     player hands its rating to those it lost to, in proportion to the losses, or to everyone if it
     never lost. Ratings average 1, and each is within the relative ``tolerance`` of the solution.
     """
-    places = materialize(places.select(*contest, F.col(player).alias("player"), place))
-    seats = materialize(_pool_seats(places, contest, place))
-    every_player = places.selectExpr("player", "false AS lost", "0L AS duels")
-    records = materialize(
-        seats.select(*every_player.columns)
-        .unionByName(every_player)
-        .groupBy("player")
-        .agg(
-            F.expr("sum(IF(lost, 0, duels)) AS duel_wins"),
-            F.expr("sum(IF(lost, duels, 0)) AS duel_losses"),
-        )
-    )
-    payers = seats.where("lost").join(records, "player").select("player", "pool", "duel_losses")
-    receivers = seats.where("NOT lost").select("pool", "player", "times")
-    payers, receivers = in_parallel(places.sparkSession, materialize, [payers, receivers])
-
-    def step(ratings: DataFrame) -> DataFrame:
-        pots = summarize(ratings.join(payers, "player"), ["pool"], pot=F.expr("sum(rating / duel_losses)"))
-        won = pots.join(receivers, "pool").selectExpr("player", f"{damping}D * pot * times AS part")
-        base = records.select("player", F.lit(1 - damping).alias("part"))
-        return summarize(won.unionByName(base), ["player"], rating=F.sum("part"))
-
-    # What unbeaten players hand to everyone only scales all ratings alike, so it is left out here
-    # and made up for by the division below. If no rating moves by more than e * (1 - damping) in a
-    # step, all are within the fraction e of their limit; the division can double that error.
-    settled = (1 - damping) * tolerance / (2 + tolerance)
-    ratings = records.select("player", F.lit(1.0).alias("rating"))
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    places = materialize(places.selectExpr(*contest, f"{player} AS player", f"{place} AS place"))
+    links = materialize(_loser_to_winner_links(places, contest))
+    ends = links.selectExpr("stack(2, is_pool, id, 0L, duels, to_pool, to_id, duels, 0L)")
+    ends = ends.union(places.selectExpr("false", "player", "0L", "0L")).toDF(*_NODE, "won", "lost")
+    records = materialize(summarize(ends, _NODE, duel_wins="sum(won)", duel_losses="sum(lost)"))
+
+    # Every node also has a weightless edge to itself, along which it keeps its last values.
+    share = f"IF(is_pool, 1D, {damping}D) * duels / duel_losses AS share"
+    edges = links.join(records, _NODE).selectExpr(*_NODE, *_TARGET, share)
+    edges = materialize(edges.union(records.selectExpr(*_NODE, *_NODE, "NULL")))
+
+    ratings, mean = _settled_ratings(records.select(*_NODE), edges, 1 - damping, tolerance)
+    players = records.join(ratings, _NODE).where("NOT is_pool")
+    rating = (F.col("rating") / F.lit(mean)).alias("rating")
+    return players.select(F.col("id").alias(player), "duel_wins", "duel_losses", rating)
+
+
+def _settled_ratings(
+    nodes: DataFrame, edges: DataFrame, base: float, tolerance: float
+) -> tuple[DataFrame, float | None]:
+    """Iterate until the ratings are provably close enough; return them and the players' mean.
+
+    What unbeaten players hand to everyone scales all ratings alike, so it is left out here, and
+    dividing by the mean makes up for it. If no player moved by more than ``e * base`` in the last
+    two steps (a pool takes two to cross), all are within the fraction ``2 e`` of their limit. The
+    division can double that again.
+    """
+    allowed_move = base * tolerance / (2 + tolerance) / 2
+    ratings = nodes.selectExpr(*_NODE, "IF(is_pool, 0D, 1D) AS rating", "0D AS previous")
     while True:
-        for _ in range(_STEPS_PER_CHECK - 1):
-            ratings = step(ratings)
-        previous = materialize(ratings)
-        ratings = materialize(step(previous))
-        moves = ratings.join(previous.toDF("player", "previous"), "player")
-        largest_move, mean = moves.selectExpr("max(abs(rating - previous))", "avg(rating)").first()
-        if largest_move is None or largest_move <= settled:
-            break
-    rated = records.join(ratings.withColumn("rating", F.col("rating") / F.lit(mean)), "player")
-    return rated.withColumnRenamed("player", player)
-
-
-def _pool_seats(places: DataFrame, contest: Sequence[str], place: str) -> DataFrame:
-    """Describe all duels by pools, in each of which all the losers lost to all the winners.
-
-    A contest's range of places is halved again and again, and each split is a pool. Any two places
-    are parted by exactly one split, so k players need about k log k seats instead of k² pairs.
-    Pools of one or two losers are named after them, which merges their repeats across contests.
-    A seat says how many ``times`` the player sat there, and the ``duels`` that makes.
+        for _ in range(_STEPS_PER_CHECK):
+            ratings = summarize(
+                ratings.join(edges, _NODE),
+                _TARGET,
+                rating=f"IF(any_value(to_pool), 0D, {base}D) + coalesce(sum(rating * share), 0D)",
+                previous="sum(IF(share IS NULL, rating, 0D))",
+                before_previous="sum(IF(share IS NULL, previous, 0D))",
+            ).withColumnsRenamed(dict(zip(_TARGET, _NODE)))
+        ratings = materialize(ratings)
+        move = "greatest(abs(rating - previous), abs(previous - before_previous))"
+        players = ratings.where("NOT is_pool")
+        largest_move, mean = players.selectExpr(f"max({move})", "avg(rating)").first()
+        if largest_move is None or largest_move <= allowed_move:
+            return ratings, mean
+
+
+def _loser_to_winner_links(places: DataFrame, contest: Sequence[str]) -> DataFrame:
+    """The duel graph, with the number of ``duels`` that each link stands for.
+
+    A contest's range of places is halved again and again. At each split, all behind it lost to
+    all ahead of it, and any two places are parted by exactly one split. Where both sides have
+    several players, they are linked through a pool node instead of pairwise, so k players make
+    about k log k links rather than k².
     """
-    spans = summarize(places, contest, best=F.min(place).cast("bigint"), worst=F.max(place))
+    spans = summarize(places, contest, best="CAST(min(place) AS BIGINT)", worst="max(place)")
     sides = (
         places.join(spans.where("worst > best"), list(contest))
-        .withColumn("bit", F.expr("explode(sequence(0, length(bin(worst - best)) - 1))"))
-        .withColumn("block", F.expr(f"shiftright({place} - best, bit + 1)"))
-        .withColumn("lost", F.expr(f"getbit({place} - best, bit) = 1"))
+        .selectExpr("*", "explode(sequence(0, length(bin(worst - best)) - 1)) AS bit")
+        .selectExpr(
+            *contest,
+            "bit",
+            "shiftright(place - best, bit + 1) AS block",
+            "getbit(place - best, bit) = 1 AS lost",
+            "player",
+        )
     )
     split = [*contest, "bit", "block"]
-    pools = summarize(
+    splits = summarize(
         sides,
         split,
-        losers=F.count_if("lost"),
-        winners=F.count_if(~F.col("lost")),
-        first_loser=F.expr("min(IF(lost, player, NULL))"),
-        last_loser=F.expr("max(IF(lost, player, NULL))"),
-    )
-    own_name = F.when(F.col("losers") > 2, F.struct(*split)).alias("split")
-    return (
-        sides.join(pools.where("losers > 0 AND winners > 0"), split)
-        .groupBy(F.struct("first_loser", "last_loser", own_name).alias("pool"), "player", "lost")
-        .agg(F.count("*").alias("times"), F.expr("sum(IF(lost, winners, losers)) AS duels"))
-    )
+        losers="count_if(lost)",
+        winners="count_if(NOT lost)",
+        loser="min(IF(lost, player, NULL))",
+        winner="min(IF(lost, NULL, player))",
+    ).where("losers > 0 AND winners > 0")
+    splits = materialize(splits.withColumn("pool", F.monotonically_increasing_id()))
+
+    def link(source: str, target: str, duels: str) -> str:
+        return (
+            f"named_struct('is_pool', {source == 'pool'}, 'id', {source}, "
+            f"'to_pool', {target == 'pool'}, 'to_id', {target}, 'duels', {duels})"
+        )
+
+    links = sides.join(splits, split).selectExpr(f"""
+        CASE WHEN losers = 1 THEN IF(lost, NULL, {link("loser", "player", "1L")})
+             WHEN winners = 1 THEN IF(lost, {link("player", "winner", "1L")}, NULL)
+             WHEN lost THEN {link("player", "pool", "winners")}
+             ELSE {link("pool", "player", "losers")} END AS link
+    """)
+    flat = links.where("link IS NOT NULL").select("link.*")
+    return flat.groupBy(*_NODE, *_TARGET).agg(F.sum("duels").alias("duels"))

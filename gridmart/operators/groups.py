@@ -8,53 +8,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import flag, percentage
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for a result that will be joined to a skewed table.
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """``groupBy(keys)`` with named SQL aggregates, for a result to be joined to a skewed table.
 
     Adaptive execution splits a hot join key only if both sides come straight from a shuffle, and
     it adds none after an aggregate on the join key. Returning the keys as aggregated values makes
     it plan that shuffle. If the result is small enough to be broadcast, this costs nothing.
     """
-    columns = {**{key: F.any_value(key) for key in keys}, **aggregates}
-    grouped = rows.groupBy(*[F.col(key).alias(f"_by_{key}") for key in keys])
-    return grouped.agg(*[value.alias(name) for name, value in columns.items()]).select(*columns)
+    columns = {**{key: f"any_value({key})" for key in keys}, **aggregates}
+    values = [F.expr(f"{value} AS _{name}") for name, value in columns.items()]
+    return rows.groupBy(*keys).agg(*values).selectExpr(*[f"_{name} AS {name}" for name in columns])
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the highest ``order``, less that column. Ties must be copies."""
     values = [name for name in rows.columns if name not in (*keys, order)]
-    return summarize(rows, keys, **{name: F.max_by(name, order) for name in values})
+    return summarize(rows, keys, **{name: f"max_by({name}, {order})" for name in values})
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the lowest ``order``, less that column. Ties must be copies."""
     values = [name for name in rows.columns if name not in (*keys, order)]
-    return summarize(rows, keys, **{name: F.min_by(name, order) for name in values})
+    return summarize(rows, keys, **{name: f"min_by({name}, {order})" for name in values})
 
 
-def first_match(condition: str, order: str, *columns: str) -> Column:
-    """Aggregate to a struct of the matching row with the lowest ``order``; null if none matches.
+def first_match(condition: str, order: str, *columns: str) -> str:
+    """A SQL aggregate for a struct of the matching row with the lowest ``order``, or null.
 
     The struct starts with ``order``, so the results for parts of a group combine with ``min``.
     """
-    return F.min(F.when(F.expr(condition), F.struct(order, *columns)))
+    return f"min(IF({condition}, struct({order}, {', '.join(columns)}), NULL))"
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` the way grouping compares them: null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def attach_aggregates(
-    parents: DataFrame, children: DataFrame, keys: Sequence[str], /, **aggregates: Column
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
     """Add aggregates of each parent's children; they are null for a parent without any."""
     return parents.join(summarize(children, keys, **aggregates), list(keys), "left")
@@ -82,7 +82,7 @@ def mark_last_in_group(
 
 def filter_to_group_max(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The rows that have their group's highest ``value``. Null groups and values never match."""
-    highest = summarize(rows, group, **{value: F.max(value)})
+    highest = summarize(rows, group, **{value: f"max({value})"})
     return rows.join(highest, [*group, value], "left_semi")
 
 
@@ -96,4 +96,5 @@ def gap_to_best(
     best = F.col("_best")
     distance = F.col(value) - best
     gaps = {gap: distance, gap_percent: percentage(distance, best, "decimal(7,3)")}
-    return attach_aggregates(rows, rows, group, _best=F.min(value)).withColumns(gaps).drop("_best")
+    with_best = attach_aggregates(rows, rows, group, _best=f"min({value})")
+    return with_best.withColumns(gaps).drop("_best")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from gridmart.session import materialize
 
 UNKNOWN_KEY = -1
 
+# A monotonically increasing id holds the partition above bit 33, and the row's position below.
+_PARTITION = "CAST(shiftright(_at, 33) AS INT)"
+_POSITION = "(_at & (shiftleft(1L, 33) - 1))"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -49,13 +54,12 @@ def number_rows(
     partitions and stored with their position in the partition, and each partition is then shifted
     by the sizes of those before it. Only one number per partition is collected.
     """
-    position = {"_part": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order).withColumns(position))
-    parts = sorted(placed.groupBy("_part").agg(F.min("_position"), F.count("*")).collect())
-
-    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
-    for part, first_position, size in parts:
-        shifts[part] = start - first_position
-        start += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
-    return placed.select(F.expr(f"_position + {shift}").alias(name), *rows.columns)
+    placed = materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _at"))
+    sizes = {}
+    if len(placed.inputFiles()) > 1:
+        sizes = dict(placed.groupBy(F.expr(_PARTITION)).count().collect())
+
+    first_numbers = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
+    first_number = f"get(array({', '.join(map(str, first_numbers))}), {_PARTITION})"
+    number = f"coalesce({first_number}, {start}) + {_POSITION} AS {name}"
+    return placed.selectExpr(number, "* EXCEPT (_at)")

@@ -84,7 +84,7 @@ def look_up_key(
     if valid_on:
         found = point_in_time_join(rows, members, id_column, valid_on, columns, on_miss.join_type)
     else:
-        found = rows.join(members.select(id_column, *columns), id_column, on_miss.join_type)
+        found = rows.join(members.selectExpr(id_column, *columns), id_column, on_miss.join_type)
     if on_miss is OnMiss.UNKNOWN_MEMBER:
-        return found.withColumns({key: or_unknown(key) for key in keys})
+        return found.fillna(UNKNOWN_KEY, subset=list(keys))
     return found

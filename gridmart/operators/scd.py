@@ -16,7 +16,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from gridmart.functions.dates import date_literal, timestamp_literal
 from gridmart.operators.changes import CHANGED, NEW, changed_rows
@@ -94,10 +93,9 @@ def with_unknown_member(members: DataFrame, key: str) -> DataFrame:
 
     Its text reads ``Unknown`` and all else is null, so no id or date ever matches it.
     """
-    values = {f.name: UNKNOWN_LABEL for f in members.schema if f.dataType == StringType()}
-    values[key] = UNKNOWN_KEY
-    row = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in members.schema]
-    return members.unionByName(members.sparkSession.range(0, 1, numPartitions=1).select(*row))
+    texts = [f"'{UNKNOWN_LABEL}' AS {name}" for name, kind in members.dtypes if kind == "string"]
+    row = members.sparkSession.sql(f"SELECT {', '.join([f'{UNKNOWN_KEY} AS {key}', *texts])}")
+    return members.unionByName(row, allowMissingColumns=True)
 
 
 def _attributes(extract: DataFrame, dimension: Dimension) -> list[str]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from gridmart.olap.racing import racing_cube
@@ -53,20 +56,19 @@ _RESULT_FILES = (
 def write_warehouse(
     tables: Tables, target: TableStore, facts: tuple[str, ...], by_season: bool = False
 ) -> None:
-    """Replace all dimensions in ``target``, and after them the given facts.
+    """Replace all dimensions in ``target`` and then the given facts; if a write fails, none.
 
     ``by_season`` partitions the facts by season, at the price of one more shuffle. That pays off
     once a season fills several files: reports on one season then read no other.
     """
+    dimensions = [name for name in tables if name.startswith("dim_")]
+    partitioned = facts if by_season else ()
 
-    def write_fact(name: str) -> None:
-        if by_season:
-            target.replace(name, tables[name].hint("rebalance", "season"), partition_by=["season"])
-        else:
-            target.replace(name, tables[name])
+    def clustered(fact: str) -> DataFrame:
+        return tables[fact].hint("rebalance", "season")
 
-    target.replace_all(tables, [name for name in tables if name.startswith("dim_")])
-    in_parallel(target.spark, write_fact, facts)
+    to_write = ChainMap(LazyTables({fact: partial(clustered, fact) for fact in partitioned}), tables)
+    target.replace_all(to_write, [*dimensions, *facts], dict.fromkeys(partitioned, ["season"]))
 
 
 def load_star(source: Tables, target: TableStore, by_season: bool = False) -> DataFrame:

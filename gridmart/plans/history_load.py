@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -19,7 +20,7 @@ from gridmart.operators.scd import merge_overwriting, merge_versioning, with_unk
 from gridmart.plans.audit import audited
 from gridmart.session import in_parallel
 from gridmart.sources.store import TableStore
-from gridmart.tables import Tables, small_table
+from gridmart.tables import LazyTables, Tables, small_table
 from gridmart.warehouse import history
 from gridmart.warehouse.calendar import HISTORY_CALENDAR, days_between, extend_calendar
 from gridmart.warehouse.dimensions import (
@@ -60,9 +61,11 @@ class HistoryLoad:
         The audit row's total counts appended facts and inserted or changed weekends.
         """
         with audited(self.warehouse, "incremental load", load_time) as batch:
-            before = self._counts(batch.audit_key)
+            states = [self._stored_rows()]
             self.apply(source, load_time, batch.audit_key)
-            after = self._counts(batch.audit_key)
+            states.append(self._stored_rows())
+            count = partial(_counts, audit_key=batch.audit_key)
+            before, after = in_parallel(self.warehouse.spark, count, states)
             batch.rows_inserted = sum(counted.stamped or 0 for counted in after.values())
 
         report = []
@@ -82,10 +85,13 @@ class HistoryLoad:
 
         keys = history.history_keys(self.warehouse)
         rows = history.fact_rows(source, keys)
-        for table, grain in history.FACT_GRAINS.items():
-            if table in self.tables:
-                unseen = unseen_rows(rows[table], self.warehouse.get(table), grain)
-                self.warehouse.append(table, unseen.selectExpr("*", f"{audit_key} AS audit_key"))
+
+        def unseen(table: str) -> DataFrame:
+            new = unseen_rows(rows[table], self.warehouse.get(table), history.FACT_GRAINS[table])
+            return new.selectExpr("*", f"{audit_key} AS audit_key")
+
+        facts = [table for table in history.FACT_GRAINS if table in self.tables]
+        self.warehouse.append_all(LazyTables({table: partial(unseen, table) for table in facts}))
 
         if history.WEEKEND_TABLE in self.tables:
             weekends = race_weekends(source["races"], keys, self.warehouse)
@@ -117,14 +123,20 @@ class HistoryLoad:
         days = history.spelled_out(days_between(spark, *HISTORY_CALENDAR), DATE)
         extend_calendar(self.warehouse, with_unknown_member(days, DATE.key))
 
-    def _counts(self, audit_key: int) -> dict[str, Row]:
-        """Per stored table, its rows without the unknown member, and those ``stamped`` by a load."""
-        stored = {table: self.warehouse[table] for table in self.tables if table in self.warehouse}
-        if not stored:
-            return {}
-        for dimension in DIMENSIONS:
-            if dimension.table in stored:
-                real = f"{dimension.key} <> {UNKNOWN_KEY}"
-                stored[dimension.table] = stored[dimension.table].where(real)
-        counts = table_counts(stored, stamped=dict.fromkeys(FACT_TABLES, f"audit_key = {audit_key}"))
-        return {row.table_name: row for row in counts.collect()}
+    def _stored_rows(self) -> Tables:
+        """The tables of this load as they are now, without their unknown members."""
+        real = {dimension.table: f"{dimension.key} <> {UNKNOWN_KEY}" for dimension in DIMENSIONS}
+        stored = {table: self.warehouse.get(table) for table in self.tables}
+        return {
+            table: rows.where(real[table]) if table in real else rows
+            for table, rows in stored.items()
+            if rows is not None
+        }
+
+
+def _counts(tables: Tables, audit_key: int) -> dict[str, Row]:
+    """Per table, its ``row_count`` and, for a fact, the rows ``stamped`` with the audit key."""
+    if not tables:
+        return {}
+    stamped = dict.fromkeys(FACT_TABLES, f"audit_key = {audit_key}")
+    return {row.table_name: row for row in table_counts(tables, stamped=stamped).collect()}

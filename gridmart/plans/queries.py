@@ -28,7 +28,7 @@ from gridmart.reports.cube import season_totals
 from gridmart.reports.history import version_history
 from gridmart.session import in_parallel
 from gridmart.sources.database import embedded_database
-from gridmart.sources.feed import read_feed, read_source, snapshot
+from gridmart.sources.feed import read_delivery, read_feed, read_source, snapshot
 from gridmart.sources.store import CsvStore, TableStore
 from gridmart.tables import Tables
 from gridmart.warehouse import constellation, star
@@ -44,7 +44,7 @@ _FINAL_LOAD_REPEATED = (MIDSEASON_LOAD, FINAL_LOAD, FINAL_LOAD)
 
 def source_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV delivery into typed tables and account for the lines of each file."""
-    return load_source(read_feed(spark, folder)["csv_lines"], TableStore.scratch(spark, "source"))
+    return load_source(read_delivery(spark, folder), TableStore.scratch(spark, "source"))
 
 
 def star_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,13 +55,13 @@ def star_full_load(spark: SparkSession, folder: str) -> DataFrame:
 def constellation_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Build the constellation from the CSV delivery, export it as CSV and count the export."""
     export = CsvStore.scratch(spark, "constellation")
-    return full_load.constellation_from_delivery(read_feed(spark, folder)["csv_lines"], export)
+    return full_load.constellation_from_delivery(read_delivery(spark, folder), export)
 
 
 def delivery_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Take the CSV delivery through source and star to each team's totals per season."""
     return full_load.team_seasons_from_delivery(
-        read_feed(spark, folder)["csv_lines"],
+        read_delivery(spark, folder),
         TableStore.scratch(spark, "source"),
         TableStore.scratch(spark, "star"),
     )

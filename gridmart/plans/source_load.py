@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.operators.checks import orphan_count, table_counts, verdict
+from gridmart.operators.checks import orphan_counts, verdict
 from gridmart.operators.cleanse import TRIMMED, union_all, union_tagged
 from gridmart.sources.delivery import (
     BROKEN,
@@ -18,9 +18,9 @@ from gridmart.sources.delivery import (
     STAGED_LINES,
     stage_delivery,
 )
-from gridmart.sources.layouts import Layout
+from gridmart.sources.layouts import PARENT_TABLES, Layout
 from gridmart.sources.store import TableStore
-from gridmart.tables import Tables
+from gridmart.tables import small_table
 
 
 def load_tables(lines: DataFrame, target: TableStore, files: Sequence[Layout]) -> None:
@@ -39,29 +39,23 @@ def load_source(lines: DataFrame, target: TableStore) -> DataFrame:
     return _account(target)
 
 
-def _account(loaded: Tables) -> DataFrame:
+def _account(loaded: TableStore) -> DataFrame:
     """Stack counts of different kinds by file, and add them up so that each file has one row."""
-    tables = {layout.name: loaded[layout.name] for layout in DELIVERED_FILES}
-    by_reason = {
-        f"{reason}_lines": F.count_if(F.col("reason") == reason)
-        for reason in (BROKEN, NULL_KEY, REPEATED_KEY)
-    }
-    orphans = {
-        layout.file_name: orphan_count(
-            tables[layout.name],
-            {column: tables[parent] for column, parent in layout.foreign_keys.items()},
-        )
-        for layout in DELIVERED_FILES
-        if layout.foreign_keys
-    }
-    stored = table_counts({layout.file_name: tables[layout.name] for layout in DELIVERED_FILES})
-    counts = [
-        loaded[STAGED_LINES].groupBy("file_name").agg(F.count("*").alias("data_lines")),
-        loaded[REJECTED_LINES].groupBy("file_name").agg(*[c.alias(n) for n, c in by_reason.items()]),
-        stored.toDF("file_name", "loaded_rows"),
-        union_tagged(orphans, "file_name"),
-    ]
-    columns = ["data_lines", *by_reason, "loaded_rows", "orphan_rows"]
-    totals = [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]
-    per_file = union_all(counts).groupBy("file_name").agg(*totals)
+    files = [(layout.file_name,) for layout in DELIVERED_FILES]
+    reasons = (BROKEN, NULL_KEY, REPEATED_KEY)
+    rejections = [f"IF(reason = '{reason}', 1, 0) AS {reason}_lines" for reason in reasons]
+    stored = orphan_counts(
+        {file.file_name: loaded[file.name].select(*file.foreign_keys) for file in DELIVERED_FILES},
+        {column: loaded[table] for column, table in PARENT_TABLES.items()},
+    )
+    counts = union_all(
+        [
+            small_table(loaded.spark, files, "file_name string"),
+            loaded[STAGED_LINES].selectExpr("file_name", "1 AS data_lines"),
+            loaded[REJECTED_LINES].selectExpr("file_name", *rejections),
+            stored.toDF("file_name", "loaded_rows", "orphan_rows"),
+        ]
+    )
+    totals = [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in counts.columns[1:]]
+    per_file = counts.groupBy("file_name").agg(*totals)
     return per_file.withColumn("verdict", verdict("data_lines", "loaded_rows"))

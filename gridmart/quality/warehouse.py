@@ -7,17 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.operators.checks import column_violations, missing_parents, not_null, repeated_keys
-from gridmart.operators.cleanse import union_tagged
+from gridmart.operators.checks import column_violations, missing_parents, not_null
+from gridmart.operators.cleanse import union_all, union_tagged
 from gridmart.operators.keys import Dimension
+from gridmart.operators.sequences import repeats_per_block
 from gridmart.tables import Tables
 
+# Per fact: the columns of its grain, and the number that counts the rows within them, if any.
 _STAR_GRAINS = {
-    "fact_race_result": ("result_id",),
-    "fact_qualifying": ("race_key", "driver_key"),
-    "fact_lap_time": ("race_key", "driver_key", "lap"),
-    "fact_pit_stop": ("race_key", "driver_key", "stop_no"),
-    "fact_driver_standing": ("race_key", "driver_key"),
+    "fact_race_result": (["result_id"], None),
+    "fact_qualifying": (["race_key", "driver_key"], None),
+    "fact_lap_time": (["race_key", "driver_key"], "lap"),
+    "fact_pit_stop": (["race_key", "driver_key"], "stop_no"),
+    "fact_driver_standing": (["race_key", "driver_key"], None),
 }
 
 _STAR_REQUIRED_COLUMNS = {
@@ -35,19 +37,20 @@ _STAR_REQUIRED_COLUMNS = {
 
 
 def star_findings(star: Tables) -> DataFrame:
-    """Grain values that a fact holds more than once, and nulls in required columns."""
+    """Rows that repeat the grain of another row of their fact, and nulls in required columns."""
     repeats = {
-        table: repeated_keys(star[table], grain).select(
-            F.lit(", ".join(grain)).alias("column_name"), F.lit("unique").alias("rule")
+        table: repeats_per_block(star[table], run, number or "0").select(
+            F.lit(", ".join([*run, number] if number else run)).alias("column_name"),
+            F.lit("unique").alias("rule"),
+            F.col("repeats").alias("violations"),
         )
-        for table, grain in _STAR_GRAINS.items()
+        for table, (run, number) in _STAR_GRAINS.items()
     }
     nulls = {
         table: column_violations(star[table], not_null(*columns))
         for table, columns in _STAR_REQUIRED_COLUMNS.items()
     }
-    repeated = union_tagged(repeats, "table_name").withColumn("violations", F.lit(1))
-    return _tally(repeated.unionByName(union_tagged(nulls, "table_name").drop("checked_rows")))
+    return _tally(union_all(union_tagged(found, "table_name") for found in (repeats, nulls)))
 
 
 def key_errors(

@@ -33,7 +33,7 @@ def version_history(history: Tables, driver_refs: Sequence[str] | None = None) -
     if driver_refs is not None:
         versions = versions.where(F.col("driver_ref").isin(*driver_refs))
     counted = attach_aggregates(
-        versions, history["fact_race_result"], ["driver_key"], race_entries=F.count("*")
+        versions, history["fact_race_result"], ["driver_key"], race_entries="count(*)"
     )
     return counted.fillna({"race_entries": 0}).select(
         "driver_id",

@@ -55,7 +55,7 @@ def fastest_pit_team(spark: SparkSession, folder: str) -> DataFrame:
 
 def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
     """The fastest lap ever timed at each circuit."""
-    return star.circuit_lap_records(_star(spark, folder))
+    return star.circuit_lap_records(live_star(read_source(spark, folder, keep_lap_copies=True)))
 
 
 def team_wins_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,8 @@ def team_wins_by_continent(spark: SparkSession, folder: str) -> DataFrame:
 
 def circuit_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     """The fastest lap per circuit name, laps of unknown drivers and undated races included."""
-    return constellation.circuit_best_laps(_constellation(spark, folder, RACE, CIRCUIT))
+    source = read_source(spark, folder, keep_lap_copies=True)
+    return constellation.circuit_best_laps(constellation_view(source, RACE, CIRCUIT))
 
 
 def qualifying_gap_by_team(spark: SparkSession, folder: str) -> DataFrame:

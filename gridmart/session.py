@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,7 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -86,16 +87,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def in_parallel(
+@contextmanager
+def concurrently(
     spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]
-) -> list[Outcome]:
+) -> Iterator[list[Future[Outcome]]]:
     """Submit ``job`` for each item at once, so that small tables don't leave the cluster idle.
 
-    Outcomes come back in the order of the items. An error is raised after all jobs have ended.
+    Gives the jobs' futures in the order of the items. The block ends only when all jobs have.
     """
-    items = list(items)
-    if len(items) < 2:
-        return [job(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+
+
+def in_parallel(
+    spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]
+) -> list[Outcome]:
+    """The outcomes of running ``job`` on all items ``concurrently``, or the first error."""
+    with concurrently(spark, job, items) as jobs:
+        return [running.result() for running in jobs]

@@ -65,7 +65,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     lines_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start"))
-    sizes = summarize(lines, split, count=F.count("*"))
+    sizes = summarize(lines, split, count="count(*)")
     shifts = sizes.select(*split, (lines_so_far - F.col("count")).alias("shift"))
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("position"))
     numbered = lines.join(shifts, split).withColumn("line_no", F.col("shift") + in_split)
@@ -145,9 +145,10 @@ def _key_part(files: Sequence[Layout], index: int) -> Column:
 
 def _keyed_lines(lines: DataFrame, files: Sequence[Layout]) -> DataFrame:
     """The split lines of all files, their typed keys, and what is wrong with a line by itself."""
-    field_counts = {layout.file_name: len(layout.columns) for layout in files}
+    field_counts = {layout.file_name: str(len(layout.columns)) for layout in files}
     keys = {name: _key_part(files, index) for index, name in enumerate(_key_columns(files))}
-    is_readable = F.array_size("fields").eqNullSafe(look_up(F.col("file_name"), field_counts))
+    expected_fields = look_up(F.col("file_name"), field_counts).cast("int")
+    is_readable = F.array_size("fields").eqNullSafe(expected_fields)
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
     split = split_lines(lines.where(F.col("file_name").isin(*field_counts)))
     reason = F.when(~is_readable, BROKEN).when(lacks_key, NULL_KEY)
@@ -157,7 +158,7 @@ def _keyed_lines(lines: DataFrame, files: Sequence[Layout]) -> DataFrame:
 def _rejected_lines(staged: DataFrame, key_columns: list[str]) -> DataFrame:
     keys = ["file_name", *key_columns]
     keyed = staged.where("reason IS NULL")
-    shared = summarize(keyed, keys, first_line=F.min("line_no"), lines=F.count("*"))
+    shared = summarize(keyed, keys, first_line="min(line_no)", lines="count(*)")
     repeats = keyed.join(shared.where("lines > 1"), keys).where("line_no > first_line")
     columns = layouts.CSV_LINES.columns
     faulty = staged.where("reason IS NOT NULL").select(*columns, "reason")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.dates import timestamp_literal
 from gridmart.operators.groups import latest_rows
+from gridmart.operators.sequences import without_copies
 from gridmart.sources import layouts
 from gridmart.tables import LazyTables, Tables
 
@@ -48,10 +49,17 @@ def read_feed(spark: SparkSession, folder: str) -> Tables:
     return LazyTables({table: partial(read, table) for table in FEED_SCHEMAS})
 
 
-def snapshot(feed: Tables, before: datetime | None = None, since: datetime | None = None) -> Tables:
+def snapshot(
+    feed: Tables,
+    before: datetime | None = None,
+    since: datetime | None = None,
+    keep_lap_copies: bool = False,
+) -> Tables:
     """The source made of the rows that arrived before ``before`` and not before ``since``.
 
-    Statuses have no arrival time and are always complete.
+    Statuses have no arrival time and are always complete. Laps and stops come without the text
+    that restates their milliseconds. ``keep_lap_copies`` spares the largest shuffle there is to
+    those who only take minima or distinct counts of laps.
     """
 
     def arrived(table: str) -> DataFrame:
@@ -68,9 +76,10 @@ def snapshot(feed: Tables, before: datetime | None = None, since: datetime | Non
     def latest(layout: layouts.Layout) -> DataFrame:
         return latest_rows(arrived(layout.name), layout.key, ARRIVED_AT)
 
-    def without_repeats(table: str, time_as_text: str) -> DataFrame:
-        # The text only restates the milliseconds, and would widen the largest shuffle there is.
-        return arrived(table).drop(ARRIVED_AT, time_as_text).distinct()
+    def laps() -> DataFrame:
+        sent = arrived("lap_times").drop(ARRIVED_AT, "time_text")
+        *entry, lap = layouts.LAP_TIMES.key
+        return sent if keep_lap_copies else without_copies(sent, entry, lap)
 
     def standings(layout: layouts.Layout, member: str) -> DataFrame:
         return arrived("standings").where(f"{member} IS NOT NULL").select(*layout.columns)
@@ -85,8 +94,8 @@ def snapshot(feed: Tables, before: datetime | None = None, since: datetime | Non
             "results": partial(sent_once, "results"),
             "sprint_results": partial(sent_once, "sprint_results"),
             "qualifying": partial(sent_once, "qualifying"),
-            "lap_times": partial(without_repeats, "lap_times", "time_text"),
-            "pit_stops": partial(without_repeats, "pit_stops", "duration_text"),
+            "lap_times": laps,
+            "pit_stops": lambda: arrived("pit_stops").drop(ARRIVED_AT, "duration_text").distinct(),
             "driver_standings": partial(standings, layouts.DRIVER_STANDINGS, "driver_id"),
             "constructor_standings": partial(
                 standings, layouts.CONSTRUCTOR_STANDINGS, "constructor_id"
@@ -95,6 +104,15 @@ def snapshot(feed: Tables, before: datetime | None = None, since: datetime | Non
     )
 
 
-def read_source(spark: SparkSession, folder: str) -> Tables:
-    """The present state of the feed in ``folder``."""
-    return snapshot(read_feed(spark, folder))
+def read_source(spark: SparkSession, folder: str, keep_lap_copies: bool = False) -> Tables:
+    """The ``snapshot`` of everything in the feed in ``folder``."""
+    return snapshot(read_feed(spark, folder), keep_lap_copies=keep_lap_copies)
+
+
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's CSV delivery. Parsing is slow, so one in few splits is spread over all cores."""
+    lines = read_feed(spark, folder)[layouts.CSV_LINES.name]
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() > cores:
+        return lines
+    return lines.repartitionByRange(cores, *layouts.CSV_LINES.key)

@@ -16,7 +16,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(configuration)
 

@@ -11,7 +11,7 @@ from gridmart.functions.durations import duration_ms
 from gridmart.operators import changes
 from gridmart.operators.cleanse import TRIMMED, VERBATIM, union_tagged
 from gridmart.sources import delivery, layouts
-from gridmart.sources.feed import read_feed, snapshot
+from gridmart.sources.feed import read_delivery, read_feed, snapshot
 from gridmart.sources.store import TableStore
 
 # Per table: its id, and the columns that hold a lap time as text.
@@ -24,7 +24,7 @@ _LAP_TIME_TEXTS = {
 
 def stage_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Split every delivered line into text fields and store them by file; null if unreadable."""
-    split = delivery.split_lines(read_feed(spark, folder)["csv_lines"])
+    split = delivery.split_lines(read_delivery(spark, folder))
     staged = split.select("file_name", "line_no", "fields", F.array_size("fields").alias("field_count"))
     store = TableStore.scratch(spark, "staging")
     store.replace(delivery.STAGED_LINES, staged, partition_by=["file_name"])

@@ -1,14 +1,14 @@
 """A folder of tables that are replaced or appended to without ever showing a partial write.
 
 Plain Parquet can't be overwritten while it is being read, and a failed overwrite loses the table.
-So every write goes to a new folder::
+So every write goes to a new folder, which counts once it has been marked as published::
 
     <root>/<table>/generation=2/batch_no=0    written by replace
     <root>/<table>/generation=2/batch_no=1    written by append
 
-A table consists of the finished batches of its newest generation, where finished means that Spark
-has left its ``_SUCCESS`` marker. The store deletes nothing; ``obsolete_folders`` tells a retention
-job what is no longer read. A table must have one writer at a time.
+A table consists of the published batches of its newest generation. The store deletes nothing;
+``obsolete_folders`` tells a retention job what is no longer read. A table must have one writer at
+a time.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridmart.session import in_parallel, scratch_path
+from gridmart.session import concurrently, in_parallel, scratch_path
 from gridmart.sources.files import FileSystem
 from gridmart.tables import Tables
 
 BATCH_NO = "batch_no"
 
 _SCHEMA_FILE = "_schema.json"
-_FINISHED_BATCH = f"generation=*/{BATCH_NO}=*/_SUCCESS"
+_MARKER_FILE = "_PUBLISHED"
+_ANY_BATCH = f"generation=*/{BATCH_NO}=*"
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -40,7 +41,8 @@ class TableStore(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self._opened: dict[str, tuple[list[str], DataFrame]] = {}
+        self._schemas: dict[str, StructType] = {}
+        self._last_read: dict[str, tuple[list[str], DataFrame]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> TableStore:
@@ -48,13 +50,19 @@ class TableStore(Mapping[str, DataFrame]):
         return cls(spark, scratch_path(spark, label))
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.with_batch_numbers(table).drop(BATCH_NO)
+        """The table as it is now. Later writes don't change what the DataFrame reads."""
+        batches = self._required_batches(table)
+        read_from, rows = self._last_read.get(table, (None, None))
+        if read_from != batches:
+            rows = self._read(batches).drop(BATCH_NO)
+            self._last_read[table] = batches, rows
+        return rows
 
     def __contains__(self, table: object) -> bool:
         return bool(self.batches(str(table)))
 
     def __iter__(self) -> Iterator[str]:
-        markers = self._files.glob(f"*/{_FINISHED_BATCH}")
+        markers = self._files.glob(f"*/{_ANY_BATCH}/{_MARKER_FILE}")
         return iter(sorted({marker.split("/")[0] for marker in markers}))
 
     def __len__(self) -> int:
@@ -62,54 +70,75 @@ class TableStore(Mapping[str, DataFrame]):
 
     def batches(self, table: str) -> list[str]:
         """The folders, relative to the root, that make up the table now; none if it is absent."""
-        finished = [_parent(marker) for marker in self._files.glob(f"{table}/{_FINISHED_BATCH}")]
-        newest = max(map(_parent, finished), key=_number, default=None)
-        return sorted((batch for batch in finished if _parent(batch) == newest), key=_number)
+        published = [*map(_parent, self._files.glob(f"{table}/{_ANY_BATCH}/{_MARKER_FILE}"))]
+        newest = max(map(_parent, published), key=_number, default=None)
+        return sorted((batch for batch in published if _parent(batch) == newest), key=_number)
 
     def with_batch_numbers(self, table: str) -> DataFrame:
         """The table with a last column ``batch_no``, which grows with every append."""
-        batches = self.batches(table)
-        if not batches:
-            raise KeyError(f"no table {table} in {self.root}")
-        if table not in self._opened or self._opened[table][0] != batches:
-            self._opened[table] = batches, self._read(batches)
-        return self._opened[table][1]
+        return self._read(self._required_batches(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. They may be derived from its present contents."""
-        generation = self._next_folder(f"{table}/generation")
-        self._files.write_text(f"{generation}/{_SCHEMA_FILE}", rows.schema.json())
-        self._write(rows, f"{generation}/{BATCH_NO}=0", partition_by)
+        self._publish(self._write_generation(table, rows, partition_by))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table, creating it if need be. No stored file is rewritten."""
-        batches = self.batches(table)
-        if not batches:
-            self.replace(table, rows, partition_by)
-            return
-        generation = _parent(batches[0])
-        stored, given = self._schema(generation).simpleString(), rows.schema.simpleString()
-        if given != stored:
-            raise ValueError(f"cannot append {given} to {table}, which is {stored}")
-        self._write(rows, self._next_folder(f"{generation}/{BATCH_NO}"), partition_by)
+        self._publish(self._write_batch(table, rows, partition_by))
+
+    def replace_all(
+        self,
+        tables: Tables,
+        names: Iterable[str] | None = None,
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
+        """Replace the named tables, by default all, with their namesakes in ``tables``.
+
+        They are written concurrently, and published in the given order once all are written. If
+        one fails, none is replaced, so tables that refer to each other's keys stay in step.
+        """
+
+        def write(table: str) -> str:
+            return self._write_generation(table, tables[table], (partition_by or {}).get(table, ()))
+
+        for batch in in_parallel(self.spark, write, tables if names is None else names):
+            self._publish(batch)
+
+    def append_all(self, tables: Tables) -> None:
+        """Append to each table its namesake in ``tables``.
+
+        They are written concurrently but published one by one in order. If one fails, those
+        before it keep their new rows, and it and all after it get none.
+        """
 
-    def replace_all(self, tables: Tables, names: Iterable[str] | None = None) -> None:
-        """Replace the named tables, by default all of ``tables``, concurrently."""
-        chosen = tables if names is None else names
-        in_parallel(self.spark, lambda table: self.replace(table, tables[table]), chosen)
+        def write(table: str) -> str:
+            return self._write_batch(table, tables[table], ())
+
+        with concurrently(self.spark, write, tables) as writes:
+            for written in writes:
+                self._publish(written.result())
 
     def obsolete_folders(self) -> list[str]:
-        """Paths of replaced and unfinished batches. Ask only while nothing is being written."""
+        """Paths of replaced and unpublished batches. Ask only while nothing is being written."""
         live = {batch for table in self for batch in self.batches(table)}
-        written = self._files.glob(f"*/{_parent(_FINISHED_BATCH)}")
+        written = self._files.glob(f"*/{_ANY_BATCH}")
         return [f"{self.root}/{batch}" for batch in written if batch not in live]
 
+    def _required_batches(self, table: str) -> list[str]:
+        batches = self.batches(table)
+        if not batches:
+            raise KeyError(f"no table {table} in {self.root}")
+        return batches
+
     def _next_folder(self, prefix: str) -> str:
-        return f"{prefix}={max(map(_number, self._files.glob(f'{prefix}=*')), default=0) + 1}"
+        taken = self._files.glob(f"{prefix}=*")
+        return f"{prefix}={max(map(_number, taken), default=0) + 1}"
 
     def _schema(self, generation: str) -> StructType:
-        text = self._files.read_text(f"{generation}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
+        if generation not in self._schemas:
+            text = self._files.read_text(f"{generation}/{_SCHEMA_FILE}")
+            self._schemas[generation] = StructType.fromJson(json.loads(text))
+        return self._schemas[generation]
 
     def _read(self, batches: list[str]) -> DataFrame:
         generation = _parent(batches[0])
@@ -121,12 +150,33 @@ class TableStore(Mapping[str, DataFrame]):
             basePath=f"{self.root}/{generation}",
             **self.read_options,
         )
-        return rows.select(*schema.names, BATCH_NO)
+        if rows.columns != [*schema.names, BATCH_NO]:
+            rows = rows.select(*schema.names, BATCH_NO)
+        return rows
+
+    def _write_generation(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        generation = self._next_folder(f"{table}/generation")
+        self._files.write_text(f"{generation}/{_SCHEMA_FILE}", rows.schema.json())
+        self._schemas[generation] = rows.schema
+        return self._write(rows, f"{generation}/{BATCH_NO}=0", partition_by)
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    def _write_batch(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        batches = self.batches(table)
+        if not batches:
+            return self._write_generation(table, rows, partition_by)
+        generation = _parent(batches[0])
+        stored, given = self._schema(generation).simpleString(), rows.schema.simpleString()
+        if given != stored:
+            raise ValueError(f"cannot append {given} to {table}, which is {stored}")
+        return self._write(rows, self._next_folder(f"{generation}/{BATCH_NO}"), partition_by)
+
+    def _write(self, rows: DataFrame, batch: str, partition_by: Sequence[str]) -> str:
         writer = rows.write.format(self.file_format).options(**self.write_options)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
+        writer.save(f"{self.root}/{batch}", partitionBy=list(partition_by) or None)
+        return batch
+
+    def _publish(self, batch: str) -> None:
+        self._files.write_text(f"{batch}/{_MARKER_FILE}", "")
 
 
 class CsvStore(TableStore):

@@ -5,38 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmart.functions.dates import date_key
-from gridmart.operators.lookups import or_unknown
+from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block, without_copies
 from gridmart.sources.layouts import LAP_TIMES
 from gridmart.sources.store import TableStore
+from gridmart.streaming.context import with_race_and_team
 from gridmart.streaming.runner import start_batches
 from gridmart.streaming.sinks import Ledger
 from gridmart.tables import Tables
-from gridmart.warehouse.facts import ENTRY, lowest_team_per_entry
-
-
-def entry_context(events: DataFrame, source: Tables) -> DataFrame:
-    """For each entry that has events: its race's season, date and circuit, and its team.
-
-    Missing keys are -1. Only the results of these entries are searched for teams.
-    """
-    entries = events.select(*ENTRY).distinct()
-    teams = lowest_team_per_entry(source["results"].join(entries, ENTRY, "left_semi"))
-    races = source["races"].selectExpr(
-        "race_id", "true AS race_is_known", "season", "race_date", "circuit_id"
-    )
-    return (
-        entries.join(teams, ENTRY, "left")
-        .join(races, "race_id", "left")
-        .select(
-            *ENTRY,
-            "race_is_known",
-            "season",
-            or_unknown(date_key("race_date")).alias("date_key"),
-            or_unknown("circuit_id").alias("circuit_id"),
-            or_unknown("constructor_id").alias("constructor_id"),
-        )
-    )
+from gridmart.warehouse.facts import ENTRY
 
 
 class LapFactStream:
@@ -50,7 +26,9 @@ class LapFactStream:
         return start_batches(laps, self.apply_batch, self._ledger.store, self._ledger.table, every)
 
     def apply_batch(self, laps: DataFrame, batch_id: int) -> None:
-        keyed = laps.join(entry_context(laps, self._source), ENTRY).select(
+        sent = in_blocks(laps.select(*LAP_TIMES.key, "lap_position", "time_ms"), "lap")
+        blocks = with_race_and_team(sent.select(*ENTRY, BLOCK).distinct(), self._source, "left")
+        keyed = join_per_block(without_copies(sent, ENTRY, "lap"), blocks, ENTRY, "inner").select(
             *LAP_TIMES.key,
             "season",
             "date_key",

@@ -10,11 +10,11 @@ from gridmart.olap.racing import MODEL
 from gridmart.operators.aggregation import Measure
 from gridmart.sources.layouts import PIT_STOPS
 from gridmart.sources.store import TableStore
-from gridmart.streaming.lap_fact import entry_context
+from gridmart.streaming.context import with_race_and_team
 from gridmart.streaming.runner import start_batches
 from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
 from gridmart.tables import Tables
-from gridmart.warehouse.facts import ENTRY, IS_OUTLIER
+from gridmart.warehouse.facts import IS_OUTLIER
 
 _TABLE = "live_pit_measures"
 _MEASURES = {
@@ -38,10 +38,8 @@ class PitMeasuresStream:
         return start_batches(stops, self.apply_batch, self._store, _TABLE, every)
 
     def apply_batch(self, stops: DataFrame, batch_id: int) -> None:
-        known = entry_context(stops, self._source).where("race_is_known")
-        placed = stops.join(known, ENTRY).select(
-            *PIT_STOPS.key, "season", "constructor_id", "duration_ms"
-        )
+        distinct = stops.select(*PIT_STOPS.key, "duration_ms").distinct()
+        placed = with_race_and_team(distinct, self._source, "inner").drop("date_key", "circuit_id")
         fresh = self._seen.add(placed, batch_id)
         self._totals.add(fresh.withColumn("is_outlier", flag(IS_OUTLIER)), batch_id)
 

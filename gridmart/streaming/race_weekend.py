@@ -52,7 +52,8 @@ class RaceWeekendStream:
         return start_batches(events, self.apply_batch, self._store, _TABLE, every)
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        self._totals.add(self._seen.add(events.join(self._races, "race_id"), batch_id), batch_id)
+        of_known_races = events.distinct().join(self._races, "race_id")
+        self._totals.add(self._seen.add(of_known_races, batch_id), batch_id)
 
     def table(self) -> DataFrame:
         """The snapshot as stored so far."""

@@ -38,8 +38,10 @@ class Ledger:
         return self.store[self.table].drop(STREAM_BATCH)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows with new keys; return those that any attempt at this batch has stored."""
-        rows = rows.distinct()
+        """Store those of the distinct ``rows`` whose keys are new.
+
+        Returns the rows that this or an earlier attempt at the batch has stored.
+        """
         if self.table in self.store:
             rows = materialize(rows)
             periods = [row[0] for row in rows.select(self.period).distinct().collect()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,18 +12,8 @@ from pyspark.sql import functions as F
 from gridmart.functions.dates import date_key, date_literal
 from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.lookups import OnMiss, look_up_key
-from gridmart.session import in_parallel
 from gridmart.tables import Tables
-from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DATE, DRIVER, RACE, STATUS
-
-# The attributes that come along with each key, because facts derive measures from them.
-_ATTRIBUTES = {
-    RACE: ("season", "race_date", "is_season_finale"),
-    CIRCUIT: ("country",),
-    DRIVER: ("dob", "nationality_country"),
-    CONSTRUCTOR: (),
-    STATUS: ("is_classified",),
-}
+from gridmart.warehouse.dimensions import CIRCUIT, DATE, RACE
 
 
 @dataclass(frozen=True)
@@ -40,29 +30,38 @@ class FactKeys:
     calendar: tuple[date, date] | None = None
     versioned: tuple[Dimension, ...] = ()
 
-    def attach(self, rows: DataFrame, *wanted: Dimension) -> DataFrame:
-        """Add the date and race keys and those of the ``wanted`` dimensions, with attributes.
+    def attach(
+        self,
+        rows: DataFrame,
+        *wanted: Dimension,
+        attributes: Mapping[Dimension, Sequence[str]] | None = None,
+    ) -> DataFrame:
+        """Add the season, the date and race keys, and the keys of the ``wanted`` dimensions.
 
-        Date and circuit are resolved per race, so they cost the fact no join of their own.
+        ``attributes`` names further columns to take along from each dimension. Date and circuit
+        are resolved per race, so they cost the fact no join of their own.
         """
         needed = (RACE, *wanted)
-        tables = in_parallel(rows.sparkSession, self.dimensions.get, [d.table for d in needed])
-        members = dict(zip(needed, tables))
-
-        races = members[RACE]
-        keys, attributes = [DATE.key, RACE.key], list(_ATTRIBUTES[RACE])
-        if races is not None:
-            races = self._dated(races)
-        if CIRCUIT in wanted:
-            keys.append(CIRCUIT.key)
-            attributes += _ATTRIBUTES[CIRCUIT]
-            if races is not None:
-                races = self._with_member(races, members[CIRCUIT], CIRCUIT)
-        rows = self._look_up(rows, races, RACE, keys, attributes)
-
+        tables = {dimension: self.dimensions.get(dimension.table) for dimension in needed}
+        taken = {dimension: list((attributes or {}).get(dimension, ())) for dimension in needed}
+
+        def look_up(rows: DataFrame, dimension: Dimension, *more_keys: str) -> DataFrame:
+            keys = [dimension.key, *more_keys]
+            if tables[dimension] is None:
+                return self._all_missing(rows, keys, taken[dimension])
+            valid_on = "race_date" if dimension in self.versioned else None
+            return look_up_key(
+                rows, tables[dimension], dimension.id, keys, self.on_miss, taken[dimension], valid_on
+            )
+
+        if tables[RACE] is not None:
+            races = self._dated(tables[RACE])
+            tables[RACE] = look_up(races, CIRCUIT) if CIRCUIT in wanted else races
+        taken[RACE] += ["season", "race_date", *taken.get(CIRCUIT, ())]
+        rows = look_up(rows, RACE, DATE.key, *([CIRCUIT.key] if CIRCUIT in wanted else []))
         for dimension in wanted:
             if dimension != CIRCUIT:
-                rows = self._with_member(rows, members[dimension], dimension)
+                rows = look_up(rows, dimension)
         return rows
 
     def _dated(self, races: DataFrame) -> DataFrame:
@@ -70,24 +69,6 @@ class FactKeys:
             races = races.where(F.col("race_date").between(*map(date_literal, self.calendar)))
         return races.withColumn(DATE.key, date_key("race_date"))
 
-    def _with_member(
-        self, rows: DataFrame, members: DataFrame | None, dimension: Dimension
-    ) -> DataFrame:
-        return self._look_up(rows, members, dimension, [dimension.key], _ATTRIBUTES[dimension])
-
-    def _look_up(
-        self,
-        rows: DataFrame,
-        members: DataFrame | None,
-        dimension: Dimension,
-        keys: Sequence[str],
-        attributes: Sequence[str],
-    ) -> DataFrame:
-        if members is None:
-            return self._all_missing(rows, keys, attributes)
-        valid_on = "race_date" if dimension in self.versioned else None
-        return look_up_key(rows, members, dimension.id, keys, self.on_miss, attributes, valid_on)
-
     def _all_missing(
         self, rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]
     ) -> DataFrame:

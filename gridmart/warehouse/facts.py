@@ -15,12 +15,14 @@ from gridmart.functions.numbers import flag
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.groups import first_rows, gap_to_best, summarize
 from gridmart.operators.keys import Dimension
+from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block
 from gridmart.tables import Tables
 from gridmart.warehouse.dimensions import (
     CIRCUIT,
     CONSTRUCTOR,
     DRIVER,
     GRAND_PRIX,
+    RACE,
     SESSION_TYPE,
     SPRINT,
     STATUS,
@@ -38,12 +40,13 @@ IS_PODIUM = "finish_position <= 3"
 IS_POLE = "grid = 1"
 IS_OUTLIER = f"duration_ms > {LONGEST_REGULAR_STOP_MS}"
 
+_RESULT_DIMENSIONS = (CIRCUIT, DRIVER, CONSTRUCTOR, STATUS)
 _EVENT_KEYS = ("season", "date_key", "race_key", "circuit_key", "driver_key")
 
 
 def lowest_team_per_entry(results: DataFrame) -> DataFrame:
     """Each entry's team. A driver who shared cars gets the lowest of their team ids."""
-    return summarize(results, ENTRY, constructor_id=F.min("constructor_id"))
+    return summarize(results, ENTRY, constructor_id="min(constructor_id)")
 
 
 def first_team_per_entry(results: DataFrame) -> DataFrame:
@@ -53,7 +56,8 @@ def first_team_per_entry(results: DataFrame) -> DataFrame:
 
 def race_results(results: DataFrame, keys: FactKeys) -> DataFrame:
     """Grand Prix results with win, podium and finish flags."""
-    return keys.attach(results, CIRCUIT, DRIVER, CONSTRUCTOR, STATUS).select(
+    keyed = keys.attach(results, *_RESULT_DIMENSIONS, attributes={STATUS: ["is_classified"]})
+    return keyed.select(
         "result_id",
         *_EVENT_KEYS,
         "constructor_key",
@@ -83,7 +87,12 @@ def session_results(results: DataFrame, keys: FactKeys, *extra_columns: str) ->
     an entry with an unknown status counts as not finished.
     """
     gained = "IF(grid > 0, CAST(grid AS BIGINT) - position_order, NULL) AS positions_gained"
-    return keys.attach(results, CIRCUIT, DRIVER, CONSTRUCTOR, STATUS).select(
+    attributes = {
+        CIRCUIT: ["country"],
+        DRIVER: ["dob", "nationality_country"],
+        STATUS: ["is_classified"],
+    }
+    return keys.attach(results, *_RESULT_DIMENSIONS, attributes=attributes).select(
         "session_type_key",
         "result_id",
         *extra_columns,
@@ -139,17 +148,19 @@ def qualifying(times: DataFrame, keys: FactKeys) -> DataFrame:
 def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -> DataFrame:
     """Laps under their dimension keys, with a team key if ``teams`` gives each entry's team.
 
-    This is by far the largest table. Its keys are looked up once per entry, so the laps take part
-    in one join instead of four, and on a key that spreads a busy driver over many tasks.
+    This is by far the largest table. Its keys are looked up once per block of laps, so the laps
+    take part in one join instead of four, and on a key that no busy driver or race can crowd.
     """
-    entries = laps.select(*ENTRY).distinct()
+    laps = in_blocks(laps, "lap")
+    blocks = laps.select(*ENTRY, BLOCK).distinct()
     if teams is None:
-        keyed = keys.attach(entries, CIRCUIT, DRIVER).select(*ENTRY, *_EVENT_KEYS)
+        key_columns = _EVENT_KEYS
+        keyed = keys.attach(blocks, CIRCUIT, DRIVER)
     else:
-        keyed = keys.attach(entries.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
-        keyed = keyed.select(*ENTRY, *_EVENT_KEYS, "constructor_key")
-    key_columns = keyed.columns[len(ENTRY) :]
-    return laps.join(keyed, ENTRY).select(*ENTRY, "lap", *key_columns, "lap_position", "time_ms")
+        key_columns = (*_EVENT_KEYS, "constructor_key")
+        keyed = keys.attach(blocks.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
+    keyed_laps = join_per_block(laps, keyed, ENTRY, "inner")
+    return keyed_laps.selectExpr(*ENTRY, "lap", *key_columns, "lap_position", "time_ms")
 
 
 def pit_stops(stops: DataFrame, keys: FactKeys, teams: DataFrame) -> DataFrame:
@@ -176,7 +187,8 @@ def standings(
     that results don't show. ``mark_final`` flags the standings after a season's last race.
     """
     final = [flag("is_season_finale = 1").alias("is_final_standing")] if mark_final else []
-    return keys.attach(published, member).select(
+    attributes = {RACE: ["is_season_finale"]} if mark_final else {}
+    return keys.attach(published, member, attributes=attributes).select(
         "standing_id",
         "season",
         "date_key",

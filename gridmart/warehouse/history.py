@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridmart.operators.keys import Dimension
 from gridmart.operators.lookups import OnMiss, or_unknown, point_in_time_join_by_day
 from gridmart.operators.scd import UNKNOWN_LABEL
+from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block
 from gridmart.operators.versions import as_first_versions, versions_from_edits
 from gridmart.sources.feed import ARRIVED_AT
 from gridmart.tables import LazyTables, Tables
@@ -122,7 +123,7 @@ def fact_rows(source: Tables, keys: FactKeys) -> Tables:
 
 
 def first_load(source: Tables, numbered: bool = True) -> Tables:
-    """The facts as a first load would store them, without a stored warehouse to merge into.
+    """The history's tables as a first load finds them, without a warehouse to merge into.
 
     Every driver and team has just its first version. Keys are ids unless ``numbered``.
     """
@@ -134,7 +135,7 @@ def first_load(source: Tables, numbered: bool = True) -> Tables:
     keys = history_keys(LazyTables({d.table: partial(members, d) for d in SOURCED_DIMENSIONS}))
     rows = fact_rows(source, keys)
     weekends = LazyTables({WEEKEND_TABLE: lambda: race_weekends(source["races"], keys, rows)})
-    return ChainMap(weekends, rows)
+    return ChainMap(weekends, rows, keys.dimensions)
 
 
 def driver_versions(edits: DataFrame) -> DataFrame:
@@ -148,13 +149,13 @@ def driver_versions(edits: DataFrame) -> DataFrame:
 
 def laps_with_driver_version(source: Tables, versions: DataFrame) -> DataFrame:
     """Each lap beside its driver as they were on race day; ``version_no`` is -1 without a match."""
-    laps = source["lap_times"]
+    laps = in_blocks(source["lap_times"], "lap")
     race_days = source["races"].select("race_id", "race_date")
-    entries = laps.select(*facts.ENTRY).distinct().join(race_days, "race_id")
+    blocks = laps.select(*facts.ENTRY, BLOCK).distinct().join(race_days, "race_id")
     attributes = ["effective_date", "code", "nationality"]
-    entries = point_in_time_join_by_day(
-        entries, versions, DRIVER.id, "race_date", ["version_no", *attributes]
+    blocks = point_in_time_join_by_day(
+        blocks, versions, DRIVER.id, "race_date", ["version_no", *attributes]
     )
-    return laps.join(entries, facts.ENTRY, "left").select(
+    return join_per_block(laps, blocks, facts.ENTRY, "left").select(
         *facts.ENTRY, "lap", or_unknown("version_no").alias("version_no"), *attributes, "time_ms"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators.keys import Dimension
+from gridmart.session import in_parallel
 from gridmart.sources.feed import read_feed, read_source, snapshot
 from gridmart.sources.store import TableStore
 from gridmart.tables import Tables
@@ -17,10 +18,20 @@ from gridmart.warehouse.calendar import (
     extend_calendar,
 )
 from gridmart.warehouse.constellation import build_constellation
-from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DATE, DRIVER, RACE, STATUS
+from gridmart.warehouse.dimensions import (
+    CIRCUIT,
+    CONSTRUCTOR,
+    DATE,
+    DRIVER,
+    RACE,
+    SESSION_TYPE,
+    STATUS,
+)
 from gridmart.warehouse.star import build_star
 from gridmart.warehouse.status_groups import coarse_group, keyword_group
 
+_ENTRY_MEMBERS = (CIRCUIT, DRIVER, CONSTRUCTOR)
+
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar of the years with races, then extended by the days it lacks up to 2030."""
@@ -104,13 +115,14 @@ def point_in_time_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_race_result(spark: SparkSession, folder: str) -> DataFrame:
     """The star's Grand Prix results; those that fail a lookup are left out."""
-    return _written(spark, build_star(read_source(spark, folder)), "fact_race_result")
+    star = build_star(read_source(spark, folder))
+    return _written(spark, star, "fact_race_result", *_ENTRY_MEMBERS, STATUS)
 
 
 def fact_session_result(spark: SparkSession, folder: str) -> DataFrame:
     """The constellation's numbered Grand Prix and sprint results, with their derived measures."""
     warehouse = _constellation(spark, folder)
-    return _written(spark, warehouse, "fact_result", "dim_session_type").select(
+    return _written(spark, warehouse, "fact_result", *_ENTRY_MEMBERS, STATUS, SESSION_TYPE).select(
         "session_type_key",
         "result_id",
         "result_key",
@@ -131,28 +143,29 @@ def fact_session_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_qualifying(spark: SparkSession, folder: str) -> DataFrame:
     """The constellation's qualifying times, with the gap to each race's fastest lap."""
-    fact = _written(spark, _constellation(spark, folder), "fact_qualifying")
+    fact = _written(spark, _constellation(spark, folder), "fact_qualifying", *_ENTRY_MEMBERS)
     return fact.drop("race_id", "date_key", "circuit_key")
 
 
 def fact_lap_time(spark: SparkSession, folder: str) -> DataFrame:
     """The constellation's laps, each with its keys and the team of the driver's first result."""
-    return _written(spark, _constellation(spark, folder), "fact_lap_time")
+    return _written(spark, _constellation(spark, folder), "fact_lap_time", *_ENTRY_MEMBERS)
 
 
 def fact_driver_standing(spark: SparkSession, folder: str) -> DataFrame:
     """The drivers' championship after each race, with the final standings marked."""
-    return _written(spark, _constellation(spark, folder), "fact_driver_standing")
+    return _written(spark, _constellation(spark, folder), "fact_driver_standing", DRIVER)
 
 
 def fact_constructor_standing(spark: SparkSession, folder: str) -> DataFrame:
     """The teams' championship after each race, with the final standings marked."""
-    return _written(spark, _constellation(spark, folder), "fact_constructor_standing")
+    return _written(spark, _constellation(spark, folder), "fact_constructor_standing", CONSTRUCTOR)
 
 
 def fact_pit_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The history's pit stops with team and outlier flag; failed lookups give the key -1."""
-    return _written(spark, history.first_load(read_source(spark, folder)), "fact_pit_stop")
+    warehouse = history.first_load(read_source(spark, folder))
+    return _written(spark, warehouse, "fact_pit_stop", *_ENTRY_MEMBERS)
 
 
 def fact_race_weekend(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +185,9 @@ def _dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFr
     return rows.select(dimension.id, *[name for name in rows.columns if name != dimension.id])
 
 
-def _written(spark: SparkSession, warehouse: Tables, fact: str, *along_with: str) -> DataFrame:
+def _written(spark: SparkSession, warehouse: Tables, fact: str, *members: Dimension) -> DataFrame:
+    """Write a fact and read it back. Its races and other ``members`` are keyed side by side."""
+    in_parallel(spark, warehouse.get, [fact, *(d.table for d in (RACE, *members))])
     store = TableStore.scratch(spark, fact)
-    store.replace_all(warehouse, [fact, *along_with])
+    store.replace_all(warehouse, [fact, SESSION_TYPE.table] if SESSION_TYPE in members else [fact])
     return store[fact].drop("season")

@@ -22,7 +22,7 @@ ROLES = {
 }
 
 
-def role_holders(roles: list[str], *columns: str) -> dict[str, Column]:
+def role_holders(roles: list[str], *columns: str) -> dict[str, str]:
     """Per role, an aggregate over a race's results that gives ``columns`` of its holder."""
     return {role: first_match(ROLES[role], "result_id", *columns) for role in roles}
 
@@ -43,14 +43,14 @@ def race_weekends(races: DataFrame, keys: FactKeys, facts: Tables) -> DataFrame:
         keys.attach(races.select("race_id", "fp1_date", "quali_date", "sprint_date"), CIRCUIT),
         facts["fact_race_result"].where(f"session_type_key = {GRAND_PRIX}"),
         by_race,
-        entrants=F.count("*"),
-        dnfs=F.sum("is_dnf"),
-        race_laps=F.max("laps"),
+        entrants="count(*)",
+        dnfs="sum(is_dnf)",
+        race_laps="max(laps)",
         **role_holders(list(ROLES), "driver_key", "constructor_key", "time_ms"),
     )
     on_pole = facts["fact_qualifying"].where("quali_position = 1")
-    weekends = attach_aggregates(weekends, on_pole, by_race, pole_lap_ms=F.min("best_lap_ms"))
-    weekends = attach_aggregates(weekends, facts["fact_pit_stop"], by_race, stop_count=F.count("*"))
+    weekends = attach_aggregates(weekends, on_pole, by_race, pole_lap_ms="min(best_lap_ms)")
+    weekends = attach_aggregates(weekends, facts["fact_pit_stop"], by_race, stop_count="count(*)")
 
     milestones = ("fp1_date", "quali_date", "sprint_date", "race_date")
     return weekends.select(
@@ -81,11 +81,11 @@ def race_progress(source: Tables) -> DataFrame:
         source["races"].select("race_id"),
         source["results"],
         by_race,
-        entrants=F.count("*"),
-        race_laps=F.max("laps"),
+        entrants="count(*)",
+        race_laps="max(laps)",
         **role_holders(["winner", "pole"], "driver_id", "time_ms"),
     )
-    progress = attach_aggregates(progress, source["pit_stops"], by_race, stop_count=F.count("*"))
+    progress = attach_aggregates(progress, source["pit_stops"], by_race, stop_count="count(*)")
     return progress.select(
         "race_id",
         "entrants",
