@@ -23,7 +23,9 @@ def entry_reconciliation(source: Tables) -> DataFrame:
     The three tables are aggregated on their own and then stacked, so none multiplies another.
     """
     results = source["results"].dropna(subset=ENTRY)
-    official = results.selectExpr(*ENTRY, "result_id", "laps AS result_laps", "time_ms AS result_ms")
+    official = results.selectExpr(
+        *ENTRY, "result_id", "laps AS result_laps", "time_ms AS result_ms"
+    )
     parts = [
         first_rows(official, ENTRY, "result_id").withColumn("has_result", F.lit(True)),
         source["lap_times"].selectExpr(*ENTRY, "lap", "time_ms"),

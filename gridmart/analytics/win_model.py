@@ -93,5 +93,6 @@ def win_probabilities(source: Tables, first_scored_season: int = FIRST_SCORED_SE
     else:
         probability = F.lit((wins + PRIOR_WINS) / (starts + PRIOR_STARTS))
 
-    bounded = F.least(F.greatest(probability, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
+    margin = F.lit(LEAST_PROBABILITY)
+    bounded = F.least(F.greatest(probability, margin), 1 - margin)
     return scored.select("result_id", "is_win", bounded.alias("win_probability"))

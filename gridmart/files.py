@@ -37,3 +37,7 @@ class FileSystem:
         overwrite = False
         with closing(self._system.create(self._path(f"{self._root}/{path}"), overwrite)) as stream:
             stream.write(text.encode())
+
+    def remove_folder(self, path: str) -> None:
+        recursive = True
+        self._system.delete(self._path(f"{self._root}/{path}"), recursive)

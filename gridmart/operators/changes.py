@@ -26,7 +26,7 @@ def changed_rows(
     """
     values = f"struct({', '.join(columns)})"
     before = stored.selectExpr(*keys, *keep_stored, f"{values} AS _before")
-    names = [f"IF(_before IS NULL OR {name} <=> _before.{name}, NULL, '{name}')" for name in columns]
+    names = [f"IF(_before IS NULL OR {c} <=> _before.{c}, NULL, '{c}')" for c in columns]
     differing = incoming.join(before, list(keys), "left").where(f"NOT {values} <=> _before")
     return differing.selectExpr(
         "* EXCEPT (_before)",

@@ -77,7 +77,8 @@ def missing_parents(children: Tables, parents: Tables, nulls_pass: bool = True)
         name: rows.unpivot([], [c for c in parents if c in rows.columns], "column_name", "value")
         for name, rows in children.items()
     }
-    counted = union_tagged(held, "child_table").groupBy("child_table", "column_name", "value").count()
+    values = union_tagged(held, "child_table")
+    counted = values.groupBy("child_table", "column_name", "value").count()
     if nulls_pass:
         counted = counted.where("value IS NOT NULL")
     defined = {column: rows.selectExpr(f"{column} AS value") for column, rows in parents.items()}

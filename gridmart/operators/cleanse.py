@@ -64,7 +64,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
         return parts[0]
     # Halving keeps the plan shallow; Spark analyzes it anew for every union.
     middle = len(parts) // 2
-    return union_all(parts[:middle]).unionByName(union_all(parts[middle:]), allowMissingColumns=True)
+    left, right = union_all(parts[:middle]), union_all(parts[middle:])
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def union_tagged(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

@@ -54,12 +54,15 @@ def number_rows(
     partitions and stored with their position in the partition, and each partition is then shifted
     by the sizes of those before it. Only one number per partition is collected.
     """
-    placed = materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _at"))
-    sizes = {}
-    if len(placed.inputFiles()) > 1:
-        sizes = dict(placed.groupBy(F.expr(_PARTITION)).count().collect())
-
-    first_numbers = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
-    first_number = f"get(array({', '.join(map(str, first_numbers))}), {_PARTITION})"
-    number = f"coalesce({first_number}, {start}) + {_POSITION} AS {name}"
+    ordered = rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _at")
+    placed = materialize(ordered)
+    number = f"{start} + {_rows_in_earlier_partitions(placed)} + {_POSITION} AS {name}"
     return placed.selectExpr(number, "* EXCEPT (_at)")
+
+
+def _rows_in_earlier_partitions(placed: DataFrame) -> str:
+    if len(placed.inputFiles()) <= 1:
+        return "0"
+    sizes = dict(placed.groupBy(F.expr(_PARTITION)).count().collect())
+    earlier = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    return f"array({', '.join(f'{count}L' for count in earlier)})[{_PARTITION}]"

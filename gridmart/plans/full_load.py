@@ -13,7 +13,6 @@ from gridmart.operators.cleanse import VERBATIM
 from gridmart.plans.source_load import load_tables
 from gridmart.quality.warehouse import star_findings
 from gridmart.reports.cube import team_seasons
-from gridmart.session import in_parallel
 from gridmart.sources import layouts
 from gridmart.sources.delivery import DELIVERED_FILES, stage_delivery
 from gridmart.sources.store import TableStore
@@ -67,8 +66,11 @@ def write_warehouse(
     def clustered(fact: str) -> DataFrame:
         return tables[fact].hint("rebalance", "season")
 
-    to_write = ChainMap(LazyTables({fact: partial(clustered, fact) for fact in partitioned}), tables)
-    target.replace_all(to_write, [*dimensions, *facts], dict.fromkeys(partitioned, ["season"]))
+    target.replace_all(
+        ChainMap(LazyTables({fact: partial(clustered, fact) for fact in partitioned}), tables),
+        names=[*dimensions, *facts],
+        partition_by=dict.fromkeys(partitioned, ["season"]),
+    )
 
 
 def load_star(source: Tables, target: TableStore, by_season: bool = False) -> DataFrame:
@@ -81,8 +83,9 @@ def load_star(source: Tables, target: TableStore, by_season: bool = False) -> Da
     write_warehouse(tables, target, star.FACT_TABLES, by_season)
 
     expected = {table: source[origin] for table, origin in _STAR_SOURCES.items()}
+    expected["dim_date"] = tables["dim_date"]
     checks = {
-        COUNTS_TABLE: lambda: reconcile_counts({"dim_date": tables["dim_date"], **expected}, target),
+        COUNTS_TABLE: lambda: reconcile_counts(expected, target),
         FINDINGS_TABLE: lambda: star_findings(target),
     }
     target.replace_all(LazyTables(checks))
@@ -108,7 +111,8 @@ def load_constellation(source: Tables, target: TableStore, by_season: bool = Fal
 def constellation_from_delivery(lines: DataFrame, target: TableStore) -> DataFrame:
     """``load_constellation`` straight from a CSV delivery, whose text is taken as it stands."""
     staging = TableStore.scratch(target.spark, "staging")
-    return load_constellation(stage_delivery(lines, _CONSTELLATION_FILES, VERBATIM, staging), target)
+    source = stage_delivery(lines, _CONSTELLATION_FILES, VERBATIM, staging)
+    return load_constellation(source, target)
 
 
 def team_seasons_from_delivery(

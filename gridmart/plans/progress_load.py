@@ -18,7 +18,8 @@ _log = logging.getLogger(__name__)
 
 def update_race_progress(source: Tables, store: TableStore, audit_key: int) -> int:
     """Merge the source's races into the stored snapshot; return how many were new or changed."""
-    merged = merge_snapshot(store.get(PROGRESS_TABLE), race_progress(source), ["race_id"], audit_key)
+    stored = store.get(PROGRESS_TABLE)
+    merged = merge_snapshot(stored, race_progress(source), ["race_id"], audit_key)
     store.replace(PROGRESS_TABLE, merged)
     touched = store[PROGRESS_TABLE].where(F.col("audit_key") == audit_key).count()
     _log.info("load %d inserted or updated %d races", audit_key, touched)

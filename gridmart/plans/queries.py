@@ -84,7 +84,7 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
     reports = ChainMap(
         reporting.star_reports(in_star),
         reporting.constellation_reports(in_constellation),
-        reporting.cube_reports(racing.racing_cube(in_star)),
+        reporting.cube_reports(in_star),
     )
     return reporting.run_reports(reports, TableStore.scratch(spark, "reports"))
 

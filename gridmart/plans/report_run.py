@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridmart.olap.cube import Cube
+from gridmart.olap.racing import racing_cube
 from gridmart.operators.checks import table_counts
 from gridmart.reports import constellation, cube, history, star
 from gridmart.reports.parameters import DEFAULTS, ReportParameters
@@ -59,8 +59,9 @@ def constellation_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -
     )
 
 
-def cube_reports(racing: Cube, chosen: ReportParameters = DEFAULTS) -> Tables:
-    """The reports on the racing cube, by name."""
+def cube_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -> Tables:
+    """The reports on a processed cube, or on the cube over a star warehouse, by name."""
+    racing = racing_cube(tables)
     return LazyTables(
         {
             "cube_top_drivers": lambda: cube.top_drivers(racing, chosen.top_drivers),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.checks import orphan_counts, verdict
-from gridmart.operators.cleanse import TRIMMED, union_all, union_tagged
+from gridmart.operators.cleanse import TRIMMED, union_all
 from gridmart.sources.delivery import (
     BROKEN,
     DELIVERED_FILES,

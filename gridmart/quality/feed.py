@@ -18,8 +18,9 @@ from gridmart.operators.checks import (
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.sequences import BLOCK, in_blocks, repeats_per_block
 from gridmart.session import materialize
+from gridmart.sources.feed import snapshot
 from gridmart.sources.layouts import PARENT_TABLES
-from gridmart.tables import Tables
+from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse import dimensions
 
 # Per fact: its source table, and what identifies a row within a race.
@@ -122,3 +123,15 @@ def ambiguous_members(source: Tables) -> DataFrame:
         for level, rows in links.items()
     }
     return union_tagged(found, "level")
+
+
+def all_checks(feed: Tables) -> Tables:
+    """The findings of every check, by name."""
+    return LazyTables(
+        {
+            "repeated_grains": lambda: repeated_grains(feed),
+            "orphaned_ids": lambda: orphaned_ids(feed),
+            "broken_column_rules": lambda: broken_column_rules(feed).where("violations > 0"),
+            "ambiguous_members": lambda: ambiguous_members(snapshot(feed)),
+        }
+    )

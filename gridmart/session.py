@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmart.files import FileSystem
+
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
@@ -32,6 +34,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_OWN_FOLDER = f"gridmart-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
 
 
@@ -70,9 +73,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. All paths of one application have the same parent."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/gridmart-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this run's own subfolder of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the subfolder that this run made. Call it last: DataFrames may still read from it."""
+    FileSystem(spark, shared_folder(spark)).remove_folder(_OWN_FOLDER)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

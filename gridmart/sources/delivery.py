@@ -7,7 +7,7 @@ and the header on line 1. Keeping the raw line lets a load say exactly what it r
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.casting import parse_value
 from gridmart.functions.csv_text import is_record, record_fields
-from gridmart.functions.labels import look_up
+from gridmart.functions.labels import look_up, standardize
 from gridmart.operators.cleanse import TextRules, clean_and_cast
 from gridmart.operators.groups import summarize
 from gridmart.sources import layouts
@@ -51,8 +51,10 @@ REPEATED_KEY = "repeated_key"
 _IS_DATA_LINE = "line_no <> 1"
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery held in the UTF-8 ``*.csv`` files of a folder.
+def read_csv_folder(
+    spark: SparkSession, folder: str, read_as: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The delivery held in the UTF-8 ``*.csv`` files of a folder; ``read_as`` renames files.
 
     Large files are read in splits. Lines are numbered within their split and shifted by the sizes
     of the earlier splits, so no task sees a whole file.
@@ -69,7 +71,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     shifts = sizes.select(*split, (lines_so_far - F.col("count")).alias("shift"))
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("position"))
     numbered = lines.join(shifts, split).withColumn("line_no", F.col("shift") + in_split)
-    return numbered.select(*layouts.CSV_LINES.columns)
+    file_name = standardize(F.col("file_name"), read_as or {}).alias("file_name")
+    return numbered.select(file_name, "line_no", "line_text")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

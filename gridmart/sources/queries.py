@@ -25,7 +25,7 @@ _LAP_TIME_TEXTS = {
 def stage_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Split every delivered line into text fields and store them by file; null if unreadable."""
     split = delivery.split_lines(read_delivery(spark, folder))
-    staged = split.select("file_name", "line_no", "fields", F.array_size("fields").alias("field_count"))
+    staged = split.selectExpr("file_name", "line_no", "fields", "array_size(fields) AS field_count")
     store = TableStore.scratch(spark, "staging")
     store.replace(delivery.STAGED_LINES, staged, partition_by=["file_name"])
     return store[delivery.STAGED_LINES]
@@ -46,8 +46,8 @@ def normalize_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Every qualifying and fastest-lap time held as text, beside its value in milliseconds."""
     feed = read_feed(spark, folder)
     texts = {
-        table: feed[table].unpivot(F.col(id_column).alias("row_id"), columns, "column_name", "time_text")
-        for table, (id_column, columns) in _LAP_TIME_TEXTS.items()
+        table: feed[table].unpivot(F.col(key).alias("row_id"), columns, "column_name", "time_text")
+        for table, (key, columns) in _LAP_TIME_TEXTS.items()
     }
     present = union_tagged(texts, "table_name").where("time_text IS NOT NULL")
     in_ms = duration_ms("time_text").alias("time_ms")

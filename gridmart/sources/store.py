@@ -17,10 +17,10 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from gridmart.files import FileSystem
 from gridmart.session import concurrently, in_parallel, scratch_path
-from gridmart.sources.files import FileSystem
 from gridmart.tables import Tables
 
 BATCH_NO = "batch_no"
@@ -142,7 +142,7 @@ class TableStore(Mapping[str, DataFrame]):
 
     def _read(self, batches: list[str]) -> DataFrame:
         generation = _parent(batches[0])
-        schema = self._schema(generation)
+        schema = StructType([*self._schema(generation), StructField(BATCH_NO, IntegerType())])
         rows = self.spark.read.load(
             [f"{self.root}/{batch}" for batch in batches],
             format=self.file_format,
@@ -150,9 +150,8 @@ class TableStore(Mapping[str, DataFrame]):
             basePath=f"{self.root}/{generation}",
             **self.read_options,
         )
-        if rows.columns != [*schema.names, BATCH_NO]:
-            rows = rows.select(*schema.names, BATCH_NO)
-        return rows
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _write_generation(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         generation = self._next_folder(f"{table}/generation")

@@ -45,5 +45,5 @@ class PitMeasuresStream:
 
     def table(self) -> DataFrame:
         """The measures as stored so far, with the average stop derived from them."""
-        average = MODEL.ratios["avg_pit_seconds"].value()
-        return self._totals.rows().fillna({"total_pit_ms": 0}).withColumn("avg_pit_seconds", average)
+        totals = self._totals.rows().fillna({"total_pit_ms": 0})
+        return totals.withColumn("avg_pit_seconds", MODEL.ratios["avg_pit_seconds"].value())

@@ -12,6 +12,7 @@ from gridmart.operators.lookups import or_unknown
 from gridmart.sources.store import TableStore
 from gridmart.streaming.runner import start_batches
 from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
+from gridmart.tables import Tables
 from gridmart.warehouse.weekend import ROLES, winning_margin
 
 _TABLE = "live_race_weekend"
@@ -32,10 +33,10 @@ _MEASURES = {
 
 
 class RaceWeekendStream:
-    """Updates the rows of those static ``races`` that a batch has events for."""
+    """Updates the rows of the races that a batch has events for. ``source`` has the races."""
 
-    def __init__(self, races: DataFrame, store: TableStore) -> None:
-        self._races = races.select("race_id", "season")
+    def __init__(self, source: Tables, store: TableStore) -> None:
+        self._races = source["races"].select("race_id", "season")
         self._store = store
         event_key = ["kind", "race_id", "event_id", "event_no"]
         self._seen = Ledger(store, f"{_TABLE}_events", event_key, period="season")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -41,34 +42,42 @@ class FactKeys:
         ``attributes`` names further columns to take along from each dimension. Date and circuit
         are resolved per race, so they cost the fact no join of their own.
         """
-        needed = (RACE, *wanted)
-        tables = {dimension: self.dimensions.get(dimension.table) for dimension in needed}
-        taken = {dimension: list((attributes or {}).get(dimension, ())) for dimension in needed}
+        taken = defaultdict(tuple, attributes or {})
+        race_keys = [RACE.key, DATE.key]
+        races = self._races_in_calendar()
+        if CIRCUIT in wanted:
+            race_keys.append(CIRCUIT.key)
+            if races is not None:
+                races = self._with_member(races, CIRCUIT, taken[CIRCUIT])
 
-        def look_up(rows: DataFrame, dimension: Dimension, *more_keys: str) -> DataFrame:
-            keys = [dimension.key, *more_keys]
-            if tables[dimension] is None:
-                return self._all_missing(rows, keys, taken[dimension])
-            valid_on = "race_date" if dimension in self.versioned else None
-            return look_up_key(
-                rows, tables[dimension], dimension.id, keys, self.on_miss, taken[dimension], valid_on
-            )
+        of_race = ["season", "race_date", *taken[RACE], *taken[CIRCUIT]]
+        if races is None:
+            rows = self._all_missing(rows, race_keys, of_race)
+        else:
+            rows = look_up_key(rows, races, RACE.id, race_keys, self.on_miss, of_race)
 
-        if tables[RACE] is not None:
-            races = self._dated(tables[RACE])
-            tables[RACE] = look_up(races, CIRCUIT) if CIRCUIT in wanted else races
-        taken[RACE] += ["season", "race_date", *taken.get(CIRCUIT, ())]
-        rows = look_up(rows, RACE, DATE.key, *([CIRCUIT.key] if CIRCUIT in wanted else []))
         for dimension in wanted:
             if dimension != CIRCUIT:
-                rows = look_up(rows, dimension)
+                rows = self._with_member(rows, dimension, taken[dimension])
         return rows
 
-    def _dated(self, races: DataFrame) -> DataFrame:
+    def _races_in_calendar(self) -> DataFrame | None:
+        races = self.dimensions.get(RACE.table)
+        if races is None:
+            return None
         if self.calendar:
             races = races.where(F.col("race_date").between(*map(date_literal, self.calendar)))
         return races.withColumn(DATE.key, date_key("race_date"))
 
+    def _with_member(
+        self, rows: DataFrame, dimension: Dimension, attributes: Sequence[str]
+    ) -> DataFrame:
+        members, keys = self.dimensions.get(dimension.table), [dimension.key]
+        if members is None:
+            return self._all_missing(rows, keys, attributes)
+        valid_on = "race_date" if dimension in self.versioned else None
+        return look_up_key(rows, members, dimension.id, keys, self.on_miss, attributes, valid_on)
+
     def _all_missing(
         self, rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]
     ) -> DataFrame:
