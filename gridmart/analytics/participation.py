@@ -21,7 +21,7 @@ def distinct_participants(source: Tables) -> DataFrame:
     """
     seasons = source["races"].where("season IS NOT NULL").select("race_id", "season")
     entries = source["lap_times"].select(*ENTRY).distinct().join(seasons, "race_id")
-    sketches = entries.groupBy(decade(F.col("season")).alias("decade"), "season").agg(
+    sketches = entries.groupBy(decade("season").alias("decade"), "season").agg(
         F.hll_sketch_agg("driver_id", SKETCH_BITS).alias("drivers"),
         F.hll_sketch_agg(F.xxhash64(*ENTRY), SKETCH_BITS).alias("entries"),
     )

@@ -63,7 +63,10 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
             options.add_argument("--to", required=True, help="folder to store the tables in")
         return options
 
-    add("check", _check).add_argument("--feed", required=True, help="folder of the Parquet feed")
+    options = add("check", _check)
+    options.add_argument("--feed", required=True, help="folder of the Parquet feed")
+    options.add_argument("--strict", action="store_true", help="fail if anything is found")
+
     _delivery_options(add("load-source", _load_source))
     _delivery_options(add("export-constellation", _export_constellation))
 
@@ -150,7 +153,10 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check the feed's keys, foreign keys, columns and hierarchies."""
     checks = all_checks(read_feed(spark, options.feed))
-    return report_run.run_reports(checks, TableStore(spark, options.to))
+    sizes = report_run.run_reports(checks, TableStore(spark, options.to))
+    if options.strict and (failed := sorted(name for name, found in sizes.collect() if found)):
+        raise SystemExit(f"the feed has {', '.join(failed)}; see {options.to}")
+    return sizes
 
 
 def _load_source(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -1 +1,4 @@
-"""Column expressions. All are made of Spark built-ins, so no row passes through Python."""
+"""Column expressions. All are made of Spark built-ins, so no row passes through Python.
+
+A ``str`` argument is a column name, or any SQL expression that needs no brackets around it.
+"""

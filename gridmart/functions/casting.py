@@ -16,7 +16,7 @@ _SPELLINGS = {
 }
 
 
-def parse_value(text: Column, sql_type: str) -> Column:
+def parse_value(text: str, sql_type: str) -> Column:
     """Read a number or date that may be padded with spaces; null if malformed or out of range.
 
     Decimals round half away from zero to the scale of ``sql_type``.
@@ -24,4 +24,5 @@ def parse_value(text: Column, sql_type: str) -> Column:
     family = sql_type.partition("(")[0]
     if family not in _SPELLINGS:
         raise ValueError(f"cannot parse text as {sql_type}")
-    return F.when(text.rlike(rf"\A *{_SPELLINGS[family]} *\z"), text).try_cast(sql_type)
+    well_formed = rf"{text} RLIKE r'\A *{_SPELLINGS[family]} *\z'"
+    return F.expr(f"try_cast(IF({well_formed}, {text}, NULL) AS {sql_type})")

@@ -7,47 +7,44 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmart.functions.numbers import flag, rounded_ratio
-
-_DAYS_IN_FOUR_YEARS = 1461
+from gridmart.functions.numbers import flag
 
 
 def date_literal(day: date) -> Column:
     """A date that no time zone can shift."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def timestamp_literal(moment: datetime) -> Column:
     """A timestamp without zone; ``lit`` would read it in the machine's time zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """The date as the integer yyyymmdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def decade(year: Column) -> Column:
+def decade(year: str) -> Column:
     """The year's decade as a label: 2024 gives ``2020s``."""
-    return F.concat((F.floor(year / 10) * 10).cast("string"), F.lit("s"))
+    return F.expr(f"concat(floor({year} / 10) * 10, 's')")
 
 
-def age_in_years(born: Column | str, on: Column | str) -> Column:
+def age_in_years(born: str, on: str) -> Column:
     """Age in years of 365.25 days, to one decimal; null from 1,000 years upward."""
-    return rounded_ratio(F.datediff(on, born) * 4, F.lit(_DAYS_IN_FOUR_YEARS), "decimal(4,1)")
+    return F.expr(f"try_cast(datediff({on}, {born}) / 365.25 AS DECIMAL(4, 1))")
 
 
-def date_parts(day: Column | str) -> dict[str, Column]:
+def date_parts(day: str) -> dict[str, Column]:
     """The calendar attributes of a date, with English names and weeks that start on Monday."""
-    day_of_week = F.weekday(day) + 1
     return {
-        "day": F.dayofmonth(day),
-        "month": F.month(day),
-        "month_name": F.date_format(day, "MMMM"),
-        "quarter": F.quarter(day),
-        "year": F.year(day),
-        "decade": decade(F.year(day)),
-        "day_of_week": day_of_week,
-        "day_name": F.date_format(day, "EEEE"),
-        "is_weekend": flag(day_of_week >= 6),
+        "day": F.expr(f"day({day})"),
+        "month": F.expr(f"month({day})"),
+        "month_name": F.expr(f"date_format({day}, 'MMMM')"),
+        "quarter": F.expr(f"quarter({day})"),
+        "year": F.expr(f"year({day})"),
+        "decade": decade(f"year({day})"),
+        "day_of_week": F.expr(f"weekday({day}) + 1"),
+        "day_name": F.expr(f"date_format({day}, 'EEEE')"),
+        "is_weekend": flag(f"weekday({day}) >= 5"),
     }

@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DURATION = r"\A(?:[0-9]+:)?[0-9]+(?:\.[0-9]+)?\z"
+_DURATION = r"\A *(?:[0-9]+:)?[0-9]+(?:\.[0-9]+)? *\z"
 
 
-def duration_ms(text: Column | str) -> Column:
+def duration_ms(text: str) -> Column:
     """Convert ``[minutes:]seconds[.fraction]`` to milliseconds, rounding half up exactly.
 
     Surrounding spaces are ignored. Any other spelling, or a value beyond 32 bits, gives null.
     """
-    trimmed = F.trim(text)
-    minutes = F.when(trimmed.contains(":"), F.substring_index(trimmed, ":", 1)).otherwise("0")
-    seconds = F.substring_index(trimmed, ":", -1)
-    total = minutes.try_cast("decimal(5,0)") * 60 + seconds.try_cast("decimal(10,3)")
-    return F.when(trimmed.rlike(_DURATION), (total * 1000).try_cast("int"))
+    minutes = f"IF(contains({text}, ':'), substring_index({text}, ':', 1), '0')"
+    seconds = f"substring_index({text}, ':', -1)"
+    total = f"try_cast({minutes} AS DECIMAL(5, 0)) * 60 + try_cast({seconds} AS DECIMAL(10, 3))"
+    return F.expr(f"IF({text} RLIKE r'{_DURATION}', try_cast(({total}) * 1000 AS INT), NULL)")
 
 
-def seconds(milliseconds: Column | str, scale: int = 3) -> Column:
+def in_seconds(milliseconds: str, scale: int = 3) -> Column:
     """Whole milliseconds as decimal seconds, rounded half up to ``scale`` places."""
-    value = F.col(milliseconds) if isinstance(milliseconds, str) else milliseconds
-    return (value.cast("decimal(19,0)") / 1000).cast(f"decimal(10,{scale})")
+    return F.expr(f"CAST({milliseconds} * 0.001 AS DECIMAL(10, {scale}))")

@@ -143,17 +143,22 @@ class Cube:
         rows = self.tables[group.aggregate_table if aggregated else group.fact_table]
 
         on_fact = self.model.fact_attributes
+        rows = self._sliced(rows, on_fact)
         in_use = {*by, *(attribute for attribute, _ in self.slices)}.difference(on_fact)
         groupings: list[str | DataFrame] = [name for name in by if name in on_fact]
         for dimension in group.dimensions:
             used = in_use.intersection(self.model.attributes[dimension])
-            if used:
-                grouped = [name for name in by if name in used]
-                groupings.append(self._sliced_members(dimension).select(dimension.key, *grouped))
+            if not used:
+                continue
+            grouped = [name for name in by if name in used]
+            members = self._sliced_members(dimension).selectExpr(dimension.key, *grouped)
+            if dimension in self.model.small_dimensions:
+                rows = rows.join(members, dimension.key)
+                groupings += grouped
+            else:
+                groupings.append(members)
 
-        totals = total_by(
-            self._sliced(rows, on_fact), groupings, combining(measures) if aggregated else measures
-        )
+        totals = total_by(rows, groupings, combining(measures) if aggregated else measures)
         sums = [name for name, measure in measures.items() if measure.function == "sum"]
         return totals.fillna(0, subset=sums)
 

@@ -65,7 +65,8 @@ class CubeModel:
     """What a cube can be asked for. Attribute and measure names are unique within it.
 
     ``attributes`` maps each dimension's attribute names to its columns. ``fact_attributes`` are
-    those that every fact repeats, and that therefore need no join. ``types`` fixes the SQL type
+    those that every fact repeats, and that therefore need no join. ``small_dimensions`` don't grow
+    with the facts, so a fact isn't aggregated before it joins them. ``types`` fixes the SQL type
     of measures that would otherwise widen with every step of aggregation.
     """
 
@@ -73,6 +74,7 @@ class CubeModel:
     groups: tuple[MeasureGroup, ...]
     ratios: Mapping[str, Ratio] = field(default_factory=dict)
     fact_attributes: tuple[str, ...] = ()
+    small_dimensions: tuple[Dimension, ...] = ()
     types: Mapping[str, str] = field(default_factory=dict)
 
     def dimension_of(self, attribute: str) -> Dimension:

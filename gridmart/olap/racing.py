@@ -11,6 +11,7 @@ from gridmart.olap.model import CubeModel, Hierarchy, MeasureGroup, Ratio
 from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate
 from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DATE, DRIVER, RACE, STATUS
+from gridmart.warehouse.fact_keys import FactKeys
 from gridmart.warehouse.facts import ENTRY
 from gridmart.warehouse.star import star_keys, star_view
 
@@ -117,6 +118,7 @@ MODEL = CubeModel(
         "avg_pit_seconds": Ratio("total_pit_ms", "stop_count", unit=1000),
     },
     fact_attributes=("season",),
+    small_dimensions=(DATE, CIRCUIT, STATUS),
     types={"points": POINTS_TYPE},
 )
 
@@ -126,16 +128,21 @@ def racing_cube(tables: Tables) -> Cube:
     return Cube(MODEL, tables)
 
 
-def live_star(source: Tables) -> Tables:
-    """``star_view`` plus a lap aggregate, for cubes that read the source directly.
+def with_lap_aggregate(source: Tables, keys: FactKeys) -> Tables:
+    """The warehouse view that ``keys`` looks up in, plus an aggregate of the source's laps.
 
-    Laps are aggregated per entry before their keys are looked up, so no single lap is joined.
+    Laps are aggregated per entry before their keys are looked up, so a cube over the view joins
+    no single lap.
     """
-    star = star_view(source)
 
     def lap_aggregate() -> DataFrame:
         per_entry = aggregate(source["lap_times"], ENTRY, LAPS.measures)
-        keyed = star_keys(star).attach(per_entry, CIRCUIT, DRIVER)
-        return keyed.select(*MODEL.grain(LAPS), *LAPS.measures)
+        keyed = keys.attach(per_entry, CIRCUIT, DRIVER)
+        return keyed.selectExpr(*MODEL.grain(LAPS), *LAPS.measures)
+
+    return ChainMap(LazyTables({LAPS.aggregate_table: lap_aggregate}), keys.dimensions)
 
-    return ChainMap(LazyTables({LAPS.aggregate_table: lap_aggregate}), star)
+
+def live_star(source: Tables) -> Tables:
+    """The star as a view over the source, for reports and cubes that load nothing."""
+    return with_lap_aggregate(source, star_keys(star_view(source)))

@@ -23,11 +23,11 @@ class TextRules:
     trim: bool
     null_tokens: tuple[str, ...]
 
-    def convert(self, text: Column, sql_type: str) -> Column:
-        """The staged text as a value of ``sql_type``, or null."""
+    def convert(self, column: str, sql_type: str) -> Column:
+        """A column of staged text as values of ``sql_type``, or null."""
         if sql_type != "string":
-            return parse_value(text, sql_type)
-        value = F.trim(text) if self.trim else text
+            return parse_value(column, sql_type)
+        value = F.trim(column) if self.trim else F.col(column)
         return F.when(~value.isin(*self.null_tokens), value)
 
 
@@ -46,7 +46,7 @@ def clean_and_cast(
     ``count_bad_as`` names an added column with the number of values that a row lost this way,
     not counting those that were empty or marked as null.
     """
-    typed = {name: rules.convert(F.col(name), sql_type) for name, sql_type in types.items()}
+    typed = {name: rules.convert(name, sql_type) for name, sql_type in types.items()}
     if count_bad_as:
         lost = [
             flag(typed[name].isNull() & ~F.trim(name).isin("", *rules.null_tokens))

@@ -14,10 +14,10 @@ from gridmart.operators.keys import number_rows
 def top_n(rows: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows, in order and numbered in a first column ``place``.
 
-    Each task keeps its own best ``n``, and the window sees only the ``n`` that remain.
+    Each task keeps its own best ``n``, so only ``n`` rows are ever numbered in one place.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(place.alias("place"), "*")
+    best = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr("CAST(monotonically_increasing_id() + 1 AS INT) AS place", "*")
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.operators.groups import summarize
+
 BLOCK = "block"
 
 _BLOCK_BITS = 6
+_LAST_BIT = 2**_BLOCK_BITS - 1
 
 
 def in_blocks(rows: DataFrame, number: str) -> DataFrame:
@@ -32,9 +35,13 @@ def without_copies(rows: DataFrame, run: Sequence[str], number: str) -> DataFram
 
     Like ``distinct`` this drops copies before the shuffle, but it keeps each block together: a
     join on run and block needs no further shuffle, and an aggregate by run is small already.
+
+    ``run`` must not be null. Saying so in the plan lets all uses of the result share one shuffle,
+    whatever conditions Spark infers from their joins.
     """
+    in_a_run = " AND ".join(f"{name} IS NOT NULL" for name in run)
     values = ", ".join(name for name in rows.columns if name not in (*run, BLOCK))
-    blocks = in_blocks(rows, number).groupBy(*run, BLOCK)
+    blocks = in_blocks(rows.where(in_a_run), number).groupBy(*run, BLOCK)
     packed = blocks.agg(F.expr(f"collect_set(struct({values})) AS events"))
     return packed.selectExpr(*run, "inline(events)", BLOCK)
 
@@ -47,8 +54,24 @@ def join_per_block(rows: DataFrame, blocks: DataFrame, run: Sequence[str], how:
     return rows.join(blocks.hint("shuffle_hash"), [*run, BLOCK], how)
 
 
+def taken_numbers(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame:
+    """Per run and block, the numbers that occur in it as the bits of ``taken``.
+
+    Joining this and testing ``is_free`` does the work of an anti-join without moving the rows.
+    """
+    return summarize(in_blocks(rows, number), [*run, BLOCK], taken=_bits_of(number))
+
+
+def is_free(number: str) -> Column:
+    """Whether a number is not among the ``taken_numbers`` that were left-joined to its row."""
+    return F.expr(f"getbit(coalesce(taken, 0L), {number} & {_LAST_BIT}) = 0")
+
+
 def repeats_per_block(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame:
     """The blocks in which a number occurs again, with how many such ``repeats`` they hold."""
-    numbers_seen = f"bit_or(shiftleft(1L, {number} & {2**_BLOCK_BITS - 1}))"
-    repeats = F.expr(f"count(*) - bit_count({numbers_seen}) AS repeats")
+    repeats = F.expr(f"count(*) - bit_count({_bits_of(number)}) AS repeats")
     return in_blocks(rows, number).groupBy(*run, BLOCK).agg(repeats).where("repeats > 0")
+
+
+def _bits_of(number: str) -> str:
+    return f"bit_or(shiftleft(1L, {number} & {_LAST_BIT}))"

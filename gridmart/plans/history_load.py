@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from gridmart.operators.changes import merge_snapshot, unseen_rows
+from gridmart.operators.changes import merge_snapshot
 from gridmart.operators.checks import table_counts
 from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.scd import merge_overwriting, merge_versioning, with_unknown_member
@@ -33,7 +33,7 @@ from gridmart.warehouse.dimensions import (
 from gridmart.warehouse.weekend import race_weekends
 
 DIMENSIONS = (DATE, *SOURCED_DIMENSIONS)
-FACT_TABLES = (*history.FACT_GRAINS, history.WEEKEND_TABLE)
+FACT_TABLES = (*history.APPENDED_TABLES, history.WEEKEND_TABLE)
 ALL_TABLES = (*(dimension.table for dimension in DIMENSIONS), *FACT_TABLES)
 
 _REPORT_SCHEMA = "audit_key int, table_name string, rows_added bigint, total_rows bigint"
@@ -83,17 +83,16 @@ class HistoryLoad:
             dimensions,
         )
 
-        keys = history.history_keys(self.warehouse)
-        rows = history.fact_rows(source, keys)
+        new_rows = history.new_fact_rows(source, self.warehouse)
 
-        def unseen(table: str) -> DataFrame:
-            new = unseen_rows(rows[table], self.warehouse.get(table), history.FACT_GRAINS[table])
-            return new.selectExpr("*", f"{audit_key} AS audit_key")
+        def stamped(table: str) -> DataFrame:
+            return new_rows[table].selectExpr("*", f"{audit_key} AS audit_key")
 
-        facts = [table for table in history.FACT_GRAINS if table in self.tables]
-        self.warehouse.append_all(LazyTables({table: partial(unseen, table) for table in facts}))
+        facts = [table for table in history.APPENDED_TABLES if table in self.tables]
+        self.warehouse.append_all(LazyTables({table: partial(stamped, table) for table in facts}))
 
         if history.WEEKEND_TABLE in self.tables:
+            keys = history.history_keys(self.warehouse)
             weekends = race_weekends(source["races"], keys, self.warehouse)
             stored = self.warehouse.get(history.WEEKEND_TABLE)
             merged = merge_snapshot(stored, weekends, [RACE.key], audit_key)

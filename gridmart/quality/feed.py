@@ -16,8 +16,6 @@ from gridmart.operators.checks import (
     repeated_keys,
 )
 from gridmart.operators.cleanse import union_tagged
-from gridmart.operators.sequences import BLOCK, in_blocks, repeats_per_block
-from gridmart.session import materialize
 from gridmart.sources.feed import snapshot
 from gridmart.sources.layouts import PARENT_TABLES
 from gridmart.tables import LazyTables, Tables
@@ -73,11 +71,8 @@ def repeated_grains(feed: Tables) -> DataFrame:
     """The grain values of each fact that several rows hold, and how many of those rows differ."""
 
     def repeats(table: str, member: str, sequence: str | None) -> DataFrame:
-        rows, grain = feed[table], ["race_id", member]
-        if sequence:
-            rows = _blocks_with_repeats(rows, grain, sequence)
-            grain = [*grain, sequence]
-        return repeated_keys(rows, grain).selectExpr(
+        grain = ["race_id", member, sequence] if sequence else ["race_id", member]
+        return repeated_keys(feed[table], grain).selectExpr(
             "race_id",
             f"{member} AS member_id",
             f"CAST({sequence or 'NULL'} AS INT) AS seq_no",
@@ -88,12 +83,6 @@ def repeated_grains(feed: Tables) -> DataFrame:
     return union_tagged({fact: repeats(*grain) for fact, grain in _GRAINS.items()}, "fact")
 
 
-def _blocks_with_repeats(rows: DataFrame, entry: list[str], sequence: str) -> DataFrame:
-    """A cheap first pass, after which only a small share of the rows is compared in full."""
-    suspect = repeats_per_block(rows, entry, sequence)
-    return in_blocks(rows, sequence).join(materialize(suspect), [*entry, BLOCK], "left_semi")
-
-
 def orphaned_ids(feed: Tables) -> DataFrame:
     """Every id that rows refer to but whose own table never had it."""
     parents = {column: feed[table] for column, table in PARENT_TABLES.items() if table in feed}

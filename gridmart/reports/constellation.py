@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.functions.durations import seconds
+from gridmart.functions.dates import decade
+from gridmart.functions.durations import in_seconds
 from gridmart.functions.numbers import percentage, rounded_ratio
-from gridmart.operators.aggregation import ROW_COUNT, Measure, total_by
+from gridmart.olap.racing import racing_cube
+from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, total_by
 from gridmart.operators.lookups import star_join
 from gridmart.operators.ranking import share_of_parent
 from gridmart.reports import shared
@@ -31,10 +33,8 @@ def final_standing_leaders(warehouse: Tables) -> DataFrame:
 
 def status_share_by_decade(warehouse: Tables) -> DataFrame:
     """Entries per decade and status group, with each group's share of its decade."""
-    groups = warehouse["dim_status"].select("status_key", "status_group")
-    totals = total_by(
-        _grand_prix_results(warehouse), [_decades(warehouse), groups], {"entries": ROW_COUNT}
-    )
+    results = _results_with_decade(warehouse).join(warehouse["dim_status"], "status_key")
+    totals = aggregate(results, ["decade", "status_group"], {"entries": ROW_COUNT})
     shares = share_of_parent(totals, ["decade"], "entries", "pct_of_decade")
     return shares.orderBy("decade", F.desc("entries"), "status_group")
 
@@ -43,14 +43,13 @@ def fastest_pit_team_detail(warehouse: Tables, min_stops: int) -> DataFrame:
     """Each season's fastest pit crews with their stop count; untimed stops count as stops."""
     stops = warehouse["fact_pit_stop"].where("is_outlier = 0")
     fastest = shared.fastest_pit_crews(stops, shared.team_names(warehouse), min_stops)
-    average = seconds("mean_ms").alias("avg_seconds")
+    average = in_seconds("mean_ms").alias("avg_seconds")
     return fastest.select("season", "constructor_name", average, "stops")
 
 
 def pole_conversion_by_decade(warehouse: Tables) -> DataFrame:
     """How often starting first led to a win, per decade of the season."""
-    starts = _grand_prix_results(warehouse).where("is_pole = 1")
-    return shared.win_rate_by_decade(starts, _decades(warehouse))
+    return shared.win_rate_by_decade(_results_with_decade(warehouse).where("is_pole = 1"))
 
 
 def home_advantage(warehouse: Tables, since: int) -> DataFrame:
@@ -66,9 +65,9 @@ def home_advantage(warehouse: Tables, since: int) -> DataFrame:
 def team_wins_by_continent(warehouse: Tables, teams: Sequence[str]) -> DataFrame:
     """The named teams' wins with one column per continent, most European wins first."""
     wins = shared.pivot_wins(
-        _grand_prix_results(warehouse),
+        _grand_prix_results(warehouse).join(warehouse["dim_circuit"], "circuit_key"),
         shared.team_names(warehouse, teams),
-        warehouse["dim_circuit"].select("circuit_key", "continent"),
+        "continent",
         {continent: continent.lower().replace(" ", "_") for continent in CONTINENTS},
     )
     return wins.orderBy(F.desc("europe"), "constructor_name")
@@ -76,10 +75,9 @@ def team_wins_by_continent(warehouse: Tables, teams: Sequence[str]) -> DataFrame
 
 def circuit_best_laps(warehouse: Tables) -> DataFrame:
     """The fastest lap per circuit name, whoever drove it, in name order."""
-    circuits = warehouse["dim_circuit"].select("circuit_key", "circuit_name")
-    best = total_by(warehouse["fact_lap_time"], [circuits], {"best_ms": Measure("min", "time_ms")})
-    in_seconds = seconds("best_ms").alias("best_lap_seconds")
-    return best.select("circuit_name", in_seconds).orderBy("circuit_name")
+    records = racing_cube(warehouse).totals(["circuit_name"], ["fastest_lap_ms"])
+    best = in_seconds("fastest_lap_ms").alias("best_lap_seconds")
+    return records.select("circuit_name", best).orderBy("circuit_name")
 
 
 def qualifying_gap_by_team(warehouse: Tables, season: int) -> DataFrame:
@@ -120,5 +118,7 @@ def _grand_prix_results(warehouse: Tables) -> DataFrame:
     return warehouse["fact_result"].where(F.col("session_type_key") == GRAND_PRIX)
 
 
-def _decades(warehouse: Tables) -> DataFrame:
-    return warehouse["dim_race"].select("race_key", "decade")
+def _results_with_decade(warehouse: Tables) -> DataFrame:
+    """The Grand Prix results of known races, with the decade of their season."""
+    results = _grand_prix_results(warehouse).where("race_key IS NOT NULL")
+    return results.withColumn("decade", decade("season"))

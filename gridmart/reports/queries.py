@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.olap.racing import live_star
+from gridmart.olap.racing import live_star, with_lap_aggregate
 from gridmart.operators.keys import Dimension
 from gridmart.reports import constellation, history, star
 from gridmart.reports.parameters import DEFAULTS
 from gridmart.sources.feed import read_feed, read_source, snapshot
 from gridmart.tables import Tables
-from gridmart.warehouse.constellation import constellation_view
+from gridmart.warehouse.constellation import constellation_keys, constellation_view
 from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DRIVER, RACE, STATUS
 from gridmart.warehouse.history import driver_versions
 
@@ -105,7 +105,8 @@ def team_wins_by_continent(spark: SparkSession, folder: str) -> DataFrame:
 def circuit_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     """The fastest lap per circuit name, laps of unknown drivers and undated races included."""
     source = read_source(spark, folder, keep_lap_copies=True)
-    return constellation.circuit_best_laps(constellation_view(source, RACE, CIRCUIT))
+    keys = constellation_keys(constellation_view(source, RACE, CIRCUIT))
+    return constellation.circuit_best_laps(with_lap_aggregate(source, keys))
 
 
 def qualifying_gap_by_team(spark: SparkSession, folder: str) -> DataFrame:

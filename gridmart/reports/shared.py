@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import percentage, truncated_mean
 from gridmart.olap.racing import POINTS_TYPE
-from gridmart.operators.aggregation import ROW_COUNT, Measure, total_by
+from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, total_by
 from gridmart.operators.ranking import best_per_group, top_n
 from gridmart.tables import Tables
 
@@ -47,9 +47,9 @@ def champions(final_standings: DataFrame, drivers: DataFrame) -> DataFrame:
     ).orderBy(F.desc("season"), "standing_id")
 
 
-def win_rate_by_decade(starts: DataFrame, decades: DataFrame) -> DataFrame:
-    """The share of the given results that are wins; ``decades`` is a key and its decade."""
-    totals = total_by(starts, [decades], {"starts": ROW_COUNT, "wins": WINS})
+def win_rate_by_decade(starts: DataFrame) -> DataFrame:
+    """The share of the given results that are wins, per value of their ``decade``."""
+    totals = aggregate(starts, ["decade"], {"starts": ROW_COUNT, "wins": WINS})
     rates = totals.withColumn("win_pct", percentage(F.col("wins"), F.col("starts")))
     return rates.orderBy("decade")
 
@@ -70,16 +70,14 @@ def fastest_pit_crews(stops: DataFrame, teams: DataFrame, min_stops: int) -> Dat
 
 
 def pivot_wins(
-    results: DataFrame, teams: DataFrame, across: DataFrame, columns: Mapping[str, str]
+    results: DataFrame, teams: DataFrame, across: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Wins per team name, with one column per value of an attribute.
+    """Wins per team name, with the named ``columns`` for the values of the column ``across``.
 
-    ``across`` is a dimension's key and that attribute; ``columns`` names the column of each value.
+    Conditional sums give the cells at once, where ``pivot`` would aggregate twice.
     """
-    attribute = across.columns[1]
-    wins = total_by(results, [teams, across], {"wins": WINS})
-    cells = [
-        F.sum(F.when(F.col(attribute) == value, F.col("wins"))).alias(name)
+    cells = {
+        name: Measure("sum", f"IF({across} = '{value}', is_win, NULL)")
         for value, name in columns.items()
-    ]
-    return wins.groupBy("constructor_name").agg(*cells)
+    }
+    return total_by(results, [teams], cells)

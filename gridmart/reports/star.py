@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.functions.durations import seconds
+from gridmart.functions.durations import in_seconds
 from gridmart.functions.numbers import percentage
 from gridmart.olap.racing import POINTS_TYPE, racing_cube
-from gridmart.operators.aggregation import ROW_COUNT, Measure, total_by
+from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, total_by
 from gridmart.operators.groups import filter_to_group_max
 from gridmart.reports import shared
 from gridmart.tables import Tables
@@ -34,11 +34,8 @@ def season_champions(star: Tables) -> DataFrame:
 
 def dnf_rate_by_decade(star: Tables) -> DataFrame:
     """Entries, finishes and the share of entries that did not finish, per decade."""
-    totals = total_by(
-        star["fact_race_result"],
-        [_decades(star)],
-        {"entries": ROW_COUNT, "finishes": Measure("sum", "is_finished")},
-    )
+    measures = {"entries": ROW_COUNT, "finishes": Measure("sum", "is_finished")}
+    totals = aggregate(_results_with_decade(star), ["decade"], measures)
     dnfs = F.expr("entries - finishes")
     rates = {
         "dnfs": dnfs,
@@ -50,9 +47,9 @@ def dnf_rate_by_decade(star: Tables) -> DataFrame:
 
 def status_drilldown(star: Tables, decade: str) -> DataFrame:
     """The entries of one decade by status group and status text, most frequent first."""
-    days = star["dim_date"].where(F.col("decade") == decade).select("date_key")
-    statuses = star["dim_status"].select("status_key", "status_group", "status_text")
-    totals = total_by(star["fact_race_result"], [days, statuses], {"entries": ROW_COUNT})
+    results = _results_with_decade(star).where(F.col("decade") == decade)
+    results = results.join(star["dim_status"], "status_key")
+    totals = aggregate(results, ["status_group", "status_text"], {"entries": ROW_COUNT})
     return totals.orderBy(F.desc("entries"), "status_text")
 
 
@@ -69,20 +66,21 @@ def team_points(star: Tables, season: int) -> DataFrame:
 
 def pole_to_win_rate(star: Tables) -> DataFrame:
     """How often starting first led to a win, per decade of the race date."""
-    return shared.win_rate_by_decade(star["fact_race_result"].where(IS_POLE), _decades(star))
+    return shared.win_rate_by_decade(_results_with_decade(star).where(IS_POLE))
 
 
 def fastest_pit_team(star: Tables, min_stops: int, max_stop_ms: int) -> DataFrame:
     """Each season's teams with the lowest average over timed stops of at most ``max_stop_ms``."""
     stops = star["fact_pit_stop"].where(F.col("duration_ms") <= max_stop_ms)
     fastest = shared.fastest_pit_crews(stops, shared.team_names(star), min_stops)
-    return fastest.select("season", "constructor_name", seconds("mean_ms", 2).alias("avg_seconds"))
+    average = in_seconds("mean_ms", scale=2).alias("avg_seconds")
+    return fastest.select("season", "constructor_name", average)
 
 
 def circuit_lap_records(star: Tables) -> DataFrame:
     """The fastest lap ever timed per circuit name and country, fastest first."""
     records = racing_cube(star).totals(["circuit_name", "country"], ["fastest_lap_ms"])
-    best = seconds("fastest_lap_ms").alias("best_lap_seconds")
+    best = in_seconds("fastest_lap_ms").alias("best_lap_seconds")
     return records.select("circuit_name", "country", best).orderBy(
         F.asc_nulls_last("best_lap_seconds"), "circuit_name", "country"
     )
@@ -92,10 +90,10 @@ def team_wins_by_decade(star: Tables, teams: Sequence[str]) -> DataFrame:
     """The named teams' wins with one column per decade; null where a team had no entries."""
     columns = {decade: f"wins_{decade}" for decade in DECADES}
     wins = shared.pivot_wins(
-        star["fact_race_result"], shared.team_names(star, teams), _decades(star), columns
+        _results_with_decade(star), shared.team_names(star, teams), "decade", columns
     )
     return wins.orderBy("constructor_name")
 
 
-def _decades(star: Tables) -> DataFrame:
-    return star["dim_date"].select("date_key", "decade")
+def _results_with_decade(star: Tables) -> DataFrame:
+    return star["fact_race_result"].join(star["dim_date"].select("date_key", "decade"), "date_key")

@@ -141,7 +141,7 @@ def _key_part(files: Sequence[Layout], index: int) -> Column:
             files_by_type[layout.types[layout.key[index]]].append(layout.file_name)
     part = F.lit(0)
     for sql_type, names in files_by_type.items():
-        value = parse_value(F.get("fields", index), sql_type)
+        value = parse_value(f"get(fields, {index})", sql_type)
         part = F.when(F.col("file_name").isin(names), value).otherwise(part)
     return part
 

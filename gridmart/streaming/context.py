@@ -21,3 +21,9 @@ def with_race_and_team(events: DataFrame, source: Tables, race_join: str) -> Dat
     races = source["races"].select("race_id", "season", day, "circuit_id")
     placed = events.join(teams, ENTRY, "left").join(races, "race_id", race_join)
     return placed.fillna(UNKNOWN_KEY, ["date_key", "circuit_id", "constructor_id"])
+
+
+def seasons_of(events: DataFrame, source: Tables) -> list[int]:
+    """The seasons of the known races that the events belong to."""
+    races = source["races"].join(events.select("race_id").distinct(), "race_id")
+    return [row.season for row in races.select("season").dropna().distinct().collect()]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block, without_copies
 from gridmart.sources.layouts import LAP_TIMES
 from gridmart.sources.store import TableStore
-from gridmart.streaming.context import with_race_and_team
+from gridmart.streaming.context import seasons_of, with_race_and_team
 from gridmart.streaming.runner import start_batches
 from gridmart.streaming.sinks import Ledger
 from gridmart.tables import Tables
@@ -20,7 +20,7 @@ class LapFactStream:
 
     def __init__(self, source: Tables, store: TableStore) -> None:
         self._source = source
-        self._ledger = Ledger(store, "live_lap_time", LAP_TIMES.key, period="season")
+        self._ledger = Ledger(store, "live_lap_time", LAP_TIMES.key)
 
     def start(self, laps: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(laps, self.apply_batch, self._ledger.store, self._ledger.table, every)
@@ -36,8 +36,9 @@ class LapFactStream:
             "constructor_id",
             "lap_position",
             "time_ms",
+            BLOCK,
         )
-        self._ledger.add(keyed, batch_id)
+        self._ledger.add(keyed, seasons_of(laps, self._source), batch_id)
 
     def table(self) -> DataFrame:
         """The fact as stored so far."""

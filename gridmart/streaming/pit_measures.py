@@ -10,7 +10,7 @@ from gridmart.olap.racing import MODEL
 from gridmart.operators.aggregation import Measure
 from gridmart.sources.layouts import PIT_STOPS
 from gridmart.sources.store import TableStore
-from gridmart.streaming.context import with_race_and_team
+from gridmart.streaming.context import seasons_of, with_race_and_team
 from gridmart.streaming.runner import start_batches
 from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
 from gridmart.tables import Tables
@@ -30,7 +30,7 @@ class PitMeasuresStream:
     def __init__(self, source: Tables, store: TableStore) -> None:
         self._source = source
         self._store = store
-        self._seen = Ledger(store, f"{_TABLE}_stops", PIT_STOPS.key, period="season")
+        self._seen = Ledger(store, f"{_TABLE}_stops", PIT_STOPS.key)
         cells = UpsertTable(store, _TABLE, ["season", "constructor_id"])
         self._totals = RunningTotals(cells, _MEASURES)
 
@@ -40,7 +40,8 @@ class PitMeasuresStream:
     def apply_batch(self, stops: DataFrame, batch_id: int) -> None:
         distinct = stops.select(*PIT_STOPS.key, "duration_ms").distinct()
         placed = with_race_and_team(distinct, self._source, "inner").drop("date_key", "circuit_id")
-        fresh = self._seen.add(placed, batch_id)
+        self._seen.add(placed, seasons_of(stops, self._source), batch_id)
+        fresh = self._seen.rows(batch_id)
         self._totals.add(fresh.withColumn("is_outlier", flag(IS_OUTLIER)), batch_id)
 
     def table(self) -> DataFrame:

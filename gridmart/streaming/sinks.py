@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.aggregation import Measure, aggregate, combining
-from gridmart.operators.changes import unseen_rows
 from gridmart.operators.cleanse import union_all
 from gridmart.operators.groups import join_groups
-from gridmart.session import materialize
+from gridmart.operators.sequences import BLOCK, in_blocks, is_free, join_per_block, taken_numbers
 from gridmart.sources.store import BATCH_NO, TableStore
 
 STREAM_BATCH = "stream_batch"
@@ -23,33 +22,34 @@ STREAM_BATCH = "stream_batch"
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table that holds each ``key`` once, however late or often it is sent.
+    """An append-only table that holds each event once, however late or often it is sent.
 
-    It is partitioned by ``period``, a column with few values, such as the season. A key's period
-    must never change, except from null, so that only the periods in a batch need to be searched.
+    An event is identified by ``key``, whose last column is a number, such as the lap. The table is
+    partitioned by season, and only the seasons of a batch are searched for its events. An event's
+    season must therefore never change, except from null.
     """
 
     store: TableStore
     table: str
     key: Sequence[str]
-    period: str
 
-    def rows(self) -> DataFrame:
-        return self.store[self.table].drop(STREAM_BATCH)
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store those of the distinct ``rows`` whose keys are new.
+    def rows(self, batch_id: int | None = None) -> DataFrame:
+        """All stored events, or those that any attempt at one batch has stored."""
+        rows = self.store[self.table]
+        if batch_id is not None:
+            rows = rows.where(F.col(STREAM_BATCH) == batch_id)
+        return rows.drop(STREAM_BATCH)
 
-        Returns the rows that this or an earlier attempt at the batch has stored.
-        """
+    def add(self, events: DataFrame, seasons: Sequence[int], batch_id: int) -> None:
+        """Store the new ones among distinct ``events``, whose seasons are the given or null."""
         if self.table in self.store:
-            rows = materialize(rows)
-            periods = [row[0] for row in rows.select(self.period).distinct().collect()]
-            searched = F.col(self.period).isin(periods) | F.isnull(self.period)
-            rows = unseen_rows(rows, self.store[self.table].where(searched), self.key)
-        stamped = rows.withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint"))
-        self.store.append(self.table, stamped.hint("rebalance", self.period), [self.period])
-        return self.store[self.table].where(F.col(STREAM_BATCH) == batch_id).drop(STREAM_BATCH)
+            *run, number = self.key
+            searched = self.rows().where(F.col("season").isin(seasons) | F.isnull("season"))
+            taken = taken_numbers(searched, run, number)
+            compared = join_per_block(in_blocks(events, number), taken, run, "left")
+            events = compared.where(is_free(number)).select(*events.columns)
+        stamped = events.drop(BLOCK).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint"))
+        self.store.append(self.table, stamped.hint("rebalance", "season"), partition_by=["season"])
 
 
 @dataclass(frozen=True)

@@ -49,9 +49,14 @@ def constellation_view(source: Tables, *wanted: Dimension) -> Tables:
     return _constellation(source, wanted or SOURCED_DIMENSIONS, numbered=False)
 
 
+def constellation_keys(dimensions: Tables) -> FactKeys:
+    """The constellation's lookups: an id that is null or unknown gives a null key."""
+    return FactKeys(dimensions, OnMiss.NULL_KEY)
+
+
 def _constellation(source: Tables, wanted: tuple[Dimension, ...], numbered: bool) -> Tables:
     dimensions = keyed_dimensions(members(source, keyword_group), numbered, wanted)
-    keys = FactKeys(dimensions, OnMiss.NULL_KEY)
+    keys = constellation_keys(dimensions)
 
     def results() -> DataFrame:
         rows = facts.results_of_all_sessions(source)

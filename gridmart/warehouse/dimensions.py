@@ -37,25 +37,25 @@ def circuits(rows: DataFrame) -> DataFrame:
     """Circuits with one spelling per country, and their continent."""
     country = standardize(F.col("country"), geography.COUNTRY_ALIASES)
     continent = look_up(country, geography.CONTINENT_OF_COUNTRY, geography.DEFAULT_CONTINENT)
-    return rows.select(
+    return rows.withColumns({"country": country, "continent": continent}).selectExpr(
         "circuit_id",
         "circuit_ref",
         "circuit_name",
         "city",
-        country.alias("country"),
-        continent.alias("continent"),
+        "country",
+        "continent",
         "lat",
         "lng",
         "alt",
     )
 
 
-def races(rows: DataFrame, *extra_columns: Column | str) -> DataFrame:
+def races(rows: DataFrame, *extra_columns: str) -> DataFrame:
     """Races with their place in the calendar and the decade of their season."""
-    return rows.select(
+    return rows.withColumn("decade", decade("season")).selectExpr(
         "race_id",
         "season",
-        decade(F.col("season")).alias("decade"),
+        "decade",
         "round_no",
         "race_name",
         "race_date",
@@ -74,24 +74,29 @@ def races_in_context(rows: DataFrame, sprint_results: DataFrame) -> DataFrame:
         rows, ["season"], "round_no", highest="rounds_in_season", is_last="is_season_finale"
     )
     marked = exists_flag(marked, sprint_results, ["race_id"], "sprint_was_run")
-    has_sprint = flag("sprint_date IS NOT NULL OR sprint_was_run = 1").alias("has_sprint")
-    return races(marked, "rounds_in_season", "is_season_finale", has_sprint)
+    marked = marked.withColumn("has_sprint", flag("sprint_date IS NOT NULL OR sprint_was_run = 1"))
+    return races(marked, "rounds_in_season", "is_season_finale", "has_sprint")
 
 
 def drivers(rows: DataFrame, *extra_columns: str) -> DataFrame:
     """Drivers with their full name, trimmed nationality and home country."""
     nationality = F.trim("nationality")
-    return rows.select(
+    derived = {
+        "full_name": full_name("forename", "surname"),
+        "nationality": nationality,
+        "nationality_country": look_up(nationality, geography.COUNTRY_OF_NATIONALITY),
+    }
+    return rows.withColumns(derived).selectExpr(
         "driver_id",
         "driver_ref",
         "code",
         "car_number",
         "forename",
         "surname",
-        full_name("forename", "surname").alias("full_name"),
+        "full_name",
         "dob",
-        nationality.alias("nationality"),
-        look_up(nationality, geography.COUNTRY_OF_NATIONALITY).alias("nationality_country"),
+        "nationality",
+        "nationality_country",
         *extra_columns,
     )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.functions.dates import date_key, date_literal
+from gridmart.functions.dates import date_key
 from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.lookups import OnMiss, look_up_key
 from gridmart.tables import Tables
@@ -39,45 +38,31 @@ class FactKeys:
     ) -> DataFrame:
         """Add the season, the date and race keys, and the keys of the ``wanted`` dimensions.
 
-        ``attributes`` names further columns to take along from each dimension. Date and circuit
-        are resolved per race, so they cost the fact no join of their own.
+        ``attributes`` names further columns to take along from each dimension.
         """
-        taken = defaultdict(tuple, attributes or {})
-        race_keys = [RACE.key, DATE.key]
-        races = self._races_in_calendar()
-        if CIRCUIT in wanted:
-            race_keys.append(CIRCUIT.key)
-            if races is not None:
-                races = self._with_member(races, CIRCUIT, taken[CIRCUIT])
-
-        of_race = ["season", "race_date", *taken[RACE], *taken[CIRCUIT]]
-        if races is None:
-            rows = self._all_missing(rows, race_keys, of_race)
-        else:
-            rows = look_up_key(rows, races, RACE.id, race_keys, self.on_miss, of_race)
-
+        attributes = attributes or {}
+        of_race = ["season", "race_date", CIRCUIT.id, *attributes.get(RACE, ())]
+        rows = self._look_up(rows, RACE, [RACE.key, DATE.key], of_race)
         for dimension in wanted:
-            if dimension != CIRCUIT:
-                rows = self._with_member(rows, dimension, taken[dimension])
+            rows = self._look_up(rows, dimension, [dimension.key], attributes.get(dimension, ()))
         return rows
 
-    def _races_in_calendar(self) -> DataFrame | None:
-        races = self.dimensions.get(RACE.table)
-        if races is None:
-            return None
-        if self.calendar:
-            races = races.where(F.col("race_date").between(*map(date_literal, self.calendar)))
-        return races.withColumn(DATE.key, date_key("race_date"))
-
-    def _with_member(
-        self, rows: DataFrame, dimension: Dimension, attributes: Sequence[str]
+    def _look_up(
+        self, rows: DataFrame, dimension: Dimension, keys: Sequence[str], attributes: Sequence[str]
     ) -> DataFrame:
-        members, keys = self.dimensions.get(dimension.table), [dimension.key]
+        members = self.dimensions.get(dimension.table)
         if members is None:
             return self._all_missing(rows, keys, attributes)
+        if dimension == RACE:
+            members = self._dated(members)
         valid_on = "race_date" if dimension in self.versioned else None
         return look_up_key(rows, members, dimension.id, keys, self.on_miss, attributes, valid_on)
 
+    def _dated(self, races: DataFrame) -> DataFrame:
+        if self.calendar:
+            races = races.where("race_date BETWEEN DATE '{}' AND DATE '{}'".format(*self.calendar))
+        return races.withColumn(DATE.key, date_key("race_date"))
+
     def _all_missing(
         self, rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]
     ) -> DataFrame:

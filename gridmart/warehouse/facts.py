@@ -15,7 +15,7 @@ from gridmart.functions.numbers import flag
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.groups import first_rows, gap_to_best, summarize
 from gridmart.operators.keys import Dimension
-from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block
+from gridmart.operators.sequences import BLOCK, in_blocks, is_free, join_per_block, taken_numbers
 from gridmart.tables import Tables
 from gridmart.warehouse.dimensions import (
     CIRCUIT,
@@ -42,6 +42,8 @@ IS_OUTLIER = f"duration_ms > {LONGEST_REGULAR_STOP_MS}"
 
 _RESULT_DIMENSIONS = (CIRCUIT, DRIVER, CONSTRUCTOR, STATUS)
 _EVENT_KEYS = ("season", "date_key", "race_key", "circuit_key", "driver_key")
+_TEAM_EVENT_KEYS = (*_EVENT_KEYS, "constructor_key")
+_RESULT_KEYS = (*_TEAM_EVENT_KEYS, "status_key")
 
 
 def lowest_team_per_entry(results: DataFrame) -> DataFrame:
@@ -57,21 +59,14 @@ def first_team_per_entry(results: DataFrame) -> DataFrame:
 def race_results(results: DataFrame, keys: FactKeys) -> DataFrame:
     """Grand Prix results with win, podium and finish flags."""
     keyed = keys.attach(results, *_RESULT_DIMENSIONS, attributes={STATUS: ["is_classified"]})
-    return keyed.select(
-        "result_id",
-        *_EVENT_KEYS,
-        "constructor_key",
-        "status_key",
-        "grid",
-        "finish_position",
-        "points",
-        "laps",
-        "time_ms",
-        duration_ms("fastest_lap_time").alias("fastest_lap_ms"),
-        flag(IS_WIN).alias("is_win"),
-        flag(IS_PODIUM).alias("is_podium"),
-        F.col("is_classified").alias("is_finished"),
-    )
+    derived = {
+        "fastest_lap_ms": duration_ms("fastest_lap_time"),
+        "is_win": flag(IS_WIN),
+        "is_podium": flag(IS_PODIUM),
+        "is_finished": flag("is_classified = 1"),
+    }
+    copied = ("grid", "finish_position", "points", "laps", "time_ms")
+    return keyed.withColumns(derived).selectExpr("result_id", *_RESULT_KEYS, *copied, *derived)
 
 
 def results_of_all_sessions(source: Tables) -> DataFrame:
@@ -86,19 +81,13 @@ def session_results(results: DataFrame, keys: FactKeys, *extra_columns: str) ->
     Sprints are dated by their Grand Prix. A start from the pit lane (grid 0) gains no places, and
     an entry with an unknown status counts as not finished.
     """
-    gained = "IF(grid > 0, CAST(grid AS BIGINT) - position_order, NULL) AS positions_gained"
     attributes = {
         CIRCUIT: ["country"],
         DRIVER: ["dob", "nationality_country"],
         STATUS: ["is_classified"],
     }
-    return keys.attach(results, *_RESULT_DIMENSIONS, attributes=attributes).select(
-        "session_type_key",
-        "result_id",
-        *extra_columns,
-        *_EVENT_KEYS,
-        "constructor_key",
-        "status_key",
+    keyed = keys.attach(results, *_RESULT_DIMENSIONS, attributes=attributes)
+    copied = (
         "car_number",
         "grid",
         "finish_position",
@@ -109,17 +98,21 @@ def session_results(results: DataFrame, keys: FactKeys, *extra_columns: str) ->
         "time_ms",
         "fastest_lap",
         "fastest_lap_rank",
-        duration_ms("fastest_lap_time").alias("fastest_lap_ms"),
         "fastest_lap_speed",
-        age_in_years("dob", "race_date").alias("driver_age"),
-        F.expr(gained),
-        flag(IS_WIN).alias("is_win"),
-        flag(IS_PODIUM).alias("is_podium"),
-        flag(IS_POLE).alias("is_pole"),
-        flag("points > 0").alias("is_points_finish"),
-        flag("nationality_country = country").alias("is_home_race"),
-        flag("NOT is_classified <=> 1").alias("is_dnf"),
     )
+    derived = {
+        "fastest_lap_ms": duration_ms("fastest_lap_time"),
+        "driver_age": age_in_years("dob", "race_date"),
+        "positions_gained": F.expr("IF(grid > 0, CAST(grid AS BIGINT) - position_order, NULL)"),
+        "is_win": flag(IS_WIN),
+        "is_podium": flag(IS_PODIUM),
+        "is_pole": flag(IS_POLE),
+        "is_points_finish": flag("points > 0"),
+        "is_home_race": flag("nationality_country = country"),
+        "is_dnf": flag("NOT is_classified <=> 1"),
+    }
+    ids = (SESSION_TYPE.key, "result_id", *extra_columns)
+    return keyed.withColumns(derived).selectExpr(*ids, *_RESULT_KEYS, *copied, *derived)
 
 
 def qualifying_times(qualifying: DataFrame) -> DataFrame:
@@ -142,40 +135,44 @@ def qualifying(times: DataFrame, keys: FactKeys) -> DataFrame:
     ids = ("qualify_id", *ENTRY, "constructor_id")
     measures = [column for column in times.columns if column not in ids]
     keyed = keys.attach(times, CIRCUIT, DRIVER, CONSTRUCTOR)
-    return keyed.select("qualify_id", "race_id", *_EVENT_KEYS, "constructor_key", *measures)
+    return keyed.selectExpr("qualify_id", "race_id", *_TEAM_EVENT_KEYS, *measures)
 
 
-def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -> DataFrame:
+def lap_times(
+    laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None, stored: DataFrame | None = None
+) -> DataFrame:
     """Laps under their dimension keys, with a team key if ``teams`` gives each entry's team.
 
-    This is by far the largest table. Its keys are looked up once per block of laps, so the laps
-    take part in one join instead of four, and on a key that no busy driver or race can crowd.
+    Laps that the fact ``stored`` has under the same race key, driver key and number are left out.
+
+    This is by far the largest table. All lookups are made once per block of laps, so the laps
+    take part in a single join, and on a key that no busy driver or race can crowd.
     """
     laps = in_blocks(laps, "lap")
     blocks = laps.select(*ENTRY, BLOCK).distinct()
     if teams is None:
         key_columns = _EVENT_KEYS
-        keyed = keys.attach(blocks, CIRCUIT, DRIVER)
+        blocks = keys.attach(blocks, CIRCUIT, DRIVER)
+    else:
+        key_columns = _TEAM_EVENT_KEYS
+        blocks = keys.attach(blocks.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
+
+    if stored is None:
+        keyed = join_per_block(laps, blocks, ENTRY, "inner")
     else:
-        key_columns = (*_EVENT_KEYS, "constructor_key")
-        keyed = keys.attach(blocks.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
-    keyed_laps = join_per_block(laps, keyed, ENTRY, "inner")
-    return keyed_laps.selectExpr(*ENTRY, "lap", *key_columns, "lap_position", "time_ms")
+        run = [RACE.key, DRIVER.key]
+        blocks = blocks.join(taken_numbers(stored, run, "lap"), [*run, BLOCK], "left")
+        keyed = join_per_block(laps, blocks, ENTRY, "inner").where(is_free("lap"))
+    return keyed.selectExpr(*ENTRY, "lap", *key_columns, "lap_position", "time_ms")
 
 
 def pit_stops(stops: DataFrame, keys: FactKeys, teams: DataFrame) -> DataFrame:
     """Pit stops under their dimension keys, with a flag on unusually long ones."""
     keyed = keys.attach(stops.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
-    return keyed.select(
-        *ENTRY,
-        "stop_no",
-        *_EVENT_KEYS,
-        "constructor_key",
-        "lap",
-        "time_of_day",
-        "duration_ms",
-        flag(IS_OUTLIER).alias("is_outlier"),
+    fact = keyed.selectExpr(
+        *ENTRY, "stop_no", *_TEAM_EVENT_KEYS, "lap", "time_of_day", "duration_ms"
     )
+    return fact.withColumn("is_outlier", flag(IS_OUTLIER))
 
 
 def standings(

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.operators.changes import unseen_rows
 from gridmart.operators.keys import Dimension
 from gridmart.operators.lookups import OnMiss, or_unknown, point_in_time_join_by_day
 from gridmart.operators.scd import UNKNOWN_LABEL
@@ -26,6 +27,7 @@ from gridmart.warehouse.dimensions import (
     DATE,
     DRIVER,
     RACE,
+    SESSION_TYPE,
     SOURCED_DIMENSIONS,
     STATUS,
 )
@@ -41,18 +43,15 @@ TRACKED_COLUMNS = {
     CONSTRUCTOR: ("constructor_name", "nationality"),
 }
 
-# The appended facts in load order, each with the grain by which a stored row is recognized. Where
-# the grain is made of keys, a row stored under the unknown member is stored again once its member
-# has arrived.
-FACT_GRAINS = {
-    "fact_race_result": ("session_type_key", "result_id"),
-    "fact_qualifying": ("qualify_id",),
-    "fact_lap_time": ("race_key", "driver_key", "lap"),
-    "fact_pit_stop": ("race_key", "driver_key", "stop_no"),
-    "fact_driver_standing": ("race_key", "driver_key"),
-    "fact_constructor_standing": ("race_key", "constructor_key"),
-}
-
+# The facts that are only appended to, in load order.
+APPENDED_TABLES = (
+    "fact_race_result",
+    "fact_qualifying",
+    "fact_lap_time",
+    "fact_pit_stop",
+    "fact_driver_standing",
+    "fact_constructor_standing",
+)
 WEEKEND_TABLE = "fact_race_weekend"
 
 _LABELS = {
@@ -93,33 +92,42 @@ def history_keys(stored: Tables) -> FactKeys:
     return FactKeys(stored, OnMiss.UNKNOWN_MEMBER, versioned=tuple(TRACKED_COLUMNS))
 
 
-def fact_rows(source: Tables, keys: FactKeys) -> Tables:
-    """Every row that the source gives each appended fact, whether already stored or not.
+def new_fact_rows(source: Tables, warehouse: Tables) -> Tables:
+    """Per appended fact, the source's rows whose grain the warehouse doesn't hold yet.
 
-    Qualifying gaps are thus measured against the whole session, not just its new rows.
+    Where the grain is made of keys, a row stored under the unknown member counts as new again once
+    its member has arrived. Qualifying gaps are measured against the whole session, not just its
+    new rows.
     """
+    keys = history_keys(warehouse)
 
     def teams() -> DataFrame:
         return facts.lowest_team_per_entry(source["results"])
 
-    return LazyTables(
-        {
-            "fact_race_result": lambda: facts.session_results(
-                facts.results_of_all_sessions(source), keys
-            ),
-            "fact_qualifying": lambda: facts.qualifying(
-                facts.with_pole_gaps(facts.qualifying_times(source["qualifying"])), keys
-            ),
-            "fact_lap_time": lambda: facts.lap_times(source["lap_times"], keys, teams()),
-            "fact_pit_stop": lambda: facts.pit_stops(source["pit_stops"], keys, teams()),
-            "fact_driver_standing": lambda: facts.standings(
-                source["driver_standings"], keys, DRIVER
-            ),
-            "fact_constructor_standing": lambda: facts.standings(
-                source["constructor_standings"], keys, CONSTRUCTOR
-            ),
-        }
-    )
+    def results() -> DataFrame:
+        rows = facts.session_results(facts.results_of_all_sessions(source), keys)
+        return unseen_rows(rows, warehouse.get("fact_race_result"), [SESSION_TYPE.key, "result_id"])
+
+    def qualifying() -> DataFrame:
+        times = facts.with_pole_gaps(facts.qualifying_times(source["qualifying"]))
+        rows = facts.qualifying(times, keys)
+        return unseen_rows(rows, warehouse.get("fact_qualifying"), ["qualify_id"])
+
+    def laps() -> DataFrame:
+        return facts.lap_times(source["lap_times"], keys, teams(), warehouse.get("fact_lap_time"))
+
+    def stops() -> DataFrame:
+        rows = facts.pit_stops(source["pit_stops"], keys, teams())
+        return unseen_rows(rows, warehouse.get("fact_pit_stop"), [RACE.key, DRIVER.key, "stop_no"])
+
+    def standings(member: Dimension) -> DataFrame:
+        rows = facts.standings(source[f"{member.name}_standings"], keys, member)
+        stored = warehouse.get(f"fact_{member.name}_standing")
+        return unseen_rows(rows, stored, [RACE.key, member.key])
+
+    of_drivers, of_teams = partial(standings, DRIVER), partial(standings, CONSTRUCTOR)
+    builders = (results, qualifying, laps, stops, of_drivers, of_teams)
+    return LazyTables(dict(zip(APPENDED_TABLES, builders, strict=True)))
 
 
 def first_load(source: Tables, numbered: bool = True) -> Tables:
@@ -132,10 +140,10 @@ def first_load(source: Tables, numbered: bool = True) -> Tables:
         rows = dimensions.with_keys(extract(source, dimension), dimension, numbered)
         return as_first_versions(rows) if dimension in TRACKED_COLUMNS else rows
 
-    keys = history_keys(LazyTables({d.table: partial(members, d) for d in SOURCED_DIMENSIONS}))
-    rows = fact_rows(source, keys)
-    weekends = LazyTables({WEEKEND_TABLE: lambda: race_weekends(source["races"], keys, rows)})
-    return ChainMap(weekends, rows, keys.dimensions)
+    keyed = LazyTables({d.table: partial(members, d) for d in SOURCED_DIMENSIONS})
+    rows = new_fact_rows(source, keyed)
+    weekends = {WEEKEND_TABLE: lambda: race_weekends(source["races"], history_keys(keyed), rows)}
+    return ChainMap(LazyTables(weekends), rows, keyed)
 
 
 def driver_versions(edits: DataFrame) -> DataFrame:

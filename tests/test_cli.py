@@ -53,8 +53,11 @@ def test_report_parameters_are_options(spark, warehouses, store):
     assert rows_of(store["team_wins_by_decade"], "constructor_name") == [("Vorlanti",)]
 
 
-def test_the_checks_store_their_findings(spark, small_feed, store):
-    sizes = dict(run(spark, f"check --feed {small_feed} --to {store.root}").collect())
+def test_the_checks_store_their_findings_and_can_stop_a_run(spark, small_feed, store):
+    line = f"check --feed {small_feed} --to {store.root}"
+    with pytest.raises(SystemExit, match="orphaned_ids"):
+        run(spark, f"{line} --strict")
+    sizes = dict(run(spark, line).collect())
     _, orphans = run_sql(small_feed, plain_sql.statements()["check_references"])
     assert len(sizes) == len(store) == 4 and sizes["orphaned_ids"] == len(orphans)
 

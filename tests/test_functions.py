@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.casting import parse_value
 from gridmart.functions.csv_text import is_record, record_fields
 from gridmart.functions.dates import age_in_years, date_key, date_parts, decade, timestamp_literal
-from gridmart.functions.durations import duration_ms, seconds
+from gridmart.functions.durations import duration_ms, in_seconds
 from gridmart.functions.labels import full_name, look_up, standardize
 from gridmart.functions.numbers import flag, percentage, rounded_ratio, truncated_mean
 from gridmart.tables import small_table
@@ -46,7 +46,7 @@ def test_durations_round_half_up_and_reject_other_spellings(spark):
 
 def test_seconds_round_half_up(spark):
     expected = {22345: Decimal("22.35"), 22344: Decimal("22.34"), None: None}
-    assert mapped(spark, seconds(VALUE, 2), expected, "int") == expected
+    assert mapped(spark, in_seconds(VALUE, 2), expected, "int") == expected
 
 
 @pytest.mark.parametrize(
@@ -68,12 +68,12 @@ def test_seconds_round_half_up(spark):
 )
 def test_values_are_parsed_strictly(spark, sql_type, good, bad):
     expected = {**good, **dict.fromkeys([*bad, "", "\\N", None])}
-    assert mapped(spark, parse_value(F.col(VALUE), sql_type), expected) == expected
+    assert mapped(spark, parse_value(VALUE, sql_type), expected) == expected
 
 
 def test_unsupported_type_is_refused(spark):
     with pytest.raises(ValueError, match="binary"):
-        parse_value(F.col(VALUE), "binary")
+        parse_value(VALUE, "binary")
 
 
 def fields_by_hand(line):
@@ -119,12 +119,12 @@ def test_calendar_attributes(spark):
 
 def test_decades_round_down(spark):
     expected = {1950: "1950s", 1989: "1980s", -5: "-10s", None: None}
-    assert mapped(spark, decade(F.col(VALUE)), expected, "int") == expected
+    assert mapped(spark, decade(VALUE), expected, "int") == expected
 
 
 def test_age_has_one_decimal_and_is_null_if_too_large(spark):
     expected = {date(2000, 1, 1): Decimal("20.5"), date(900, 1, 1): None, None: None}
-    assert mapped(spark, age_in_years(VALUE, F.lit("2020-07-01")), expected, "date") == expected
+    assert mapped(spark, age_in_years(VALUE, "DATE '2020-07-01'"), expected, "date") == expected
 
 
 def test_timestamp_literal_keeps_its_wall_clock_time(spark):

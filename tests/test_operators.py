@@ -194,6 +194,15 @@ def test_copies_are_dropped_and_found_across_block_bounds(spark):
     assert rows_of(sequences.repeats_per_block(table, ["run"], "n")) == [(1, -1, 1), (1, 0, 2)]
 
 
+def test_taken_numbers_do_the_work_of_an_anti_join(spark):
+    numbers = [-(2**31), -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**31 - 1]
+    sent = [(run, number) for run in (1, 2) for number in numbers]
+    taken = sequences.taken_numbers(small_table(spark, sent[:11:2], "run int, n int"), ["run"], "n")
+    events = sequences.in_blocks(small_table(spark, sent, "run int, n int"), "n")
+    free = sequences.join_per_block(events, taken, ["run"], "left").where(sequences.is_free("n"))
+    assert rows_of(free, "run", "n") == sorted(set(sent) - set(sent[:11:2]))
+
+
 def test_column_rules_count_their_violations(spark):
     table = small_table(spark, [(None, None), ("", 0), ("ééé", 9), ("ab  ", 10)], "t string, n int")
     rules = [*checks.not_null("t"), checks.max_width("t", 3), checks.in_range("n", 0, 9)]
