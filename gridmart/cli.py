@@ -74,10 +74,18 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         options = _source_options(add(name, command))
         options.add_argument("--by-season", action="store_true", help="partition facts by season")
 
-    _source_options(add("load-history", _load_history))
+    options = _source_options(add("load-history", _load_history))
+    options.add_argument(
+        "--laps-since",
+        type=datetime.fromisoformat,
+        help="skip the feed's laps from before this time, such as that of the last good load; "
+        "those stored under an unknown member are then not looked up again",
+    )
+
     add("process-cube", _process_cube).add_argument("--star", required=True, help="a loaded star")
     _report_options(add("report", _report))
 
+    _database_options(add("extract-source", _extract_source))
     options = _database_options(add("extract", _extract))
     options.add_argument("--query", default=database_transfer.RESULT_SOURCE_QUERY)
     options.add_argument("--split-column", default="result_id", help="a whole-number column")
@@ -108,7 +116,7 @@ def _delivery_options(options: ArgumentParser) -> None:
 def _source_options(options: ArgumentParser, required: bool = True) -> ArgumentParser:
     origin = options.add_mutually_exclusive_group(required=required)
     origin.add_argument("--feed", help="folder of the Parquet feed")
-    origin.add_argument("--source", help="folder written by load-source")
+    origin.add_argument("--source", help="folder written by load-source or extract-source")
     options.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
@@ -184,8 +192,13 @@ def _load_constellation(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _load_history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add what is new to the history warehouse."""
-    load = HistoryLoad(TableStore(spark, options.to))
-    return load.run(_source(spark, options), options.as_of or utc_now())
+    source = _source(spark, options)
+    if options.laps_since:
+        if not options.feed:
+            raise SystemExit("--laps-since needs --feed")
+        recent = snapshot(read_feed(spark, options.feed), options.as_of, options.laps_since)
+        source = ChainMap({"lap_times": recent["lap_times"]}, source)
+    return HistoryLoad(TableStore(spark, options.to)).run(source, options.as_of or utc_now())
 
 
 def _process_cube(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -209,6 +222,11 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     return report_run.run_reports(ChainMap(*reports), TableStore(spark, options.to))
 
 
+def _extract_source(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the source tables from a relational database."""
+    return database_transfer.land_source(_database(spark, options), TableStore(spark, options.to))
+
+
 def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
     """Extract a query from a relational database in parallel."""
     target = TableStore(spark, options.to)
@@ -232,8 +250,7 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
     if options.job == "lap-lines":
         ingest = CsvIngest(spark, LAP_TIMES, options.to)
-        for query in ingest.start(landed("csv_lines"), options.every):
-            query.awaitTermination()
+        ingest.start(landed("csv_lines"), options.every).awaitTermination()
         return ingest.outcomes().groupBy("outcome").count()
 
     store = TableStore(spark, options.to)
@@ -246,4 +263,6 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     else:
         job, tables = RaceWeekendStream(_source(spark, options), store), ["results", "pit_stops"]
     job.start(*map(landed, tables), every=options.every).awaitTermination()
+    if not store:
+        raise SystemExit(f"nothing has landed in {options.landing} yet")
     return table_counts({options.job: job.table()})

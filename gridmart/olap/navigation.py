@@ -11,8 +11,8 @@ from gridmart.functions.numbers import flag
 from gridmart.olap.cube import Cube
 from gridmart.olap.model import Hierarchy
 from gridmart.operators.groups import join_groups
+from gridmart.operators.keys import UNKNOWN_LABEL
 from gridmart.operators.ranking import rank_all, top_n
-from gridmart.operators.scd import UNKNOWN_LABEL
 from gridmart.session import materialize
 
 

@@ -12,11 +12,9 @@ from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate
 from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DATE, DRIVER, RACE, STATUS
 from gridmart.warehouse.fact_keys import FactKeys
-from gridmart.warehouse.facts import ENTRY
+from gridmart.warehouse.facts import ENTRY, POINTS_TYPE
 from gridmart.warehouse.star import star_keys, star_view
 
-POINTS_TYPE = "decimal(18,2)"
-
 CALENDAR = Hierarchy(
     {
         "decade": "decade",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.cleanse import union_all, union_tagged
-from gridmart.tables import Tables
+from gridmart.tables import Tables, small_table
 
 OK = "OK"
 MISMATCH = "MISMATCH"
@@ -123,16 +123,16 @@ def table_counts(tables: Tables, /, **conditions: Mapping[str, str]) -> DataFram
     column is null for tables without a condition.
     """
     counted = {"row_count": dict.fromkeys(tables, "true"), **conditions}
-
-    def marks(table: str, mark: str) -> list[str]:
-        tests = [by_table.get(table) for by_table in counted.values()]
-        return [f"'{table}'", *(mark.format(test) if test else "INT(NULL)" for test in tests)]
+    marks, zeros = [], []
+    for name, rows in tables.items():
+        tests = {column: by_table[name] for column, by_table in counted.items() if name in by_table}
+        ones = [f"IF({test}, 1, 0) AS {column}" for column, test in tests.items()]
+        marks.append(rows.selectExpr(f"'{name}' AS table_name", *ones))
+        zeros.append([name, *(0 if column in tests else None for column in counted)])
 
     # A row of zeros for each table keeps the empty ones in the result.
-    spark = next(iter(tables.values())).sparkSession
-    zeros = spark.sql("VALUES " + ", ".join(f"({', '.join(marks(name, '0'))})" for name in tables))
-    ones = [rows.selectExpr(*marks(name, "IF({}, 1, 0)")) for name, rows in tables.items()]
-    stacked = union_all(part.toDF("table_name", *counted) for part in (zeros, *ones))
+    schema = ", ".join(["table_name string", *(f"{column} int" for column in counted)])
+    stacked = union_all([small_table(marks[0].sparkSession, zeros, schema), *marks])
     return stacked.groupBy("table_name").sum(*counted).toDF("table_name", *counted)
 
 

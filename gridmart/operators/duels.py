@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.groups import summarize
@@ -17,6 +20,10 @@ _STEPS_PER_CHECK = 5
 _NODE = ["is_pool", "id"]
 _TARGET = ["to_pool", "to_id"]
 
+# A node's rating after each of the last steps, newest first, and the moves between them.
+_RECENT = ["rating", "rating_1", "rating_2", "rating_3"]
+_MOVES = [f"({newer} - {older})" for newer, older in pairwise(_RECENT)]
+
 
 def duel_ratings(
     places: DataFrame,
@@ -62,22 +69,46 @@ def _settled_ratings(
     division can double that again.
     """
     allowed_move = base * tolerance / (2 + tolerance) / 2
-    ratings = nodes.selectExpr(*_NODE, "IF(is_pool, 0D, 1D) AS rating", "0D AS previous")
+    ratings = nodes.selectExpr(*_NODE, *[f"IF(is_pool, 0D, 1D) AS {name}" for name in _RECENT])
+    products = ", ".join(f"sum({one} * {other})" for one in _MOVES for other in _MOVES)
+    total_move, extrapolating = math.inf, True
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            ratings = summarize(
-                ratings.join(edges, _NODE),
-                _TARGET,
-                rating=f"IF(any_value(to_pool), 0D, {base}D) + coalesce(sum(rating * share), 0D)",
-                previous="sum(IF(share IS NULL, rating, 0D))",
-                before_previous="sum(IF(share IS NULL, previous, 0D))",
-            ).withColumnsRenamed(dict(zip(_TARGET, _NODE)))
+            ratings = _step(ratings, edges, base)
         ratings = materialize(ratings)
-        move = "greatest(abs(rating - previous), abs(previous - before_previous))"
-        players = ratings.where("NOT is_pool")
-        largest_move, mean = players.selectExpr(f"max({move})", "avg(rating)").first()
-        if largest_move is None or largest_move <= allowed_move:
-            return ratings, mean
+        found = ratings.selectExpr(
+            f"max(IF(is_pool, 0D, greatest(abs({_MOVES[0]}), abs({_MOVES[1]})))) AS largest_move",
+            f"sum(abs({_MOVES[0]})) AS total_move",
+            f"array({products}) AS products",
+            "avg(IF(is_pool, NULL, rating)) AS mean",
+        ).first()
+        if found.mean is None or found.largest_move <= allowed_move:
+            return ratings, found.mean
+
+        # Plain steps always converge, so they take over if a jump has failed to help.
+        extrapolating &= found.total_move < (1 - base) * total_move
+        total_move = found.total_move
+        if extrapolating:
+            ratings = ratings.withColumn("rating", _extrapolated(found.products))
+
+
+def _step(ratings: DataFrame, edges: DataFrame, base: float) -> DataFrame:
+    """Hand all ratings along their edges once."""
+    received = f"IF(any_value(to_pool), 0D, {base}D) + coalesce(sum(rating * share), 0D)"
+    kept = {older: f"sum(IF(share IS NULL, {newer}, 0D))" for newer, older in pairwise(_RECENT)}
+    moved = summarize(ratings.join(edges, _NODE), _TARGET, rating=received, **kept)
+    return moved.toDF(*_NODE, *_RECENT)
+
+
+def _extrapolated(products: Sequence[float]) -> Column:
+    """The mix of the latest ratings whose moves cancel best, given those moves' inner products.
+
+    This is reduced rank extrapolation. Jumping there about halves the number of steps.
+    """
+    inner = np.reshape(products, (len(_MOVES), len(_MOVES)))
+    solvable = inner + 1e-12 * np.trace(inner) * np.eye(len(_MOVES))
+    weights = np.linalg.solve(solvable, np.ones(len(_MOVES)))
+    return sum(F.col(name) * float(w / weights.sum()) for name, w in zip(_RECENT, weights))
 
 
 def _loser_to_winner_links(places: DataFrame, contest: Sequence[str]) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from gridmart.session import materialize
 
+# The member that stands in for a missing one.
 UNKNOWN_KEY = -1
+UNKNOWN_LABEL = "Unknown"
 
 # A monotonically increasing id holds the partition above bit 33, and the row's position below.
 _PARTITION = "CAST(shiftright(_at, 33) AS INT)"

@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.dates import date_literal, timestamp_literal
 from gridmart.operators.changes import CHANGED, NEW, changed_rows
-from gridmart.operators.keys import UNKNOWN_KEY, Dimension
+from gridmart.operators.keys import UNKNOWN_KEY, UNKNOWN_LABEL, Dimension
 from gridmart.operators.versions import CURRENT, EXPIRED, as_first_versions, validity
 from gridmart.session import materialize
 
-UNKNOWN_LABEL = "Unknown"
-
 
 def merge_overwriting(
     stored: DataFrame | None, extract: DataFrame, dimension: Dimension, now: datetime

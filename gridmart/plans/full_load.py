@@ -14,7 +14,7 @@ from gridmart.plans.source_load import load_tables
 from gridmart.quality.warehouse import star_findings
 from gridmart.reports.cube import team_seasons
 from gridmart.sources import layouts
-from gridmart.sources.delivery import DELIVERED_FILES, stage_delivery
+from gridmart.sources.delivery import stage_delivery
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse import constellation, star
@@ -36,12 +36,6 @@ _STAR_SOURCES = {
     "fact_driver_standing": "driver_standings",
 }
 
-_CONSTELLATION_FILES = tuple(
-    layout
-    for layout in DELIVERED_FILES
-    if layout not in (layouts.SEASONS, layouts.CONSTRUCTOR_RESULTS)
-)
-
 _RESULT_FILES = (
     layouts.CIRCUITS,
     layouts.STATUSES,
@@ -111,7 +105,7 @@ def load_constellation(source: Tables, target: TableStore, by_season: bool = Fal
 def constellation_from_delivery(lines: DataFrame, target: TableStore) -> DataFrame:
     """``load_constellation`` straight from a CSV delivery, whose text is taken as it stands."""
     staging = TableStore.scratch(target.spark, "staging")
-    source = stage_delivery(lines, _CONSTELLATION_FILES, VERBATIM, staging)
+    source = stage_delivery(lines, layouts.WAREHOUSE_INPUTS, VERBATIM, staging)
     return load_constellation(source, target)
 
 

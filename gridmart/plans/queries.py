@@ -26,6 +26,7 @@ from gridmart.plans.progress_load import PROGRESS_TABLE, update_race_progress
 from gridmart.plans.source_load import load_source
 from gridmart.reports.cube import season_totals
 from gridmart.reports.history import version_history
+from gridmart.reports.parameters import DEFAULTS, ReportParameters
 from gridmart.session import in_parallel
 from gridmart.sources.database import embedded_database
 from gridmart.sources.feed import read_delivery, read_feed, read_source, snapshot
@@ -73,7 +74,7 @@ def cube_process(spark: SparkSession, folder: str) -> DataFrame:
     return season_totals(process_cube(racing.MODEL, warehouse, TableStore.scratch(spark, "cube")))
 
 
-def report_run(spark: SparkSession, folder: str) -> DataFrame:
+def report_run(spark: SparkSession, folder: str, chosen: ReportParameters = DEFAULTS) -> DataFrame:
     """Load star and constellation, store every report on them, and list the reports' sizes."""
     source = read_source(spark, folder)
     builds = [
@@ -82,9 +83,9 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
     ]
     in_star, in_constellation = in_parallel(spark, lambda build: _stored(spark, *build), builds)
     reports = ChainMap(
-        reporting.star_reports(in_star),
-        reporting.constellation_reports(in_constellation),
-        reporting.cube_reports(in_star),
+        reporting.star_reports(in_star, chosen),
+        reporting.constellation_reports(in_constellation, chosen),
+        reporting.cube_reports(in_star, chosen),
     )
     return reporting.run_reports(reports, TableStore.scratch(spark, "reports"))
 

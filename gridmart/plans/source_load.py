@@ -11,14 +11,13 @@ from gridmart.operators.checks import orphan_counts, verdict
 from gridmart.operators.cleanse import TRIMMED, union_all
 from gridmart.sources.delivery import (
     BROKEN,
-    DELIVERED_FILES,
     NULL_KEY,
     REJECTED_LINES,
     REPEATED_KEY,
     STAGED_LINES,
     stage_delivery,
 )
-from gridmart.sources.layouts import PARENT_TABLES, Layout
+from gridmart.sources.layouts import DELIVERED_FILES, PARENT_TABLES, Layout
 from gridmart.sources.store import TableStore
 from gridmart.tables import small_table
 

@@ -19,6 +19,9 @@ from gridmart.tables import Tables
 from gridmart.warehouse.dimensions import GRAND_PRIX
 from gridmart.warehouse.geography import CONTINENTS
 
+# A null season alone doesn't tell a race without a season from one that is unknown.
+_RACE_IS_KNOWN = "race_key IS NOT NULL"
+
 
 def top_grand_prix_winners(warehouse: Tables, n: int) -> DataFrame:
     """The ``n`` driver names with the most wins, counting results that the star drops too."""
@@ -41,7 +44,7 @@ def status_share_by_decade(warehouse: Tables) -> DataFrame:
 
 def fastest_pit_team_detail(warehouse: Tables, min_stops: int) -> DataFrame:
     """Each season's fastest pit crews with their stop count; untimed stops count as stops."""
-    stops = warehouse["fact_pit_stop"].where("is_outlier = 0")
+    stops = warehouse["fact_pit_stop"].where(_RACE_IS_KNOWN).where("is_outlier = 0")
     fastest = shared.fastest_pit_crews(stops, shared.team_names(warehouse), min_stops)
     average = in_seconds("mean_ms").alias("avg_seconds")
     return fastest.select("season", "constructor_name", average, "stops")
@@ -120,5 +123,5 @@ def _grand_prix_results(warehouse: Tables) -> DataFrame:
 
 def _results_with_decade(warehouse: Tables) -> DataFrame:
     """The Grand Prix results of known races, with the decade of their season."""
-    results = _grand_prix_results(warehouse).where("race_key IS NOT NULL")
+    results = _grand_prix_results(warehouse).where(_RACE_IS_KNOWN)
     return results.withColumn("decade", decade("season"))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.olap.racing import POINTS_TYPE
 from gridmart.operators.aggregation import ROW_COUNT, Measure, total_by
 from gridmart.operators.cleanse import union_all
 from gridmart.operators.groups import attach_aggregates
@@ -15,6 +14,7 @@ from gridmart.operators.keys import UNKNOWN_KEY
 from gridmart.operators.lookups import point_in_time_join
 from gridmart.operators.versions import CURRENT
 from gridmart.tables import Tables
+from gridmart.warehouse.facts import POINTS_TYPE
 
 # The columns of the load log that count fact rows, and the tables each one covers.
 _LOGGED_FACTS = {

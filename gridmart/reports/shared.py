@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import percentage, truncated_mean
-from gridmart.olap.racing import POINTS_TYPE
 from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, total_by
 from gridmart.operators.ranking import best_per_group, top_n
 from gridmart.tables import Tables
+from gridmart.warehouse.facts import POINTS_TYPE
 
 WINS = Measure("sum", "is_win")
 PODIUMS = Measure("sum", "is_podium")

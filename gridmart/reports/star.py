@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.durations import in_seconds
 from gridmart.functions.numbers import percentage
-from gridmart.olap.racing import POINTS_TYPE, racing_cube
+from gridmart.olap.racing import racing_cube
 from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, total_by
 from gridmart.operators.groups import filter_to_group_max
 from gridmart.reports import shared
 from gridmart.tables import Tables
 from gridmart.warehouse.calendar import STAR_CALENDAR
-from gridmart.warehouse.facts import IS_POLE
+from gridmart.warehouse.facts import IS_POLE, POINTS_TYPE
 
 DECADES = [f"{year}s" for year in range(STAR_CALENDAR[0].year, STAR_CALENDAR[1].year + 1, 10)]
 

@@ -23,23 +23,6 @@ from gridmart.sources.layouts import Layout
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables
 
-DELIVERED_FILES = (
-    layouts.SEASONS,
-    layouts.CIRCUITS,
-    layouts.STATUSES,
-    layouts.CONSTRUCTORS,
-    layouts.DRIVERS,
-    layouts.RACES,
-    layouts.RESULTS,
-    layouts.SPRINT_RESULTS,
-    layouts.QUALIFYING,
-    layouts.LAP_TIMES,
-    layouts.PIT_STOPS,
-    layouts.DRIVER_STANDINGS,
-    layouts.CONSTRUCTOR_STANDINGS,
-    layouts.CONSTRUCTOR_RESULTS,
-)
-
 STAGED_LINES = "staged_lines"
 REJECTED_LINES = "rejected_lines"
 

@@ -223,3 +223,22 @@ CONSTRUCTOR_RESULTS = Layout(
 CSV_LINES = Layout(
     "csv_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"}, key_length=2
 )
+
+# The tables that the warehouses are built from.
+WAREHOUSE_INPUTS = (
+    CIRCUITS,
+    STATUSES,
+    CONSTRUCTORS,
+    DRIVERS,
+    RACES,
+    RESULTS,
+    SPRINT_RESULTS,
+    QUALIFYING,
+    LAP_TIMES,
+    PIT_STOPS,
+    DRIVER_STANDINGS,
+    CONSTRUCTOR_STANDINGS,
+)
+
+# The files of a CSV delivery.
+DELIVERED_FILES = (SEASONS, *WAREHOUSE_INPUTS, CONSTRUCTOR_RESULTS)

@@ -18,50 +18,49 @@ LOADED = "loaded"
 
 @dataclass(frozen=True)
 class CsvIngest:
-    """Appends one file's lines to a typed table under ``root``, or else to a quarantine.
+    """Types one file's lines and sorts them under ``root`` into one folder per ``outcome``.
 
-    Each line is judged by itself, so lines that repeat a key are all loaded. Both outputs are
-    Spark file sinks, which commit every batch exactly once.
+    The loaded rows form the typed table. The other folders are the quarantine, which also keeps
+    each line's text. Both are written by one Spark file sink, so a line is parsed once and every
+    batch is committed to both or to neither. Each line is judged by itself: lines that repeat a
+    key are all loaded.
     """
 
     spark: SparkSession
     layout: Layout
     root: str
 
-    def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start the two queries on a stream of delivered lines."""
+    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start following a stream of delivered lines."""
         typed = clean_and_cast(stage_file(lines, self.layout), self.layout.types, TRIMMED)
         lacks_key = F.expr(" OR ".join(f"{column} IS NULL" for column in self.layout.key))
         reason = F.when(~F.col("is_readable"), BROKEN).when(lacks_key, NULL_KEY)
-        judged = typed.select("line_no", *self.layout.columns, "line_text", reason.alias("reason"))
-        outputs = {
-            self.layout.name: judged.where("reason IS NULL").drop("line_text", "reason"),
-            self._quarantine: judged.where("reason IS NOT NULL"),
-        }
-        return [
-            resumable(rows, self.root, name, every).start(f"{self.root}/{name}", format="parquet")
-            for name, rows in outputs.items()
-        ]
+        judged = typed.select(
+            "line_no",
+            *self.layout.columns,
+            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+            reason.otherwise(LOADED).alias("outcome"),
+        )
+        writer = resumable(judged, self.root, self.layout.name, every)
+        return writer.start(self._folder, format="parquet", partitionBy="outcome")
 
     def loaded(self) -> DataFrame:
-        """The typed rows, with their line numbers."""
-        return self._read(self.layout.name)
+        """The typed table, with each row's line number."""
+        return self._lines().where(F.col("outcome") == LOADED).drop("line_text", "outcome")
 
     def quarantined(self) -> DataFrame:
         """The other lines, with whatever values could be read, their text and the reason."""
-        return self._read(self._quarantine, "line_text string", "reason string")
+        rejected = self._lines().where(F.col("outcome") != LOADED)
+        return rejected.withColumnRenamed("outcome", "reason")
 
     def outcomes(self) -> DataFrame:
         """Every line seen so far, with what became of it and its typed values."""
-        columns = ["line_no", "outcome", *self.layout.columns]
-        loaded = self.loaded().withColumn("outcome", F.lit(LOADED))
-        others = self.quarantined().withColumnRenamed("reason", "outcome")
-        return loaded.select(*columns).unionByName(others.select(*columns))
+        return self._lines().select("line_no", "outcome", *self.layout.columns)
 
     @property
-    def _quarantine(self) -> str:
-        return f"{self.layout.name}_quarantine"
+    def _folder(self) -> str:
+        return f"{self.root}/{self.layout.name}"
 
-    def _read(self, name: str, *more_columns: str) -> DataFrame:
-        schema = ", ".join(["line_no bigint", self.layout.schema, *more_columns])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+    def _lines(self) -> DataFrame:
+        schema = f"line_no bigint, {self.layout.schema}, line_text string, outcome string"
+        return self.spark.read.schema(schema).parquet(self._folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmart.operators.aggregation import Measure, aggregate, combining
 from gridmart.operators.cleanse import union_all
 from gridmart.operators.groups import join_groups
-from gridmart.operators.sequences import BLOCK, in_blocks, is_free, join_per_block, taken_numbers
+from gridmart.operators.sequences import BLOCK, in_blocks, is_free, taken_numbers
 from gridmart.sources.store import BATCH_NO, TableStore
 
 STREAM_BATCH = "stream_batch"
@@ -46,7 +46,7 @@ class Ledger:
             *run, number = self.key
             searched = self.rows().where(F.col("season").isin(seasons) | F.isnull("season"))
             taken = taken_numbers(searched, run, number)
-            compared = join_per_block(in_blocks(events, number), taken, run, "left")
+            compared = in_blocks(events, number).join(taken, [*run, BLOCK], "left")
             events = compared.where(is_free(number)).select(*events.columns)
         stamped = events.drop(BLOCK).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint"))
         self.store.append(self.table, stamped.hint("rebalance", "season"), partition_by=["season"])

@@ -35,6 +35,9 @@ ENTRY = ["race_id", "driver_id"]
 # Longer stops are repairs or halted races, and say nothing about the pit crew.
 LONGEST_REGULAR_STOP_MS = 60_000
 
+# The type of any sum of points.
+POINTS_TYPE = "decimal(18,2)"
+
 IS_WIN = "finish_position = 1"
 IS_PODIUM = "finish_position <= 3"
 IS_POLE = "grid = 1"
@@ -76,7 +79,7 @@ def results_of_all_sessions(source: Tables) -> DataFrame:
 
 
 def session_results(results: DataFrame, keys: FactKeys, *extra_columns: str) -> DataFrame:
-    """The rows of ``results_of_all_sessions`` with the driver's age, places gained and six flags.
+    """The rows of ``results_of_all_sessions`` with age, places gained and six flags.
 
     Sprints are dated by their Grand Prix. A start from the pit lane (grid 0) gains no places, and
     an entry with an unknown status counts as not finished.

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.changes import unseen_rows
-from gridmart.operators.keys import Dimension
+from gridmart.operators.keys import UNKNOWN_LABEL, Dimension
 from gridmart.operators.lookups import OnMiss, or_unknown, point_in_time_join_by_day
-from gridmart.operators.scd import UNKNOWN_LABEL
 from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block
 from gridmart.operators.versions import as_first_versions, versions_from_edits
 from gridmart.sources.feed import ARRIVED_AT

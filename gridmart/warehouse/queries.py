@@ -148,7 +148,7 @@ def fact_qualifying(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_lap_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The constellation's laps, each with its keys and the team of the driver's first result."""
+    """The constellation's laps, each with its keys and the team of its entry's first result."""
     return _written(spark, _constellation(spark, folder), "fact_lap_time", *_ENTRY_MEMBERS)
 
 

@@ -24,7 +24,7 @@ RESULTS = "race_id bigint, constructor_id bigint, driver_id bigint, position_ord
 
 
 def odd_results():
-    """Made-up line-ups: many small ones, a large one, ties, shared cars, extremes and nulls."""
+    """Made-up line-ups: small ones, a large one, a ring, ties, shared cars, extremes and nulls."""
     pick = random.Random(3)
     rows = [
         (race_id, team, team * 10 + pick.randrange(6), pick.randrange(1, 9))
@@ -34,6 +34,9 @@ def odd_results():
     ]
     rows += [(50, 7, driver, pick.randrange(25)) for driver in range(100, 140)]
     rows += [(51, 7, 200, -(2**31)), (51, 7, 201, 2**31 - 1), (52, 7, 201, 1), (52, 7, 200, 2)]
+    ring = [(400 + n, 400 + (n + 1) % 7) for n in range(7)]
+    for race_id, duel in enumerate([*ring, (400, 410)], start=70):
+        rows += [(race_id, 7, driver, place) for place, driver in enumerate(duel)]
     rows += [(None, 1, 300, 1), (None, 1, 301, 2), (60, None, 302, 1), (60, None, 303, 2)]
     return [*rows, (61, 1, None, 1), (61, 1, 304, None), (61, 1, -(2**62), 2), (62, 1, 305, 1)]
 

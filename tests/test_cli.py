@@ -25,7 +25,8 @@ def warehouses(spark, small_feed, tmp_path_factory):
     loads = [
         f"load-star --feed {small_feed} --to {root}/star --by-season",
         f"load-constellation --feed {small_feed} --to {root}/constellation",
-        f"load-history --feed {small_feed} --to {root}/history --as-of 2022-01-01",
+        f"load-history --feed {small_feed} --to {root}/history --as-of 2022-01-01"
+        " --laps-since 2010-01-01",
     ]
     in_parallel(spark, lambda line: run(spark, line), loads)
     run(spark, f"process-cube --star {root}/star --to {root}/cube")
@@ -46,6 +47,14 @@ def test_reports_on_stored_warehouses_agree_with_their_sql(spark, small_feed, wa
         assert_same_rows(store[report].collect(), expected)
 
 
+def test_a_history_load_takes_the_laps_of_its_time_window(spark, small_feed, warehouses):
+    _, [(in_window,)] = run_sql(
+        small_feed,
+        "SELECT count(DISTINCT t) FROM lap_times t WHERE year(arrived_at) BETWEEN 2010 AND 2021",
+    )
+    assert TableStore(spark, f"{warehouses}/history")["fact_lap_time"].count() == in_window > 0
+
+
 def test_report_parameters_are_options(spark, warehouses, store):
     parameters = "--top-drivers 2 --teams Vorlanti"
     run(spark, f"report --star {warehouses}/star --to {store.root} {parameters}")

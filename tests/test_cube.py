@@ -129,8 +129,10 @@ def test_processing_stops_on_unsound_keys(star, store):
     damaged = {
         "dim_driver": star["dim_driver"].where("driver_id = 1"),
         "dim_circuit": star["dim_circuit"].union(star["dim_circuit"]),
+        "fact_lap_time": star["fact_lap_time"].replace(19850602, None, ["date_key"]),
     }
-    with pytest.raises(KeyIntegrityError, match="circuit_key: 2 repeated.*driver_key: 3 unmatched"):
+    described = "circuit_key: 2 repeated.*date_key: 1 null.*driver_key: 3 unmatched"
+    with pytest.raises(KeyIntegrityError, match=described):
         process_cube(racing.MODEL, ChainMap(damaged, star), store)
     assert not list(store)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from gridmart.plans.full_load import constellation_from_delivery
 from gridmart.plans.source_load import load_source
-from gridmart.sources.delivery import DELIVERED_FILES, REJECTED_LINES, read_csv_folder
+from gridmart.sources.delivery import REJECTED_LINES, read_csv_folder
+from gridmart.sources.layouts import DELIVERED_FILES
 from gridmart.sources.store import CsvStore
 from tests.comparison import rows_of
 from tests.made_up import settings

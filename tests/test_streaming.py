@@ -40,15 +40,16 @@ def test_lines_are_typed_or_quarantined_once_across_restarts(spark, tmp_path, la
     ]
     job = CsvIngest(spark, LAP_TIMES, str(tmp_path / "out"))
     for part in (lines[3:], [*lines[:3], {**lines[1], "file_name": "pit_stops.csv"}]):
-        for query in job.start(land("csv_lines", part)):
-            query.awaitTermination()
+        job.start(land("csv_lines", part)).awaitTermination()
     assert rows_of(job.outcomes()) == [
         (2, "loaded", 1, 2, 3, None, "", None),
         (3, "broken", None, None, None, None, None, None),
         (4, "null_key", 1, None, 3, 4, "9.5", 6),
         (5, "loaded", 1, 2, 3, None, "", None),
     ]
-    assert rows_of(job.quarantined(), "line_no", "line_text") == [(3, texts[2]), (4, texts[3])]
+    assert rows_of(job.loaded(), "line_no") == [(2,), (5,)]
+    quarantined = rows_of(job.quarantined(), "line_no", "line_text", "reason")
+    assert quarantined == [(3, texts[2], "broken"), (4, texts[3], "null_key")]
 
 
 def test_a_lap_is_stored_once_even_if_its_race_became_known_in_between(spark, store, land):
