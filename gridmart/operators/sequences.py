@@ -36,12 +36,12 @@ def without_copies(rows: DataFrame, run: Sequence[str], number: str) -> DataFram
     Like ``distinct`` this drops copies before the shuffle, but it keeps each block together: a
     join on run and block needs no further shuffle, and an aggregate by run is small already.
 
-    ``run`` must not be null. Saying so in the plan lets all uses of the result share one shuffle,
-    whatever conditions Spark infers from their joins.
+    Run and number must not be null. Saying so in the plan lets all uses of the result share one
+    shuffle, whatever conditions Spark infers from their joins.
     """
-    in_a_run = " AND ".join(f"{name} IS NOT NULL" for name in run)
+    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in (*run, number, BLOCK))
     values = ", ".join(name for name in rows.columns if name not in (*run, BLOCK))
-    blocks = in_blocks(rows.where(in_a_run), number).groupBy(*run, BLOCK)
+    blocks = in_blocks(rows, number).where(is_placed).groupBy(*run, BLOCK)
     packed = blocks.agg(F.expr(f"collect_set(struct({values})) AS events"))
     return packed.selectExpr(*run, "inline(events)", BLOCK)
 

@@ -74,11 +74,18 @@ def test_laps_are_shuffled_once_on_their_way_into_the_fact(spark, small_feed, pl
     assert shuffled and not [columns for columns in shuffled if re.search(r"\blap#", columns)]
 
 
-def test_both_uses_of_the_deduplicated_laps_share_one_scan(spark, small_feed, plan_of):
+def lap_fact(spark, folder):
+    return constellation_view(read_source(spark, folder))["fact_lap_time"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [lap_fact, warehouse.point_in_time_laps, analytics.stint_pace, analytics.lap_pace_trend],
+)
+def test_all_uses_of_the_deduplicated_laps_share_one_scan(spark, small_feed, plan_of, query):
     with settings(spark, AS_IF_LARGE):
-        fact = constellation_view(read_source(spark, small_feed))["fact_lap_time"]
-        plan = plan_of(fact, run=True)
-    assert len(re.findall(r"FileScan parquet \[race_id#\w+,driver_id#\w+,lap#", plan)) == 1
+        plan = plan_of(query(spark, small_feed), run=True)
+    assert len(re.findall(r"FileScan parquet \[[^]]*lap_position", plan)) == 1
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
