@@ -16,7 +16,7 @@ from gridmart.session import materialize, overriding
 
 Model = TypeVar("Model")
 
-# A group is numbered in this many lanes for each shuffle partition.
+# A group is numbered in at least this many lanes for each shuffle partition.
 LANES_PER_PARTITION = 4
 
 _STORAGE_SETTINGS = {
@@ -80,12 +80,14 @@ def number_within(
 ) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0, in a random order fixed by ``identity``.
 
-    A group is dealt into lanes. Each lane is numbered on its own and shifted by the sizes of the
-    lanes before it, so no task sees a whole group. Rows of equal identity are adjacent.
+    A group is cut into lanes by the leading bits of that order. Each lane is numbered on its own
+    and shifted by the sizes of the lanes before it, so no task sees a whole group. Rows of equal
+    identity are adjacent.
     """
     lane, shift = private("lane"), private("shift")
     order = F.xxhash64(*identity)
-    dealt = rows.withColumn(lane, F.pmod(order, F.lit(LANES_PER_PARTITION * _partitions(rows))))
+    lane_bits = (LANES_PER_PARTITION * _partitions(rows)).bit_length()
+    dealt = rows.withColumn(lane, F.shiftright(order, 64 - lane_bits))
     sizes = dealt.groupBy(group, lane).agg(F.count("*").alias(shift))
     so_far = F.sum(shift).over(Window.partitionBy(group).orderBy(lane))
     shifts = sizes.withColumn(shift, so_far - F.col(shift))

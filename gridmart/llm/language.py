@@ -26,7 +26,8 @@ UNDETERMINED = "und"
 # The model is broadcast and takes 2 MB for every eight languages.
 MAX_LANGUAGES = 256
 
-SHORTEST_GRAM, LONGEST_GRAM = 3, 5
+# N-grams have three to this many characters.
+LONGEST_GRAM = 5
 
 # An n-gram's three slots are three fields of its 64-bit hash.
 _SLOT_BITS = 21
@@ -63,7 +64,8 @@ def learn_languages(labelled: DataFrame, min_share: float = 5e-6) -> LanguageFil
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
 
-    common = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= min_share * F.col("total"))
+    is_common = F.col("n") >= min_share * F.col("total")
+    common = counts.join(F.broadcast(totals), "lang").where(is_common)
     slots = F.array(*(F.shiftrightunsigned("gram", s).bitwiseAND(_SLOTS - 1) for s in _SHIFTS))
     blocks = (
         common.select("lang", F.explode(slots).alias("slot"))
@@ -79,6 +81,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     Only the text is looked at. The score, from 0 to 1, estimates the share of its n-grams that are
     common in the predicted language. Ties go to the language that had more training text. A text
     that is null or has no letter is ``und`` with score 0, as are all if nothing was learned.
+    Repeated rows get equal results.
     """
     shared = broadcast(docs.sparkSession, filters)
 
@@ -179,7 +182,6 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for size in range(3, LONGEST_GRAM + 1):
         hashes = arrays.pair_hash(hashes[:-1], points[size - 1 :])
         in_one_run = in_one_run[:-1] & is_letter[size - 2 : -1]
-        if size >= SHORTEST_GRAM:
-            grams.append(hashes[in_one_run])
-            word_of.append(word_at[: len(hashes)][in_one_run])
+        grams.append(hashes[in_one_run])
+        word_of.append(word_at[: len(hashes)][in_one_run])
     return np.concatenate(grams), np.concatenate(word_of)

@@ -38,7 +38,7 @@ _GRANT = (
     r"(?:(?:licensed|released|distributed|available|published|modify it) under"
     r"|subject to the terms of|spdx license identifier)"
 )
-_NAMED = _GRANT + r"(?: (?!not )\w+){0,12}? "
+_NAMED = rf"(?:{_GRANT}(?: (?!not )\w+){{0,12}}?|(?<=^|^ )license) "
 _GNU_VERSION = r"(?: \w+){0,10}? "
 
 # Identifiers with the patterns of their normalized sentences.
@@ -77,7 +77,7 @@ SENTENCES = {
 }
 
 # A sentence that is none of the above but matches this grants some other licence.
-UNKNOWN_GRANT = _NAMED + r"license|spdx license identifier"
+UNKNOWN_GRANT = _NAMED + r"(?:license|[al]?gpl|mpl|bsd)\b|spdx license identifier"
 
 
 class LicenseRule(NamedTuple):

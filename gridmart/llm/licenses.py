@@ -17,7 +17,7 @@ from gridmart.llm.expressions import let, text_or_empty
 from gridmart.llm.frames import private
 from gridmart.llm.license_catalog import LicenseRule
 
-# Sentences end at closing punctuation, except in "v. 2", before a list of terms, and at blank lines.
+# Sentences end at closing punctuation (not in "v. 2"), before a list of terms, and at blank lines.
 _SENTENCE_END = r"[.!?](?<![ ,]v\.)\s|:(?<=met:|conditions:)\s|\n[^\p{L}\p{N}\n]*+\n"
 
 # The identifier of every sentence that is not known.
@@ -40,7 +40,8 @@ def scan_licenses(
     class ``none``. Rows are judged one by one, without a shuffle.
     """
     lowered, sequence, matched = private("lowered"), private("sequence"), private("matched")
-    identifiers = F.when(F.col(lowered).rlike(catalog.CUES), _identifiers(F.col(lowered), sentences))
+    sounds_legal = F.col(lowered).rlike(catalog.CUES)
+    identifiers = F.when(sounds_legal, _identifiers(F.col(lowered), sentences))
     strictest = F.coalesce(F.array_max(F.col(matched)["strictness"]), F.lit(0))
     outcome = {
         "license_sentences": F.array_remove(sequence, _OTHER),
@@ -68,8 +69,9 @@ def _identifiers(lowered: Column, sentences: Mapping[str, str]) -> Column:
             for name, pattern in sentences.items()
         )
         found = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
-        fallback = F.when(normalized.rlike(catalog.UNKNOWN_GRANT), "unknown_grant").otherwise(_OTHER)
-        return let(found, lambda names: F.when(F.size(names) > 0, names).otherwise(F.array(fallback)))
+        grants = normalized.rlike(catalog.UNKNOWN_GRANT)
+        fallback = F.array(F.when(grants, "unknown_grant").otherwise(_OTHER))
+        return let(found, lambda names: F.when(F.size(names) > 0, names).otherwise(fallback))
 
     def identify(sentence: Column) -> Column:
         legal = F.when(sentence.rlike(catalog.CUES), let(_normalized(sentence), known))

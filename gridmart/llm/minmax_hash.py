@@ -80,12 +80,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It has the group's least id. If several rows do, a hash of the text and then of the row decides.
     """
-    key, row_hash = private("key"), private("row_hash")
+    key = private("key")
     heads = _grouped(docs, similarity).select(F.col("head").alias(key)).distinct()
     keyed = docs.withColumn(key, _precedence(F.col("doc_id"), content_address(text_or_empty())))
-    chosen = keyed.join(heads, key, "left_semi").withColumn(row_hash, F.hash(F.to_json(F.struct("*"))))
-    single = chosen.groupBy(key).agg(F.min_by(F.struct("*"), row_hash).alias("row"))
-    return single.select("row.*").drop(key, row_hash)
+    chosen = keyed.join(heads, key, "left_semi").select(key, F.struct("*").alias("row"))
+    single = chosen.groupBy(key).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return single.select("row.*").drop(key)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -118,7 +118,8 @@ def min_max_signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
 
 def _precedence(doc_id: Column, address: Column) -> Column:
     """Orders documents by id, nulls last, and then by content."""
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), address.alias("address"))
+    no_id = doc_id.isNull().alias("no_id")
+    return F.struct(no_id, doc_id.alias("doc_id"), address.alias("address"))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:

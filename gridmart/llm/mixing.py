@@ -34,7 +34,7 @@ class Recipe:
 
     def __post_init__(self) -> None:
         if min(self.all_shares) < 0 or not 0 < sum(self.all_shares) <= MAX_PERIOD:
-            raise ValueError(f"shares must not be negative, and add up to between 1 and {MAX_PERIOD}")
+            raise ValueError(f"shares must not be negative, and their sum be 1 to {MAX_PERIOD}")
 
     @property
     def sources(self) -> list[str]:
@@ -99,9 +99,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, block_size: int = 1, seed: int
         slot = quotient(F.col("block"), weighted) * period + F.col(offset)
         return turns.join(schedule, [stream, turn], "left").withColumn("slot", slot)
 
-    lacking = streams.groupBy(stream).agg(F.ceil(F.count("*") / block_size).alias("block"))
-    every_stream = docs.sparkSession.range(len(shares)).select(F.col("id").cast("int").alias(stream))
-    first_lacking = every_stream.join(lacking, stream, "left").fillna(0)
+    n_blocks = streams.groupBy(stream).agg(F.ceil(F.count("*") / block_size).alias("block"))
+    every_stream = docs.sparkSession.range(len(shares)).selectExpr(f"int(id) AS {stream}")
+    first_lacking = every_stream.join(n_blocks, stream, "left").fillna(0)
     (horizon,) = with_slots(first_lacking).agg(F.min("slot")).first()
 
     ranked = number_within(streams, stream, [F.xxhash64("doc_id", F.lit(seed)), content], rank)

@@ -26,8 +26,8 @@ class Pattern(NamedTuple):
 def plan_packing(histogram: np.ndarray, depth: int = 3) -> list[Pattern]:
     """Patterns that hold exactly ``histogram[s]`` pieces of each size ``s`` from 1.
 
-    The last size fills a sequence. Combinations of up to ``depth`` sizes are fitted to the histogram
-    and rounded, as far as there are pieces for them. What is left is packed greedily.
+    The last size fills a sequence. Combinations of up to ``depth`` sizes are fitted to the
+    histogram and rounded, as far as there are pieces for them. What is left is packed greedily.
     """
     capacity = len(histogram) - 1
     combinations = np.array(list(filling_combinations(capacity, depth)))

@@ -37,7 +37,8 @@ def fit_log_ratios(docs: DataFrame, is_trusted: Column, buckets: int = 10_000) -
     Both multinomials are smoothed with the same uniform mass. A row for which ``is_trusted`` is
     null is not trusted. Without trusted text all ratios are 0, and the model objects to nothing.
     """
-    hashed = docs.select(is_trusted, _hashed_ngrams(text_or_empty(), buckets)).toDF("trusted", "all")
+    every = _hashed_ngrams(text_or_empty(), buckets).alias("all")
+    hashed = docs.select(is_trusted.alias("trusted"), every)
     # A plain explode would hash every text a second time, to filter out the empty lists first.
     grams = hashed.select("trusted", F.explode_outer("all").alias("bucket")).dropna(subset="bucket")
     counts = grams.groupBy("bucket").agg(F.count_if("trusted"), F.count("*")).collect()
@@ -85,8 +86,8 @@ def surface_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(F.col(every)),
     }
-    n_words = F.col("n_words")
-    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    failed = (F.col("n_words") < MIN_WORDS) | repetitive
     return (
         docs.withColumns(parts)
         .withColumns({name: count.cast("long") for name, count in counts.items()})

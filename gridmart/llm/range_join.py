@@ -85,7 +85,8 @@ def _pivots(nodes: DataFrame, cell_size: int, radius: float) -> dict[int, np.nda
     """Random unit vectors by length, further apart than the radius so that none splits a clump."""
     count, longest = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     wanted = min(-(-count // cell_size), MAX_PIVOT_VALUES // (longest or 1))
-    sample = nodes.orderBy("address").limit(wanted).select("embedding").toArrow()
+    drawn = nodes.where(F.pmod(F.xxhash64("address"), F.lit(count + 1)) < 2 * wanted + 16)
+    sample = drawn.orderBy("address").limit(wanted).select("embedding").toArrow()
     pivots = {}
     for length, rows in _by_length(sample):
         units = _unit(_matrix(rows["embedding"]))
@@ -148,7 +149,7 @@ def _links_within_cores(members: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _tile_joiner(min_cosine: float) -> Callable[[pa.Table], pa.Table]:
-    """For each linked node of a tile, count its ``partners`` there and name a connected ``root``."""
+    """Count the ``partners`` that each node has in a tile, and name a connected ``root``."""
 
     def join(tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

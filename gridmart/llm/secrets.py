@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridmart.files import FileSystem
 from gridmart.llm.expressions import content_address, let, text_or_empty, uncovered
-from gridmart.llm.frames import attach, empty, private
+from gridmart.llm.frames import attach, empty, private, stored
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -126,18 +126,26 @@ def redacted(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> C
 
 
 def _unseen_blobs(versions: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each blob once, with the ``rule_versions`` that it still needs, if there are any."""
-    current = F.lit([rule.version for rule in rules])
+    """Each blob that still needs some ``rule_versions``, with its text from one of its holders.
+
+    They are found from the addresses alone. If they are few, Spark then fetches their texts
+    without shuffling any others.
+    """
+    blob = content_address(text_or_empty()).alias("blob")
+    texts = versions.select(F.struct(blob, "doc_id").alias("holder"), text_or_empty().alias("text"))
+    blobs = texts.groupBy("holder.blob").agg(F.min("holder.doc_id").alias("doc_id"))
     seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    text = text_or_empty()
-    blobs = versions.select(content_address(text).alias("blob"), text.alias("text"))
-    compared = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left")
-    pending = F.array_except(current, F.coalesce("seen", F.array())).alias("rule_versions")
-    return compared.select("blob", "text", pending).where(F.size("rule_versions") > 0)
+    due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
+    compared = blobs.join(seen, "blob", "left").select(
+        F.struct("blob", "doc_id").alias("holder"), due.alias("rule_versions")
+    )
+    pending = stored(compared.where(F.size("rule_versions") > 0))
+    fetched = texts.join(pending, "holder").dropDuplicates(["holder"])
+    return fetched.select("holder.blob", "text", "rule_versions")
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger rows for the blobs. All steps are keyed by blob, so they need no further shuffle."""
+    """The ledger rows of the blobs. A blob without findings gets one too."""
     matches = F.concat(*(_matches(F.col("text"), F.col("rule_versions"), rule) for rule in rules))
     listed = blobs.select("blob", "rule_versions", F.posexplode_outer(matches).alias("at", "match"))
     in_order = Window.partitionBy("blob", "match.rule_version").orderBy("at")

@@ -61,7 +61,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """
     content = private("content")
     added = {"shard": shard_of("doc_id", shards), content: F.xxhash64(text_or_empty())}
-    return number_within(docs.withColumns(added), "shard", ["doc_id", content], "slot").drop(content)
+    numbered = number_within(docs.withColumns(added), "shard", ["doc_id", content], "slot")
+    return numbered.drop(content)
 
 
 def moves_on_growth(docs: DataFrame, shards: int, grown: int) -> DataFrame:

@@ -62,7 +62,8 @@ class Encoder:
         ids, sizes = [np.empty(0, ID_TYPE)], []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
             sizes.extend(map(len, lists))
         return pa.ListArray.from_arrays(arrays.bounds_of(np.array(sizes)), np.concatenate(ids))

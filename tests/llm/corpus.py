@@ -49,7 +49,3 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def in_id_order(result: DataFrame) -> list[Row]:
     """The rows by their first column, nulls last."""
     return sorted(result.collect(), key=lambda row: (row[0] is None, row[0]))
-
-
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()

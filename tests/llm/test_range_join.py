@@ -30,7 +30,7 @@ def test_many_small_cells_and_tiles_agree_with_brute_force(spark, dimensions, mi
 
     rows = table(spark, EMBEDDING, enumerate(vectors.tolist()))
     found = near_duplicate_vectors(rows, min_cosine, cell_size=25, tile_size=40)
-    assert in_id_order(found) == [(at, links[at], head, at == head) for at, head in enumerate(least)]
+    assert in_id_order(found) == [(n, links[n], head, n == head) for n, head in enumerate(least)]
 
 
 def test_clustered_vectors_stay_in_their_cells():
