@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.analytics import pace, participation, teammates, win_model
+from gridmart.analytics import pace, participation, race_trace, teammates, win_model
 from gridmart.sources.feed import read_source
 
 
@@ -18,6 +18,11 @@ def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
     return pace.stints(read_source(spark, folder))
 
 
+def race_gap_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's elapsed time, running position and gaps after every lap."""
+    return race_trace.gap_trace(read_source(spark, folder)["lap_times"])
+
+
 def approx_lap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate lap time percentiles per circuit and season."""
     return pace.lap_time_percentiles(read_source(spark, folder))

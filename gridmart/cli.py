@@ -16,17 +16,20 @@ from gridmart.olap import racing
 from gridmart.operators.checks import table_counts
 from gridmart.plans import database_transfer, full_load, report_run
 from gridmart.plans.audit import utc_now
+from gridmart.plans.checked_publish import publish_checked
 from gridmart.plans.cube_process import process_cube
+from gridmart.plans.cube_refresh import SEASONS_TABLE, refresh_cube, refreshed_cube
 from gridmart.plans.history_load import HistoryLoad
 from gridmart.plans.source_load import load_source
 from gridmart.quality.feed import all_checks
+from gridmart.reports.history import lineage
 from gridmart.reports.parameters import DEFAULTS, ReportParameters
 from gridmart.session import build_session, clear_scratch
 from gridmart.sources.database import Database
 from gridmart.sources.delivery import read_csv_folder
 from gridmart.sources.feed import read_feed, snapshot
 from gridmart.sources.layouts import LAP_TIMES
-from gridmart.sources.store import CsvStore, TableStore
+from gridmart.sources.store import TableStore
 from gridmart.streaming.csv_ingest import CsvIngest
 from gridmart.streaming.driver_history import DriverHistoryStream
 from gridmart.streaming.lap_fact import LapFactStream
@@ -46,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"gridmart {options.name}")
     try:
         options.command(spark, options).show(SUMMARY_ROWS, truncate=False)
+    except full_load.LoadRefused as refusal:
+        raise SystemExit(f"nothing was published: {refusal}") from refusal
     finally:
         clear_scratch(spark)
         spark.stop()
@@ -70,19 +75,23 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     _delivery_options(add("load-source", _load_source))
     _delivery_options(add("export-constellation", _export_constellation))
 
-    for name, command in (("load-star", _load_star), ("load-constellation", _load_constellation)):
-        options = _source_options(add(name, command))
-        options.add_argument("--by-season", action="store_true", help="partition facts by season")
+    options = add("load-delivery", _load_delivery)
+    _delivery_options(options)
+    options.add_argument("--stated", type=Path, required=True, help="JSON file of rows per table")
 
-    options = _source_options(add("load-history", _load_history))
-    options.add_argument(
-        "--laps-since",
-        type=datetime.fromisoformat,
-        help="skip the feed's laps from before this time, such as that of the last good load; "
-        "those stored under an unknown member are then not looked up again",
-    )
+    _reload_options(add("load-constellation", _load_constellation))
+    options = _reload_options(add("load-star", _load_star))
+    options.add_argument("--strict", action="store_true", help="publish nothing if a check fails")
+    options = _reload_options(add("load-checked", _load_checked))
+    options.add_argument("--strict", action="store_true", help="publish nothing if a row is faulty")
+    options.add_argument("--quarantine", required=True, help="folder for the faulty rows")
+
+    for name, command in (("load-history", _load_history), ("repair-history", _repair_history)):
+        options = _source_options(add(name, command))
+        options.add_argument("--source-system", help="for the audit row; default: the input folder")
 
     add("process-cube", _process_cube).add_argument("--star", required=True, help="a loaded star")
+    _source_options(add("refresh-cube", _refresh_cube))
     _report_options(add("report", _report))
 
     _database_options(add("extract-source", _extract_source))
@@ -125,6 +134,11 @@ def _source_options(options: ArgumentParser, required: bool = True) -> ArgumentP
     return options
 
 
+def _reload_options(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--by-season", action="store_true", help="partition facts by season")
+    return _source_options(options)
+
+
 def _database_options(options: ArgumentParser) -> ArgumentParser:
     options.add_argument("--url", required=True, help="JDBC URL")
     options.add_argument("--properties", type=Path, help="JSON file of JDBC properties")
@@ -135,17 +149,19 @@ def _database_options(options: ArgumentParser) -> ArgumentParser:
 def _report_options(options: ArgumentParser) -> None:
     for warehouse in ("star", "constellation", "cube", "history"):
         options.add_argument(f"--{warehouse}", help=f"run the reports on this stored {warehouse}")
+    options.add_argument("--feed", help="run the reports that need every edit on this feed")
     for name, default in asdict(DEFAULTS).items():
         kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
         flag = f"--{name.replace('_', '-')}"
         options.add_argument(flag, default=default, help="default: %(default)s", **kind)
 
 
-def _source(spark: SparkSession, options: Namespace) -> Tables:
+def _source(spark: SparkSession, options: Namespace, keep_lap_copies: bool = True) -> Tables:
     if options.feed:
-        return snapshot(read_feed(spark, options.feed), before=options.as_of)
+        feed = read_feed(spark, options.feed)
+        return snapshot(feed, before=options.as_of, keep_lap_copies=keep_lap_copies)
     if options.source:
-        return TableStore(spark, options.source)
+        return TableStore(spark, options.source).pinned()
     raise SystemExit("this job needs --feed or --source")
 
 
@@ -174,14 +190,19 @@ def _load_source(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _export_constellation(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the constellation from a CSV delivery and export it as CSV."""
-    export = CsvStore(spark, options.to)
-    return full_load.constellation_from_delivery(_delivery(spark, options), export)
+    return full_load.export_constellation(_delivery(spark, options), options.to)
+
+
+def _load_delivery(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load a CSV delivery into source tables and a star, and hold both against stated counts."""
+    stated = json.loads(options.stated.read_text())
+    return full_load.reconcile_delivery(_delivery(spark, options), stated, options.to)
 
 
 def _load_star(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the star warehouse."""
     target = TableStore(spark, options.to)
-    return full_load.load_star(_source(spark, options), target, options.by_season)
+    return full_load.load_star(_source(spark, options), target, options.by_season, options.strict)
 
 
 def _load_constellation(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -190,33 +211,59 @@ def _load_constellation(spark: SparkSession, options: Namespace) -> DataFrame:
     return full_load.load_constellation(_source(spark, options), target, options.by_season)
 
 
+def _load_checked(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild the constellation from the fact rows that meet its constraints."""
+    stores = TableStore(spark, options.to), TableStore(spark, options.quarantine)
+    return publish_checked(_source(spark, options), *stores, options.strict, options.by_season)
+
+
+def _audited_input(spark: SparkSession, options: Namespace) -> tuple[Tables, datetime, str]:
+    system = options.source_system or options.feed or options.source
+    return _source(spark, options), options.as_of or utc_now(), system
+
+
 def _load_history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add what is new to the history warehouse."""
-    source = _source(spark, options)
-    if options.laps_since:
-        if not options.feed:
-            raise SystemExit("--laps-since needs --feed")
-        recent = snapshot(read_feed(spark, options.feed), options.as_of, options.laps_since)
-        source = ChainMap({"lap_times": recent["lap_times"]}, source)
-    return HistoryLoad(TableStore(spark, options.to)).run(source, options.as_of or utc_now())
+    return HistoryLoad(TableStore(spark, options.to)).run(*_audited_input(spark, options))
+
+
+def _repair_history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Link the history's facts to the races, drivers and teams that arrived after them."""
+    warehouse = TableStore(spark, options.to)
+    HistoryLoad(warehouse).repair(*_audited_input(spark, options))
+    return lineage(warehouse).orderBy("audit_key", "table_name", ascending=[False, True])
 
 
 def _process_cube(spark: SparkSession, options: Namespace) -> DataFrame:
     """Recompute and store the cube's aggregates."""
-    star, target = TableStore(spark, options.star), TableStore(spark, options.to)
+    star, target = TableStore(spark, options.star).pinned(), TableStore(spark, options.to)
     return table_counts(process_cube(racing.MODEL, star, target).tables)
 
 
+def _refresh_cube(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the cube's aggregates for the seasons that changed since the last refresh."""
+    target = TableStore(spark, options.to)
+    refresh_cube(_source(spark, options, keep_lap_copies=False), target)
+    return target[SEASONS_TABLE].groupBy("group_name", "changed_in").count()
+
+
+def _cube_reports(store: TableStore, chosen: ReportParameters) -> Tables:
+    tables = refreshed_cube(store).tables if SEASONS_TABLE in store else store
+    return report_run.cube_reports(tables, chosen)
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run and store the standing reports of the given warehouses."""
     chosen = ReportParameters(**{name: getattr(options, name) for name in asdict(DEFAULTS)})
     kinds = [
         (options.star, report_run.star_reports),
         (options.constellation, report_run.constellation_reports),
-        (options.cube, report_run.cube_reports),
+        (options.cube, _cube_reports),
         (options.history, report_run.history_reports),
     ]
-    reports = [of(TableStore(spark, folder), chosen) for folder, of in kinds if folder]
+    reports = [of(TableStore(spark, folder).pinned(), chosen) for folder, of in kinds if folder]
+    if options.feed:
+        reports.append(report_run.feed_reports(read_feed(spark, options.feed)))
     if not reports:
         raise SystemExit("name at least one warehouse to report on")
     return report_run.run_reports(ChainMap(*reports), TableStore(spark, options.to))
@@ -238,7 +285,7 @@ def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Recreate the constellation's tables in a relational database."""
-    warehouse = TableStore(spark, options.constellation)
+    warehouse = TableStore(spark, options.constellation).pinned()
     return database_transfer.publish_constellation(warehouse, _database(spark, options))
 
 

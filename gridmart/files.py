@@ -28,6 +28,16 @@ class FileSystem:
         paths = [matches[index].getPath().toString() for index in range(len(matches))]
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(f"{self._root}/{path}"))
+
+    def move(self, path: str, to: str) -> None:
+        """Give a file or folder a path that is not taken yet."""
+        source, target = (self._path(f"{self._root}/{name}") for name in (path, to))
+        self._system.mkdirs(target.getParent())
+        if self.exists(to) or not self._system.rename(source, target):
+            raise OSError(f"cannot move {path} to {to} in {self._root}")
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(f"{self._root}/{path}"))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -93,6 +93,12 @@ class Cube:
         )
         return self._presented(cells, [*hierarchies, *leaves], measures)
 
+    def aggregates(self, group: MeasureGroup) -> DataFrame:
+        """A group's stored measures at the grain of its dimensions, whatever the slices."""
+        if group.aggregate_table in self.tables:
+            return self.tables[group.aggregate_table]
+        return aggregate(self.tables[group.fact_table], self.model.grain(group), group.measures)
+
     def _narrowed(self, attribute: str, condition: Column) -> Cube:
         self.model.dimension_of(attribute)
         return replace(self, slices=(*self.slices, (attribute, condition)))

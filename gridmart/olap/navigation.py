@@ -15,6 +15,8 @@ from gridmart.operators.keys import UNKNOWN_LABEL
 from gridmart.operators.ranking import rank_all, top_n
 from gridmart.session import materialize
 
+_HEADINGS_PER_STRIP = 1000
+
 
 def every_member(cube: Cube, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per member of a dimension's level; members without facts have null measures."""
@@ -64,19 +66,18 @@ def grid(cube: Cube, rows: Sequence[str], column: str, measure: str) -> DataFram
     """One row per cell of a cross table; a cell without facts is null.
 
     The table has every member of ``rows``, and those members of ``column`` that have any facts.
-    Their number is limited like a pivot's, by ``spark.sql.pivotMaxValues``.
+    Those are listed in strips of bounded length, and each row is joined to every strip.
     """
     cells = materialize(cube.totals([*rows, column], [measure]))
-    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = cells.select(column).distinct().take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} members; put it on the rows")
-    headings = F.lit([row[0] for row in found])
-    headings = headings.cast(f"array<{cells.schema[column].dataType.simpleString()}>")
-    frame = cube.members(rows).withColumn(column, F.explode(headings))
+    headings = cells.select(F.struct(column).alias("heading")).distinct()
+    n_strips = headings.count() // _HEADINGS_PER_STRIP + 1
+    strips = headings.groupBy(F.pmod(F.hash("heading"), n_strips).alias("_strip"))
+    listed = materialize(strips.agg(F.collect_list("heading").alias("_headings")))
+    repeated = cube.members(rows).selectExpr("*", f"explode(sequence(0, {n_strips - 1})) AS _strip")
+    frame = repeated.join(listed, "_strip").select(*rows, F.inline("_headings"))
     return join_groups(frame, cells, [*rows, column], "left")
 
 
 def crosstab(cube: Cube, rows: Sequence[str], column: str, measure: str) -> DataFrame:
-    """The cells of ``grid`` with one column per member of ``column``."""
+    """The cells of ``grid`` with one column per member of ``column``, as far as Spark pivots."""
     return grid(cube, rows, column, measure).groupBy(*rows).pivot(column).agg(F.max(measure))

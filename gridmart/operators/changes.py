@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.operators.groups import summarize
+from gridmart.session import materialize
+
 NEW = "new"
 CHANGED = "changed"
 
@@ -38,11 +41,12 @@ def changed_rows(
 def unseen_rows(incoming: DataFrame, stored: DataFrame | None, grain: Sequence[str]) -> DataFrame:
     """The incoming rows whose grain is not stored yet; appending them makes a load repeatable.
 
-    Incoming rows that share a grain are all returned. Grain columns must not be null.
+    Incoming rows that share a grain are all returned. Grain columns must not be null. The stored
+    side is reduced to its distinct grains, because Spark can't split a hot key on that side.
     """
     if stored is None:
         return incoming
-    unseen = incoming.join(stored, list(grain), "left_anti")
+    unseen = incoming.join(summarize(stored, grain), list(grain), "left_anti")
     return unseen.selectExpr(*incoming.columns)
 
 
@@ -52,17 +56,14 @@ def merge_snapshot(
     """The next state of an accumulating snapshot that has one row per grain.
 
     New and changed rows take ``audit_key``. Unchanged rows, and those missing from ``incoming``,
-    stay as they are.
+    stay as they are. If no row is new or changed, ``stored`` itself is returned, so that the caller
+    can skip the write.
     """
     if stored is None:
         return incoming.withColumn("audit_key", F.lit(audit_key))
-    values = F.struct(*[name for name in incoming.columns if name not in grain])
-    before = stored.select(*grain, values.alias("_before"), "audit_key")
-    after = incoming.select(*grain, values.alias("_after"))
-    stays = F.expr("_after IS NULL OR _after <=> _before")
-    merged = before.join(after, list(grain), "full").select(
-        *grain,
-        F.coalesce("_after", "_before").alias("_values"),
-        F.when(stays, F.col("audit_key")).otherwise(audit_key).alias("audit_key"),
-    )
-    return merged.select(*grain, "_values.*", "audit_key")
+    values = [name for name in incoming.columns if name not in grain]
+    changes = materialize(changed_rows(incoming, stored, grain, values).select(*incoming.columns))
+    if changes.isEmpty():
+        return stored
+    kept = stored.join(changes, list(grain), "left_anti")
+    return kept.unionByName(changes.withColumn("audit_key", F.lit(audit_key)))

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.cleanse import union_all, union_tagged
+from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block, repeats_per_block
+from gridmart.session import materialize
 from gridmart.tables import Tables, small_table
 
 OK = "OK"
@@ -66,6 +68,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where("row_count > 1")
 
 
+def repeated_numbers(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame:
+    """The ``repeated_keys`` of numbered events, comparing only the blocks that have a repeat.
+
+    Those blocks are stored first. Knowing that they are few, Spark broadcasts them.
+    """
+    suspects = materialize(repeats_per_block(rows, run, number).drop("repeats"))
+    affected = join_per_block(in_blocks(rows, number), suspects, run, "left_semi").drop(BLOCK)
+    return repeated_keys(affected, [*run, number])
+
+
 def missing_parents(children: Tables, parents: Tables, nulls_pass: bool = True) -> DataFrame:
     """Every foreign key value without a parent row, and the number of rows that hold it.
 
@@ -81,9 +93,7 @@ def missing_parents(children: Tables, parents: Tables, nulls_pass: bool = True)
     counted = values.groupBy("child_table", "column_name", "value").count()
     if nulls_pass:
         counted = counted.where("value IS NOT NULL")
-    defined = {column: rows.selectExpr(f"{column} AS value") for column, rows in parents.items()}
-    missing = counted.join(union_tagged(defined, "column_name"), ["column_name", "value"], "anti")
-    return missing.selectExpr(
+    return _undefined(counted, parents).selectExpr(
         "child_table", "column_name", "value AS missing_id", "count AS orphan_rows"
     )
 
@@ -92,16 +102,24 @@ def orphan_counts(children: Tables, parents: Tables) -> DataFrame:
     """Per non-empty ``table_name``, its ``row_count`` and its ``orphan_rows``.
 
     An orphan has at least one foreign key without a parent; a null passes. The children hold only
-    foreign key columns, and ``parents`` maps each of those to a table in which it is unique.
+    foreign key columns, and ``parents`` maps each of those to the table that defines its values.
     """
-    combinations = union_tagged(children, "table_name").groupBy("table_name", *parents).count()
-    for column, parent in parents.items():
-        defined = parent.selectExpr(column, f"true AS _has_{column}")
-        combinations = combinations.join(defined, column, "left")
-    is_orphan = " OR ".join(f"({name} IS NOT NULL AND _has_{name} IS NULL)" for name in parents)
-    return combinations.groupBy("table_name").agg(
-        F.expr("sum(count) AS row_count"), F.expr(f"sum(IF({is_orphan}, count, 0)) AS orphan_rows")
-    )
+    row = ["table_name", *parents, "count"]
+    combinations = union_tagged(children, "table_name").groupBy(*row[:-1]).count()
+    held = combinations.select(F.struct(*row).alias("row"), *parents)
+    values = held.unpivot("row", list(parents), "column_name", "value").where("value IS NOT NULL")
+    orphans = _undefined(values, parents).select("row.*").distinct()
+    both = [
+        combinations.selectExpr("table_name", "count AS row_count", "0L AS orphan_rows"),
+        orphans.selectExpr("table_name", "count AS orphan_rows"),
+    ]
+    return union_all(both).groupBy("table_name").sum().toDF(*both[0].columns)
+
+
+def _undefined(values: DataFrame, parents: Tables) -> DataFrame:
+    """The rows whose ``value`` is not in the parent of their ``column_name``."""
+    defined = {column: rows.selectExpr(f"{column} AS value") for column, rows in parents.items()}
+    return values.join(union_tagged(defined, "column_name"), ["column_name", "value"], "anti")
 
 
 def members_with_several_parents(links: DataFrame, member: str, parent: str) -> DataFrame:
@@ -147,3 +165,15 @@ def reconcile_counts(expected: Tables, loaded: Tables) -> DataFrame:
     found = table_counts({name: loaded[name] for name in expected})
     both = wanted.join(found.withColumnRenamed("row_count", "loaded_rows"), "table_name")
     return both.withColumn("verdict", verdict("expected_rows", "loaded_rows"))
+
+
+def reconcile_with_stated(stated: Mapping[str, int], loaded: Tables) -> DataFrame:
+    """Like ``reconcile_counts`` for counts stated from outside, with the ``difference`` to them."""
+    found = table_counts({name: loaded[name] for name in stated}).toDF("table_name", "loaded_rows")
+    schema = "table_name string, expected_rows bigint"
+    wanted = small_table(found.sparkSession, stated.items(), schema)
+    compared = {
+        "difference": F.expr("loaded_rows - expected_rows"),
+        "verdict": verdict("expected_rows", "loaded_rows"),
+    }
+    return wanted.join(found, "table_name").withColumns(compared)

@@ -87,14 +87,21 @@ def filter_to_group_max(rows: DataFrame, group: Sequence[str], value: str) -> Da
 
 
 def gap_to_best(
-    rows: DataFrame, group: Sequence[str], value: str, gap: str, gap_percent: str
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    gap: str,
+    gap_percent: str,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Add how far ``value`` lies above its group's minimum, absolutely and in percent.
 
-    Rows with a null group have no minimum, and so no gap.
+    The minimum is taken ``among`` other rows if those are given. Rows with a null group have no
+    minimum, and so no gap.
     """
     best = F.col("_best")
     distance = F.col(value) - best
     gaps = {gap: distance, gap_percent: percentage(distance, best, "decimal(7,3)")}
-    with_best = attach_aggregates(rows, rows, group, _best=f"min({value})")
+    rivals = rows if among is None else among
+    with_best = attach_aggregates(rows, rivals, group, _best=f"min({value})")
     return with_best.withColumns(gaps).drop("_best")

@@ -63,8 +63,6 @@ def number_rows(
 
 
 def _rows_in_earlier_partitions(placed: DataFrame) -> str:
-    if len(placed.inputFiles()) <= 1:
-        return "0"
     sizes = dict(placed.groupBy(F.expr(_PARTITION)).count().collect())
     earlier = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     return f"array({', '.join(f'{count}L' for count in earlier)})[{_PARTITION}]"

@@ -47,11 +47,11 @@ def without_copies(rows: DataFrame, run: Sequence[str], number: str) -> DataFram
 
 
 def join_per_block(rows: DataFrame, blocks: DataFrame, run: Sequence[str], how: str) -> DataFrame:
-    """Join events to a table with a few rows per run and block, leaving the events in place.
+    """Join events to a table with a few rows per run and block.
 
-    The hash table is built from the blocks. Unprompted, Spark may sort or broadcast the events.
+    Events from ``without_copies`` stay where they are, and no busy run can crowd the join's key.
     """
-    return rows.join(blocks.hint("shuffle_hash"), [*run, BLOCK], how)
+    return rows.join(blocks, [*run, BLOCK], how)
 
 
 def taken_numbers(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame:
@@ -62,6 +62,13 @@ def taken_numbers(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame
     return summarize(in_blocks(rows, number), [*run, BLOCK], taken=_bits_of(number))
 
 
+def distinct_numbers(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame:
+    """The distinct values of run and number, found by shuffling only ``taken_numbers``."""
+    bits = f"filter(sequence(0, {_LAST_BIT}), bit -> getbit(taken, bit) = 1)"
+    listed = taken_numbers(rows, run, number).selectExpr("*", f"explode({bits}) AS bit")
+    return listed.selectExpr(*run, f"shiftleft({BLOCK}, {_BLOCK_BITS}) + bit AS {number}")
+
+
 def is_free(number: str) -> Column:
     """Whether a number is not among the ``taken_numbers`` that were left-joined to its row."""
     return F.expr(f"getbit(coalesce(taken, 0L), {number} & {_LAST_BIT}) = 0")

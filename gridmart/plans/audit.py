@@ -19,8 +19,9 @@ SUCCEEDED = "Succeeded"
 FAILED = "Failed"
 
 _SCHEMA = (
-    "audit_key int, batch_name string, load_time timestamp_ntz, started_at timestamp_ntz, "
-    "ended_at timestamp_ntz, batch_status string, rows_inserted bigint, error_message string"
+    "audit_key int, batch_name string, source_system string, load_time timestamp_ntz, "
+    "started_at timestamp_ntz, ended_at timestamp_ntz, batch_status string, rows_inserted bigint, "
+    "error_message string"
 )
 
 
@@ -30,6 +31,7 @@ class Batch:
 
     audit_key: int
     batch_name: str
+    source_system: str | None
     load_time: datetime
     started_at: datetime
     ended_at: datetime | None = None
@@ -44,7 +46,9 @@ def utc_now() -> datetime:
 
 
 @contextmanager
-def audited(warehouse: TableStore, name: str, load_time: datetime) -> Iterator[Batch]:
+def audited(
+    warehouse: TableStore, name: str, load_time: datetime, source_system: str | None = None
+) -> Iterator[Batch]:
     """Store a Running row, then close it as Succeeded or, passing the error on, as Failed.
 
     The block sets ``rows_inserted``. A row that stays Running belongs to a load that was killed.
@@ -52,7 +56,7 @@ def audited(warehouse: TableStore, name: str, load_time: datetime) -> Iterator[B
     last_key = 0
     if AUDIT_TABLE in warehouse:
         last_key = warehouse[AUDIT_TABLE].orderBy(F.desc("audit_key")).first().audit_key
-    batch = Batch(last_key + 1, name, load_time, started_at=utc_now())
+    batch = Batch(last_key + 1, name, source_system, load_time, started_at=utc_now())
     _store(warehouse, batch)
     try:
         yield batch

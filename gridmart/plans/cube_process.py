@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from gridmart.olap.cube import Cube
-from gridmart.olap.model import CubeModel, MeasureGroup
-from gridmart.operators.aggregation import aggregate
+from gridmart.olap.model import CubeModel
 from gridmart.quality.warehouse import key_errors
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables
@@ -31,10 +28,8 @@ def process_cube(model: CubeModel, warehouse: Tables, target: TableStore) -> Cub
         described = (f"{e.table_name}.{e.column_name}: {e.violations} {e.rule}" for e in errors)
         raise KeyIntegrityError("; ".join(sorted(described)))
 
-    def aggregated(group: MeasureGroup) -> DataFrame:
-        return aggregate(warehouse[group.fact_table], model.grain(group), group.measures)
-
-    aggregates = {group.aggregate_table: partial(aggregated, group) for group in model.groups}
+    cube = Cube(model, warehouse)
+    aggregates = {group.aggregate_table: partial(cube.aggregates, group) for group in model.groups}
     dimensions = {d.table: partial(warehouse.get, d.table) for d in model.attributes}
     target.replace_all(LazyTables({**aggregates, **dimensions}))
     return Cube(model, target)

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridmart.olap.racing import racing_cube
-from gridmart.operators.checks import reconcile_counts, table_counts
-from gridmart.operators.cleanse import VERBATIM
+from gridmart.operators.checks import reconcile_counts, reconcile_with_stated, table_counts
+from gridmart.operators.cleanse import VERBATIM, union_tagged
+from gridmart.operators.sequences import distinct_numbers
 from gridmart.plans.source_load import load_tables
 from gridmart.quality.warehouse import star_findings
 from gridmart.reports.cube import team_seasons
 from gridmart.sources import layouts
 from gridmart.sources.delivery import stage_delivery
+from gridmart.sources.export import export_csv
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse import constellation, star
+from gridmart.warehouse.facts import ENTRY
 
 FINDINGS_TABLE = "load_findings"
 COUNTS_TABLE = "load_counts"
@@ -46,10 +50,18 @@ _RESULT_FILES = (
 )
 
 
+class LoadRefused(Exception):
+    """A strict load found faults, which ``findings`` lists, and left the warehouse as it was."""
+
+    def __init__(self, message: str, findings: DataFrame) -> None:
+        super().__init__(message)
+        self.findings = findings
+
+
 def write_warehouse(
     tables: Tables, target: TableStore, facts: tuple[str, ...], by_season: bool = False
 ) -> None:
-    """Replace all dimensions in ``target`` and then the given facts; if a write fails, none.
+    """Replace all dimensions in ``target`` and the given facts; if a step fails, none of them.
 
     ``by_season`` partitions the facts by season, at the price of one more shuffle. That pays off
     once a season fills several files: reports on one season then read no other.
@@ -67,22 +79,32 @@ def write_warehouse(
     )
 
 
-def load_star(source: Tables, target: TableStore, by_season: bool = False) -> DataFrame:
+def load_star(
+    source: Tables, target: TableStore, by_season: bool = False, strict: bool = False
+) -> DataFrame:
     """Rebuild the star and return, per table, the rows expected, the rows stored and a verdict.
 
     A fact falls short when lookups dropped rows. The counts are kept in ``load_counts``; repeated
-    grain values and nulls in required columns go to ``load_findings``.
+    grain values and nulls in required columns go to ``load_findings``. With any such finding, a
+    ``strict`` load raises ``LoadRefused`` instead of publishing.
+
+    The source's laps may have copies, and are then shuffled just once.
     """
     tables = star.build_star(source)
-    write_warehouse(tables, target, star.FACT_TABLES, by_season)
-
     expected = {table: source[origin] for table, origin in _STAR_SOURCES.items()}
     expected["dim_date"] = tables["dim_date"]
-    checks = {
-        COUNTS_TABLE: lambda: reconcile_counts(expected, target),
-        FINDINGS_TABLE: lambda: star_findings(target),
-    }
-    target.replace_all(LazyTables(checks))
+    expected["fact_lap_time"] = distinct_numbers(source["lap_times"], ENTRY, "lap")
+
+    with target.reload() as draft:
+        write_warehouse(tables, draft, star.FACT_TABLES, by_season)
+        checks = {
+            COUNTS_TABLE: lambda: reconcile_counts(expected, draft),
+            FINDINGS_TABLE: lambda: star_findings(draft),
+        }
+        draft.replace_all(LazyTables(checks))
+        if strict and (found := draft[FINDINGS_TABLE].collect()):
+            rules = sorted(f"{row.table_name} ({row.column_name}): {row.rule}" for row in found)
+            raise LoadRefused(f"broken rules: {'; '.join(rules)}", draft[FINDINGS_TABLE])
     return target[COUNTS_TABLE]
 
 
@@ -90,9 +112,21 @@ def load_constellation(source: Tables, target: TableStore, by_season: bool = Fal
     """Rebuild the constellation and return, per table, its rows and its failed lookups."""
     tables = constellation.build_constellation(source)
     write_warehouse(tables, target, constellation.FACT_TABLES, by_season)
+    return _constellation_counts({name: target[name] for name in tables})
 
-    stored = {name: target[name] for name in tables}
 
+def export_constellation(lines: DataFrame, folder: str) -> DataFrame:
+    """Build the constellation from a CSV delivery, whose text is taken as it stands, and export it.
+
+    Returns the same counts as ``load_constellation``, taken from the exported files.
+    """
+    staging = TableStore.scratch(lines.sparkSession, "staging")
+    source = stage_delivery(lines, layouts.WAREHOUSE_INPUTS, VERBATIM, staging)
+    tables = constellation.build_constellation(source)
+    return _constellation_counts(export_csv(lines.sparkSession, tables, folder))
+
+
+def _constellation_counts(stored: Tables) -> DataFrame:
     def lacking(key: str) -> dict[str, str]:
         facts = [name for name in constellation.FACT_TABLES if key in stored[name].columns]
         return dict.fromkeys(facts, f"{key} IS NULL")
@@ -102,11 +136,24 @@ def load_constellation(source: Tables, target: TableStore, by_season: bool = Fal
     )
 
 
-def constellation_from_delivery(lines: DataFrame, target: TableStore) -> DataFrame:
-    """``load_constellation`` straight from a CSV delivery, whose text is taken as it stands."""
-    staging = TableStore.scratch(target.spark, "staging")
-    source = stage_delivery(lines, layouts.WAREHOUSE_INPUTS, VERBATIM, staging)
-    return load_constellation(source, target)
+def reconcile_delivery(lines: DataFrame, stated: Mapping[str, int], folder: str) -> DataFrame:
+    """Load a delivery into ``<folder>/source`` and ``<folder>/star``, and check both by count.
+
+    ``stated`` has the rows that the sender states per source table, and optionally the days of
+    ``dim_date``. A star table should have the rows of its source table. Counts taken from the input
+    would pass a file that is cut short or absent; these don't. A mismatch stops nothing.
+    """
+    source = TableStore(lines.sparkSession, f"{folder}/source")
+    warehouse = TableStore(lines.sparkSession, f"{folder}/star")
+    load_tables(lines, source, layouts.DELIVERED_FILES)
+    write_warehouse(star.build_star(source), warehouse, star.FACT_TABLES)
+
+    origins = {**_STAR_SOURCES, "dim_date": "dim_date"}
+    of_source = {table: count for table, count in stated.items() if table != "dim_date"}
+    of_star = {table: stated[origin] for table, origin in origins.items() if origin in stated}
+    layers = {"source": (of_source, source), "star": (of_star, warehouse)}
+    compared = {name: reconcile_with_stated(*layer) for name, layer in layers.items() if layer[0]}
+    return union_tagged(compared, "layer")
 
 
 def team_seasons_from_delivery(

@@ -1,41 +1,53 @@
-"""The incremental load of the history warehouse.
+"""The incremental load of the history warehouse, and its repair.
 
-Every step compares the source with what is stored and adds only the difference. A load can
+Every step compares the source with what is stored and writes only if they differ. A load can
 therefore be repeated, and one that stopped midway is finished by simply running the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import ChainMap
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridmart.operators.changes import merge_snapshot
 from gridmart.operators.checks import table_counts
+from gridmart.operators.cleanse import union_all
 from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.scd import merge_overwriting, merge_versioning, with_unknown_member
 from gridmart.plans.audit import audited
-from gridmart.session import in_parallel
+from gridmart.session import in_parallel, materialize
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables, small_table
 from gridmart.warehouse import history
 from gridmart.warehouse.calendar import HISTORY_CALENDAR, days_between, extend_calendar
 from gridmart.warehouse.dimensions import (
+    CIRCUIT,
+    CONSTRUCTOR,
     DATE,
+    DRIVER,
     RACE,
     SESSION_TYPE,
     SOURCED_DIMENSIONS,
     session_types,
 )
-from gridmart.warehouse.weekend import race_weekends
+from gridmart.warehouse.increments import KEYED_GRAINS, RACE_RANGE, RACES_PER_RANGE, Increment
+from gridmart.warehouse.weekend import race_weekends, stale_races
 
 DIMENSIONS = (DATE, *SOURCED_DIMENSIONS)
 FACT_TABLES = (*history.APPENDED_TABLES, history.WEEKEND_TABLE)
 ALL_TABLES = (*(dimension.table for dimension in DIMENSIONS), *FACT_TABLES)
 
+# The members that can arrive after their facts.
+_REPAIRED_KEYS = (RACE.key, CIRCUIT.key, DRIVER.key, CONSTRUCTOR.key)
+
+_PARTITIONING = dict.fromkeys(KEYED_GRAINS, [RACE_RANGE])
+
 _REPORT_SCHEMA = "audit_key int, table_name string, rows_added bigint, total_rows bigint"
 
 
@@ -45,59 +57,113 @@ class HistoryLoad:
 
     Facts point to the unknown member of any dimension that the warehouse doesn't have. Without
     ``keep_versions``, drivers and teams have one version each, and every change overwrites it.
+    ``races_per_range`` sizes the facts' partitions and must stay the same for one warehouse.
+
+    The source's laps may have copies. They are then dropped from the new laps alone.
     """
 
     warehouse: TableStore
     tables: Collection[str] = ALL_TABLES
     keep_versions: bool = True
+    races_per_range: int = RACES_PER_RANGE
 
     def __post_init__(self) -> None:
         if unknown := set(self.tables).difference(ALL_TABLES):
             raise ValueError(f"the history warehouse has no tables {sorted(unknown)}")
 
-    def run(self, source: Tables, load_time: datetime) -> DataFrame:
+    def run(
+        self, source: Tables, load_time: datetime, source_system: str | None = None
+    ) -> DataFrame:
         """Load under a new audit row, and return the rows added to each table and its total.
 
         The audit row's total counts appended facts and inserted or changed weekends.
         """
-        with audited(self.warehouse, "incremental load", load_time) as batch:
-            states = [self._stored_rows()]
+        with audited(self.warehouse, "incremental load", load_time, source_system) as batch:
+            merged = set(self.tables).difference(history.APPENDED_TABLES)
+            before = self._sizes(merged)
             self.apply(source, load_time, batch.audit_key)
-            states.append(self._stored_rows())
-            count = partial(_counts, audit_key=batch.audit_key)
-            before, after = in_parallel(self.warehouse.spark, count, states)
-            batch.rows_inserted = sum(counted.stamped or 0 for counted in after.values())
+            stamped, totals = self._stamped_rows(batch.audit_key), self._sizes(self.tables)
+            batch.rows_inserted = sum(stamped.values())
 
-        report = []
-        for table, counted in after.items():
-            added = counted.row_count - (before[table].row_count if table in before else 0)
-            report.append((batch.audit_key, table, added, counted.row_count))
-        return small_table(self.warehouse.spark, sorted(report), _REPORT_SCHEMA)
+        added = stamped | {table: totals[table] - before.get(table, 0) for table in merged}
+        report = [(batch.audit_key, table, added[table], totals[table]) for table in sorted(totals)]
+        return small_table(self.warehouse.spark, report, _REPORT_SCHEMA)
 
     def apply(self, source: Tables, load_time: datetime, audit_key: int) -> None:
         """Merge the dimensions, append the facts in order, and update the weekends last."""
-        dimensions = [dimension for dimension in DIMENSIONS if dimension.table in self.tables]
+        self._load_dimensions(source, load_time)
+        increment = self._increment(self.warehouse)
+        self.warehouse.append_all(self._new_rows(source, increment, audit_key), _PARTITIONING)
+        if increment.checksums:
+            self.warehouse.replace_all(increment.checksums)
+
+        if history.WEEKEND_TABLE in self.tables:
+            races = source["races"]
+            if (stored := self.warehouse.get(history.WEEKEND_TABLE)) is not None:
+                races = materialize(stale_races(races, increment.keys, self.warehouse, stored))
+            if stored is None or not races.isEmpty():
+                self._update_weekends(races, self.warehouse, audit_key)
+
+    def repair(self, source: Tables, load_time: datetime, source_system: str | None = None) -> None:
+        """Load the facts again that lack their race, circuit, driver or team, under an audit row.
+
+        That links them to members that arrived since, and clears the doubles that loads leave.
+        Fully linked rows stay as they are. ``source`` must be complete, since the other rows are
+        taken from it anew. Facts and weekends are replaced together or not at all.
+        """
+        with audited(self.warehouse, "unknown member repair", load_time, source_system) as batch:
+            self._load_dimensions(source, load_time)
+            linked = {table: _fully_linked(self.warehouse[table]) for table in self._facts()}
+            increment = self._increment(linked)
+            new_rows = self._new_rows(source, increment, batch.audit_key)
+
+            def repaired(table: str) -> DataFrame:
+                return union_all(p for p in (linked[table], new_rows[table]) if p is not None)
+
+            with self.warehouse.reload() as draft:
+                facts = LazyTables({table: partial(repaired, table) for table in linked})
+                draft.replace_all(facts, partition_by=_PARTITIONING)
+                draft.replace_all(increment.checksums)
+                if history.WEEKEND_TABLE in self.tables:
+                    self._update_weekends(source["races"], draft, batch.audit_key)
+            batch.rows_inserted = sum(self._stamped_rows(batch.audit_key).values())
+
+    def _facts(self) -> list[str]:
+        return [table for table in history.APPENDED_TABLES if table in self.tables]
+
+    def _increment(self, stored: Tables) -> Increment:
+        return Increment(stored, history.history_keys(self.warehouse), self.races_per_range)
+
+    def _new_rows(
+        self, source: Tables, increment: Increment, audit_key: int
+    ) -> Mapping[str, DataFrame | None]:
+        def new_rows(table: str) -> DataFrame | None:
+            unstored = increment.unstored(table, history.source_rows(source, table))
+            if unstored is None:
+                return None
+            rows = history.fact_rows(table, unstored, source, increment.keys)
+            rows = rows.withColumn("audit_key", F.lit(audit_key))
+            if table not in _PARTITIONING:
+                return rows
+            return rows.withColumn(RACE_RANGE, increment.race_range()).hint("rebalance", RACE_RANGE)
+
+        return LazyTables({table: partial(new_rows, table) for table in self._facts()})
+
+    def _update_weekends(self, races: DataFrame, target: TableStore, audit_key: int) -> None:
+        keys = history.history_keys(self.warehouse)
+        weekends = race_weekends(races, keys, ChainMap(target, self.warehouse))
+        stored = self.warehouse.get(history.WEEKEND_TABLE)
+        merged = merge_snapshot(stored, weekends, [RACE.key], audit_key)
+        if merged is not stored:
+            target.replace(history.WEEKEND_TABLE, merged)
+
+    def _load_dimensions(self, source: Tables, load_time: datetime) -> None:
         in_parallel(
             self.warehouse.spark,
             lambda dimension: self._load_dimension(dimension, source, load_time),
-            dimensions,
+            [dimension for dimension in DIMENSIONS if dimension.table in self.tables],
         )
 
-        new_rows = history.new_fact_rows(source, self.warehouse)
-
-        def stamped(table: str) -> DataFrame:
-            return new_rows[table].selectExpr("*", f"{audit_key} AS audit_key")
-
-        facts = [table for table in history.APPENDED_TABLES if table in self.tables]
-        self.warehouse.append_all(LazyTables({table: partial(stamped, table) for table in facts}))
-
-        if history.WEEKEND_TABLE in self.tables:
-            keys = history.history_keys(self.warehouse)
-            weekends = race_weekends(source["races"], keys, self.warehouse)
-            stored = self.warehouse.get(history.WEEKEND_TABLE)
-            merged = merge_snapshot(stored, weekends, [RACE.key], audit_key)
-            self.warehouse.replace(history.WEEKEND_TABLE, merged)
-
     def _load_dimension(self, dimension: Dimension, source: Tables, load_time: datetime) -> None:
         if dimension == DATE:
             self._load_fixed_dimensions()
@@ -122,20 +188,23 @@ class HistoryLoad:
         days = history.spelled_out(days_between(spark, *HISTORY_CALENDAR), DATE)
         extend_calendar(self.warehouse, with_unknown_member(days, DATE.key))
 
-    def _stored_rows(self) -> Tables:
-        """The tables of this load as they are now, without their unknown members."""
-        real = {dimension.table: f"{dimension.key} <> {UNKNOWN_KEY}" for dimension in DIMENSIONS}
-        stored = {table: self.warehouse.get(table) for table in self.tables}
-        return {
-            table: rows.where(real[table]) if table in real else rows
-            for table, rows in stored.items()
-            if rows is not None
-        }
-
-
-def _counts(tables: Tables, audit_key: int) -> dict[str, Row]:
-    """Per table, its ``row_count`` and, for a fact, the rows ``stamped`` with the audit key."""
-    if not tables:
-        return {}
-    stamped = dict.fromkeys(FACT_TABLES, f"audit_key = {audit_key}")
-    return {row.table_name: row for row in table_counts(tables, stamped=stamped).collect()}
+    def _sizes(self, tables: Collection[str]) -> dict[str, int]:
+        """The stored tables' rows, unknown members aside. No column is read to count them."""
+        stored = {table: self.warehouse[table] for table in tables if table in self.warehouse}
+        sizes = _counted(stored)
+        return {table: size if table in FACT_TABLES else size - 1 for table, size in sizes.items()}
+
+    def _stamped_rows(self, audit_key: int) -> dict[str, int]:
+        """Each fact's rows with this audit key. Parquet statistics rule out the other batches."""
+        facts = (table for table in FACT_TABLES if table in self.tables)
+        is_stamped = F.col("audit_key") == audit_key
+        return _counted({table: self.warehouse[table].where(is_stamped) for table in facts})
+
+
+def _fully_linked(fact: DataFrame) -> DataFrame:
+    keys = (key for key in _REPAIRED_KEYS if key in fact.columns)
+    return fact.where(" AND ".join(f"{key} <> {UNKNOWN_KEY}" for key in keys))
+
+
+def _counted(tables: Tables) -> dict[str, int]:
+    return dict(table_counts(tables).collect()) if tables else {}

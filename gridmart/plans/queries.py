@@ -7,30 +7,35 @@ and the last sees everything.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.olap import racing
+from gridmart.operators.checks import table_counts
 from gridmart.operators.cleanse import union_all, union_tagged
+from gridmart.operators.groups import join_groups
 from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.lookups import or_unknown, star_join
 from gridmart.plans import full_load
 from gridmart.plans import report_run as reporting
+from gridmart.plans.checked_publish import publish_checked
 from gridmart.plans.cube_process import process_cube
+from gridmart.plans.cube_refresh import SEASONS_TABLE, refresh_cube
 from gridmart.plans.database_transfer import publish_constellation
 from gridmart.plans.history_load import HistoryLoad
 from gridmart.plans.progress_load import PROGRESS_TABLE, update_race_progress
 from gridmart.plans.source_load import load_source
-from gridmart.reports.cube import season_totals
-from gridmart.reports.history import version_history
+from gridmart.reports.cube import group_seasons, season_totals
+from gridmart.reports.history import lineage, links_before_and_after, version_history
 from gridmart.reports.parameters import DEFAULTS, ReportParameters
-from gridmart.session import in_parallel
+from gridmart.session import in_parallel, scratch_path
 from gridmart.sources.database import embedded_database
-from gridmart.sources.feed import read_delivery, read_feed, read_source, snapshot
-from gridmart.sources.store import CsvStore, TableStore
+from gridmart.sources.feed import read_delivery, read_feed, read_source, revised_statuses, snapshot
+from gridmart.sources.store import TableStore
 from gridmart.tables import Tables
 from gridmart.warehouse import constellation, star
 from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DRIVER, RACE, STATUS
@@ -39,6 +44,26 @@ MILLENNIUM_LOAD = datetime(2000, 1, 1)
 MIDSEASON_LOAD = datetime(2021, 7, 1)
 FINAL_LOAD = datetime(2025, 4, 1)
 
+# The rows stated for each file of a complete delivery of 1950 to 2024, and the days of those years.
+STATED_ROWS = {
+    "seasons": 75,
+    "circuits": 77,
+    "constructors": 212,
+    "drivers": 861,
+    "statuses": 139,
+    "races": 1125,
+    "results": 26759,
+    "sprint_results": 360,
+    "qualifying": 10494,
+    "lap_times": 589081,
+    "pit_stops": 11371,
+    "driver_standings": 34863,
+    "constructor_standings": 13391,
+    "constructor_results": 12625,
+    "dim_date": 27394,
+}
+
+_TWO_LOADS = (MIDSEASON_LOAD, FINAL_LOAD)
 _THREE_ERAS = (MILLENNIUM_LOAD, MIDSEASON_LOAD, FINAL_LOAD)
 _FINAL_LOAD_REPEATED = (MIDSEASON_LOAD, FINAL_LOAD, FINAL_LOAD)
 
@@ -50,13 +75,41 @@ def source_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star warehouse and compare each table's rows with its source's."""
-    return full_load.load_star(read_source(spark, folder), TableStore.scratch(spark, "star"))
+    source = read_source(spark, folder, keep_lap_copies=True)
+    return full_load.load_star(source, TableStore.scratch(spark, "star"))
 
 
 def constellation_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Build the constellation from the CSV delivery, export it as CSV and count the export."""
-    export = CsvStore.scratch(spark, "constellation")
-    return full_load.constellation_from_delivery(read_delivery(spark, folder), export)
+    export = scratch_path(spark, "constellation")
+    return full_load.export_constellation(read_delivery(spark, folder), export)
+
+
+def warehouse_checked_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the clean facts of mid-2021, try all facts strictly, and then publish the clean ones.
+
+    Gives each run's rows by fault, its outcome, and the rows that a new reader sees after it.
+    """
+    root, quarantine = scratch_path(spark, "constellation"), TableStore.scratch(spark, "quarantine")
+    loads, runs = _replay(spark, folder, _FINAL_LOAD_REPEATED), []
+    for (source, _), strict in zip(loads, (False, True, False)):
+        try:
+            counts = publish_checked(source, TableStore(spark, root), quarantine, strict)
+            outcome = "Published"
+        except full_load.LoadRefused as refusal:
+            counts, outcome = refusal.findings, "Refused"
+        reader = TableStore(spark, root)
+        visible = table_counts({fact: reader[fact] for fact in constellation.FACT_TABLES})
+        runs.append(counts.withColumn("outcome", F.lit(outcome)).join(visible, "table_name"))
+    return union_all(runs).selectExpr(*counts.columns, "outcome", "row_count AS visible_rows")
+
+
+def delivery_reconciliation(
+    spark: SparkSession, folder: str, stated: Mapping[str, int] = STATED_ROWS
+) -> DataFrame:
+    """Load the CSV delivery into source and star, and hold both against the stated row counts."""
+    target = scratch_path(spark, "delivery")
+    return full_load.reconcile_delivery(read_delivery(spark, folder), stated, target)
 
 
 def delivery_to_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,18 +127,34 @@ def cube_process(spark: SparkSession, folder: str) -> DataFrame:
     return season_totals(process_cube(racing.MODEL, warehouse, TableStore.scratch(spark, "cube")))
 
 
+def cube_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cube in mid-2021 and refresh it; summarize each season and say when it changed."""
+    store = TableStore.scratch(spark, "cube")
+    for source, _ in _replay(spark, folder, _TWO_LOADS, keep_lap_copies=False):
+        cube = refresh_cube(source, store)
+    changes = store[SEASONS_TABLE].select("group_name", "season", "changed_in")
+    dated = join_groups(group_seasons(cube), changes, ["group_name", "season"], "inner")
+    return dated.drop("group_name")
+
+
 def report_run(spark: SparkSession, folder: str, chosen: ReportParameters = DEFAULTS) -> DataFrame:
-    """Load star and constellation, store every report on them, and list the reports' sizes."""
-    source = read_source(spark, folder)
-    builds = [
-        (star.build_star(source), star.FACT_TABLES),
-        (constellation.build_constellation(source), constellation.FACT_TABLES),
+    """Load all three warehouses, store every standing report, and list the reports' sizes."""
+    feed = read_feed(spark, folder)
+    source = snapshot(feed, keep_lap_copies=True)
+    in_history = TableStore.scratch(spark, "history")
+    enriched = constellation.build_constellation(source)
+    loads = [
+        lambda: _stored(spark, star.build_star(source), star.FACT_TABLES),
+        lambda: _stored(spark, enriched, constellation.FACT_TABLES),
+        lambda: HistoryLoad(in_history).run(source, FINAL_LOAD, "feed"),
     ]
-    in_star, in_constellation = in_parallel(spark, lambda build: _stored(spark, *build), builds)
+    in_star, in_constellation, _ = in_parallel(spark, lambda load: load(), loads)
     reports = ChainMap(
         reporting.star_reports(in_star, chosen),
         reporting.constellation_reports(in_constellation, chosen),
         reporting.cube_reports(in_star, chosen),
+        reporting.history_reports(in_history, chosen),
+        reporting.feed_reports(feed),
     )
     return reporting.run_reports(reports, TableStore.scratch(spark, "reports"))
 
@@ -107,6 +176,24 @@ def history_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([load.run(source, load_time) for source, load_time in replayed])
 
 
+def history_load_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the history from an archive and then from the live system; trace its facts to each."""
+    load = HistoryLoad(TableStore.scratch(spark, "history"))
+    for (source, load_time), system in zip(_replay(spark, folder, _TWO_LOADS), ("archive", "live")):
+        load.run(source, load_time, system)
+    return lineage(load.warehouse)
+
+
+def unknown_member_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the history twice and repair it; count the facts by their links before and after."""
+    load = HistoryLoad(TableStore.scratch(spark, "history"))
+    for source, load_time in _replay(spark, folder, _TWO_LOADS):
+        load.run(source, load_time)
+    before = load.warehouse.pinned()
+    load.repair(source, load_time)
+    return links_before_and_after(before, load.warehouse)
+
+
 def driver_change_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Load drivers and results three times; list each driver version and its stored results."""
     mart = TableStore.scratch(spark, "history")
@@ -126,9 +213,19 @@ def circuit_scd1_merge(spark: SparkSession, folder: str) -> DataFrame:
     return _members(_mart(spark, loads, CIRCUIT.table), CIRCUIT).drop("continent")
 
 
+def status_scd1_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The status dimension after two loads; a reworded status keeps its key and is regrouped."""
+    feed = read_feed(spark, folder)
+    loads = [
+        (revised_statuses(feed, before=MIDSEASON_LOAD), MIDSEASON_LOAD),
+        (revised_statuses(feed), FINAL_LOAD),
+    ]
+    return _members(_mart(spark, loads, STATUS.table), STATUS).drop("is_classified")
+
+
 def race_scd1_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The race dimension after two loads; added races and sprints change rows already stored."""
-    mart = _mart(spark, _replay(spark, folder, [MIDSEASON_LOAD, FINAL_LOAD]), RACE.table)
+    mart = _mart(spark, _replay(spark, folder, _TWO_LOADS), RACE.table)
     return _members(mart, RACE).select(
         "race_id",
         "race_key",
@@ -144,7 +241,7 @@ def race_scd1_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def constructor_scd_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The versioned team dimension after three loads; renamed teams keep their history."""
-    mart = _mart(spark, _replay(spark, folder, _THREE_ERAS), CONSTRUCTOR.table, keep_versions=True)
+    mart = _mart(spark, _replay(spark, folder, _THREE_ERAS), CONSTRUCTOR.table)
     return _members(mart, CONSTRUCTOR).select(
         "constructor_id",
         "version_no",
@@ -180,17 +277,21 @@ def append_new_qualifying(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_new_laps(spark: SparkSession, folder: str) -> DataFrame:
-    """The lap fact after two loads and a rerun, with the ids that each lap was linked to."""
+    """The lap fact after two loads and a rerun, with the race and driver version of each lap."""
     mart = _appended(spark, folder, (RACE, DRIVER), "fact_lap_time")
-    return _linked(mart, "fact_lap_time", (RACE, DRIVER)).select(
-        "race_id", "driver_id", "lap", "audit_key", "linked_race_id", "linked_driver_id", "time_ms"
-    )
+    version = or_unknown("version_no").alias("linked_version_no")
+    linked = _linked(mart, "fact_lap_time", (RACE, DRIVER), {DRIVER: version})
+    links = ("linked_race_id", "linked_driver_id", "linked_version_no")
+    return linked.select("race_id", "driver_id", "lap", "audit_key", *links, "time_ms")
 
 
 def append_new_standings(spark: SparkSession, folder: str) -> DataFrame:
-    """Both standing snapshots after two loads and a rerun; later reissues are not stored."""
+    """Both standing snapshots after two loads and a rerun; later reissues are not stored.
+
+    This mart keeps no versions, so a member has one standing per race however they are edited.
+    """
     tables = {member: f"fact_{member.name}_standing" for member in (DRIVER, CONSTRUCTOR)}
-    mart = _appended(spark, folder, (RACE, *tables), *tables.values())
+    mart = _appended(spark, folder, (RACE, *tables), *tables.values(), keep_versions=False)
     snapshots = {
         member.name: _linked(mart, table, (RACE, member)).selectExpr(
             "standing_id",
@@ -221,17 +322,17 @@ def _stored(spark: SparkSession, tables: Tables, facts: tuple[str, ...]) -> Tabl
 
 
 def _replay(
-    spark: SparkSession, folder: str, load_times: Sequence[datetime]
+    spark: SparkSession, folder: str, load_times: Sequence[datetime], keep_lap_copies: bool = True
 ) -> list[tuple[Tables, datetime]]:
-    feed = read_feed(spark, folder)
-    return [(snapshot(feed, before=None if t == FINAL_LOAD else t), t) for t in load_times]
+    seen = partial(snapshot, read_feed(spark, folder), keep_lap_copies=keep_lap_copies)
+    return [(seen(before=None if time == FINAL_LOAD else time), time) for time in load_times]
 
 
 def _mart(
     spark: SparkSession,
     loads: Sequence[tuple[Tables, datetime]],
     *tables: str,
-    keep_versions: bool = False,
+    keep_versions: bool = True,
 ) -> TableStore:
     """Some tables of the history warehouse after the given loads, which are numbered from 1."""
     load = HistoryLoad(TableStore.scratch(spark, "history"), tables, keep_versions)
@@ -241,10 +342,15 @@ def _mart(
 
 
 def _appended(
-    spark: SparkSession, folder: str, dimensions: Sequence[Dimension], *facts: str
+    spark: SparkSession,
+    folder: str,
+    dimensions: Sequence[Dimension],
+    *facts: str,
+    keep_versions: bool = True,
 ) -> TableStore:
     loads = _replay(spark, folder, _FINAL_LOAD_REPEATED)
-    return _mart(spark, loads, *[dimension.table for dimension in dimensions], *facts)
+    tables = [*(dimension.table for dimension in dimensions), *facts]
+    return _mart(spark, loads, *tables, keep_versions=keep_versions)
 
 
 def _members(mart: Tables, dimension: Dimension) -> DataFrame:
@@ -253,12 +359,17 @@ def _members(mart: Tables, dimension: Dimension) -> DataFrame:
     return rows.select(dimension.id, *[name for name in rows.columns if name != dimension.id])
 
 
-def _linked(mart: Tables, fact: str, dimensions: Sequence[Dimension]) -> DataFrame:
+def _linked(
+    mart: Tables,
+    fact: str,
+    dimensions: Sequence[Dimension],
+    also: Mapping[Dimension, Column] | None = None,
+) -> DataFrame:
     """A stored fact with the id behind each key as ``linked_<id>``; -1 for the unknown member."""
-    ids = [
-        mart[dimension.table].select(
-            dimension.key, or_unknown(dimension.id).alias(f"linked_{dimension.id}")
-        )
-        for dimension in dimensions
-    ]
-    return star_join(mart[fact], ids)
+
+    def links(dimension: Dimension) -> DataFrame:
+        linked_id = or_unknown(dimension.id).alias(f"linked_{dimension.id}")
+        further = [also[dimension]] if also and dimension in also else []
+        return mart[dimension.table].select(dimension.key, linked_id, *further)
+
+    return star_join(mart[fact], [links(dimension) for dimension in dimensions])

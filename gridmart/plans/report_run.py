@@ -8,8 +8,10 @@ from gridmart.olap.racing import racing_cube
 from gridmart.operators.checks import table_counts
 from gridmart.reports import constellation, cube, history, star
 from gridmart.reports.parameters import DEFAULTS, ReportParameters
+from gridmart.sources.feed import snapshot
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables
+from gridmart.warehouse.history import driver_versions
 
 
 def star_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -> Tables:
@@ -96,6 +98,15 @@ def history_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -> Tabl
     )
 
 
+def feed_reports(feed: Tables) -> Tables:
+    """The reports that need every edit of a driver, which only the feed has, by name."""
+
+    def points() -> DataFrame:
+        return history.points_as_was_and_as_is(snapshot(feed), driver_versions(feed["drivers"]))
+
+    return LazyTables({"points_as_was_and_as_is": points})
+
+
 def run_reports(reports: Tables, target: TableStore) -> DataFrame:
     """Run the reports concurrently, store each as a table, and return their row counts."""
     target.replace_all(reports)

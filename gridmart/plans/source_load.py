@@ -24,7 +24,8 @@ from gridmart.tables import small_table
 
 def load_tables(lines: DataFrame, target: TableStore, files: Sequence[Layout]) -> None:
     """Replace the typed tables of the given files, and the quarantine of their rejected lines."""
-    target.replace_all(stage_delivery(lines, files, TRIMMED, staging=target))
+    with target.reload() as draft:
+        draft.replace_all(stage_delivery(lines, files, TRIMMED, staging=draft))
 
 
 def load_source(lines: DataFrame, target: TableStore) -> DataFrame:

@@ -1,8 +1,5 @@
-SELECT l.race_id, driver_id, lap, load_no AS audit_key, coalesce(r.race_id, -1) AS linked_race_id,
-       if(year(race_date) >= 1900 AND since < sees_before, driver_id, -1) AS linked_driver_id,
-       time_ms
-FROM distinct_laps l
-JOIN two_loads ON l.arrived_at < sees_before
-LEFT JOIN races r ON r.race_id = l.race_id AND r.arrived_at < sees_before
-LEFT JOIN first_arrivals ON kind = 'driver' AND member_id = driver_id
-QUALIFY load_no = min(load_no) OVER (PARTITION BY linked_race_id, linked_driver_id, lap)
+SELECT race_id, driver_id, seq_no AS lap, load_no AS audit_key,
+       coalesce(linked_race_id, -1) AS linked_race_id, coalesce(driver[1], -1) AS linked_driver_id,
+       coalesce(driver[2], -1)::INT AS linked_version_no, time_ms
+FROM history_facts
+WHERE table_name = 'fact_lap_time'

@@ -1,53 +1,13 @@
-WITH states AS (
-    SELECT 'driver' AS kind, driver_id AS member_id, arrived_at,
-           [code, car_number, nationality] AS state
-    FROM driver_states
-    UNION ALL
-    SELECT 'constructor', constructor_id, arrived_at,
-           [constructor_name, coalesce(trim(nationality, ' '), 'Unknown')]
-    FROM constructors
-), versions AS (
-    SELECT kind, member_id, load_no,
-           if(earlier IS NULL, DATE '1900-01-01', load_time::DATE) AS effective_date
-    FROM (SELECT *, lag(state) OVER (PARTITION BY kind, member_id ORDER BY load_no) AS earlier
-          FROM (SELECT kind, member_id, load_no, load_time, arg_max(state, arrived_at) AS state
-                FROM states JOIN two_loads ON arrived_at < sees_before
-                GROUP BY ALL))
-    WHERE state IS DISTINCT FROM earlier
-), keyed_events AS (
-    SELECT 'fact_lap_time' AS table_name, 'driver' AS kind, race_id, driver_id AS member_id,
-           lap AS seq_no, arrived_at
-    FROM distinct_laps
-    UNION ALL
-    SELECT 'fact_pit_stop', 'driver', race_id, driver_id, stop_no, arrived_at FROM distinct_stops
-    UNION ALL
-    SELECT 'fact_driver_standing', 'driver', race_id, driver_id, 0, arrived_at
-    FROM standings WHERE driver_id IS NOT NULL
-    UNION ALL
-    SELECT 'fact_constructor_standing', 'constructor', race_id, constructor_id, 0, arrived_at
-    FROM standings WHERE constructor_id IS NOT NULL
-), linked AS (
-    SELECT table_name, l.load_no, r.race_id, seq_no,
-           (SELECT max([v.member_id, v.load_no]) FROM versions v
-            WHERE v.kind = e.kind AND v.member_id = e.member_id AND v.load_no <= l.load_no
-                AND v.effective_date <= r.race_date) AS version
-    FROM keyed_events e
-    JOIN two_loads l ON e.arrived_at < sees_before
-    LEFT JOIN races r ON r.race_id = e.race_id AND r.arrived_at < sees_before
-), added AS (
-    SELECT table_name, load_no FROM linked
-    QUALIFY load_no = min(load_no) OVER (PARTITION BY table_name, race_id, version, seq_no)
-    UNION ALL SELECT 'dim_' || kind, load_no FROM versions
+WITH added AS (
+    SELECT table_name, load_no FROM history_facts
+    UNION ALL SELECT 'dim_' || kind, load_no FROM loaded_versions
     UNION ALL SELECT 'dim_status', 1 FROM statuses
     UNION ALL SELECT 'dim_date', 1 FROM range(DATE '1950-01-01', DATE '2031-01-01', INTERVAL 1 DAY)
     UNION ALL
     SELECT table_name, if(arrived_at < '2021-07-01', 1, 2)
     FROM (SELECT 'dim_circuit' AS table_name, min(arrived_at) AS arrived_at
           FROM circuits GROUP BY circuit_id
-          UNION ALL SELECT unnest(['dim_race', 'fact_race_weekend']), arrived_at FROM races
-          UNION ALL SELECT 'fact_race_result', arrived_at FROM results
-          UNION ALL SELECT 'fact_race_result', arrived_at FROM sprint_results
-          UNION ALL SELECT 'fact_qualifying', arrived_at FROM qualifying)
+          UNION ALL SELECT unnest(['dim_race', 'fact_race_weekend']), arrived_at FROM races)
 ), report_rows AS (
     SELECT run::INT AS audit_key,
            unnest(['dim_date', 'dim_status', 'dim_circuit', 'dim_race', 'dim_driver',

@@ -14,6 +14,7 @@ from gridmart.operators.checks import (
     missing_parents,
     not_null,
     repeated_keys,
+    repeated_numbers,
 )
 from gridmart.operators.cleanse import union_tagged
 from gridmart.sources.feed import snapshot
@@ -71,8 +72,9 @@ def repeated_grains(feed: Tables) -> DataFrame:
     """The grain values of each fact that several rows hold, and how many of those rows differ."""
 
     def repeats(table: str, member: str, sequence: str | None) -> DataFrame:
-        grain = ["race_id", member, sequence] if sequence else ["race_id", member]
-        return repeated_keys(feed[table], grain).selectExpr(
+        rows, run = feed[table], ["race_id", member]
+        found = repeated_numbers(rows, run, sequence) if sequence else repeated_keys(rows, run)
+        return found.selectExpr(
             "race_id",
             f"{member} AS member_id",
             f"CAST({sequence or 'NULL'} AS INT) AS seq_no",

@@ -5,14 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridmart.olap import navigation, racing
 from gridmart.olap.cube import Cube
+from gridmart.olap.model import MeasureGroup
+from gridmart.operators.cleanse import union_all
 from gridmart.warehouse.status_groups import NOT_FINISHED
 
 _DRIVER = ["driver_id", "full_name"]
 _TEAM = ["constructor_id", "constructor_name"]
 
+# Each measure group, with its measure for each of these columns if it has one.
+_SUMMARY_COLUMNS = ("fact_rows", "total_ms", "points", "best_position")
+_SUMMARIES = {
+    "results": (racing.RESULTS, "entries", None, "points", "best_finish"),
+    "qualifying": (racing.QUALIFYING, "qualifying_entries", None, None, "best_quali_position"),
+    "laps": (racing.LAPS, "lap_count", "total_lap_ms", None, "best_lap_position"),
+    "stops": (racing.PIT_STOPS, "stop_count", "total_pit_ms", None, None),
+    "standings": (racing.STANDINGS, "standing_rows", None, "top_points", "best_standing"),
+}
+
 
 def top_drivers(cube: Cube, n: int) -> DataFrame:
     """The ``n`` drivers with the most wins, with podiums, points and win rate."""
@@ -98,6 +111,18 @@ def season_totals(cube: Cube) -> DataFrame:
     return cube.totals(["season"], measures)
 
 
+def group_seasons(cube: Cube) -> DataFrame:
+    """Per measure group and season with facts: its rows, total time, points and best position."""
+
+    def summary(label: str, group: MeasureGroup, *measures: str | None) -> DataFrame:
+        named = {measure: column for measure, column in zip(measures, _SUMMARY_COLUMNS) if measure}
+        names = {"measure_group": F.lit(label), "group_name": F.lit(group.name)}
+        return cube.totals(["season"], list(named)).withColumnsRenamed(named).withColumns(names)
+
+    groups = union_all(summary(label, *parts) for label, parts in _SUMMARIES.items())
+    return groups.select("measure_group", "season", *_SUMMARY_COLUMNS, "group_name")
+
+
 def team_seasons(cube: Cube) -> DataFrame:
     """Entries, wins and points of every team in every season."""
     return cube.totals(["season", *_TEAM], ["entries", "wins", "points"])

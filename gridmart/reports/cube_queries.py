@@ -8,6 +8,7 @@ from gridmart.olap.cube import Cube
 from gridmart.olap.racing import live_star, racing_cube
 from gridmart.reports import cube as reports
 from gridmart.reports.parameters import DEFAULTS
+from gridmart.reports.shared import with_results_of
 from gridmart.sources.feed import read_source
 
 
@@ -38,13 +39,15 @@ def cube_dnf_causes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_wins_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the grid of the large teams' wins by decade."""
-    return reports.wins_grid(_cube(spark, folder), DEFAULTS.teams)
+    source = with_results_of(read_source(spark, folder), DEFAULTS.teams)
+    return reports.wins_grid(racing_cube(live_star(source)), DEFAULTS.teams)
 
 
 def cube_pit_and_lap(spark: SparkSession, folder: str) -> DataFrame:
     """Stop count, average stop and fastest lap for the seasons in which stops were timed."""
     seasons = DEFAULTS.first_pit_season, DEFAULTS.last_pit_season
-    return reports.pit_and_lap(_cube(spark, folder), *seasons)
+    source = read_source(spark, folder, keep_lap_copies=True)
+    return reports.pit_and_lap(racing_cube(live_star(source)), *seasons)
 
 
 def cube_unknown_member(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.operators.aggregation import ROW_COUNT, Measure, total_by
-from gridmart.operators.cleanse import union_all
+from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, combining, total_by
+from gridmart.operators.cleanse import union_all, union_tagged
 from gridmart.operators.groups import attach_aggregates
 from gridmart.operators.keys import UNKNOWN_KEY
-from gridmart.operators.lookups import point_in_time_join
+from gridmart.operators.lookups import or_unknown, point_in_time_join
 from gridmart.operators.versions import CURRENT
 from gridmart.tables import Tables
+from gridmart.warehouse.dimensions import CONSTRUCTOR, DRIVER, RACE
 from gridmart.warehouse.facts import POINTS_TYPE
+from gridmart.warehouse.history import APPENDED_TABLES
 
 # The columns of the load log that count fact rows, and the tables each one covers.
 _LOGGED_FACTS = {
@@ -26,16 +28,23 @@ _LOGGED_FACTS = {
     "weekend_rows": ["fact_race_weekend"],
 }
 
+_UNKNOWN_COUNTS = {
+    "unknown_race_rows": RACE,
+    "unknown_driver_rows": DRIVER,
+    "unknown_team_rows": CONSTRUCTOR,
+}
+
 
 def version_history(history: Tables, driver_refs: Sequence[str] | None = None) -> DataFrame:
-    """The stored versions of the given drivers, or of all, and the results that point at each."""
+    """The versions of the given drivers, or of all, by date, and the results that point at each."""
     versions = history["dim_driver"].where(F.col("driver_key") != UNKNOWN_KEY)
     if driver_refs is not None:
         versions = versions.where(F.col("driver_ref").isin(*driver_refs))
     counted = attach_aggregates(
         versions, history["fact_race_result"], ["driver_key"], race_entries="count(*)"
     )
-    return counted.fillna({"race_entries": 0}).select(
+    ordered = counted.orderBy("driver_id", "effective_date", "version_no")
+    return ordered.fillna({"race_entries": 0}).select(
         "driver_id",
         "version_no",
         "driver_key",
@@ -72,6 +81,66 @@ def load_log(history: Tables) -> DataFrame:
     ).orderBy("audit_key")
 
 
+def lineage(history: Tables) -> DataFrame:
+    """Per load and appended fact: its source system, its rows, their unknown members and race days.
+
+    A count of unknown members is null if the fact has no such key.
+    """
+
+    def per_load(table: str) -> DataFrame:
+        fact = history[table]
+        unknown = {
+            name: Measure("sum", f"IF({dimension.key} = {UNKNOWN_KEY}, 1, 0)")
+            for name, dimension in _UNKNOWN_COUNTS.items()
+            if dimension.key in fact.columns
+        }
+        counts = {"stored_rows": ROW_COUNT, **unknown}
+        race_days = history[RACE.table].select(RACE.key, "race_date")
+        dated = aggregate(fact, ["audit_key", RACE.key], counts).join(race_days, RACE.key)
+        days = {
+            "first_race_date": Measure("min", "race_date"),
+            "last_race_date": Measure("max", "race_date"),
+        }
+        totals = aggregate(dated, ["audit_key"], {**combining(counts), **days})
+        return history["dim_audit"].join(totals, "audit_key", "left").fillna(0, list(counts))
+
+    return union_tagged({table: per_load(table) for table in APPENDED_TABLES}, "table_name").select(
+        "audit_key",
+        "table_name",
+        "source_system",
+        "batch_status",
+        "stored_rows",
+        *_UNKNOWN_COUNTS,
+        "first_race_date",
+        "last_race_date",
+    )
+
+
+def links_before_and_after(before: Tables, after: Tables) -> DataFrame:
+    """How many rows of each appended fact link to which race, driver and team, in two states.
+
+    Members appear under their source ids: -1 if unknown, and null if the fact has no such key.
+    """
+    members = list(_UNKNOWN_COUNTS.values())
+    counts = {name: Measure("sum", name) for name in ("rows_before", "rows_after")}
+
+    def marked(state: Tables, table: str, *marks: int) -> DataFrame:
+        keys = [member.key for member in members if member.key in state[table].columns]
+        return state[table].select(*keys, *(F.lit(m).alias(name) for m, name in zip(marks, counts)))
+
+    def compared(table: str) -> DataFrame:
+        rows = marked(before, table, 1, 0).union(marked(after, table, 0, 1))
+        ids = [
+            after[member.table].select(member.key, or_unknown(member.id).alias(member.id))
+            for member in members
+            if member.key in rows.columns
+        ]
+        return total_by(rows, ids, counts)
+
+    tables = union_tagged({table: compared(table) for table in APPENDED_TABLES}, "table_name")
+    return tables.select("table_name", *(member.id for member in members), *counts)
+
+
 def points_as_was_and_as_is(source: Tables, versions: DataFrame) -> DataFrame:
     """Entries and points per season and nationality, as it was on race day and as it is now.
 

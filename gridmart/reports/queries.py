@@ -6,12 +6,14 @@ Nothing is loaded: each query reads the warehouse as a view over the feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart.olap.racing import live_star, with_lap_aggregate
 from gridmart.operators.keys import Dimension
 from gridmart.reports import constellation, history, star
 from gridmart.reports.parameters import DEFAULTS
-from gridmart.sources.feed import read_feed, read_source, snapshot
+from gridmart.reports.shared import with_results_of
+from gridmart.sources.feed import narrowed, read_feed, read_source, snapshot
 from gridmart.tables import Tables
 from gridmart.warehouse.constellation import constellation_keys, constellation_view
 from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DRIVER, RACE, STATUS
@@ -60,7 +62,8 @@ def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_wins_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """The large teams' wins with one column per decade."""
-    return star.team_wins_by_decade(_star(spark, folder), DEFAULTS.teams)
+    source = with_results_of(read_source(spark, folder), DEFAULTS.teams)
+    return star.team_wins_by_decade(live_star(source), DEFAULTS.teams)
 
 
 def top_grand_prix_winners(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +101,8 @@ def home_advantage(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_wins_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     """The large teams' Grand Prix wins with one column per continent."""
-    warehouse = _constellation(spark, folder, RACE, CIRCUIT, CONSTRUCTOR)
+    source = with_results_of(read_source(spark, folder), DEFAULTS.teams)
+    warehouse = constellation_view(source, RACE, CIRCUIT, CONSTRUCTOR)
     return constellation.team_wins_by_continent(warehouse, DEFAULTS.teams)
 
 
@@ -111,13 +115,17 @@ def circuit_best_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def qualifying_gap_by_team(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's mean gap to the fastest qualifying lap in the default season."""
-    warehouse = _constellation(spark, folder, RACE, CONSTRUCTOR)
+    in_season = F.col("season") == DEFAULTS.season
+    source = narrowed(read_source(spark, folder), "qualifying", RACE.id, in_season)
+    warehouse = constellation_view(source, RACE, CONSTRUCTOR)
     return constellation.qualifying_gap_by_team(warehouse, DEFAULTS.season)
 
 
 def title_race_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Two rivals' points and positions after each race of their title fight."""
-    warehouse = _constellation(spark, folder, RACE, DRIVER)
+    is_rival = F.col("driver_ref").isin(*DEFAULTS.rivals)
+    source = narrowed(read_source(spark, folder), "driver_standings", DRIVER.id, is_rival)
+    warehouse = constellation_view(source, RACE, DRIVER)
     return constellation.title_race_progress(warehouse, DEFAULTS.rivalry_season, DEFAULTS.rivals)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.numbers import percentage, truncated_mean
 from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, total_by
 from gridmart.operators.ranking import best_per_group, top_n
+from gridmart.sources.feed import narrowed
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import POINTS_TYPE
 
@@ -24,6 +25,11 @@ def team_names(warehouse: Tables, only: Sequence[str] | None = None) -> DataFram
     return teams if only is None else teams.where(F.col("constructor_name").isin(*only))
 
 
+def with_results_of(source: Tables, teams: Sequence[str]) -> Tables:
+    """The source with only the results of the named teams, for a view that reports on those."""
+    return narrowed(source, "results", "constructor_id", F.col("constructor_name").isin(*teams))
+
+
 def top_winners(results: DataFrame, drivers: DataFrame, n: int) -> DataFrame:
     """The ``n`` driver names with the most wins; ties go by name."""
     totals = total_by(

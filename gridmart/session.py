@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing rather than sorting, but only a side that was measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A warehouse load has several hundred distinct stages; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -37,6 +39,9 @@ DEFAULT_SETTINGS = {
 _OWN_FOLDER = f"gridmart-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
 
+_overrides: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_override_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "gridmart",
@@ -52,15 +57,25 @@ def build_session(
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings to the session for the length of the block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
+    """Apply runtime settings to the session for the length of the block.
+
+    Blocks of several threads may overlap; the last to end restores what the first found.
+    """
+    block = object()
+    with _override_lock:
         for name, value in settings.items():
+            _overrides.setdefault((spark, name), {None: spark.conf.get(name)})[block] = value
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _override_lock:
+            for name in settings:
+                values = _overrides[spark, name]
+                del values[block]
+                spark.conf.set(name, [*values.values()][-1])
+                if len(values) == 1:
+                    del _overrides[spark, name]
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -59,8 +59,8 @@ SELECT *, row_number() OVER (ORDER BY season NULLS FIRST, round_no NULLS FIRST,
        if(round_no = max(round_no) OVER (PARTITION BY season), 1, 0) AS is_season_finale
 FROM races;
 
-CREATE VIEW status_members AS
-SELECT status_id, row_number() OVER (ORDER BY status_id) AS status_key, status_text,
+CREATE VIEW status_wordings AS
+SELECT status_text,
        CASE WHEN low = 'finished' THEN 'Finished'
             WHEN low LIKE '+%lap%' THEN 'Finished (lapped)'
             ELSE 'Not finished' END AS coarse_group,
@@ -93,7 +93,11 @@ FROM (SELECT *, lower(status_text) AS low,
                       THEN 'Accident / Collision'
                   WHEN regexp_matches(low, 'injur|illness|unwell|physical|eye')
                       THEN 'Driver health' END AS cause
-      FROM statuses);
+      FROM (SELECT status_text FROM statuses UNION SELECT status_text FROM status_revisions));
+
+CREATE VIEW status_members AS
+SELECT status_id, row_number() OVER (ORDER BY status_id) AS status_key, w.*
+FROM statuses s JOIN status_wordings w ON w.status_text IS NOT DISTINCT FROM s.status_text;
 
 CREATE VIEW time_texts AS
 SELECT spelled, TRY_CAST(
@@ -216,7 +220,81 @@ SELECT * FROM (VALUES (1, TIMESTAMP '2000-01-01', TIMESTAMP '2000-01-01'),
 CREATE VIEW first_arrivals AS
 SELECT 'driver' AS kind, driver_id AS member_id, min(arrived_at) AS since FROM drivers GROUP BY ALL
 UNION ALL
-SELECT 'constructor', constructor_id, min(arrived_at) FROM constructors GROUP BY ALL;
+SELECT 'constructor', constructor_id, min(arrived_at) FROM constructors GROUP BY ALL
+UNION ALL
+SELECT 'circuit', circuit_id, min(arrived_at) FROM circuits GROUP BY ALL;
+
+CREATE VIEW loaded_versions AS
+SELECT kind, member_id, load_no, if(earlier IS NULL, 1, 2) AS version_no,
+       if(earlier IS NULL, DATE '1900-01-01', load_time::DATE) AS effective_date
+FROM (SELECT *, lag(state) OVER (PARTITION BY kind, member_id ORDER BY load_no) AS earlier
+      FROM (SELECT kind, member_id, load_no, load_time, arg_max(state, arrived_at) AS state
+            FROM (SELECT 'driver' AS kind, driver_id AS member_id, arrived_at,
+                         [code, car_number, nationality] AS state
+                  FROM driver_states
+                  UNION ALL
+                  SELECT 'constructor', constructor_id, arrived_at,
+                         [constructor_name, coalesce(trim(nationality, ' '), 'Unknown')]
+                  FROM constructors)
+            JOIN two_loads ON arrived_at < sees_before
+            GROUP BY ALL))
+WHERE state IS DISTINCT FROM earlier;
+
+CREATE VIEW seen_events AS
+SELECT e.* REPLACE (coalesce(e.constructor_id, t.constructor_id) AS constructor_id),
+       l.load_no, sees_before
+FROM (SELECT 'fact_race_result' AS table_name, race_id, driver_id, constructor_id,
+             [1, result_id] AS row_id, NULL::INT AS seq_no, NULL::INT AS time_ms, arrived_at
+      FROM results
+      UNION ALL
+      SELECT 'fact_race_result', race_id, driver_id, constructor_id, [2, result_id], NULL, NULL,
+             arrived_at
+      FROM sprint_results
+      UNION ALL
+      SELECT 'fact_qualifying', race_id, driver_id, constructor_id, [qualify_id], NULL, NULL,
+             arrived_at
+      FROM qualifying
+      UNION ALL
+      SELECT 'fact_lap_time', race_id, driver_id, NULL, NULL, lap, time_ms, arrived_at
+      FROM distinct_laps
+      UNION ALL
+      SELECT 'fact_pit_stop', race_id, driver_id, NULL, NULL, stop_no, NULL, arrived_at
+      FROM distinct_stops
+      UNION ALL
+      SELECT 'fact_driver_standing', race_id, driver_id, NULL, NULL, NULL, NULL, arrived_at
+      FROM standings WHERE driver_id IS NOT NULL
+      UNION ALL
+      SELECT 'fact_constructor_standing', race_id, NULL, constructor_id, NULL, NULL, NULL, arrived_at
+      FROM standings WHERE constructor_id IS NOT NULL) e
+JOIN two_loads l ON e.arrived_at < sees_before
+LEFT JOIN (SELECT load_no, race_id, driver_id, min(constructor_id) AS constructor_id
+           FROM results JOIN two_loads ON arrived_at < sees_before GROUP BY ALL) t
+    ON t.load_no = if(seq_no IS NULL, NULL, l.load_no)
+        AND t.race_id = e.race_id AND t.driver_id = e.driver_id;
+
+CREATE VIEW linked_events AS
+SELECT e.*, r.race_id AS linked_race_id, r.race_date,
+       coalesce(c.since < sees_before, false) AS has_circuit,
+       (SELECT max([member_id, version_no]) FROM loaded_versions v
+        WHERE v.kind = 'driver' AND v.member_id = e.driver_id AND v.load_no <= e.load_no
+            AND v.effective_date <= r.race_date) AS driver,
+       (SELECT max([member_id, version_no]) FROM loaded_versions v
+        WHERE v.kind = 'constructor' AND v.member_id = e.constructor_id AND v.load_no <= e.load_no
+            AND v.effective_date <= r.race_date) AS team
+FROM seen_events e
+LEFT JOIN races r ON r.race_id = e.race_id AND r.arrived_at < sees_before
+LEFT JOIN first_arrivals c ON c.kind = 'circuit' AND c.member_id = r.circuit_id;
+
+CREATE VIEW offered_facts AS
+SELECT *, table_name <> 'fact_constructor_standing' AS needs_driver,
+       table_name <> 'fact_driver_standing' AS needs_team,
+       if(row_id IS NULL, [[linked_race_id, seq_no], if(needs_driver, driver, team)], [row_id])
+           AS grain
+FROM linked_events;
+
+CREATE VIEW history_facts AS
+SELECT * FROM offered_facts
+QUALIFY load_no = min(load_no) OVER (PARTITION BY table_name, grain);
 
 CREATE VIEW split_lines AS
 SELECT file_name, line_no,

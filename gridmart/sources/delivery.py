@@ -18,6 +18,7 @@ from gridmart.functions.csv_text import is_record, record_fields
 from gridmart.functions.labels import look_up, standardize
 from gridmart.operators.cleanse import TextRules, clean_and_cast
 from gridmart.operators.groups import summarize
+from gridmart.session import materialize
 from gridmart.sources import layouts
 from gridmart.sources.layouts import Layout
 from gridmart.sources.store import TableStore
@@ -39,21 +40,23 @@ def read_csv_folder(
 ) -> DataFrame:
     """The delivery held in the UTF-8 ``*.csv`` files of a folder; ``read_as`` renames files.
 
-    Large files are read in splits. Lines are numbered within their split and shifted by the sizes
-    of the earlier splits, so no task sees a whole file.
+    The files are read once, in splits, and stored with each line's position. A line's number
+    follows from that position and the sizes of its own and the earlier splits, so no task sees a
+    whole file and no text is sorted.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    lines = materialize(
+        spark.read.text(folder, pathGlobFilter="*.csv").select(
+            F.col("_metadata.file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
     )
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start"))
-    sizes = summarize(lines, split, count="count(*)")
-    shifts = sizes.select(*split, (lines_so_far - F.col("count")).alias("shift"))
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("position"))
-    numbered = lines.join(shifts, split).withColumn("line_no", F.col("shift") + in_split)
+    splits = summarize(lines, split, size="count(*)", last="max(position)")
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = materialize(splits.select(*split, (lines_so_far - F.col("last")).alias("shift")))
+    numbered = lines.join(shifts, split).withColumn("line_no", F.expr("position + shift"))
     file_name = standardize(F.col("file_name"), read_as or {}).alias("file_name")
     return numbered.select(file_name, "line_no", "line_text")
 

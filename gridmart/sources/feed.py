@@ -7,10 +7,11 @@ with one row per key, as it stood at some time.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import timestamp_literal
@@ -22,6 +23,7 @@ from gridmart.tables import LazyTables, Tables
 ARRIVED_AT = "arrived_at"
 
 _STAMPED = (
+    layouts.STATUS_REVISIONS,
     layouts.CIRCUITS,
     layouts.CONSTRUCTORS,
     layouts.DRIVERS,
@@ -59,7 +61,7 @@ def snapshot(
 
     Statuses have no arrival time and are always complete. Laps and stops come without the text
     that restates their milliseconds. ``keep_lap_copies`` spares the largest shuffle there is to
-    those who only take minima or distinct counts of laps.
+    those who only take minima or distinct counts of laps, or who drop the copies themselves.
     """
 
     def arrived(table: str) -> DataFrame:
@@ -109,10 +111,23 @@ def read_source(spark: SparkSession, folder: str, keep_lap_copies: bool = False)
     return snapshot(read_feed(spark, folder), keep_lap_copies=keep_lap_copies)
 
 
+def revised_statuses(feed: Tables, before: datetime | None = None) -> Tables:
+    """A source with only ``statuses``, as last reworded before ``before``."""
+    sent = feed[layouts.STATUS_REVISIONS.name]
+    if before:
+        sent = sent.where(F.col(ARRIVED_AT) < timestamp_literal(before))
+    return {"statuses": latest_rows(sent, layouts.STATUSES.key, ARRIVED_AT)}
+
+
+def narrowed(source: Tables, table: str, id_column: str, condition: Column) -> Tables:
+    """The source with just those rows of ``table`` that refer to a member meeting ``condition``.
+
+    Spark doesn't move a report's choice of members below the joins of a view, so this does.
+    """
+    members = source[layouts.PARENT_TABLES[id_column]].where(condition).select(id_column)
+    return ChainMap({table: source[table].join(members, id_column, "left_semi")}, source)
+
+
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's CSV delivery. Parsing is slow, so one in few splits is spread over all cores."""
-    lines = read_feed(spark, folder)[layouts.CSV_LINES.name]
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() > cores:
-        return lines
-    return lines.repartitionByRange(cores, *layouts.CSV_LINES.key)
+    """The feed's CSV delivery."""
+    return read_feed(spark, folder)[layouts.CSV_LINES.name]

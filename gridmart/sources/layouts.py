@@ -58,6 +58,8 @@ SEASONS = Layout("seasons", {"season": "int", "url": "string"})
 
 STATUSES = Layout("statuses", {"status_id": "bigint", "status_text": "string"})
 
+STATUS_REVISIONS = STATUSES.without(name="status_revisions")
+
 CIRCUITS = Layout(
     "circuits",
     {

@@ -3,18 +3,21 @@
 Plain Parquet can't be overwritten while it is being read, and a failed overwrite loses the table.
 So every write goes to a new folder, which counts once it has been marked as published::
 
-    <root>/<table>/generation=2/batch_no=0    written by replace
-    <root>/<table>/generation=2/batch_no=1    written by append
+    <root>/load=2-9f3c/                      all tables that were replaced together, one marker
+    <root>/load=2-9f3c/<table>/batch_no=0    written with the load
+    <root>/load=2-9f3c/<table>/batch_no=1    appended later
 
-A table consists of the published batches of its newest generation. The store deletes nothing;
-``obsolete_folders`` tells a retention job what is no longer read. A table must have one writer at
-a time.
+A table consists of its published batches in the newest published load that has it. The store
+deletes nothing; ``obsolete_folders`` tells a retention job what is no longer read. A table must
+have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -27,16 +30,15 @@ BATCH_NO = "batch_no"
 
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_PUBLISHED"
-_ANY_BATCH = f"generation=*/{BATCH_NO}=*"
+_ANY_LOAD = "load=*"
+_ANY_BATCH = f"{BATCH_NO}=*"
+
+Partitioning = Mapping[str, Sequence[str]]
 
 
 class TableStore(Mapping[str, DataFrame]):
     """The Parquet tables under ``root``, by name."""
 
-    file_format = "parquet"
-    read_options: Mapping[str, str] = {}
-    write_options: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -62,68 +64,94 @@ class TableStore(Mapping[str, DataFrame]):
         return bool(self.batches(str(table)))
 
     def __iter__(self) -> Iterator[str]:
-        markers = self._files.glob(f"*/{_ANY_BATCH}/{_MARKER_FILE}")
-        return iter(sorted({marker.split("/")[0] for marker in markers}))
+        written = {batch.split("/")[1] for batch in self._files.glob(f"{_ANY_LOAD}/*/{_ANY_BATCH}")}
+        return (table for table in sorted(written) if table in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def pinned(self) -> TableStore:
+        """The tables for a reader who needs several: loads published from now on are not seen."""
+        markers = self._files.glob(f"{_ANY_LOAD}/{_MARKER_FILE}")
+        return _Selection(self, list(map(_parent, markers)))
+
     def batches(self, table: str) -> list[str]:
         """The folders, relative to the root, that make up the table now; none if it is absent."""
-        published = [*map(_parent, self._files.glob(f"{table}/{_ANY_BATCH}/{_MARKER_FILE}"))]
-        newest = max(map(_parent, published), key=_number, default=None)
-        return sorted((batch for batch in published if _parent(batch) == newest), key=_number)
+        markers = self._files.glob(f"{_ANY_LOAD}/{table}/{_ANY_BATCH}/{_MARKER_FILE}")
+        loads = sorted({marker.split("/")[0] for marker in markers}, key=_number, reverse=True)
+        newest = next(filter(self._counts, loads), None)
+        return sorted((_parent(m) for m in markers if m.startswith(f"{newest}/")), key=_number)
+
+    def last_batch_no(self, table: str) -> int:
+        """The ``batch_no`` of the rows that were written to the table last."""
+        return _number(self._required_batches(table)[-1])
 
     def with_batch_numbers(self, table: str) -> DataFrame:
         """The table with a last column ``batch_no``, which grows with every append."""
         return self._read(self._required_batches(table))
 
+    @contextmanager
+    def reload(self) -> Iterator[_Draft]:
+        """A store, empty at first, whose tables all replace their namesakes when the block ends.
+
+        They can be read and checked before that. If the block or the publishing fails, no table is
+        replaced, so tables that refer to each other's keys stay in step.
+        """
+        load = self._new_load()
+        yield _Draft(self, [load])
+        self._publish(load)
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. They may be derived from its present contents."""
-        self._publish(self._write_generation(table, rows, partition_by))
+        with self.reload() as draft:
+            draft.create(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table, creating it if need be. No stored file is rewritten."""
-        self._publish(self._write_batch(table, rows, partition_by))
+        self._publish(self._write_addition(table, rows, partition_by))
 
     def replace_all(
         self,
         tables: Tables,
         names: Iterable[str] | None = None,
-        partition_by: Mapping[str, Sequence[str]] | None = None,
+        partition_by: Partitioning | None = None,
     ) -> None:
-        """Replace the named tables, by default all, with their namesakes in ``tables``.
-
-        They are written concurrently, and published in the given order once all are written. If
-        one fails, none is replaced, so tables that refer to each other's keys stay in step.
-        """
-
-        def write(table: str) -> str:
-            return self._write_generation(table, tables[table], (partition_by or {}).get(table, ()))
-
-        for batch in in_parallel(self.spark, write, tables if names is None else names):
-            self._publish(batch)
-
-    def append_all(self, tables: Tables) -> None:
-        """Append to each table its namesake in ``tables``.
+        """Write the named ``tables``, by default all, concurrently and as one ``reload``."""
+        with self.reload() as draft:
+            in_parallel(
+                self.spark,
+                lambda name: draft.create(name, tables[name], (partition_by or {}).get(name, ())),
+                tables if names is None else names,
+            )
+
+    def append_all(
+        self, tables: Mapping[str, DataFrame | None], partition_by: Partitioning | None = None
+    ) -> None:
+        """Append to each table its namesake in ``tables``, unless that is None.
 
         They are written concurrently but published one by one in order. If one fails, those
         before it keep their new rows, and it and all after it get none.
         """
 
-        def write(table: str) -> str:
-            return self._write_batch(table, tables[table], ())
+        def write(table: str) -> str | None:
+            if (rows := tables[table]) is None:
+                return None
+            return self._write_addition(table, rows, (partition_by or {}).get(table, ()))
 
         with concurrently(self.spark, write, tables) as writes:
             for written in writes:
-                self._publish(written.result())
+                if folder := written.result():
+                    self._publish(folder)
 
     def obsolete_folders(self) -> list[str]:
         """Paths of replaced and unpublished batches. Ask only while nothing is being written."""
         live = {batch for table in self for batch in self.batches(table)}
-        written = self._files.glob(f"*/{_ANY_BATCH}")
+        written = self._files.glob(f"{_ANY_LOAD}/*/{_ANY_BATCH}")
         return [f"{self.root}/{batch}" for batch in written if batch not in live]
 
+    def _counts(self, load: str) -> bool:
+        return self._files.exists(f"{load}/{_MARKER_FILE}")
+
     def _required_batches(self, table: str) -> list[str]:
         batches = self.batches(table)
         if not batches:
@@ -134,65 +162,71 @@ class TableStore(Mapping[str, DataFrame]):
         taken = self._files.glob(f"{prefix}=*")
         return f"{prefix}={max(map(_number, taken), default=0) + 1}"
 
-    def _schema(self, generation: str) -> StructType:
-        if generation not in self._schemas:
-            text = self._files.read_text(f"{generation}/{_SCHEMA_FILE}")
-            self._schemas[generation] = StructType.fromJson(json.loads(text))
-        return self._schemas[generation]
+    def _new_load(self) -> str:
+        """Writers of different tables may take the same number at once, hence the suffix."""
+        return f"{self._next_folder('load')}-{uuid.uuid4().hex[:8]}"
+
+    def _schema(self, folder: str) -> StructType:
+        if folder not in self._schemas:
+            text = self._files.read_text(f"{folder}/{_SCHEMA_FILE}")
+            self._schemas[folder] = StructType.fromJson(json.loads(text))
+        return self._schemas[folder]
 
     def _read(self, batches: list[str]) -> DataFrame:
-        generation = _parent(batches[0])
-        schema = StructType([*self._schema(generation), StructField(BATCH_NO, IntegerType())])
-        rows = self.spark.read.load(
-            [f"{self.root}/{batch}" for batch in batches],
-            format=self.file_format,
-            schema=schema,
-            basePath=f"{self.root}/{generation}",
-            **self.read_options,
-        )
+        folder = _parent(batches[0])
+        schema = StructType([*self._schema(folder), StructField(BATCH_NO, IntegerType())])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{folder}")
+        rows = reader.parquet(*(f"{self.root}/{batch}" for batch in batches))
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def _write_generation(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        generation = self._next_folder(f"{table}/generation")
-        self._files.write_text(f"{generation}/{_SCHEMA_FILE}", rows.schema.json())
-        self._schemas[generation] = rows.schema
-        return self._write(rows, f"{generation}/{BATCH_NO}=0", partition_by)
-
-    def _write_batch(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write_addition(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        """Write rows for the table, and return the folder whose marker will add them to it."""
         batches = self.batches(table)
         if not batches:
-            return self._write_generation(table, rows, partition_by)
-        generation = _parent(batches[0])
-        stored, given = self._schema(generation).simpleString(), rows.schema.simpleString()
+            load = self._new_load()
+            _Draft(self, [load]).create(table, rows, partition_by)
+            return load
+        folder = _parent(batches[0])
+        stored, given = self._schema(folder).simpleString(), rows.schema.simpleString()
         if given != stored:
             raise ValueError(f"cannot append {given} to {table}, which is {stored}")
-        return self._write(rows, self._next_folder(f"{generation}/{BATCH_NO}"), partition_by)
+        return self._write(rows, self._next_folder(f"{folder}/{BATCH_NO}"), partition_by)
 
     def _write(self, rows: DataFrame, batch: str, partition_by: Sequence[str]) -> str:
-        writer = rows.write.format(self.file_format).options(**self.write_options)
-        writer.save(f"{self.root}/{batch}", partitionBy=list(partition_by) or None)
+        rows.write.parquet(f"{self.root}/{batch}", partitionBy=list(partition_by) or None)
         return batch
 
-    def _publish(self, batch: str) -> None:
-        self._files.write_text(f"{batch}/{_MARKER_FILE}", "")
+    def _publish(self, folder: str) -> None:
+        self._files.write_text(f"{folder}/{_MARKER_FILE}", "")
+
+
+class _Selection(TableStore):
+    """A store's tables in the given loads, whether or not those are published."""
+
+    def __init__(self, store: TableStore, loads: list[str]) -> None:
+        super().__init__(store.spark, store.root)
+        self._schemas = store._schemas
+        self._loads = loads
+
+    def _counts(self, load: str) -> bool:
+        return load in self._loads
 
 
-class CsvStore(TableStore):
-    """A store of UTF-8 CSV files with a header and RFC 4180 quoting.
+class _Draft(_Selection):
+    """A load that is being written. Whatever is replaced in it becomes part of that load."""
 
-    Null is written as an empty field and empty text as ``""``, so both survive a round trip.
-    """
+    @contextmanager
+    def reload(self) -> Iterator[_Draft]:
+        yield self
 
-    file_format = "csv"
-    write_options = {
-        "header": "true",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    # With the default null token, the empty string, Spark would read "" as null too.
-    read_options = {**write_options, "multiLine": "true", "nullValue": "\0"}
+    def create(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if BATCH_NO in rows.columns:
+            raise ValueError(f"{table} can't be stored with a column {BATCH_NO} of its own")
+        folder = f"{self._loads[0]}/{table}"
+        self._files.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+        self._schemas[folder] = rows.schema
+        self._publish(self._write(rows, f"{folder}/{BATCH_NO}=0", partition_by))
 
 
 def _parent(path: str) -> str:
@@ -200,4 +234,4 @@ def _parent(path: str) -> str:
 
 
 def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(folder.rpartition("=")[2].partition("-")[0])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gridmart.functions.dates import date_key
 from gridmart.operators.keys import UNKNOWN_KEY
@@ -10,20 +10,17 @@ from gridmart.tables import Tables
 from gridmart.warehouse.facts import ENTRY, lowest_team_per_entry
 
 
-def with_race_and_team(events: DataFrame, source: Tables, race_join: str) -> DataFrame:
+def with_race_and_team(
+    events: DataFrame, source: Tables, around: Column, race_join: str
+) -> DataFrame:
     """Add the season, date key and circuit of each event's race, and its driver's team.
 
     Missing keys are -1. ``race_join`` says whether events of unknown races stay (left) or go
-    (inner). Only the results of the events' own entries are searched for teams.
+    (inner). Races and results are read only ``around`` the events' race ids.
     """
-    teams = lowest_team_per_entry(source["results"].join(events, ENTRY, "left_semi"))
+    results = source["results"].where(around).join(events, ENTRY, "left_semi")
+    teams = lowest_team_per_entry(results)
     day = date_key("race_date").alias("date_key")
-    races = source["races"].select("race_id", "season", day, "circuit_id")
+    races = source["races"].where(around).select("race_id", "season", day, "circuit_id")
     placed = events.join(teams, ENTRY, "left").join(races, "race_id", race_join)
     return placed.fillna(UNKNOWN_KEY, ["date_key", "circuit_id", "constructor_id"])
-
-
-def seasons_of(events: DataFrame, source: Tables) -> list[int]:
-    """The seasons of the known races that the events belong to."""
-    races = source["races"].join(events.select("race_id").distinct(), "race_id")
-    return [row.season for row in races.select("season").dropna().distinct().collect()]

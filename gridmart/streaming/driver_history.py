@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.sources.store import TableStore
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import UpsertTable
+from gridmart.streaming.sinks import SortedTable, UpsertTable, around_ids
 from gridmart.warehouse.history import driver_versions
 
 _TABLE = "live_driver"
-_EDITS = f"{_TABLE}_edits"
 
 
 class DriverHistoryStream:
@@ -23,15 +22,17 @@ class DriverHistoryStream:
 
     def __init__(self, store: TableStore) -> None:
         self._store = store
+        self._edits = SortedTable(store, f"{_TABLE}_edits", ["driver_id"])
         self._versions = UpsertTable(store, _TABLE, ["driver_id"])
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(edits, self.apply_batch, self._store, _TABLE, every)
 
     def apply_batch(self, edits: DataFrame, batch_id: int) -> None:
-        self._store.append(_EDITS, edits)
-        of_touched_drivers = self._store[_EDITS].join(edits, "driver_id", "left_semi")
-        self._versions.upsert(driver_versions(of_touched_drivers))
+        self._edits.append(edits)
+        nearby = self._edits.rows().where(around_ids(edits, "driver_id"))
+        touched = edits.select("driver_id").distinct()
+        self._versions.append(driver_versions(nearby.join(touched, "driver_id", "left_semi")))
 
     def table(self) -> DataFrame:
         """The dimension as stored so far."""

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block, without_copies
 from gridmart.sources.layouts import LAP_TIMES
 from gridmart.sources.store import TableStore
-from gridmart.streaming.context import seasons_of, with_race_and_team
+from gridmart.streaming.context import with_race_and_team
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import Ledger
+from gridmart.streaming.sinks import STREAM_BATCH, Ledger, around_ids
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import ENTRY
 
@@ -27,10 +27,11 @@ class LapFactStream:
 
     def apply_batch(self, laps: DataFrame, batch_id: int) -> None:
         sent = in_blocks(laps.select(*LAP_TIMES.key, "lap_position", "time_ms"), "lap")
-        blocks = with_race_and_team(sent.select(*ENTRY, BLOCK).distinct(), self._source, "left")
+        around = around_ids(laps, "race_id")
+        blocks = sent.select(*ENTRY, BLOCK).distinct()
+        blocks = with_race_and_team(blocks, self._source, around, "left")
         keyed = join_per_block(without_copies(sent, ENTRY, "lap"), blocks, ENTRY, "inner").select(
             *LAP_TIMES.key,
-            "season",
             "date_key",
             "circuit_id",
             "constructor_id",
@@ -38,8 +39,8 @@ class LapFactStream:
             "time_ms",
             BLOCK,
         )
-        self._ledger.add(keyed, seasons_of(laps, self._source), batch_id)
+        self._ledger.add(keyed, around, batch_id)
 
     def table(self) -> DataFrame:
         """The fact as stored so far."""
-        return self._ledger.rows().drop("season")
+        return self._ledger.rows().drop(STREAM_BATCH)

@@ -10,9 +10,9 @@ from gridmart.olap.racing import MODEL
 from gridmart.operators.aggregation import Measure
 from gridmart.sources.layouts import PIT_STOPS
 from gridmart.sources.store import TableStore
-from gridmart.streaming.context import seasons_of, with_race_and_team
+from gridmart.streaming.context import with_race_and_team
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
+from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable, around_ids
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import IS_OUTLIER
 
@@ -31,7 +31,7 @@ class PitMeasuresStream:
         self._source = source
         self._store = store
         self._seen = Ledger(store, f"{_TABLE}_stops", PIT_STOPS.key)
-        cells = UpsertTable(store, _TABLE, ["season", "constructor_id"])
+        cells = UpsertTable(store, _TABLE, ["constructor_id", "season"])
         self._totals = RunningTotals(cells, _MEASURES)
 
     def start(self, stops: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -39,12 +39,14 @@ class PitMeasuresStream:
 
     def apply_batch(self, stops: DataFrame, batch_id: int) -> None:
         distinct = stops.select(*PIT_STOPS.key, "duration_ms").distinct()
-        placed = with_race_and_team(distinct, self._source, "inner").drop("date_key", "circuit_id")
-        self._seen.add(placed, seasons_of(stops, self._source), batch_id)
-        fresh = self._seen.rows(batch_id)
+        around = around_ids(stops, "race_id")
+        placed = with_race_and_team(distinct, self._source, around, "inner")
+        self._seen.add(placed.drop("date_key", "circuit_id"), around, batch_id)
+        fresh = self._seen.added_by(batch_id)
         self._totals.add(fresh.withColumn("is_outlier", flag(IS_OUTLIER)), batch_id)
 
     def table(self) -> DataFrame:
         """The measures as stored so far, with the average stop derived from them."""
-        totals = self._totals.rows().fillna({"total_pit_ms": 0})
+        cells = self._totals.rows().select("season", "constructor_id", *_MEASURES)
+        totals = cells.fillna({"total_pit_ms": 0})
         return totals.withColumn("avg_pit_seconds", MODEL.ratios["avg_pit_seconds"].value())

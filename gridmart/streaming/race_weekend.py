@@ -10,9 +10,8 @@ from gridmart.operators.aggregation import Measure
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.lookups import or_unknown
 from gridmart.sources.store import TableStore
-from gridmart.streaming.context import seasons_of
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
+from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable, around_ids
 from gridmart.tables import Tables
 from gridmart.warehouse.weekend import ROLES, winning_margin
 
@@ -37,8 +36,7 @@ class RaceWeekendStream:
     """Updates the rows of the races that a batch has events for. ``source`` has the races."""
 
     def __init__(self, source: Tables, store: TableStore) -> None:
-        self._source = source
-        self._races = source["races"].select("race_id", "season")
+        self._races = source["races"].select("race_id")
         self._store = store
         event_key = ["kind", "race_id", "event_id", "event_no"]
         self._seen = Ledger(store, f"{_TABLE}_events", event_key)
@@ -55,9 +53,10 @@ class RaceWeekendStream:
         return start_batches(events, self.apply_batch, self._store, _TABLE, every)
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        of_known_races = events.distinct().join(self._races, "race_id")
-        self._seen.add(of_known_races, seasons_of(events, self._source), batch_id)
-        self._totals.add(self._seen.rows(batch_id), batch_id)
+        around = around_ids(events, "race_id")
+        of_known_races = events.distinct().join(self._races.where(around), "race_id")
+        self._seen.add(of_known_races, around, batch_id)
+        self._totals.add(self._seen.added_by(batch_id), batch_id)
 
     def table(self) -> DataFrame:
         """The snapshot as stored so far."""

@@ -1,14 +1,17 @@
 """Stored tables to which a micro-batch can be applied twice with the same outcome.
 
-None of them rewrites stored rows to apply a batch, so a batch writes only what it changes.
+A batch writes only what it changes, and reads only around its own keys: the tables are sorted by
+an id, so Parquet's statistics let a search for some ids skip all other files and pages.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.aggregation import Measure, aggregate, combining
@@ -19,68 +22,72 @@ from gridmart.sources.store import BATCH_NO, TableStore
 
 STREAM_BATCH = "stream_batch"
 
+# A batch's ids are described by this many ranges. Fewer ids get a range each.
+ID_RANGES = 32
 
-@dataclass(frozen=True)
-class Ledger:
-    """An append-only table that holds each event once, however late or often it is sent.
 
-    An event is identified by ``key``, whose last column is a number, such as the lap. The table is
-    partitioned by season, and only the seasons of a batch are searched for its events. An event's
-    season must therefore never change, except from null.
-    """
+def around_ids(rows: DataFrame, column: str) -> Column:
+    """A condition that scans can test on statistics, and that holds for all ids of ``rows``."""
+    ids = rows.select(column).distinct().repartitionByRange(ID_RANGES, column)
+    ranges = ids.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    within = (F.col(column).between(low, high) for _, low, high in ranges if low is not None)
+    return reduce(operator.or_, within, F.isnull(column))
+
+
+@dataclass(frozen=True)
+class SortedTable:
+    """A table whose appends are sorted by ``key``, and merged when there are ``compact_after``."""
 
     store: TableStore
     table: str
     key: Sequence[str]
+    compact_after: int = 64
 
-    def rows(self, batch_id: int | None = None) -> DataFrame:
-        """All stored events, or those that any attempt at one batch has stored."""
-        rows = self.store[self.table]
-        if batch_id is not None:
-            rows = rows.where(F.col(STREAM_BATCH) == batch_id)
-        return rows.drop(STREAM_BATCH)
+    def exists(self) -> bool:
+        return self.table in self.store
 
-    def add(self, events: DataFrame, seasons: Sequence[int], batch_id: int) -> None:
-        """Store the new ones among distinct ``events``, whose seasons are the given or null."""
-        if self.table in self.store:
-            *run, number = self.key
-            searched = self.rows().where(F.col("season").isin(seasons) | F.isnull("season"))
-            taken = taken_numbers(searched, run, number)
-            compared = in_blocks(events, number).join(taken, [*run, BLOCK], "left")
-            events = compared.where(is_free(number)).select(*events.columns)
-        stamped = events.drop(BLOCK).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint"))
-        self.store.append(self.table, stamped.hint("rebalance", "season"), partition_by=["season"])
+    def rows(self) -> DataFrame:
+        return self.store[self.table]
 
+    def append(self, rows: DataFrame) -> None:
+        if len(self.store.batches(self.table)) >= self.compact_after:
+            self.store.replace(self.table, self.rows().orderBy(*self.key))
+        clustered = rows.hint("rebalance", self.key[0]).sortWithinPartitions(*self.key)
+        self.store.append(self.table, clustered)
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table in which the rows written last for a ``key`` replace all its earlier rows.
 
-    An upsert is an append, and reading picks each key's newest rows. The superseded ones are left
-    behind whenever ``compact_after`` appends have gathered.
+class Ledger(SortedTable):
+    """Holds each event once, however late or often it is sent, with the batch that brought it.
+
+    An event is identified by ``key``, whose last column is a number, such as the lap.
     """
 
-    store: TableStore
-    table: str
-    key: Sequence[str]
-    compact_after: int = 32
+    def add(self, events: DataFrame, around: Column, batch_id: int) -> None:
+        """Store the new ones among distinct ``events``, all of which meet ``around``."""
+        if self.exists():
+            *run, number = self.key
+            taken = taken_numbers(self.rows().where(around), run, number)
+            compared = in_blocks(events, number).join(taken, [*run, BLOCK], "left")
+            events = compared.where(is_free(number)).select(*events.columns)
+        self.append(events.drop(BLOCK).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint")))
 
-    def exists(self) -> bool:
-        return self.table in self.store
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The events that any attempt at one batch has stored."""
+        return self.rows().where(F.col(STREAM_BATCH) == batch_id).drop(STREAM_BATCH)
+
+
+class UpsertTable(SortedTable):
+    """A table in which the rows appended last for a ``key`` replace all its earlier rows."""
 
     def rows(self, among: DataFrame | None = None) -> DataFrame:
         """The present rows of all keys, or of those found in ``among``."""
         written = self.store.with_batch_numbers(self.table)
         if among is not None:
-            written = join_groups(written, among.select(*self.key), self.key, "left_semi")
+            nearby = written.where(around_ids(among, self.key[0]))
+            written = join_groups(nearby, among.select(*self.key).distinct(), self.key, "left_semi")
         newest = written.groupBy(*self.key).agg(F.max(BATCH_NO).alias(BATCH_NO))
         return join_groups(written, newest, [*self.key, BATCH_NO], "left_semi").drop(BATCH_NO)
 
-    def upsert(self, rows: DataFrame) -> None:
-        self.store.append(self.table, rows)
-        if len(self.store.batches(self.table)) > self.compact_after:
-            self.store.replace(self.table, self.rows())
-
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -101,4 +108,4 @@ class RunningTotals:
         merging = {**combining(self.measures), STREAM_BATCH: Measure("max", STREAM_BATCH)}
         merged = aggregate(union_all(parts), key, merging)
         pending = merged.where(F.isnull(STREAM_BATCH) | (F.col(STREAM_BATCH) < batch_id))
-        self.cells.upsert(pending.withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint")))
+        self.cells.append(pending.withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint")))

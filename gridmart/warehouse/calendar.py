@@ -34,7 +34,10 @@ def days_of_race_years(races: DataFrame) -> DataFrame:
 
 def extend_calendar(warehouse: TableStore, days: DataFrame) -> None:
     """Append those of the ``days`` that the stored date dimension doesn't have yet."""
-    warehouse.append(DATE.table, unseen_rows(days, warehouse.get(DATE.table), [DATE.key]))
+    stored = warehouse.get(DATE.table)
+    missing = unseen_rows(days, stored, [DATE.key])
+    if stored is None or not missing.isEmpty():
+        warehouse.append(DATE.table, missing)
 
 
 def _described(days: DataFrame) -> DataFrame:

@@ -22,13 +22,15 @@ class FactKeys:
 
     Races outside ``calendar``, if one is given, count as unknown. The ``versioned`` dimensions
     are searched for the version that was valid on race day. A dimension that ``dimensions``
-    doesn't hold is treated as empty, which needs no join.
+    doesn't hold is treated as empty, which needs no join. With ``known_races_only``, rows of
+    unknown races are dropped whatever ``on_miss`` says.
     """
 
     dimensions: Tables
     on_miss: OnMiss
     calendar: tuple[date, date] | None = None
     versioned: tuple[Dimension, ...] = ()
+    known_races_only: bool = False
 
     def attach(
         self,
@@ -53,10 +55,12 @@ class FactKeys:
         members = self.dimensions.get(dimension.table)
         if members is None:
             return self._all_missing(rows, keys, attributes)
+        on_miss = self.on_miss
         if dimension == RACE:
             members = self._dated(members)
+            on_miss = OnMiss.DROP_ROW if self.known_races_only else on_miss
         valid_on = "race_date" if dimension in self.versioned else None
-        return look_up_key(rows, members, dimension.id, keys, self.on_miss, attributes, valid_on)
+        return look_up_key(rows, members, dimension.id, keys, on_miss, attributes, valid_on)
 
     def _dated(self, races: DataFrame) -> DataFrame:
         if self.calendar:

@@ -15,7 +15,7 @@ from gridmart.functions.numbers import flag
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.groups import first_rows, gap_to_best, summarize
 from gridmart.operators.keys import Dimension
-from gridmart.operators.sequences import BLOCK, in_blocks, is_free, join_per_block, taken_numbers
+from gridmart.operators.sequences import BLOCK, join_per_block, without_copies
 from gridmart.tables import Tables
 from gridmart.warehouse.dimensions import (
     CIRCUIT,
@@ -125,9 +125,12 @@ def qualifying_times(qualifying: DataFrame) -> DataFrame:
     return timed.drop("q1", "q2", "q3", "car_number")
 
 
-def with_pole_gaps(times: DataFrame) -> DataFrame:
-    """Add the gap to the race's fastest qualifying lap, and flags for the segments reached."""
-    gaps = gap_to_best(times, ["race_id"], "best_lap_ms", "gap_ms", "gap_pct")
+def with_pole_gaps(times: DataFrame, all_times: DataFrame | None = None) -> DataFrame:
+    """Add the gap to the race's fastest qualifying lap, and flags for the segments reached.
+
+    That lap is searched in ``all_times``, if ``times`` are only part of their sessions.
+    """
+    gaps = gap_to_best(times, ["race_id"], "best_lap_ms", "gap_ms", "gap_pct", all_times)
     return gaps.withColumns(
         {"reached_q2": flag("q2_ms IS NOT NULL"), "reached_q3": flag("q3_ms IS NOT NULL")}
     )
@@ -141,17 +144,15 @@ def qualifying(times: DataFrame, keys: FactKeys) -> DataFrame:
     return keyed.selectExpr("qualify_id", "race_id", *_TEAM_EVENT_KEYS, *measures)
 
 
-def lap_times(
-    laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None, stored: DataFrame | None = None
-) -> DataFrame:
-    """Laps under their dimension keys, with a team key if ``teams`` gives each entry's team.
-
-    Laps that the fact ``stored`` has under the same race key, driver key and number are left out.
+def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -> DataFrame:
+    """Each lap once, under its dimension keys; with a team key if ``teams`` has each entry's team.
 
     This is by far the largest table. All lookups are made once per block of laps, so the laps
-    take part in a single join, and on a key that no busy driver or race can crowd.
+    take part in a single join, and on a key that no busy driver or race can crowd. Laps that come
+    in blocks are taken to be without copies already.
     """
-    laps = in_blocks(laps, "lap")
+    if BLOCK not in laps.columns:
+        laps = without_copies(laps.select(*ENTRY, "lap", "lap_position", "time_ms"), ENTRY, "lap")
     blocks = laps.select(*ENTRY, BLOCK).distinct()
     if teams is None:
         key_columns = _EVENT_KEYS
@@ -159,13 +160,7 @@ def lap_times(
     else:
         key_columns = _TEAM_EVENT_KEYS
         blocks = keys.attach(blocks.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
-
-    if stored is None:
-        keyed = join_per_block(laps, blocks, ENTRY, "inner")
-    else:
-        run = [RACE.key, DRIVER.key]
-        blocks = blocks.join(taken_numbers(stored, run, "lap"), [*run, BLOCK], "left")
-        keyed = join_per_block(laps, blocks, ENTRY, "inner").where(is_free("lap"))
+    keyed = join_per_block(laps, blocks, ENTRY, "inner")
     return keyed.selectExpr(*ENTRY, "lap", *key_columns, "lap_position", "time_ms")
 
 

@@ -7,12 +7,12 @@ null: a failed lookup points to the unknown member.
 from __future__ import annotations
 
 from collections import ChainMap
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.operators.changes import unseen_rows
 from gridmart.operators.keys import UNKNOWN_LABEL, Dimension
 from gridmart.operators.lookups import OnMiss, or_unknown, point_in_time_join_by_day
 from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block
@@ -26,7 +26,6 @@ from gridmart.warehouse.dimensions import (
     DATE,
     DRIVER,
     RACE,
-    SESSION_TYPE,
     SOURCED_DIMENSIONS,
     STATUS,
 )
@@ -42,15 +41,15 @@ TRACKED_COLUMNS = {
     CONSTRUCTOR: ("constructor_name", "nationality"),
 }
 
-# The facts that are only appended to, in load order.
-APPENDED_TABLES = (
-    "fact_race_result",
-    "fact_qualifying",
-    "fact_lap_time",
-    "fact_pit_stop",
-    "fact_driver_standing",
-    "fact_constructor_standing",
-)
+# The facts that are only appended to, in load order, with the source table of each.
+APPENDED_TABLES = {
+    "fact_race_result": "results",
+    "fact_qualifying": "qualifying",
+    "fact_lap_time": "lap_times",
+    "fact_pit_stop": "pit_stops",
+    "fact_driver_standing": "driver_standings",
+    "fact_constructor_standing": "constructor_standings",
+}
 WEEKEND_TABLE = "fact_race_weekend"
 
 _LABELS = {
@@ -91,42 +90,35 @@ def history_keys(stored: Tables) -> FactKeys:
     return FactKeys(stored, OnMiss.UNKNOWN_MEMBER, versioned=tuple(TRACKED_COLUMNS))
 
 
-def new_fact_rows(source: Tables, warehouse: Tables) -> Tables:
-    """Per appended fact, the source's rows whose grain the warehouse doesn't hold yet.
-
-    Where the grain is made of keys, a row stored under the unknown member counts as new again once
-    its member has arrived. Qualifying gaps are measured against the whole session, not just its
-    new rows.
-    """
-    keys = history_keys(warehouse)
-
-    def teams() -> DataFrame:
-        return facts.lowest_team_per_entry(source["results"])
-
-    def results() -> DataFrame:
-        rows = facts.session_results(facts.results_of_all_sessions(source), keys)
-        return unseen_rows(rows, warehouse.get("fact_race_result"), [SESSION_TYPE.key, "result_id"])
-
-    def qualifying() -> DataFrame:
-        times = facts.with_pole_gaps(facts.qualifying_times(source["qualifying"]))
-        rows = facts.qualifying(times, keys)
-        return unseen_rows(rows, warehouse.get("fact_qualifying"), ["qualify_id"])
+def source_rows(source: Tables, table: str) -> DataFrame:
+    """All source rows of one of the ``APPENDED_TABLES``."""
+    if table == "fact_race_result":
+        return facts.results_of_all_sessions(source)
+    return source[APPENDED_TABLES[table]]
 
-    def laps() -> DataFrame:
-        return facts.lap_times(source["lap_times"], keys, teams(), warehouse.get("fact_lap_time"))
 
-    def stops() -> DataFrame:
-        rows = facts.pit_stops(source["pit_stops"], keys, teams())
-        return unseen_rows(rows, warehouse.get("fact_pit_stop"), [RACE.key, DRIVER.key, "stop_no"])
+def fact_rows(table: str, rows: DataFrame, source: Tables, keys: FactKeys) -> DataFrame:
+    """Some of a fact's ``source_rows``, as that fact stores them.
 
-    def standings(member: Dimension) -> DataFrame:
-        rows = facts.standings(source[f"{member.name}_standings"], keys, member)
-        stored = warehouse.get(f"fact_{member.name}_standing")
-        return unseen_rows(rows, stored, [RACE.key, member.key])
-
-    of_drivers, of_teams = partial(standings, DRIVER), partial(standings, CONSTRUCTOR)
-    builders = (results, qualifying, laps, stops, of_drivers, of_teams)
-    return LazyTables(dict(zip(APPENDED_TABLES, builders, strict=True)))
+    Teams and qualifying gaps are taken from the whole source, not just from these rows.
+    """
+    match table:
+        case "fact_race_result":
+            return facts.session_results(rows, keys)
+        case "fact_qualifying":
+            raced = rows.select("race_id").distinct()
+            sessions = source["qualifying"].join(raced, "race_id", "left_semi")
+            times, all_times = facts.qualifying_times(rows), facts.qualifying_times(sessions)
+            return facts.qualifying(facts.with_pole_gaps(times, all_times), keys)
+        case "fact_lap_time":
+            return facts.lap_times(rows, keys, facts.lowest_team_per_entry(source["results"]))
+        case "fact_pit_stop":
+            return facts.pit_stops(rows, keys, facts.lowest_team_per_entry(source["results"]))
+        case "fact_driver_standing":
+            return facts.standings(rows, keys, DRIVER)
+        case "fact_constructor_standing":
+            return facts.standings(rows, keys, CONSTRUCTOR)
+    raise ValueError(f"{table} is not an appended fact")
 
 
 def first_load(source: Tables, numbered: bool = True) -> Tables:
@@ -140,9 +132,19 @@ def first_load(source: Tables, numbered: bool = True) -> Tables:
         return as_first_versions(rows) if dimension in TRACKED_COLUMNS else rows
 
     keyed = LazyTables({d.table: partial(members, d) for d in SOURCED_DIMENSIONS})
-    rows = new_fact_rows(source, keyed)
-    weekends = {WEEKEND_TABLE: lambda: race_weekends(source["races"], history_keys(keyed), rows)}
-    return ChainMap(LazyTables(weekends), rows, keyed)
+    keys = history_keys(keyed)
+
+    def all_facts(lookups: FactKeys) -> Tables:
+        def whole(table: str) -> DataFrame:
+            return fact_rows(table, source_rows(source, table), source, lookups)
+
+        return LazyTables({table: partial(whole, table) for table in APPENDED_TABLES})
+
+    def weekends() -> DataFrame:
+        # Where keys are ids, rows of unknown races would otherwise count for a race with id -1.
+        return race_weekends(source["races"], keys, all_facts(replace(keys, known_races_only=True)))
+
+    return ChainMap(LazyTables({WEEKEND_TABLE: weekends}), all_facts(keys), keyed)
 
 
 def driver_versions(edits: DataFrame) -> DataFrame:

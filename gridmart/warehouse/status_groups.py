@@ -34,14 +34,62 @@ ACCIDENT_WORDS = ("accident", "collision", "spun off", "damage", "debris", "fire
 NO_ACCIDENT_WORDS = ("heat shield", "engine fire")
 HEALTH_WORDS = ("injur", "illness", "unwell", "physical", "eye")
 MECHANICAL_WORDS = (
-    "engine, gearbox, transmission, clutch, hydraulics, electrical, radiator, suspension, brake, "
-    "differential, overheating, mechanical, driveshaft, fuel, water, wheel, throttle, steering, "
-    "technical, electronics, exhaust, oil, pneumatics, power, drivetrain, ignition, chassis, "
-    "battery, halfshaft, crankshaft, alternator, injection, distributor, turbo, cv joint, axle, "
-    "magneto, supercharger, ers, cooling, vibrations, spark, launch control, heat shield, "
-    "undertray, handling, seat, safety belt, tyre, puncture, track rod, stalled, front wing, "
-    "rear wing, broken wing"
-).split(", ")
+    "engine",
+    "gearbox",
+    "transmission",
+    "clutch",
+    "hydraulics",
+    "electrical",
+    "radiator",
+    "suspension",
+    "brake",
+    "differential",
+    "overheating",
+    "mechanical",
+    "driveshaft",
+    "fuel",
+    "water",
+    "wheel",
+    "throttle",
+    "steering",
+    "technical",
+    "electronics",
+    "exhaust",
+    "oil",
+    "pneumatics",
+    "power",
+    "drivetrain",
+    "ignition",
+    "chassis",
+    "battery",
+    "halfshaft",
+    "crankshaft",
+    "alternator",
+    "injection",
+    "distributor",
+    "turbo",
+    "cv joint",
+    "axle",
+    "magneto",
+    "supercharger",
+    "ers",
+    "cooling",
+    "vibrations",
+    "spark",
+    "launch control",
+    "heat shield",
+    "undertray",
+    "handling",
+    "seat",
+    "safety belt",
+    "tyre",
+    "puncture",
+    "track rod",
+    "stalled",
+    "front wing",
+    "rear wing",
+    "broken wing",
+)
 
 # Whole statuses that give no cause.
 UNEXPLAINED_TEXTS = ("retired", "safety", "safety concerns")

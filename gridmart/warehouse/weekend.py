@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import date_key
+from gridmart.operators.cleanse import union_all
 from gridmart.operators.groups import attach_aggregates, first_match
 from gridmart.operators.lookups import or_unknown
 from gridmart.tables import Tables
@@ -21,6 +22,10 @@ ROLES = {
     "fastest": "fastest_lap_rank = 1",
 }
 
+_SESSION_DATES = ("fp1_date", "quali_date", "sprint_date")
+_MILESTONES = (*_SESSION_DATES, "race_date")
+_SCHEDULE_KEYS = ("race_key", "circuit_key", *(f"{day}_key" for day in _MILESTONES))
+
 
 def role_holders(roles: list[str], *columns: str) -> dict[str, str]:
     """Per role, an aggregate over a race's results that gives ``columns`` of its holder."""
@@ -40,7 +45,7 @@ def race_weekends(races: DataFrame, keys: FactKeys, facts: Tables) -> DataFrame:
     """
     by_race = ["race_key"]
     weekends = attach_aggregates(
-        keys.attach(races.select("race_id", "fp1_date", "quali_date", "sprint_date"), CIRCUIT),
+        _milestones(races, keys),
         facts["fact_race_result"].where(f"session_type_key = {GRAND_PRIX}"),
         by_race,
         entrants="count(*)",
@@ -52,11 +57,8 @@ def race_weekends(races: DataFrame, keys: FactKeys, facts: Tables) -> DataFrame:
     weekends = attach_aggregates(weekends, on_pole, by_race, pole_lap_ms="min(best_lap_ms)")
     weekends = attach_aggregates(weekends, facts["fact_pit_stop"], by_race, stop_count="count(*)")
 
-    milestones = ("fp1_date", "quali_date", "sprint_date", "race_date")
     return weekends.select(
-        "race_key",
-        "circuit_key",
-        *[or_unknown(date_key(day)).alias(f"{day}_key") for day in milestones],
+        *_SCHEDULE_KEYS,
         or_unknown("winner.driver_key").alias("winner_driver_key"),
         or_unknown("winner.constructor_key").alias("winner_constructor_key"),
         or_unknown("pole.driver_key").alias("pole_driver_key"),
@@ -74,6 +76,26 @@ def race_weekends(races: DataFrame, keys: FactKeys, facts: Tables) -> DataFrame:
     )
 
 
+def stale_races(races: DataFrame, keys: FactKeys, facts: Tables, stored: DataFrame) -> DataFrame:
+    """The races whose row in the ``stored`` weekends is missing or may be out of date.
+
+    Those were rescheduled, or have facts from a later load than any that changed a weekend.
+    """
+    (last_update,) = stored.agg(F.max("audit_key")).first()
+    later = union_all(
+        facts[table].where(F.col("audit_key") > (last_update or 0)).select("race_key")
+        for table in ("fact_race_result", "fact_qualifying", "fact_pit_stop")
+    )
+    current = stored.join(later.distinct(), "race_key", "left_anti")
+    stale = _milestones(races, keys).join(current, list(_SCHEDULE_KEYS), "left_anti")
+    return stale.select("race_id", *_SESSION_DATES)
+
+
+def _milestones(races: DataFrame, keys: FactKeys) -> DataFrame:
+    dated = keys.attach(races.select("race_id", *_SESSION_DATES), CIRCUIT)
+    return dated.withColumns({f"{day}_key": or_unknown(date_key(day)) for day in _MILESTONES})
+
+
 def race_progress(source: Tables) -> DataFrame:
     """How far each race's results and stops have come in, under source ids and with no lookups."""
     by_race = ["race_id"]

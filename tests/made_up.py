@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridmart.sources.feed import FEED_SCHEMAS, snapshot
@@ -66,21 +68,23 @@ def feed_table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return small_table(spark, filled, FEED_SCHEMAS[name])
 
 
-def source_of(spark: SparkSession, **tables: list[dict]) -> Tables:
-    """A source with the given rows; the other tables hold ``ONE_RACE`` or nothing."""
+def feed_of(spark: SparkSession, **tables: list[dict]) -> Tables:
+    """A feed with the given rows; the other tables hold ``ONE_RACE`` or nothing."""
     rows = {**ONE_RACE, **tables}
     feed = {name: partial(feed_table, spark, name, rows.get(name, [])) for name in FEED_SCHEMAS}
-    return snapshot(LazyTables(feed))
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return LazyTables(feed)
+
+
+def source_of(spark: SparkSession, **tables: list[dict]) -> Tables:
+    """The source that ``feed_of`` these rows amounts to."""
+    return snapshot(feed_of(spark, **tables))
+
+
+def write_feed(folder: Path, **tables: list[dict]) -> str:
+    """Write the ``feed_of`` these rows as Parquet files, and return their folder."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in FEED_SCHEMAS.items():
+        rows = [{"arrived_at": LONG_AGO, **row} for row in {**ONE_RACE, **tables}.get(name, [])]
+        columns = to_arrow_schema(StructType.fromDDL(schema))
+        pq.write_table(pa.Table.from_pylist(rows, columns), folder / f"{name}.parquet")
+    return str(folder)

@@ -15,10 +15,11 @@ from gridmart.analytics import queries
 from gridmart.analytics.teammates import teammate_groups, teammate_ratings
 from gridmart.analytics.win_model import win_probabilities
 from gridmart.operators.components import connected_components
+from gridmart.session import overriding
 from gridmart.sources.feed import read_source
 from gridmart.tables import small_table
 from tests.comparison import rows_of, run_sql
-from tests.made_up import AS_IF_LARGE, race, result, settings, source_of
+from tests.made_up import AS_IF_LARGE, race, result, source_of
 
 RESULTS = "race_id bigint, constructor_id bigint, driver_id bigint, position_order int"
 
@@ -61,7 +62,7 @@ def test_teammate_groups_match_all_pairs(spark):
 def test_long_chains_and_hubs_are_connected_when_no_task_sees_much(spark):
     edges = [(node, node + 1) for node in range(600) if node != 400]
     edges += [(1000, spoke) for spoke in range(1001, 1300)] + [(2000, 2000)]
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         table = small_table(spark, edges, "a bigint, b bigint")
         labels = connected_components(table, chunk_edges=50).collect()
     found = defaultdict(set)

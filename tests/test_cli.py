@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -11,6 +12,7 @@ from gridmart.cli import parse
 from gridmart.session import in_parallel
 from gridmart.sources.store import TableStore
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.made_up import event, write_feed
 
 
 def run(spark, line):
@@ -25,8 +27,7 @@ def warehouses(spark, small_feed, tmp_path_factory):
     loads = [
         f"load-star --feed {small_feed} --to {root}/star --by-season",
         f"load-constellation --feed {small_feed} --to {root}/constellation",
-        f"load-history --feed {small_feed} --to {root}/history --as-of 2022-01-01"
-        " --laps-since 2010-01-01",
+        f"load-history --feed {small_feed} --to {root}/history --as-of 2022-01-01",
     ]
     in_parallel(spark, lambda line: run(spark, line), loads)
     run(spark, f"process-cube --star {root}/star --to {root}/cube")
@@ -36,10 +37,10 @@ def warehouses(spark, small_feed, tmp_path_factory):
 def test_reports_on_stored_warehouses_agree_with_their_sql(spark, small_feed, warehouses, store):
     kinds = ("star", "constellation", "cube", "history")
     folders = " ".join(f"--{kind} {warehouses}/{kind}" for kind in kinds)
-    sizes = dict(run(spark, f"report {folders} --to {store.root}").collect())
+    sizes = dict(run(spark, f"report {folders} --feed {small_feed} --to {store.root}").collect())
 
     assert sizes.pop("load_log") == 1 and sizes.pop("version_history") == 2
-    assert len(sizes) == 35
+    assert len(sizes) == 36
     statements = plain_sql.statements()
     for report, size in sizes.items():
         columns, expected = run_sql(small_feed, statements[report])
@@ -47,12 +48,18 @@ def test_reports_on_stored_warehouses_agree_with_their_sql(spark, small_feed, wa
         assert_same_rows(store[report].collect(), expected)
 
 
-def test_a_history_load_takes_the_laps_of_its_time_window(spark, small_feed, warehouses):
-    _, [(in_window,)] = run_sql(
-        small_feed,
-        "SELECT count(DISTINCT t) FROM lap_times t WHERE year(arrived_at) BETWEEN 2010 AND 2021",
-    )
-    assert TableStore(spark, f"{warehouses}/history")["fact_lap_time"].count() == in_window > 0
+def test_an_old_lap_is_linked_once_its_driver_arrives(spark, tmp_path, store):
+    drivers = [{"driver_id": 1, "arrived_at": datetime(2021, 1, 1)}]
+    feed = write_feed(tmp_path / "feed", drivers=drivers, lap_times=[event(lap=1)] * 2)
+
+    def laps_after(command, options):
+        run(spark, f"{command} --feed {feed} --to {store.root} {options}")
+        return rows_of(store["fact_lap_time"], "audit_key", "driver_key")
+
+    assert laps_after("load-history", "--as-of 2020-06-01") == [(1, -1)]
+    assert laps_after("load-history", "--source-system live") == [(1, -1), (2, 1)]
+    assert rows_of(store["dim_audit"], "audit_key", "source_system") == [(1, feed), (2, "live")]
+    assert laps_after("repair-history", "") == [(3, 1)]
 
 
 def test_report_parameters_are_options(spark, warehouses, store):

@@ -13,9 +13,10 @@ from gridmart.plans.cube_process import KeyIntegrityError, process_cube
 from gridmart.plans.full_load import FINDINGS_TABLE, load_star
 from gridmart.reports import star as star_reports
 from gridmart.reports.cube import season_totals
+from gridmart.session import overriding
 from gridmart.sources.store import TableStore
 from tests.comparison import rows_of
-from tests.made_up import event, race, result, settings, source_of
+from tests.made_up import event, race, result, source_of
 
 
 @pytest.fixture(scope="module")
@@ -113,9 +114,17 @@ def test_questions_without_an_answer_are_refused(spark, cube):
         cube.totals(["constructor_id"], ["lap_count"])
     with pytest.raises(ValueError, match="rolled up"):
         cube.rollup({"level": racing.TEAMS}, ["entries", "lap_count"])
-    one_column_only = {"spark.sql.pivotMaxValues": "1"}
-    with settings(spark, one_column_only), pytest.raises(ValueError, match="rows"):
-        navigation.grid(cube, ["constructor_name"], "decade", "wins")
+
+
+def test_a_grid_has_any_number_of_columns(spark, cube, monkeypatch):
+    monkeypatch.setattr(navigation, "_HEADINGS_PER_STRIP", 1)
+    with overriding(spark, {"spark.sql.pivotMaxValues": "1"}):
+        assert rows_of(navigation.grid(cube, ["constructor_name"], "decade", "wins")) == [
+            ("Alder", "1980s", 0),
+            ("Alder", "2020s", 1),
+            ("Birch", "1980s", None),
+            ("Birch", "2020s", 0),
+        ]
 
 
 def test_a_processed_cube_answers_alike_without_the_facts(star, cube, store):

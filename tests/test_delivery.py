@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from gridmart.plans.full_load import constellation_from_delivery
+from gridmart.plans.full_load import export_constellation, reconcile_delivery
 from gridmart.plans.source_load import load_source
+from gridmart.session import overriding
 from gridmart.sources.delivery import REJECTED_LINES, read_csv_folder
 from gridmart.sources.layouts import DELIVERED_FILES
-from gridmart.sources.store import CsvStore
 from tests.comparison import rows_of
-from tests.made_up import settings
+from tests.plans import physical_plan
 
 TEAM_LINES = [
     "id,ref,name,nationality,url",
@@ -31,8 +31,10 @@ def deliver(folder, **files):
 def test_lines_of_a_split_file_are_numbered_in_file_order(spark, tmp_path):
     lines = [f"{number},{'x' * (number % 17)}" for number in range(1, 2001)]
     folder = deliver(tmp_path / "in", long=lines, short=["head\r", "row\r"])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = rows_of(read_csv_folder(spark, folder, read_as={"short.csv": "tiny.csv"}))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        numbered = read_csv_folder(spark, folder, read_as={"short.csv": "tiny.csv"})
+    assert "partitioning" not in physical_plan(numbered)
+    found = rows_of(numbered)
     expected = [("long.csv", number, line) for number, line in enumerate(lines, start=1)]
     assert found == [*expected, ("tiny.csv", 1, "head"), ("tiny.csv", 2, "row")]
 
@@ -60,9 +62,23 @@ def test_every_line_is_loaded_or_quarantined_and_a_rerun_changes_nothing(spark,
 
 def test_the_exported_constellation_keeps_text_as_delivered(spark, tmp_path):
     lines = read_csv_folder(spark, deliver(tmp_path / "in", constructors=TEAM_LINES))
-    export = CsvStore(spark, str(tmp_path / "out"))
-    counts = rows_of(constellation_from_delivery(lines, export), "table_name", "row_count")
+    counts = rows_of(export_constellation(lines, f"{tmp_path}/out"), "table_name", "row_count")
 
     assert [row for row in counts if row[1]] == [("dim_constructor", 1), ("dim_session_type", 2)]
-    assert len(counts) == len(export) == 13
-    assert rows_of(export["dim_constructor"]) == [(1, 1, "alder", ' Alder, "Équipe" ', None)]
+    assert len(counts) == len(list((tmp_path / "out").iterdir())) == 13
+    teams = spark.read.csv(f"{tmp_path}/out/dim_constructor", header=True, escape='"')
+    assert rows_of(teams) == [("1", "1", "alder", ' Alder, "Équipe" ', None)]
+
+
+def test_short_and_absent_files_miss_their_stated_counts(spark, tmp_path):
+    files = {"constructors": TEAM_LINES[:2], "statuses": ["header", "1,Finished"]}
+    lines = read_csv_folder(spark, deliver(tmp_path / "in", **files))
+    stated = {"constructors": 2, "statuses": 1, "lap_times": 5}
+    assert rows_of(reconcile_delivery(lines, stated, f"{tmp_path}/out")) == [
+        ("source", "constructors", 2, 1, -1, "MISMATCH"),
+        ("source", "lap_times", 5, 0, -5, "MISMATCH"),
+        ("source", "statuses", 1, 1, 0, "OK"),
+        ("star", "dim_constructor", 2, 1, -1, "MISMATCH"),
+        ("star", "dim_status", 1, 1, 0, "OK"),
+        ("star", "fact_lap_time", 5, 0, -5, "MISMATCH"),
+    ]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import ChainMap
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,6 +17,7 @@ from gridmart.plans.progress_load import update_race_progress
 from gridmart.quality.warehouse import key_errors
 from gridmart.reports.history import load_log, version_history
 from gridmart.sources.store import TableStore
+from gridmart.warehouse.history import first_load
 from tests.comparison import rows_of
 from tests.made_up import ONE_RACE, event, race, result, source_of
 
@@ -38,7 +41,9 @@ def test_a_failed_load_is_finished_by_the_next_without_loss_or_repeats(spark, st
 
     restarted = HistoryLoad(TableStore(spark, store.root))
     restarted.run(source, JUNE)
+    folders = {table: store.batches(table) for table in store if table != AUDIT_TABLE}
     assert {row.rows_added for row in restarted.run(source, JULY).collect()} == {0}
+    assert {table: store.batches(table) for table in folders} == folders
 
     log = load_log(store).collect()
     assert [row[:9] for row in log] == [
@@ -67,12 +72,73 @@ def test_stored_results_keep_their_version_and_late_ones_find_it(spark, store):
     ]
 
 
-def test_a_lap_of_an_unknown_driver_is_stored_again_when_the_driver_arrives(spark, store):
+def test_a_lap_of_a_future_race_is_stored_again_under_the_drivers_new_version(spark, store):
     load = HistoryLoad(store, ["dim_race", "dim_driver", "fact_lap_time"])
-    laps = [event(lap=1)]
-    load.apply(source_of(spark, drivers=[], lap_times=laps), JUNE, audit_key=1)
-    load.apply(source_of(spark, lap_times=laps), JULY, audit_key=2)
-    assert rows_of(store["fact_lap_time"], "audit_key", "driver_key") == [(1, -1), (2, 1)]
+    tables = {
+        "races": [race(1), race(2, round_no=2, race_date=date(2020, 8, 1))],
+        "lap_times": [event(lap=1), event(lap=1, race_id=2)],
+    }
+    load.apply(source_of(spark, **tables), JUNE, audit_key=1)
+    load.apply(source_of(spark, drivers=[{"driver_id": 1, "code": "NEW"}], **tables), JULY, 2)
+    stored = rows_of(store["fact_lap_time"], "audit_key", "race_id", "driver_key")
+    assert stored == [(1, 1, 1), (1, 2, 1), (2, 2, 3)]
+
+
+def test_a_load_reads_only_the_stored_ranges_that_it_touches(spark, store):
+    load = HistoryLoad(store, ["dim_race", "dim_driver", "fact_lap_time"], races_per_range=2)
+    races, laps = [*map(race, range(1, 7))], [event(race_id=n, lap=1) for n in range(1, 7)]
+    load.apply(source_of(spark, races=races, lap_times=laps), JUNE, audit_key=1)
+
+    files = store["fact_lap_time"].inputFiles()
+    untouched = [name for name in files if "race_range=1/" not in name]
+    assert len(untouched) == 3
+    for name in untouched:
+        Path(urlparse(name).path).write_text("made unreadable for the test")
+    load.apply(source_of(spark, races=races, lap_times=[*laps, event(race_id=2, lap=70)]), JULY, 2)
+
+    stored = rows_of(store["fact_lap_time"].where("race_range = 1"), "race_id", "lap", "audit_key")
+    assert stored == [(2, 1, 1), (2, 70, 2), (3, 1, 1)]
+
+
+def test_a_reworded_status_keeps_its_key_and_is_regrouped(spark, store):
+    load = HistoryLoad(store, ["dim_status"])
+    load.apply(source_of(spark), JUNE, audit_key=1)
+    texts = {0: "+1 Lap", 1: "Finished", 2: "Collision"}
+    statuses = [{"status_id": number, "status_text": text} for number, text in texts.items()]
+    load.apply(source_of(spark, statuses=statuses), JULY, audit_key=2)
+    columns = ("status_key", "status_id", "status_group", "updated_at")
+    assert rows_of(store["dim_status"], *columns) == [
+        (-1, None, "Unknown", None),
+        (1, 1, "Finished", JUNE),
+        (2, 2, "Accident / Collision", JULY),
+        (3, 0, "Finished (lapped)", JULY),
+    ]
+
+
+def test_a_repair_links_late_members_and_clears_doubles(spark, store):
+    facts = ["fact_race_result", "fact_qualifying", "fact_pit_stop", "fact_race_weekend"]
+    load = HistoryLoad(store, ["dim_race", "dim_circuit", "dim_driver", "dim_constructor", *facts])
+    tables = {
+        "results": [result(1), result(2, driver_id=2, finish_position=1), result(3, driver_id=404)],
+        "pit_stops": [event(stop_no=1, driver_id=2)],
+    }
+    load.run(source_of(spark, drivers=ONE_RACE["drivers"][:1], **tables), JUNE)
+    load.run(source_of(spark, **tables), JULY)
+    assert rows_of(store["fact_pit_stop"], "audit_key", "driver_key") == [(1, -1), (2, 2)]
+
+    load.repair(source_of(spark, **tables), JULY)
+    assert rows_of(store["fact_pit_stop"], "audit_key", "driver_key") == [(2, 2)]
+    results = rows_of(store["fact_race_result"], "result_id", "driver_key", "audit_key")
+    assert results == [(1, 1, 1), (2, 2, 3), (3, -1, 3)]
+    assert rows_of(store["fact_race_weekend"], "winner_driver_key", "audit_key") == [(2, 3)]
+    assert load_log(store).collect()[-1][:3] == (3, "Succeeded", 3)
+
+
+def test_a_race_with_the_id_of_the_unknown_member_takes_no_orphans(spark):
+    orphans = [result(1, race_id=404), result(2, race_id=None)]
+    source = source_of(spark, races=[race(-1)], results=[*orphans, result(3, race_id=-1)])
+    weekends = first_load(source, numbered=False)["fact_race_weekend"]
+    assert rows_of(weekends, "race_key", "entrants") == [(-1, 1)]
 
 
 def test_a_weekend_fills_up_when_its_results_arrive(spark, store):
@@ -94,6 +160,11 @@ def test_a_weekend_fills_up_when_its_results_arrive(spark, store):
         (2, -1, None, None, None, None, 1),
     ]
 
+    races[1]["fp1_date"] = date(2020, 5, 1)
+    load.apply(source_of(spark, races=races), JULY, audit_key=3)
+    days = rows_of(store["fact_race_weekend"], "race_key", "days_fp1_to_race", "audit_key")
+    assert days == [(1, None, 2), (2, 2, 3)]
+
 
 def test_race_progress_reports_how_many_rows_it_touched(spark, store):
     before = source_of(spark, races=[race(1), race(2)])

@@ -20,9 +20,10 @@ from gridmart.operators.lookups import (
     point_in_time_join,
     point_in_time_join_by_day,
 )
+from gridmart.session import overriding
 from gridmart.tables import LazyTables, MissingTableError, small_table
 from tests.comparison import rows_of
-from tests.made_up import AS_IF_LARGE, settings
+from tests.made_up import AS_IF_LARGE
 
 
 def test_cleaning_keeps_rows_and_counts_lost_values(spark):
@@ -47,7 +48,7 @@ def test_tagged_union_pads_missing_columns(spark):
 def test_rows_are_numbered_densely_across_partitions(spark):
     pick = random.Random(1)
     rows = [(pick.choice([None, 1, 1, 1, 2]), i) for i in pick.sample(range(-(2**60), 2**60), 3000)]
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         table = small_table(spark, rows, "g int, id bigint").repartition(5)
         numbered = number_rows(table, ["g", "id"], "key", start=2**31 - 10)
         assert len(numbered.inputFiles()) > 4
@@ -57,7 +58,7 @@ def test_rows_are_numbered_densely_across_partitions(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_rows_are_numbered(spark, size):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         numbered = number_rows(spark.range(size), [F.desc("id")], "key")
     assert numbered.dtypes == [("key", "bigint"), ("id", "bigint")]
     assert rows_of(numbered) == [(key + 1, size - key - 1) for key in range(size)]

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.analytics import queries as analytics
+from gridmart.operators.changes import unseen_rows
 from gridmart.operators.groups import attach_aggregates, latest_rows
+from gridmart.quality.queries import check_unique
 from gridmart.reports import cube_queries
 from gridmart.reports import queries as reports
+from gridmart.session import overriding
 from gridmart.sources.feed import read_source
 from gridmart.warehouse import queries as warehouse
 from gridmart.warehouse.constellation import constellation_view
-from tests.made_up import AS_IF_LARGE, settings
+from tests.made_up import AS_IF_LARGE
+from tests.plans import optimized_plan, physical_plan
 
 # Makes a partition of a few kilobytes count as skewed.
 AS_IF_SKEWED = {
@@ -54,10 +58,10 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_nothing_large_is_broadcast_crossed_or_sent_to_python(spark, small_feed, plan_of, query):
-    with settings(spark, AS_IF_LARGE):
+def test_nothing_large_is_held_in_memory_or_sent_to_python(spark, small_feed, plan_of, query):
+    with overriding(spark, AS_IF_LARGE):
         plan = plan_of(query(spark, small_feed))
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+    assert not re.search("Broadcast|ShuffledHashJoin|Cartesian|Python", plan)
 
 
 def test_a_report_reads_only_the_columns_and_season_it_needs(spark, small_feed, plan_of):
@@ -68,7 +72,7 @@ def test_a_report_reads_only_the_columns_and_season_it_needs(spark, small_feed,
 
 
 def test_laps_are_shuffled_once_on_their_way_into_the_fact(spark, small_feed, plan_of):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         plan = plan_of(constellation_view(read_source(spark, small_feed))["fact_lap_time"])
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and not [columns for columns in shuffled if re.search(r"\blap#", columns)]
@@ -83,7 +87,7 @@ def lap_fact(spark, folder):
     [lap_fact, warehouse.point_in_time_laps, analytics.stint_pace, analytics.lap_pace_trend],
 )
 def test_all_uses_of_the_deduplicated_laps_share_one_scan(spark, small_feed, plan_of, query):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         plan = plan_of(query(spark, small_feed), run=True)
     assert len(re.findall(r"FileScan parquet \[[^]]*lap_position", plan)) == 1
 
@@ -91,9 +95,37 @@ def test_all_uses_of_the_deduplicated_laps_share_one_scan(spark, small_feed, pla
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
     hot = F.expr("IF(id % 3 = 0, 1, id % 500) AS key")
     rows = spark.range(0, 60_000, numPartitions=8).select(hot, F.xxhash64("id").alias("sent"))
-    with settings(spark, AS_IF_SKEWED):
+    with overriding(spark, AS_IF_SKEWED):
         joins = [
             attach_aggregates(rows, rows, ["key"], first_sent="min(sent)"),
             rows.join(latest_rows(rows, ["key"], "sent"), "key"),
         ]
         assert all("skew=true" in plan_of(joined, run=True) for joined in joins)
+
+
+@pytest.mark.parametrize(
+    "query, member",
+    [
+        (reports.team_wins_by_decade, "constructor_id"),
+        (reports.team_wins_by_continent, "constructor_id"),
+        (reports.qualifying_gap_by_team, "race_id"),
+        (reports.title_race_progress, "driver_id"),
+    ],
+)
+def test_a_report_picks_its_members_before_any_lookup(spark, small_feed, query, member):
+    down_to_the_fact = optimized_plan(query(spark, small_feed)).split("Relation")[0]
+    assert re.findall(r"Join (\w+), \((\w+)#", down_to_the_fact)[-1] == ("LeftSemi", member)
+
+
+def test_a_fastest_lap_is_found_without_dropping_copies(spark, small_feed):
+    assert "collect_set" not in physical_plan(cube_queries.cube_pit_and_lap(spark, small_feed))
+
+
+def test_only_suspect_laps_are_shuffled_to_find_repeats(spark, small_feed):
+    down_to_the_laps = physical_plan(check_unique(spark, small_feed)).split("FileScan")[0]
+    assert down_to_the_laps.rindex("Exchange") < down_to_the_laps.index("LeftSemi")
+
+
+def test_stored_rows_that_share_a_grain_are_merged_before_the_anti_join(spark):
+    stored = spark.range(9).selectExpr("id % 2 AS id")
+    assert "Aggregate" in optimized_plan(unseen_rows(spark.range(3), stored, ["id"]))

@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from gridmart.files import FileSystem
 from gridmart.session import SHARED_FOLDER_SETTING, in_parallel, materialize, shared_folder
-from gridmart.sources.store import CsvStore, TableStore
+from gridmart.sources.export import EARLIER_EXPORTS, export_csv
+from gridmart.sources.store import TableStore
 from gridmart.tables import small_table
 from tests.comparison import rows_of
 
@@ -29,7 +31,8 @@ def test_a_table_can_be_replaced_from_itself(spark, store):
     earlier = store["t"]
     store.replace("t", earlier.selectExpr("id + 10 AS id"))
     assert (ids(earlier), ids(store["t"])) == ([0, 1], [10, 11])
-    assert store.obsolete_folders() == [f"{store.root}/t/generation=1/batch_no=0"]
+    (obsolete,) = store.obsolete_folders()
+    assert all(obsolete in file for file in earlier.inputFiles())
 
 
 def test_appends_are_seen_by_a_new_reader_and_rewrite_nothing(spark, store):
@@ -68,6 +71,32 @@ def test_no_table_is_replaced_unless_all_can_be(spark, store):
     assert (list(store), ids(store["a"])) == (["a"], [0])
 
 
+def test_a_reload_that_fails_at_any_step_shows_the_whole_old_load(spark, store, monkeypatch):
+    write_text, steps_left = FileSystem.write_text, [100]
+
+    def until_the_power_fails(files, path, text):
+        steps_left[0] -= 1
+        if steps_left[0] < 0:
+            raise OSError("power cut")
+        write_text(files, path, text)
+
+    def seen():
+        reader = TableStore(spark, store.root)
+        return ids(reader["dimension"]), ids(reader["fact"])
+
+    monkeypatch.setattr(FileSystem, "write_text", until_the_power_fails)
+    store.replace_all(dict.fromkeys(["dimension", "fact"], spark.range(1)))
+    new, n_steps = dict.fromkeys(["dimension", "fact"], spark.range(1, 2)), 100 - steps_left[0]
+    for steps_left[0] in range(n_steps):
+        with pytest.raises(OSError, match="power cut"):
+            store.replace_all(new)
+        assert seen() == ([0], [0])
+
+    steps_left[0], earlier_reader = n_steps, store.pinned()
+    store.replace_all(new)
+    assert (seen(), ids(earlier_reader["fact"])) == (([1], [1]), [0])
+
+
 def test_appends_count_in_order_up_to_the_first_failure(spark, store):
     with pytest.raises(PySparkException):
         store.append_all({"a": spark.range(1), "b": failing_midway(spark), "c": spark.range(1)})
@@ -84,8 +113,8 @@ def test_partitioned_tables_keep_their_columns_and_nulls(spark, tmp_path, rows):
 
 def test_csv_text_survives_a_round_trip_and_other_readers(spark, tmp_path):
     texts = [None, "", " padded ", "a,b", 'say "hi"', "Zoë Ł", "back\\slash\\", "\\N", "two\nlines"]
-    export = CsvStore(spark, str(tmp_path))
-    export.replace("t", small_table(spark, enumerate(texts), "id int, text string").coalesce(1))
+    table = small_table(spark, enumerate(texts), "id int, text string").coalesce(1)
+    export = export_csv(spark, {"t": table}, str(tmp_path))
     assert rows_of(export["t"]) == list(enumerate(texts))
 
     (file,) = Path(tmp_path).rglob("*.csv")
@@ -93,6 +122,16 @@ def test_csv_text_survives_a_round_trip_and_other_readers(spark, tmp_path):
         assert [row["text"] for row in csv.DictReader(opened)] == [text or "" for text in texts]
 
 
+def test_a_plain_reader_sees_only_the_last_complete_export(spark, tmp_path):
+    for size in (3, 2):
+        export_csv(spark, {"a": spark.range(size), "b": spark.range(size)}, str(tmp_path))
+    with pytest.raises(PySparkException):
+        export_csv(spark, {"a": spark.range(9), "b": failing_midway(spark)}, str(tmp_path))
+    assert ids(spark.read.csv(f"{tmp_path}/a", header=True)) == ["0", "1"]
+    (kept,) = (tmp_path / EARLIER_EXPORTS).iterdir()
+    assert ids(spark.read.csv(f"{kept}/a", header=True)) == ["0", "1", "2"]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get(SHARED_FOLDER_SETTING, folder).rstrip("/")

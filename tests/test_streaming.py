@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridmart.operators.cleanse import union_all
 from gridmart.sources.layouts import LAP_TIMES
 from gridmart.streaming.csv_ingest import CsvIngest
 from gridmart.streaming.driver_history import DriverHistoryStream
@@ -14,10 +15,11 @@ from gridmart.streaming.lap_fact import LapFactStream
 from gridmart.streaming.pit_measures import PitMeasuresStream
 from gridmart.streaming.race_weekend import RaceWeekendStream
 from gridmart.streaming.runner import read_stream
-from gridmart.streaming.sinks import RunningTotals, UpsertTable
+from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable, around_ids
 from gridmart.tables import small_table
 from tests.comparison import rows_of
 from tests.made_up import event, feed_table, race, result, source_of
+from tests.plans import rows_scanned
 
 
 @pytest.fixture
@@ -131,6 +133,22 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, store):
     table = UpsertTable(store, "t", ["id"], compact_after=2)
     first = [(1, "a"), (1, "b"), (None, "c"), (2, "d")]
     for rows in (first, [(1, "e")], [(None, "f")], [(2, "g")]):
-        table.upsert(small_table(spark, rows, "id int, text string"))
+        table.append(small_table(spark, rows, "id int, text string"))
     assert rows_of(table.rows()) == [(None, "f"), (1, "e"), (2, "g")]
     assert len(store.batches("t")) == 2
+
+
+def test_a_ledger_stays_compact_and_a_batch_reads_only_around_its_races(spark, store):
+    def laps(*ranges):
+        rows = union_all(spark.range(*bounds) for bounds in ranges)
+        return rows.selectExpr("id div 100 AS race_id", "int(id % 100) AS lap")
+
+    ledger = Ledger(store, "laps", ["race_id", "lap"], compact_after=2)
+    batches = [(0, 600_000), (599_999, 600_001), (7, 8), (600_000, 600_002)]
+    for batch_id, bounds in enumerate(batches):
+        ledger.add(laps(bounds), around_ids(laps(bounds), "race_id"), batch_id)
+    assert (ledger.rows().count(), len(store.batches("laps"))) == (600_002, 2)
+    assert rows_of(ledger.added_by(3)) == [(6000, 1)]
+
+    two_far_races = around_ids(laps((100, 101), (500_000, 500_001)), "race_id")
+    assert 200 <= rows_scanned(ledger.rows().where(two_far_races)) < 60_000
