@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gridmart.olap.cube import Cube
 from gridmart.olap.model import CubeModel, Hierarchy, MeasureGroup, Ratio
 from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate
+from gridmart.operators.keys import Dimension
 from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DATE, DRIVER, RACE, STATUS
 from gridmart.warehouse.fact_keys import FactKeys
@@ -141,6 +142,6 @@ def with_lap_aggregate(source: Tables, keys: FactKeys) -> Tables:
     return ChainMap(LazyTables({LAPS.aggregate_table: lap_aggregate}), keys.dimensions)
 
 
-def live_star(source: Tables) -> Tables:
+def live_star(source: Tables, deferred: Dimension | None = None) -> Tables:
     """The star as a view over the source, for reports and cubes that load nothing."""
-    return with_lap_aggregate(source, star_keys(star_view(source)))
+    return with_lap_aggregate(source, star_keys(star_view(source, deferred), deferred))

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.olap.cube import Cube
 from gridmart.olap.racing import live_star, racing_cube
+from gridmart.operators.keys import Dimension
 from gridmart.reports import cube as reports
 from gridmart.reports.parameters import DEFAULTS
 from gridmart.reports.shared import with_results_of
 from gridmart.sources.feed import read_source
+from gridmart.warehouse.dimensions import CONSTRUCTOR, DRIVER
 
 
 def cube_top_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten drivers with the most wins, with podiums, points and win rate."""
-    return reports.top_drivers(_cube(spark, folder), DEFAULTS.top_drivers)
+    return reports.top_drivers(_cube(spark, folder, DRIVER), DEFAULTS.top_drivers)
 
 
 def cube_finish_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +31,7 @@ def cube_finish_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_top_teams(spark: SparkSession, folder: str) -> DataFrame:
     """The five teams with the most points in the default season."""
-    return reports.top_teams(_cube(spark, folder), DEFAULTS.season, DEFAULTS.top_teams)
+    return reports.top_teams(_cube(spark, folder, CONSTRUCTOR), DEFAULTS.season, DEFAULTS.top_teams)
 
 
 def cube_dnf_causes(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +42,7 @@ def cube_dnf_causes(spark: SparkSession, folder: str) -> DataFrame:
 def cube_wins_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the grid of the large teams' wins by decade."""
     source = with_results_of(read_source(spark, folder), DEFAULTS.teams)
-    return reports.wins_grid(racing_cube(live_star(source)), DEFAULTS.teams)
+    return reports.wins_grid(racing_cube(live_star(source, CONSTRUCTOR)), DEFAULTS.teams)
 
 
 def cube_pit_and_lap(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,17 +54,17 @@ def cube_pit_and_lap(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
     """Results per driver code, with a visible Unknown member for drivers who have none."""
-    return reports.results_by_driver_code(_cube(spark, folder))
+    return reports.results_by_driver_code(_cube(spark, folder, DRIVER))
 
 
 def cube_drill_across_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Results, qualifying, stops and laps side by side per season and team."""
-    return reports.teams_across_facts(_cube(spark, folder))
+    return reports.teams_across_facts(_cube(spark, folder, CONSTRUCTOR))
 
 
 def cube_driver_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Career measures from results and laps for every driver, raced or not."""
-    return reports.driver_careers(_cube(spark, folder))
+    return reports.driver_careers(_cube(spark, folder, DRIVER))
 
 
 def cube_results_by_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +79,7 @@ def cube_results_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_qualifying_by_team(spark: SparkSession, folder: str) -> DataFrame:
     """The qualifying measures rolled up from team to nationality and total."""
-    return reports.qualifying_by_team(_cube(spark, folder))
+    return reports.qualifying_by_team(_cube(spark, folder, CONSTRUCTOR))
 
 
 def cube_laps_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,13 +89,14 @@ def cube_laps_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_pits_by_race_and_team(spark: SparkSession, folder: str) -> DataFrame:
     """The pit measures at every combination of a race level and a team level."""
-    return reports.pits_by_race_and_team(_cube(spark, folder))
+    return reports.pits_by_race_and_team(_cube(spark, folder, CONSTRUCTOR))
 
 
 def cube_standings_by_driver(spark: SparkSession, folder: str) -> DataFrame:
     """The best standings rolled up by driver and season, never summed over time."""
-    return reports.standings_by_driver(_cube(spark, folder))
+    return reports.standings_by_driver(_cube(spark, folder, DRIVER))
 
 
-def _cube(spark: SparkSession, folder: str) -> Cube:
-    return racing_cube(live_star(read_source(spark, folder)))
+def _cube(spark: SparkSession, folder: str, deferred: Dimension | None = None) -> Cube:
+    """The cube over a view. A report may defer the lookup of a dimension that it groups by."""
+    return racing_cube(live_star(read_source(spark, folder), deferred))

@@ -1,6 +1,7 @@
 """The standing reports with their default parameters, answered straight from a feed folder.
 
-Nothing is loaded: each query reads the warehouse as a view over the feed.
+Nothing is loaded: each query reads the warehouse as a view over the feed. A report that names
+its drivers or teams defers their lookup to that step, so it joins them once and to few rows.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from gridmart.warehouse.history import driver_versions
 
 def top_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The ten driver names with the most Grand Prix wins, with podiums and points."""
-    return star.top_winners(_star(spark, folder), DEFAULTS.top_drivers)
+    return star.top_winners(_star(spark, folder, DRIVER), DEFAULTS.top_drivers)
 
 
 def season_champions(spark: SparkSession, folder: str) -> DataFrame:
     """The leaders of the drivers' standings after each season's last race."""
-    return star.season_champions(_star(spark, folder))
+    return star.season_champions(_star(spark, folder, DRIVER))
 
 
 def dnf_rate_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +43,7 @@ def status_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_points(spark: SparkSession, folder: str) -> DataFrame:
     """Grand Prix points and wins per team name in the default season."""
-    return star.team_points(_star(spark, folder), DEFAULTS.season)
+    return star.team_points(_star(spark, folder, CONSTRUCTOR), DEFAULTS.season)
 
 
 def pole_to_win_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,8 @@ def pole_to_win_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def fastest_pit_team(spark: SparkSession, folder: str) -> DataFrame:
     """The team with the lowest average timed stop of each season."""
-    return star.fastest_pit_team(_star(spark, folder), DEFAULTS.min_stops, DEFAULTS.max_stop_ms)
+    warehouse = _star(spark, folder, CONSTRUCTOR)
+    return star.fastest_pit_team(warehouse, DEFAULTS.min_stops, DEFAULTS.max_stop_ms)
 
 
 def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,18 +65,19 @@ def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
 def team_wins_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """The large teams' wins with one column per decade."""
     source = with_results_of(read_source(spark, folder), DEFAULTS.teams)
-    return star.team_wins_by_decade(live_star(source), DEFAULTS.teams)
+    return star.team_wins_by_decade(live_star(source, CONSTRUCTOR), DEFAULTS.teams)
 
 
 def top_grand_prix_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The ten driver names with the most wins, whether or not race, team and status are known."""
-    warehouse = _constellation(spark, folder, DRIVER)
+    warehouse = _constellation(spark, folder, DRIVER, deferred=DRIVER)
     return constellation.top_grand_prix_winners(warehouse, DEFAULTS.top_drivers)
 
 
 def final_standing_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The leaders of all standings marked as final, those of undated races included."""
-    return constellation.final_standing_leaders(_constellation(spark, folder, RACE, DRIVER))
+    warehouse = _constellation(spark, folder, RACE, DRIVER, deferred=DRIVER)
+    return constellation.final_standing_leaders(warehouse)
 
 
 def status_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +87,7 @@ def status_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 def fastest_pit_team_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The fastest pit crew of each season, with its number of stops."""
-    warehouse = _constellation(spark, folder, RACE, CONSTRUCTOR)
+    warehouse = _constellation(spark, folder, RACE, CONSTRUCTOR, deferred=CONSTRUCTOR)
     return constellation.fastest_pit_team_detail(warehouse, DEFAULTS.min_stops)
 
 
@@ -102,7 +105,7 @@ def home_advantage(spark: SparkSession, folder: str) -> DataFrame:
 def team_wins_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     """The large teams' Grand Prix wins with one column per continent."""
     source = with_results_of(read_source(spark, folder), DEFAULTS.teams)
-    warehouse = constellation_view(source, RACE, CIRCUIT, CONSTRUCTOR)
+    warehouse = constellation_view(source, RACE, CIRCUIT, CONSTRUCTOR, deferred=CONSTRUCTOR)
     return constellation.team_wins_by_continent(warehouse, DEFAULTS.teams)
 
 
@@ -117,7 +120,7 @@ def qualifying_gap_by_team(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's mean gap to the fastest qualifying lap in the default season."""
     in_season = F.col("season") == DEFAULTS.season
     source = narrowed(read_source(spark, folder), "qualifying", RACE.id, in_season)
-    warehouse = constellation_view(source, RACE, CONSTRUCTOR)
+    warehouse = constellation_view(source, RACE, CONSTRUCTOR, deferred=CONSTRUCTOR)
     return constellation.qualifying_gap_by_team(warehouse, DEFAULTS.season)
 
 
@@ -125,7 +128,7 @@ def title_race_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Two rivals' points and positions after each race of their title fight."""
     is_rival = F.col("driver_ref").isin(*DEFAULTS.rivals)
     source = narrowed(read_source(spark, folder), "driver_standings", DRIVER.id, is_rival)
-    warehouse = constellation_view(source, RACE, DRIVER)
+    warehouse = constellation_view(source, RACE, DRIVER, deferred=DRIVER)
     return constellation.title_race_progress(warehouse, DEFAULTS.rivalry_season, DEFAULTS.rivals)
 
 
@@ -135,9 +138,11 @@ def points_as_was_and_as_is(spark: SparkSession, folder: str) -> DataFrame:
     return history.points_as_was_and_as_is(snapshot(feed), driver_versions(feed["drivers"]))
 
 
-def _star(spark: SparkSession, folder: str) -> Tables:
-    return live_star(read_source(spark, folder))
+def _star(spark: SparkSession, folder: str, deferred: Dimension | None = None) -> Tables:
+    return live_star(read_source(spark, folder), deferred)
 
 
-def _constellation(spark: SparkSession, folder: str, *wanted: Dimension) -> Tables:
-    return constellation_view(read_source(spark, folder), *wanted)
+def _constellation(
+    spark: SparkSession, folder: str, *wanted: Dimension, deferred: Dimension | None = None
+) -> Tables:
+    return constellation_view(read_source(spark, folder), *wanted, deferred=deferred)

@@ -40,23 +40,27 @@ def build_constellation(source: Tables) -> Tables:
     return _constellation(source, SOURCED_DIMENSIONS, numbered=True)
 
 
-def constellation_view(source: Tables, *wanted: Dimension) -> Tables:
+def constellation_view(
+    source: Tables, *wanted: Dimension, deferred: Dimension | None = None
+) -> Tables:
     """The constellation as a view over the source, with ids for keys and results unnumbered.
 
     Lookups drop no row here, so a report can name the dimensions it uses and be spared the joins
-    to the others, whose keys are then null.
+    to the others, whose keys are then null. See ``FactKeys`` for a ``deferred`` lookup.
     """
-    return _constellation(source, wanted or SOURCED_DIMENSIONS, numbered=False)
+    return _constellation(source, wanted or SOURCED_DIMENSIONS, numbered=False, deferred=deferred)
 
 
-def constellation_keys(dimensions: Tables) -> FactKeys:
+def constellation_keys(dimensions: Tables, deferred: Dimension | None = None) -> FactKeys:
     """The constellation's lookups: an id that is null or unknown gives a null key."""
-    return FactKeys(dimensions, OnMiss.NULL_KEY)
+    return FactKeys(dimensions, OnMiss.NULL_KEY, deferred=deferred)
 
 
-def _constellation(source: Tables, wanted: tuple[Dimension, ...], numbered: bool) -> Tables:
+def _constellation(
+    source: Tables, wanted: tuple[Dimension, ...], numbered: bool, deferred: Dimension | None = None
+) -> Tables:
     dimensions = keyed_dimensions(members(source, keyword_group), numbered, wanted)
-    keys = constellation_keys(dimensions)
+    keys = constellation_keys(dimensions, deferred)
 
     def results() -> DataFrame:
         rows = facts.results_of_all_sessions(source)

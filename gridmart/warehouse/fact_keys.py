@@ -24,6 +24,10 @@ class FactKeys:
     are searched for the version that was valid on race day. A dimension that ``dimensions``
     doesn't hold is treated as empty, which needs no join. With ``known_races_only``, rows of
     unknown races are dropped whatever ``on_miss`` says.
+
+    In a view, whose keys are ids, one dimension's lookup can be ``deferred``: the id is taken for
+    the key unchecked, and its attributes are null. That is for a report that inner-joins the
+    dimension anyway, after it has aggregated the facts.
     """
 
     dimensions: Tables
@@ -31,6 +35,7 @@ class FactKeys:
     calendar: tuple[date, date] | None = None
     versioned: tuple[Dimension, ...] = ()
     known_races_only: bool = False
+    deferred: Dimension | None = None
 
     def attach(
         self,
@@ -52,6 +57,9 @@ class FactKeys:
     def _look_up(
         self, rows: DataFrame, dimension: Dimension, keys: Sequence[str], attributes: Sequence[str]
     ) -> DataFrame:
+        if dimension == self.deferred:
+            unread = dict.fromkeys(attributes, F.lit(None))
+            return rows.withColumns({dimension.key: F.col(dimension.id), **unread})
         members = self.dimensions.get(dimension.table)
         if members is None:
             return self._all_missing(rows, keys, attributes)

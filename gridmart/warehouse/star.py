@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 
+from gridmart.operators.keys import Dimension
 from gridmart.operators.lookups import OnMiss
 from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse import facts
@@ -34,22 +35,23 @@ def build_star(source: Tables) -> Tables:
     return _star(source, numbered=True)
 
 
-def star_view(source: Tables) -> Tables:
+def star_view(source: Tables, deferred: Dimension | None = None) -> Tables:
     """The star as a view over the source, with ids for keys.
 
-    Reports give the same answers on it as on a loaded star, but nothing is sorted or stored.
+    Reports give the same answers on it as on a loaded star, but nothing is sorted or stored. See
+    ``FactKeys`` for a ``deferred`` lookup.
     """
-    return _star(source, numbered=False)
+    return _star(source, numbered=False, deferred=deferred)
 
 
-def star_keys(dimensions: Tables) -> FactKeys:
+def star_keys(dimensions: Tables, deferred: Dimension | None = None) -> FactKeys:
     """The star's lookups: a row is dropped unless all its members, and its day, are known."""
-    return FactKeys(dimensions, OnMiss.DROP_ROW, calendar=STAR_CALENDAR)
+    return FactKeys(dimensions, OnMiss.DROP_ROW, calendar=STAR_CALENDAR, deferred=deferred)
 
 
-def _star(source: Tables, numbered: bool) -> Tables:
+def _star(source: Tables, numbered: bool, deferred: Dimension | None = None) -> Tables:
     dimensions = keyed_dimensions(members(source, coarse_group, race_context=False), numbered)
-    keys = star_keys(dimensions)
+    keys = star_keys(dimensions, deferred)
     others = {
         "dim_date": lambda: days_between(source["races"].sparkSession, *STAR_CALENDAR),
         "fact_race_result": lambda: facts.race_results(source["results"], keys),

@@ -19,7 +19,7 @@ from gridmart.sources.feed import read_source
 from gridmart.warehouse import queries as warehouse
 from gridmart.warehouse.constellation import constellation_view
 from tests.made_up import AS_IF_LARGE
-from tests.plans import optimized_plan, physical_plan
+from tests.plans import optimized_plan, physical_plan, written_plans
 
 # Makes a partition of a few kilobytes count as skewed.
 AS_IF_SKEWED = {
@@ -117,6 +117,20 @@ def test_a_report_picks_its_members_before_any_lookup(spark, small_feed, query,
     assert re.findall(r"Join (\w+), \((\w+)#", down_to_the_fact)[-1] == ("LeftSemi", member)
 
 
+def test_the_wins_grid_picks_its_teams_before_any_lookup(spark, small_feed):
+    with written_plans() as plans:
+        cube_queries.cube_wins_crosstab(spark, small_feed)
+    joins = re.findall(r"Join \[(\w+)#.*\], (\w+)", plans[0].split("FileScan")[0])
+    assert joins[-1] == ("constructor_id", "LeftSemi")
+
+
+@pytest.mark.parametrize(
+    "query, table", [(reports.top_winners, "drivers"), (reports.fastest_pit_team, "constructors")]
+)
+def test_a_report_reads_its_naming_dimension_once(spark, small_feed, plan_of, query, table):
+    assert plan_of(query(spark, small_feed)).count(f"/{table}.parquet") == 1
+
+
 def test_a_fastest_lap_is_found_without_dropping_copies(spark, small_feed):
     assert "collect_set" not in physical_plan(cube_queries.cube_pit_and_lap(spark, small_feed))
 
