@@ -122,5 +122,15 @@ def test_every_stage_takes_effect_and_leaves_other_columns_alone(spark):
     assert_same_rows((row[:5] for row in rows_of(pack(spark, docs, "unused"))), pieces)
 
 
+def test_every_stage_takes_rows_of_nulls_as_its_own_input(spark):
+    nulls, worded = (None,) * 5, (2, prose(20, 1), "aa", None, None)
+    docs = table(spark, DOCUMENTS, [nulls, nulls, (1, "", None, None, 0), worded])
+    outcomes = in_parallel(
+        spark, lambda stage: rows_of(stage[1](spark, docs, "unused")), corpus_pipeline.STAGES
+    )
+    assert outcomes[:4] == [[worded], rows_of(docs)[1:], rows_of(docs), rows_of(docs)]
+    assert [piece[:3] for piece in outcomes[4][:3]] == [(None, 0, 1), (None, 0, 1), (1, 0, 1)]
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).select("sequence_id").collect() == []
