@@ -16,9 +16,6 @@ from gridmart.session import materialize, overriding
 
 Model = TypeVar("Model")
 
-# A group is numbered in at least this many lanes for each shuffle partition.
-LANES_PER_PARTITION = 4
-
 _STORAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nothing is recomputed from a shuffle once the table after it is written.
@@ -86,7 +83,7 @@ def number_within(
     """
     lane, shift = private("lane"), private("shift")
     order = F.xxhash64(*identity)
-    lane_bits = (LANES_PER_PARTITION * _partitions(rows)).bit_length()
+    lane_bits = _partitions(rows).bit_length()
     dealt = rows.withColumn(lane, F.shiftright(order, 64 - lane_bits))
     sizes = dealt.groupBy(group, lane).agg(F.count("*").alias(shift))
     so_far = F.sum(shift).over(Window.partitionBy(group).orderBy(lane))
