@@ -21,6 +21,8 @@ from gridmart.session import scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
+MAX_TRUSTED_DOCUMENTS = 250_000
+
 SHARDS = 24
 
 # A stored record has its 64-bit id besides the text.
@@ -60,12 +62,19 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's statistics and verdict. Those labelled good and not toxic are trusted."""
+def document_quality(
+    spark: SparkSession, folder: str, max_trusted: int = MAX_TRUSTED_DOCUMENTS
+) -> DataFrame:
+    """Each document's statistics and verdict. Those labelled good and not toxic are trusted.
+
+    The trusted multinomial is fitted on a random sample of at most ``max_trusted`` of them, whose
+    ids are broadcast so that no text is shuffled. The raw one always counts all documents.
+    """
     docs = read_table(spark, folder).select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    trusted = labels.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    log_ratios = quality.fit_log_ratios(docs.join(trusted, "doc_id", "left"), F.col("trusted"))
+    sample = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    marked = docs.join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    log_ratios = quality.fit_log_ratios(marked, F.col("trusted"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality.judge_quality(docs, log_ratios)
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
