@@ -130,10 +130,15 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's slot in one of 24 shards, and the shard it would have among 25."""
-    return sharding.assign_shards(read_table(spark, folder), SHARDS).select(
+    digests = {
+        "size": F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD_BYTES,
+        "text_crc32": F.crc32(text_or_empty()),
+    }
+    # Taken first, so that the texts themselves need not be shuffled.
+    docs = read_table(spark, folder).withColumns(digests)
+    return sharding.assign_shards(docs, SHARDS).select(
         "doc_id",
-        (F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(text_or_empty()).alias("text_crc32"),
+        *digests,
         F.lit("key").alias("law"),
         "shard",
         "slot",
