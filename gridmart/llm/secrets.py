@@ -54,13 +54,16 @@ GENERIC_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
-# Published formats: PEM private keys, JSON web tokens, passwords in URLs and prefixed API tokens.
+_KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+
+# Base64, with line breaks that a JSON string may have escaped. The header lines of encrypted and
+# OpenPGP keys add punctuation and a few single hyphens.
+_KEY_TEXT = r"[A-Za-z0-9+/=\s\\:,.()]++"
+_KEY_BODY = f"{_KEY_TEXT}(?:-{_KEY_TEXT}){{0,16}}+"
+
+# Published formats: armored private keys, JSON web tokens, passwords in URLs and prefixed tokens.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++"
-        r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}{_KEY_BODY}-----END {_KEY_LABEL}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=4),
     Rule("api_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),

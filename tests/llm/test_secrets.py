@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridmart.llm.secrets import DEFAULT_RULES, Ledger, Rule, redacted, scan_secrets
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import DOCUMENT, in_id_order, prose, table
+from tests.llm.corpus import DOCUMENT, documents, in_id_order, prose, table
 
 # Every credential here is made up for the tests and opens nothing.
 HEX = "0123456789abcdef"
@@ -50,6 +50,22 @@ def test_spans_agree_with_brute_force_and_are_redacted(spark, ledger):
     assert (found[-1].clean, found[-1].blob) == ("[REDACTED]", "mine")
 
 
+def test_private_keys_are_redacted_whole_however_they_are_wrapped(spark, ledger):
+    def armored(label, *headers):
+        lines = [f"-----BEGIN {label}-----", *headers, "bWFkZSB1cA==", f"-----END {label}-----"]
+        return "\n".join(lines)
+
+    keys = [
+        armored("PRIVATE KEY").replace("\n", r"\n"),
+        armored("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""),
+        armored("PGP PRIVATE KEY BLOCK", "Version: Made up 1.0 (test)", ""),
+    ]
+    public = armored("PUBLIC KEY")
+    scanned = scan_secrets(documents(spark, [f"{key}, {public}, {key}" for key in keys]), ledger)
+    cleaned = scanned.select(redacted(F.col("text"), F.col("secrets")))
+    assert rows_of(cleaned) == [(f"[REDACTED], {public}, [REDACTED]",)] * len(keys)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     def scan(versions, *rules):
         """The paths with their secrets, and the number of pairs scanned so far."""
