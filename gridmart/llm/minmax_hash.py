@@ -10,6 +10,7 @@ even a huge group of near copies in linear work. Whatever that leaves open is co
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -42,6 +43,7 @@ class Similarity:
 
     A pair of similarity ``s`` shares no band with a probability of at most
     ``(1 - s ** band_size) ** bands``: with the defaults, 2e-5 at 75 % and 1e-7 at 80 %.
+    They would miss over a quarter of the pairs at 50 %, so use ``at`` for another threshold.
     """
 
     percent: int = 75
@@ -54,6 +56,21 @@ class Similarity:
         if self.bands % 2 or not 0 < self.percent <= 100:
             raise ValueError("bands must be even, and percent between 1 and 100")
 
+    @classmethod
+    def at(cls, percent: int, miss_rate: float = 2e-5, max_bands: int = 64) -> Similarity:
+        """The most selective banding that misses a pair at the threshold at most that often.
+
+        Only bands of a single value, which low thresholds need, may exceed ``max_bands``.
+        """
+        if not 0 < percent <= 100 or not 0 < miss_rate < 1:
+            raise ValueError("percent must be between 1 and 100, and the miss rate a probability")
+        for band_size in range(cls.band_size, 0, -1):
+            band_misses = 1 - (percent / 100) ** band_size
+            bands = 2 * math.ceil(math.log(miss_rate, band_misses) / 2) if band_misses else 2
+            if bands <= max_bands:
+                break
+        return cls(percent, bands=bands, band_size=band_size)
+
     def holds(self, shared: Count, union: Count) -> Count:
         return 100 * shared >= self.percent * union
 

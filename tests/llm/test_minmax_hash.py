@@ -99,3 +99,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_the_sample_corpus_agrees_with_brute_force(spark, sample_feed):
     texts = [row.text for row in in_id_order(queries.read_table(spark, sample_feed))]
     assert in_id_order(queries.document_duplicates(spark, sample_feed)) == expected_groups(texts)
+
+
+def test_the_banding_keeps_its_miss_rate_at_every_threshold():
+    assert Similarity.at(75) == Similarity()
+    for percent in range(1, 101):
+        chosen = Similarity.at(percent)
+        assert (1 - (percent / 100) ** chosen.band_size) ** chosen.bands <= 2e-5
+        assert chosen.bands <= 64 or chosen.band_size == 1
+    with pytest.raises(ValueError):
+        Similarity.at(0)
