@@ -27,6 +27,7 @@ from gridmart.llm.arrays import Batches
 from gridmart.llm.expressions import content_address, text_or_empty
 from gridmart.llm.frames import attach, private, stored, stored_with_ids, tiles
 from gridmart.llm.links import group_minimum, merge_labels
+from gridmart.session import overriding
 
 # A long text is permuted this many shingles at a time, which fit the processor's cache.
 _SHINGLES_AT_ONCE = 2048
@@ -145,7 +146,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "doc_id", content_address(text_or_empty()).alias("address"), text_or_empty().alias("text")
     )
     own = _precedence(F.col("doc_id"), F.col("address"))
-    signed = stored(_signed(texts, similarity))
+    signed = _stored_by_chunks(_signed(texts, similarity))
     distinct = signed.where("n_shingles > 0").groupBy("address", "n_shingles", "buckets")
     nodes = stored_with_ids(distinct.agg(F.min(own).alias("head")), "node")
 
@@ -159,6 +160,13 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return grouped.withColumn("head", F.coalesce("head", own))
 
 
+def _stored_by_chunks(rows: DataFrame) -> DataFrame:
+    """Texts go to Python a chunk at a time, so neither side buffers more than is worked on."""
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(arrays.CHUNK_BYTES)}
+    with overriding(rows.sparkSession, settings):
+        return stored(rows)
+
+
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Swap the text for its set size and its bucket in each band.
 
@@ -209,7 +217,7 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     keyed = texts.select(_precedence(F.col("doc_id"), F.col("address")).alias("head"), "text")
     wanted = keyed.join(nodes.select("head", "node"), "head").dropDuplicates(["head"])
     schema = "node long, size long, shingles array<long>"
-    return stored(wanted.select("node", "text").mapInArrow(shingle, schema))
+    return _stored_by_chunks(wanted.select("node", "text").mapInArrow(shingle, schema))
 
 
 def _follow_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
