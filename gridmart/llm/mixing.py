@@ -11,17 +11,18 @@ worked out for one such period, and every block then finds its slot by arithmeti
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmart.llm.expressions import let, quotient, text_or_empty
-from gridmart.llm.frames import number_within, private
+from gridmart.llm.expressions import quotient, text_or_empty
+from gridmart.llm.fair_schedule import deadline, one_period, release
+from gridmart.llm.frames import attach, number_within, private, stored
 
-# The schedule of one period is broadcast, so the shares may add up to this at most.
+# A whole period is worked out however few the documents are, so a written ``Recipe`` whose shares
+# add up to more is refused. A table of shares has no such bound.
 MAX_PERIOD = 20_000
 
 
@@ -46,108 +47,113 @@ class Recipe:
         return [*(self.shares[source] for source in self.sources), self.rest]
 
 
-def tempered_recipe(
-    docs: DataFrame, exponent: float = 0.5, max_sources: int = 250, period: int = 10_000
-) -> Recipe:
+def tempered_recipe(docs: DataFrame, exponent: float = 0.5, max_sources: int = 250) -> DataFrame:
     """Weights that use small sources whole, and damp those with more text than the average.
 
-    A source with r times the average text contributes ``r ** exponent`` times the average. Null
-    sources, those beyond the ``max_sources`` largest and those too small for one slot in
-    ``period`` make up the rest, which is not damped.
+    Gives every ``source`` its ``share``: the number of documents that it contributes. A source with
+    r times the average text contributes ``r ** exponent`` times the average, to the nearest whole
+    document and one at least. The null source is not damped, and not part of the average.
     """
     measures = F.count("*").alias("n"), F.sum(F.octet_length(text_or_empty())).alias("volume")
-    sizes = docs.groupBy("source").agg(*measures).where("source IS NOT NULL")
-    largest = sizes.orderBy(F.desc("volume"), "source").limit(max_sources).collect()
-    average = sum(row.volume for row in largest) / max(len(largest), 1)
-    quotas = {
-        source: n * (average / volume) ** (1 - exponent) if volume > average else n
-        for source, n, volume in largest
-    }
-    total = docs.count()
-    unnamed = total - sum(row.n for row in largest)
-
-    # Shares are rounded down, so that every source lasts for this many periods.
-    periods = max(math.ceil((sum(quotas.values()) + unnamed) / period), 1)
-    shares = {source: int(quota // periods) for source, quota in quotas.items() if quota >= periods}
-    rest = (total - sum(row.n for row in largest if row.source in shares)) // periods
-    return Recipe(shares, rest if shares else 1)
-
-
-def mix_sources(docs: DataFrame, recipe: Recipe, block_size: int = 1, seed: int = 0) -> DataFrame:
+    sizes = stored(docs.groupBy("source").agg(*measures))
+    named, n, volume = F.col("source").isNotNull(), F.col("n"), F.col("volume")
+    largest = sizes.where(named).orderBy(F.desc("volume"), "source").limit(max_sources)
+    average = F.lit(largest.agg(F.avg(volume)).first()[0] or 0.0)
+    damped = F.greatest(F.round(n * (average / volume) ** (1 - exponent)).cast("long"), F.lit(1))
+    share = F.when(named & (volume > average), damped).otherwise(n)
+    return sizes.select("source", share.alias("share"))
+
+
+def mix_sources(
+    docs: DataFrame, recipe: Recipe | DataFrame, block_size: int = 1, seed: int = 0
+) -> DataFrame:
     """Give every document its place in the mixture. No row is dropped or repeated.
 
+    The ``recipe`` may be a table with one row per ``source`` and its whole-number ``share``.
     Each ``source`` is shuffled by the ``seed`` and cut into blocks of ``block_size`` documents.
     Adds the source's ``weight``, the document's ``block``, that block's ``release``, ``deadline``
     and ``slot``, the document's ``position`` in the stream, and whether it is ``selected``.
 
     The weights can be held until the first slot whose source has run out. The documents before it
-    are selected, and their positions have no gaps but in a source's last block. Equal deadlines go
-    by source name. A null source belongs to the rest. A source without a share has weight 0 and
-    null times, and is not selected. Repeated rows each get a place.
+    are selected, and their positions have no gaps but in a source's last block. With a ``Recipe``,
+    equal deadlines go by source name, and a null source belongs to the rest. With a table, they go
+    to the larger share and then by a hash of the name, and null is a source like the others.
+    A source without a share has weight 0 and null times, and is not selected. Repeated rows each
+    get a place.
     """
-    stream, content, rank, turn, offset = map(private, "stream content rank turn offset".split())
-    shares, period = recipe.all_shares, sum(recipe.all_shares)
-    listed = F.array_position(F.lit(recipe.sources).cast("array<string>"), F.col("source"))
-    stream_no = F.when(listed > 0, listed - 1).otherwise(len(shares) - 1).cast("int")
-    streams = docs.withColumns({stream: stream_no, content: F.xxhash64(text_or_empty())})
-    share = F.lit(shares)[F.col(stream)]
-    weighted = F.nullif(share, F.lit(0))
-    schedule = F.broadcast(_one_period(docs.sparkSession, shares).toDF(stream, turn, offset))
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn(turn, F.col("block") % weighted)
-        slot = quotient(F.col("block"), weighted) * period + F.col(offset)
-        return turns.join(schedule, [stream, turn], "left").withColumn("slot", slot)
-
-    n_blocks = streams.groupBy(stream).agg(F.ceil(F.count("*") / block_size).alias("block"))
-    every_stream = docs.sparkSession.range(len(shares)).selectExpr(f"int(id) AS {stream}")
-    first_lacking = every_stream.join(n_blocks, stream, "left").fillna(0)
-    (horizon,) = with_slots(first_lacking).agg(F.min("slot")).first()
-
-    ranked = number_within(streams, stream, [F.xxhash64("doc_id", F.lit(seed)), content], rank)
-    placed = with_slots(ranked.withColumn("block", quotient(F.col(rank), block_size)))
-    outcome = {
-        "weight": share / period,
-        "release": _release(F.col("block"), weighted, period),
-        "deadline": _deadline(F.col("block"), weighted, period),
-        "position": F.col("slot") * block_size + F.col(rank) % block_size,
-        "selected": F.coalesce(F.col("slot") < horizon, F.lit(False)),
+    if isinstance(recipe, Recipe):
+        stream, streams = _written_streams(docs.sparkSession, recipe)
+    else:
+        stream, streams = _tabled_streams(recipe)
+    identity = {
+        private("stream"): stream,
+        private("draw"): F.xxhash64("doc_id", F.lit(seed)),
+        private("content"): F.xxhash64(text_or_empty()),
     }
-    return placed.withColumns(outcome).drop(stream, content, rank, turn, offset)
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return quotient(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return quotient((block + 1) * period + share - 1, share)
+    copy, place = private("copy"), private("place")
+    keyed = docs.withColumns(identity)
 
+    # Places are found for the keys alone, so that the texts stay out of most shuffles.
+    keys = stored(keyed.select(*identity).toDF("stream", "draw", "content"))
+    places = _places(keys, stored(streams), block_size).toDF(*identity, copy, place)
+    copies = Window.partitionBy(*identity).orderBy("doc_id")
+    placed = keyed.withColumn(copy, F.row_number().over(copies)).join(places, [*identity, copy])
+    outcome = {name: F.col(place)[name] for name in places.schema[place].dataType.names}
+    return placed.withColumns(outcome).drop(*identity, copy, place)
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: each stream's blocks with the slots they get."""
-    period = sum(shares)
 
-    def fill(state: Column, slot: Column) -> Column:
-        def next_block(block: Column, stream: Column) -> Column:
-            share = F.nullif(F.lit(shares)[stream], F.lit(0))
-            return F.struct(
-                F.coalesce(_release(block, share, period) > slot, F.lit(True)).alias("must_wait"),
-                _deadline(block, share, period).alias("deadline"),
-                stream.alias("stream"),
-            )
-
-        def serve(chosen: Column) -> Column:
-            served = F.transform(state["served"], lambda n, s: n + (s == chosen).cast("int"))
-            return progress(served, F.array_append(state["streams"], chosen))
+def _written_streams(spark: SparkSession, recipe: Recipe) -> tuple[Column, DataFrame]:
+    """A document's stream, and all streams: the named sources and the rest, each its own cohort."""
+    listed = F.array_position(F.lit(recipe.sources).cast("array<string>"), F.col("source"))
+    streams = spark.range(len(recipe.all_shares)).select(
+        F.col("id").alias("stream"),
+        F.lit(recipe.all_shares)[F.col("id").cast("int")].cast("long").alias("share"),
+        F.col("id").alias("cohort"),
+        F.lit(0).cast("long").alias("member"),
+        F.lit(1).cast("long").alias("members"),
+    )
+    return F.when(listed > 0, listed - 1).otherwise(len(recipe.sources)), streams
+
+
+def _tabled_streams(shares: DataFrame) -> tuple[Column, DataFrame]:
+    """A document's stream, and all streams: one per source, in cohorts of equal share."""
+    # The prefix tells the null source from the one with an empty name.
+    stream = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+    share = F.col("share").cast("long")
+    streams = shares.select(stream.alias("stream"), share.alias("share"), (-share).alias("cohort"))
+    sizes = streams.groupBy("cohort").agg(F.count("*").alias("members"))
+    numbered = number_within(streams, "cohort", ["stream"], "member")
+    return stream, numbered.join(F.broadcast(sizes), "cohort")
+
+
+def _places(keys: DataFrame, streams: DataFrame, block_size: int) -> DataFrame:
+    """Each key with its number among its copies, and a struct of its place in the mixture."""
+    block, rank, share = F.col("block"), F.col("rank"), F.col("share")
+    streams = streams.where(share > 0)
+    period = streams.agg(F.sum(share)).first()[0] or 1
+    schedule = stored(one_period(streams.select("cohort", "share", "members").distinct(), period))
 
-        return let(F.array_min(F.transform(state["served"], next_block))["stream"], serve)
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        # Blocks without a share match nothing, and their own numbers spread them over the tasks.
+        turn = F.coalesce(block % share * F.col("members") + F.col("member"), block)
+        turns = blocks.withColumn("turn", turn).join(schedule, ["cohort", "turn"], "left")
+        return turns.withColumn("slot", quotient(block, share) * period + F.col("slot"))
 
-    def progress(served: Column, streams: Column) -> Column:
-        return F.struct(served.alias("served"), streams.alias("streams"))
+    n_blocks = keys.groupBy("stream").agg(F.ceil(F.count("*") / block_size).alias("block"))
+    first_lacking = streams.join(n_blocks, "stream", "left").fillna(0, "block")
+    (horizon,) = with_slots(first_lacking).agg(F.min("slot")).first()
 
-    start = progress(F.lit([0] * len(shares)), F.array().cast("array<int>"))
-    slots = F.sequence(F.col("id"), F.lit(period - 1))
-    order = F.posexplode(F.aggregate(slots, start, fill)["streams"]).alias("slot", "stream")
-    block = F.row_number().over(Window.partitionBy("stream").orderBy("slot")) - 1
-    return spark.range(1).select(order).select("stream", block, "slot")
+    ranked = stored(number_within(keys, "stream", ["draw", "content"], "rank"))
+    weighted = attach(ranked, streams, "stream", "rank", "left")
+    placed = with_slots(weighted.withColumn("block", quotient(rank, block_size)))
+    place = F.struct(
+        "block",
+        "slot",
+        F.coalesce(share / period, F.lit(0.0)).alias("weight"),
+        release(block, share, period).alias("release"),
+        deadline(block, share, period).alias("deadline"),
+        (F.col("slot") * block_size + rank % block_size).alias("position"),
+        F.coalesce(F.col("slot") < horizon, F.lit(False)).alias("selected"),
+    )
+    copy = F.row_number().over(Window.partitionBy(*keys.columns).orderBy(rank))
+    return placed.select(*keys.columns, copy, place)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridmart.llm.fair_schedule import one_period
 from gridmart.llm.mixing import Recipe, mix_sources, tempered_recipe
 from tests.llm.corpus import table
 
@@ -19,6 +22,24 @@ def corpus(spark, sizes):
     return table(spark, SOURCED, ((at, source, "text") for at, source in enumerate(sources)))
 
 
+def window(block, weight):
+    return math.floor(block / weight), math.ceil((block + 1) / weight)
+
+
+def assert_fair(rows, quotas):
+    """Each source gets its quota, with every document between its own release and deadline."""
+    total, selected = sum(quotas.values()), [row for row in rows if row.selected]
+    assert Counter(row.source for row in selected if row.slot < total) == quotas
+    assert sorted(row.position for row in selected) == list(range(len(selected)))
+    assert len({row.slot for row in rows}) == len(rows)
+    assert len({(row.source, row.block) for row in rows}) == len(rows)
+    for row in rows:
+        weight = Fraction(quotas[row.source], total)
+        assert row.weight == float(weight)
+        assert (row.release, row.deadline) == window(row.block, weight)
+        assert row.release <= row.slot < row.deadline
+
+
 @pytest.mark.parametrize(
     "shares, block_size",
     [({"big": 17, **dict.fromkeys("abcdef", 1)}, 1), ({"a": 5, "b": 3, "c": 3, "d": 2}, 3)],
@@ -60,11 +81,38 @@ def test_the_mixture_ends_where_an_absent_source_is_due(spark):
 
 def test_a_hot_source_is_damped_and_a_tiny_one_cuts_nothing_short(spark):
     docs = corpus(spark, {"hot": 1600, "a": 200, "b": 198, "c": 1, "d": 1, None: 30})
-    recipe = tempered_recipe(docs, period=124)
-    assert recipe == Recipe({"hot": 80, "a": 20, "b": 19}, rest=3)
+    recipe = tempered_recipe(docs)
+    quotas = {"hot": 800, "a": 200, "b": 198, "c": 1, "d": 1, None: 30}
+    assert dict(recipe.collect()) == quotas
     selected = Counter(row.source for row in mix_sources(docs, recipe).where("selected").collect())
     assert selected["a"] == 200 and 800 <= selected["hot"] < 810
-    assert tempered_recipe(docs, max_sources=1) == Recipe({"hot": 1600}, rest=430)
+    assert selected >= Counter(quotas)
+
+
+def test_rare_and_null_sources_of_a_large_corpus_are_kept_whole(spark):
+    rare = {"rare": 1, None: 1}
+    docs = corpus(spark, dict.fromkeys("abc", 7000) | rare)
+    damped = dict.fromkeys("abc", round(math.sqrt(7000 * 21_001 / 4)))
+    assert_fair(mix_sources(docs, tempered_recipe(docs)).collect(), damped | rare)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_stretches_join_up_to_one_pass_of_earliest_deadline_first(spark, seed):
+    draw = random.Random(seed)
+    cohorts = [(at, draw.randint(1, 4 ** (at % 5)), draw.choice([1, 1, 2, 9])) for at in range(12)]
+    period = sum(share * members for _, share, members in cohorts)
+    released = defaultdict(list)
+    for cohort, share, members in cohorts:
+        for turn in range(share * members):
+            first, due = window(turn // members, Fraction(share, period))
+            released[first].append((due, cohort, turn))
+    waiting, expected = [], []
+    for slot in range(period):
+        waiting = sorted(waiting + released[slot])
+        expected.append((*waiting.pop(0)[1:], slot))
+
+    found = one_period(table(spark, "cohort long, share long, members long", cohorts), period)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
 @pytest.mark.parametrize("shares", [{}, {"a": -1, "b": 2}, {"a": 10**6}])
