@@ -47,7 +47,7 @@ class Recipe:
         return [*(self.shares[source] for source in self.sources), self.rest]
 
 
-def tempered_recipe(docs: DataFrame, exponent: float = 0.5, max_sources: int = 250) -> DataFrame:
+def tempered_recipe(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that use small sources whole, and damp those with more text than the average.
 
     Gives every ``source`` its ``share``: the number of documents that it contributes. A source with
@@ -57,8 +57,7 @@ def tempered_recipe(docs: DataFrame, exponent: float = 0.5, max_sources: int = 2
     measures = F.count("*").alias("n"), F.sum(F.octet_length(text_or_empty())).alias("volume")
     sizes = stored(docs.groupBy("source").agg(*measures))
     named, n, volume = F.col("source").isNotNull(), F.col("n"), F.col("volume")
-    largest = sizes.where(named).orderBy(F.desc("volume"), "source").limit(max_sources)
-    average = F.lit(largest.agg(F.avg(volume)).first()[0] or 0.0)
+    average = F.lit(sizes.where(named).agg(F.avg(volume)).first()[0] or 0.0)
     damped = F.greatest(F.round(n * (average / volume) ** (1 - exponent)).cast("long"), F.lit(1))
     share = F.when(named & (volume > average), damped).otherwise(n)
     return sizes.select("source", share.alias("share"))

@@ -96,6 +96,13 @@ def test_rare_and_null_sources_of_a_large_corpus_are_kept_whole(spark):
     assert_fair(mix_sources(docs, tempered_recipe(docs)).collect(), damped | rare)
 
 
+def test_each_of_many_sources_has_its_own_weight_and_counts_in_the_average(spark):
+    small = {f"site{at}": 1 + at % 3 for at in range(999)}
+    docs = corpus(spark, small | {"hot": 1002})
+    # The average is 3 documents, and the root of 1002 * 3 is 54.8.
+    assert_fair(mix_sources(docs, tempered_recipe(docs)).collect(), small | {"hot": 55})
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_stretches_join_up_to_one_pass_of_earliest_deadline_first(spark, seed):
     draw = random.Random(seed)
