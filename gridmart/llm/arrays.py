@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +18,9 @@ CHUNK_BYTES = 4_000_000
 _SCRAMBLE = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# Translates UTF-8 bytes: A to Z become lower case, and all ASCII but letters and digits blank.
+PLAIN_BYTES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -47,6 +50,29 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), bounds_of(is_word)[bounds])
 
 
+def split_plain_words(texts: pa.Array) -> Words:
+    """Split texts, none of them null, into the words that ``PLAIN_BYTES`` leaves."""
+    data, bounds = utf8_bytes(texts)
+    buffers = map(pa.py_buffer, (bounds, data.tobytes().translate(PLAIN_BYTES)))
+    return split_words(pa.LargeStringArray.from_buffers(len(texts), *buffers))
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in one array, and the bounds of each text in it."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def by_chunk(
+    texts: pa.Array, work: Callable[[pa.Array], pa.Array], size: int = CHUNK_BYTES
+) -> pa.Array:
+    """One value per text, from ``work`` on about ``size`` bytes of whole texts at a time."""
+    chunks = text_chunks([pa.record_batch({"text": texts})], size)
+    return pa.concat_arrays([work(chunk["text"]) for chunk in chunks])
+
+
 def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Batches:
     """The batches in slices with about ``size`` bytes of ``text``; no row is ever cut."""
     for batch in batches:
@@ -68,6 +94,12 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` consecutive numbers from each ``firsts[i]``, all in one array."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], sizes)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks the first row, and every row that differs from the one before it."""
     starts = np.zeros(len(columns[0]), bool)

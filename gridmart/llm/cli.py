@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import language, licenses, mixing, packing, quality, secrets, sharding, tokens
+from gridmart.llm.decontamination import Winnowing, decontaminate
+from gridmart.llm.infilling import Infilling, Sentinels, fill_in_middle
 from gridmart.llm.minmax_hash import Similarity, drop_near_duplicates
 from gridmart.llm.range_join import near_duplicate_vectors
+from gridmart.llm.rank_index import UNITS, boundary_index
+from gridmart.llm.resampling import fit_importance, resample, weigh
 from gridmart.llm.substrings import remove_repeated_passages
 from gridmart.session import build_session, clear_scratch
 
@@ -67,6 +71,24 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     option = command("group-embeddings", _group_embeddings)
     option("--min-cosine", type=float, default=0.9, help="the least cosine of a link")
 
+    option = command("decontaminate", _decontaminate)
+    option("--benchmark", required=True, help="a table of items with item_id and text")
+    option("--window", type=int, default=Winnowing.window, help="the words in the shortest match")
+    option("--drop", action="store_true", help="drop whole documents instead of cutting passages")
+
+    option = command("resample", _resample)
+    option("--target", required=True, help="a table with the text that the sample should resemble")
+    option("--percent", type=int, default=5, help="how many of the documents to draw")
+    option("--min-words", type=int, default=20, help="shorter documents take no part")
+    option("--seed", type=int, default=42, help="decides the noise on the weights")
+
+    option = command("fill-in-middle", _fill_in_middle)
+    option("--unit", choices=UNITS, default="code_point", help="what a cut never divides")
+    option("--percent", type=int, default=Infilling.percent, help="how many texts to rearrange")
+    option("--spm-percent", type=int, default=Infilling.spm_percent, help="of those, suffix first")
+    option("--sentinels", nargs=3, default=(), metavar=("PREFIX", "SUFFIX", "MIDDLE"))
+    option("--seed", type=int, default=Infilling.seed, help="decides the cuts; vary it by epoch")
+
     option = command("mix", _mix)
     option("--share", type=_share, action="append", metavar="SOURCE=N", help="once per source")
     option("--rest", type=int, default=0, help="the share of all sources without a --share")
@@ -133,6 +155,28 @@ def _group_embeddings(vectors: DataFrame, options: Namespace) -> None:
     near_duplicate_vectors(vectors, options.min_cosine).write.parquet(options.to)
 
 
+def _decontaminate(docs: DataFrame, options: Namespace) -> None:
+    """Cut the passages that a benchmark has too, and list the items that they came from."""
+    benchmark = docs.sparkSession.read.parquet(options.benchmark)
+    cleaned = decontaminate(docs, benchmark, Winnowing(options.window))
+    (cleaned.where("n_hit = 0") if options.drop else cleaned).write.parquet(options.to)
+
+
+def _resample(docs: DataFrame, options: Namespace) -> None:
+    """Draw a share of the documents, favouring those that resemble a target."""
+    model = fit_importance(docs, docs.sparkSession.read.parquet(options.target))
+    drawn = resample(weigh(docs, model), options.percent, options.min_words, options.seed)
+    drawn.where("rank IS NOT NULL").write.parquet(options.to)
+
+
+def _fill_in_middle(docs: DataFrame, options: Namespace) -> None:
+    """Move a random middle part of most texts to their end, behind sentinels."""
+    sentinels = Sentinels(*options.sentinels)
+    infilling = Infilling(options.seed, options.percent, options.spm_percent, sentinels)
+    examples = fill_in_middle(docs, infilling, boundary_index(F.col("text"), options.unit))
+    examples.withColumn("text", F.col("output")).drop("output").write.parquet(options.to)
+
+
 def _mix(docs: DataFrame, options: Namespace) -> None:
     """Interleave the sources until one runs out. Without shares, the largest ones are damped."""
     if options.share:

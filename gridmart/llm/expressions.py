@@ -27,6 +27,15 @@ def content_address(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def draws(seed: int, count: int) -> list[Column]:
+    """Up to eight random 32-bit numbers that depend on the seed and the ``doc_id`` alone.
+
+    They are the leading words of the SHA-256 of ``<seed>:<doc_id>``. A null id reads as empty.
+    """
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    return [F.conv(F.substring(digest, 8 * n + 1, 8), 16, 10).cast("long") for n in range(count)]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating the value once even if the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -60,7 +60,7 @@ def stored_with_ids(rows: DataFrame, name: str) -> DataFrame:
 def attach(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, to rows that may share a hot key.
+    """Join ``lookup`` to rows that may share a hot key; its columns replace their namesakes.
 
     The rows of a key are salted by their ``spread_by`` column. A lookup row is copied only to the
     salts that occur with its key, so rare keys cost nothing extra.

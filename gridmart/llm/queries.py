@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import language, licenses, mixing, packing, quality, secrets, sharding
+from gridmart.llm.decontamination import benchmark_overlaps
 from gridmart.llm.expressions import text_or_empty
+from gridmart.llm.infilling import fill_in_middle, restored
 from gridmart.llm.minmax_hash import near_duplicate_groups
 from gridmart.llm.range_join import near_duplicate_vectors
+from gridmart.llm.resampling import fit_importance, resample, weigh
 from gridmart.llm.substrings import remove_repeated_passages
 from gridmart.llm.tokens import Encoder, token_pieces
 from gridmart.session import scratch_path
@@ -144,3 +147,38 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         sharding.shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words in 10-word windows of benchmark items, and the items it quotes."""
+    found = benchmark_overlaps(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, and what is rebuilt from that."""
+    return fill_in_middle(read_table(spark, folder)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5 % drawn."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    model = fit_importance(docs, read_table(spark, folder, "benchmark"))
+    drawn = resample(weigh(docs, model).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
@@ -78,3 +81,71 @@ def jump_hash(key: int, shards: int) -> int:
         key = (key * 2862933555777941757 + 1) % 2**64
         following = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
     return shard
+
+
+def plain_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def draws(seed: int, doc_id: int | None) -> list[int]:
+    digest = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    return [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+
+
+def benchmark_hits(
+    texts: Iterable[str | None], items: Iterable[tuple], width: int = 10
+) -> list[tuple[int, set[int], list]]:
+    """For each text: its number of words, the positions of those hit, and the items' ids."""
+    holders = defaultdict(set)
+    for item_id, text in items:
+        if own := plain_words(text):
+            for window in windows(own, min(width, len(own))):
+                holders[window].add(item_id)
+    sizes, found = set(map(len, holders)), []
+    for own in map(plain_words, texts):
+        shared = [(at, w) for n in sizes for at, w in enumerate(windows(own, n)) if w in holders]
+        ids = {item_id for _, window in shared for item_id in holders[window]} - {None}
+        found.append((len(own), {at + k for at, w in shared for k in range(len(w))}, sorted(ids)))
+    return found
+
+
+def infilled(doc_id: int | None, units: Sequence[str], seed: int = 1) -> tuple:
+    """The number of units, the form, the lengths of prefix and middle, and the output."""
+    text, n = "".join(units), len(units)
+    first, second, whether, how = draws(seed, doc_id)
+    if not text or re.search("<[PSM]>", text) or whether % 100 >= 90:
+        return n, "plain", None, None, text
+    low, high = sorted([first % (n + 1), second % (n + 1)])
+    prefix, middle, suffix = map("".join, (units[:low], units[low:high], units[high:]))
+    if how % 100 < 20:
+        return n, "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return n, "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def feature_hashes(text: str | None, longest: int = 3) -> list[int]:
+    own = plain_words(text)
+    runs = (run for length in range(1, longest + 1) for run in windows(own, length))
+    return [zlib.crc32(" ".join(run).encode()) for run in runs]
+
+
+def importance_sample(docs: list[tuple], target: Iterable[str], percent: int = 5) -> list[tuple]:
+    """For each id and text: the id, its number of features, weight, score and rank."""
+    buckets = [[crc % 10_000 for crc in feature_hashes(text)] for _, text in docs]
+    raw = Counter(bucket for own in buckets for bucket in own)
+    wanted = Counter(crc % 10_000 for text in target for crc in feature_hashes(text))
+    all_raw, all_wanted = raw.total() + 10_000, wanted.total() + 10_000
+    gains = {
+        bucket: math.floor(1000 * math.log((wanted[bucket] + 1) * all_raw / ((n + 1) * all_wanted)))
+        for bucket, n in raw.items()
+    }
+    rows = []
+    for (doc_id, _), own in zip(docs, buckets):
+        weight = sum(gains[bucket] for bucket in own)
+        noise = math.floor(-1000 * math.log(-math.log((draws(42, doc_id)[0] + 0.5) / 2**32)))
+        rows.append([doc_id, len(own), weight, weight + noise, None])
+    eligible = [row for row, (_, text) in zip(rows, docs) if len(plain_words(text)) >= 20]
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], start=1):
+        row[4] = rank
+    return list(map(tuple, rows))

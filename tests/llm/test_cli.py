@@ -108,3 +108,25 @@ def test_an_existing_target_is_left_as_it_is(spark, tmp_path):
 def test_malformed_shares_are_refused(share):
     with pytest.raises(SystemExit):
         cli.parse(["mix", "documents", "--to", "mixed", "--share", share])
+
+
+def test_benchmark_passages_are_cut_or_their_documents_dropped(spark, job, tmp_path):
+    items = table(spark, "item_id long, text string", [(7, "one two three four")])
+    items.write.parquet(f"{tmp_path}/items")
+    docs = documents(spark, ["Zero, one, two, three.", "one two"])
+    options = "--benchmark", tmp_path / "items", "--window", 3
+    assert rows_of(job("decontaminate", docs, *options), "text") == [("Zero.",), ("one two",)]
+    assert rows_of(job("decontaminate", docs, *options, "--drop")) == [(1, "one two", 0, [])]
+
+
+def test_documents_like_the_target_are_drawn_with_their_text(spark, job, tmp_path):
+    documents(spark, [prose(200, 3)]).write.parquet(f"{tmp_path}/target")
+    docs = documents(spark, [prose(200, seed) for seed in range(10)])
+    drawn = job("resample", docs, "--target", tmp_path / "target", "--percent", 10)
+    assert rows_of(drawn, "text", "rank") == [(prose(200, 3), 1)]
+
+
+def test_whole_lines_are_moved_behind_the_given_sentinels(spark, job):
+    options = "--unit", "line", "--percent", 100, "--spm-percent", 0, "--sentinels", *"^$|"
+    examples = job("fill-in-middle", documents(spark, ["one line"] * 30), *options)
+    assert {row.text for row in examples.collect()} == {"^one line$|", "^$one line|", "^$|one line"}
