@@ -38,6 +38,21 @@ def changed_rows(
     )
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that two tables with the same columns don't hold equally often."""
+    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(one.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where("_balance <> 0").drop("_balance")
+
+
+def group_digests(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, a ``digest`` of its rows in any order. Any change to them changes it."""
+    # The hash skips nulls, and so has to be told where they are.
+    row = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    digest = F.xxhash64(F.count("*"), F.bit_xor(row), F.try_sum(F.shiftright(row, 32)))
+    return rows.groupBy(key).agg(digest.alias("digest"))
+
+
 def unseen_rows(incoming: DataFrame, stored: DataFrame | None, grain: Sequence[str]) -> DataFrame:
     """The incoming rows whose grain is not stored yet; appending them makes a load repeatable.
 

@@ -1,9 +1,9 @@
-"""Incremental refresh of the racing cube: only the seasons that changed are written again.
+"""Incremental refresh of the racing cube, at the cost of what changed.
 
-A late driver or result can admit facts of any age, so arrival times don't tell what changed. Each
-season of each measure group has a checksum instead. The table ``cube_seasons`` names the batch that
-holds each season now. It is replaced last, so a refresh that fails changes no answer. Keys are the
-source's ids, which keeps the seasons of different runs compatible.
+Cells are built only for the races that ``SourceChanges`` finds affected, and compared with the
+stored cells of those races. Only the seasons in which they differ are written again. The table
+``cube_seasons`` names the batch that holds each season now. It is replaced last, so a refresh that
+fails changes no answer. Keys are the source's ids, which keeps the cells of all runs compatible.
 """
 
 from __future__ import annotations
@@ -16,44 +16,52 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridmart.olap.cube import Cube
+from gridmart.olap.deltas import SourceChanges
 from gridmart.olap.model import MeasureGroup
-from gridmart.olap.racing import MODEL, live_star, racing_cube
-from gridmart.session import in_parallel
+from gridmart.olap.racing import LAPS, MODEL, live_star, racing_cube
+from gridmart.operators.changes import differing_rows
+from gridmart.session import in_parallel, materialize
 from gridmart.sources.store import BATCH_NO, TableStore
 from gridmart.tables import LazyTables, Tables, small_table
+from gridmart.warehouse.dimensions import RACE
+from gridmart.warehouse.facts import distinct_laps
 
 SEASONS_TABLE = "cube_seasons"
 
-_SEASONS_SCHEMA = "group_name string, season int, checksum string, changed_in int, stored_in int"
+_SEASONS_SCHEMA = "group_name string, season int, changed_in int, stored_in int"
 
 
 def refresh_cube(source: Tables, target: TableStore) -> Cube:
     """Bring the aggregates in ``target``, which may be empty, up to date with the source.
 
     Refreshes that write a season are numbered from 1, and a season's ``changed_in`` is the last of
-    them that wrote it. A season that has lost all its facts is no longer listed.
+    them that wrote it. A season that has lost all its facts is no longer listed. The source's laps
+    may have copies, which are then dropped from the affected races alone.
     """
-    star = live_star(source)
-    known = _seasons(target)
+    known, stored = _seasons(target), refreshed_cube(target).tables
+    changes = SourceChanges(source, stored)
     run_no = max((row.changed_in for row in known), default=0) + 1
 
     def refresh(group: MeasureGroup) -> list[tuple]:
-        cells = racing_cube(star).aggregates(group)
-        cell_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")
-        checksums = dict(cells.groupBy("season").agg(F.sum(cell_hash).cast("string")).collect())
-        own = (row for row in known if row.group_name == group.name)
-        unchanged = {row.season: row for row in own if checksums.get(row.season) == row.checksum}
-        changed = [season for season in checksums if season not in unchanged]
-        if changed or _versions_of(group) not in target:
-            rows = cells.where(_among_seasons(changed)).hint("rebalance", "season")
-            target.append(_versions_of(group), rows, partition_by=["season"])
-        batch_no = target.last_batch_no(_versions_of(group))
-        written = [(group.name, season, checksums[season], run_no, batch_no) for season in changed]
-        return [*unchanged.values(), *written]
+        listed = [row for row in known if row.group_name == group.name]
+        if not changes.affect(group):
+            return listed
+        changed, cells = [], _cells(group, changes.affected_source(group))
+        if listed:
+            changed, cells = _merged(group, stored, changes.affected_races(group), cells)
+            if not changed:
+                return listed
+        table = _versions_of(group)
+        target.append(table, cells.hint("rebalance", "season"), partition_by=["season"])
+        batch_no = target.last_batch_no(table)
+        written = _seasons_in(target.with_batch_numbers(table).where(F.col(BATCH_NO) == batch_no))
+        unchanged = [row for row in listed if row.season not in changed]
+        return [*unchanged, *((group.name, season, run_no, batch_no) for season in written)]
 
     seasons = [row for rows in in_parallel(target.spark, refresh, MODEL.groups) for row in rows]
     listing = {SEASONS_TABLE: small_table(target.spark, seasons, _SEASONS_SCHEMA).coalesce(1)}
-    target.replace_all(ChainMap(listing, star), [*listing, *(d.table for d in MODEL.attributes)])
+    state, dimensions = ChainMap(listing, changes.records()), [d.table for d in MODEL.attributes]
+    target.replace_all(ChainMap(state, live_star(source)), [*state, *dimensions])
     return refreshed_cube(target)
 
 
@@ -75,6 +83,29 @@ def refreshed_cube(store: TableStore) -> Cube:
     return racing_cube(ChainMap(LazyTables(aggregates), store))
 
 
+def _cells(group: MeasureGroup, source: Tables) -> DataFrame:
+    if group is LAPS:
+        source = ChainMap({"lap_times": distinct_laps(source["lap_times"])}, source)
+    return racing_cube(live_star(source)).aggregates(group)
+
+
+def _merged(
+    group: MeasureGroup, stored: Tables, races: DataFrame, fresh: DataFrame
+) -> tuple[list[int | None], DataFrame]:
+    """The seasons that the ``fresh`` cells of some races change, and all cells of those seasons."""
+    keys, fresh = races.toDF(RACE.key), materialize(fresh)
+    seasons = _seasons_in(stored[RACE.table].join(keys, RACE.key, "left_semi"))
+    cells = stored[group.aggregate_table]
+    outdated = cells.where(_among_seasons(seasons)).join(keys, RACE.key, "left_semi")
+    changed = _seasons_in(differing_rows(fresh, outdated))
+    merged = fresh.unionByName(cells.join(keys, RACE.key, "left_anti"))
+    return changed, merged.where(_among_seasons(changed))
+
+
+def _seasons_in(rows: DataFrame) -> list[int | None]:
+    return [row.season for row in rows.select("season").distinct().collect()]
+
+
 def _versions_of(group: MeasureGroup) -> str:
     return f"{group.aggregate_table}_versions"
 

@@ -144,15 +144,20 @@ def qualifying(times: DataFrame, keys: FactKeys) -> DataFrame:
     return keyed.selectExpr("qualify_id", "race_id", *_TEAM_EVENT_KEYS, *measures)
 
 
+def distinct_laps(laps: DataFrame) -> DataFrame:
+    """Each lap once, in blocks. Laps that come in blocks are taken to be without copies already."""
+    if BLOCK in laps.columns:
+        return laps
+    return without_copies(laps.select(*ENTRY, "lap", "lap_position", "time_ms"), ENTRY, "lap")
+
+
 def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -> DataFrame:
     """Each lap once, under its dimension keys; with a team key if ``teams`` has each entry's team.
 
     This is by far the largest table. All lookups are made once per block of laps, so the laps
-    take part in a single join, and on a key that no busy driver or race can crowd. Laps that come
-    in blocks are taken to be without copies already.
+    take part in a single join, and on a key that no busy driver or race can crowd.
     """
-    if BLOCK not in laps.columns:
-        laps = without_copies(laps.select(*ENTRY, "lap", "lap_position", "time_ms"), ENTRY, "lap")
+    laps = distinct_laps(laps)
     blocks = laps.select(*ENTRY, BLOCK).distinct()
     if teams is None:
         key_columns = _EVENT_KEYS

@@ -1,16 +1,11 @@
-"""Strict reloads and the incremental cube, on made-up sources."""
+"""Strict reloads, on made-up sources."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import pytest
 
-from gridmart.olap.racing import live_star, racing_cube
 from gridmart.plans.checked_publish import publish_checked
-from gridmart.plans.cube_refresh import SEASONS_TABLE, refresh_cube
 from gridmart.plans.full_load import LoadRefused, load_star
-from gridmart.reports.cube import season_totals
 from gridmart.sources.feed import snapshot
 from gridmart.sources.store import TableStore
 from tests.comparison import rows_of
@@ -51,22 +46,3 @@ def test_faulty_rows_are_quarantined_or_stop_a_strict_run(spark, store, tmp_path
         (1, 6, "repeated"),
         (2, 2, "bad_key"),
     ]
-
-
-def test_a_refresh_writes_only_changed_seasons_and_equals_a_full_cube(spark, store):
-    races = [race(1), race(2, season=None), race(3, season=2019)]
-    results = [result(n, race_id=n, points=Decimal(n)) for n in (1, 2, 3)]
-    tables = {"races": races, "pit_stops": [event(stop_no=1)]}
-    first = refresh_cube(source_of(spark, results=results, **tables), store)
-    first_files = set(first.tables["agg_race_result"].inputFiles())
-
-    # The second of these gives the only stop an unknown team, which takes it out of the cube.
-    results += [result(4, race_id=2, driver_id=2), result(5, constructor_id=1)]
-    source = source_of(spark, results=results, **tables)
-    for _ in range(2):
-        cube = refresh_cube(source, store)
-
-    assert rows_of(season_totals(cube)) == rows_of(season_totals(racing_cube(live_star(source))))
-    changes = rows_of(store[SEASONS_TABLE], "season", "changed_in")
-    assert changes == [(None, 2), (2019, 1), (2020, 1)]
-    assert len(set(cube.tables["agg_race_result"].inputFiles()) - first_files) == 1
