@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.keys import UNKNOWN_KEY
+from gridmart.operators.skew import SALTED_ID, salted
 
 
 class OnMiss(Enum):
@@ -75,16 +76,22 @@ def look_up_key(
     on_miss: OnMiss,
     attributes: Sequence[str] = (),
     valid_on: str | None = None,
+    hot: Sequence[int | None] = (),
 ) -> DataFrame:
     """Add the surrogate ``keys`` and the ``attributes`` of the member that each row refers to.
 
-    For a versioned dimension, ``valid_on`` names the date column that selects the version.
+    For a versioned dimension, ``valid_on`` names the date column that selects the version. The rows
+    of the ``hot`` ids are spread over many tasks.
     """
-    columns = [*keys, *attributes]
+    columns, on = [*keys, *attributes], id_column
+    if hot:
+        (rows, members), on = salted(rows, members, id_column, hot), SALTED_ID
     if valid_on:
-        found = point_in_time_join(rows, members, id_column, valid_on, columns, on_miss.join_type)
+        found = point_in_time_join(rows, members, on, valid_on, columns, on_miss.join_type)
     else:
-        found = rows.join(members.selectExpr(id_column, *columns), id_column, on_miss.join_type)
+        found = rows.join(members.selectExpr(on, *columns), on, on_miss.join_type)
+    if hot:
+        found = found.drop(SALTED_ID)
     if on_miss is OnMiss.UNKNOWN_MEMBER:
         return found.fillna(UNKNOWN_KEY, subset=list(keys))
     return found

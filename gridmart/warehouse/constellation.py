@@ -60,32 +60,38 @@ def _constellation(
     source: Tables, wanted: tuple[Dimension, ...], numbered: bool, deferred: Dimension | None = None
 ) -> Tables:
     dimensions = keyed_dimensions(members(source, keyword_group), numbered, wanted)
-    keys = constellation_keys(dimensions, deferred)
+    lookups = constellation_keys(dimensions, deferred)
+
+    def keys(*tables: str) -> FactKeys:
+        return lookups.spreading(*(source[table] for table in tables)) if numbered else lookups
 
     def results() -> DataFrame:
-        rows = facts.results_of_all_sessions(source)
+        rows, own_keys = facts.results_of_all_sessions(source), keys("results", "sprint_results")
         if not numbered:
-            return facts.session_results(rows, keys, *facts.ENTRY)
+            return facts.session_results(rows, own_keys, *facts.ENTRY)
         rows = number_rows(rows, [SESSION_TYPE.key, "result_id"], "result_key")
-        return facts.session_results(rows, keys, "result_key", *facts.ENTRY)
+        return facts.session_results(rows, own_keys, "result_key", *facts.ENTRY)
 
     def teams() -> DataFrame:
         return facts.first_team_per_entry(source["results"])
 
+    def standings(table: str, member: Dimension) -> DataFrame:
+        return facts.standings(source[table], keys(table), member, mark_final=True)
+
     others = {
         "dim_date": lambda: days_of_race_years(source["races"]),
         "dim_session_type": lambda: session_types(source["races"].sparkSession),
         "fact_result": results,
         "fact_qualifying": lambda: facts.qualifying(
-            facts.with_pole_gaps(facts.qualifying_times(source["qualifying"])), keys
+            facts.with_pole_gaps(facts.qualifying_times(source["qualifying"])), keys("qualifying")
         ),
-        "fact_lap_time": lambda: facts.lap_times(source["lap_times"], keys, teams()),
-        "fact_pit_stop": lambda: facts.pit_stops(source["pit_stops"], keys, teams()),
-        "fact_driver_standing": lambda: facts.standings(
-            source["driver_standings"], keys, DRIVER, mark_final=True
+        "fact_lap_time": lambda: facts.lap_times(
+            source["lap_times"], keys("lap_times", "results"), teams()
         ),
-        "fact_constructor_standing": lambda: facts.standings(
-            source["constructor_standings"], keys, CONSTRUCTOR, mark_final=True
+        "fact_pit_stop": lambda: facts.pit_stops(
+            source["pit_stops"], keys("pit_stops", "results"), teams()
         ),
+        "fact_driver_standing": lambda: standings("driver_standings", DRIVER),
+        "fact_constructor_standing": lambda: standings("constructor_standings", CONSTRUCTOR),
     }
     return ChainMap(LazyTables(others), dimensions)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from gridmart.functions.dates import date_key
 from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.lookups import OnMiss, look_up_key
+from gridmart.operators.skew import HOT_ROWS, hot_ids
 from gridmart.tables import Tables
-from gridmart.warehouse.dimensions import CIRCUIT, DATE, RACE
+from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DATE, DRIVER, RACE
+
+# The ids of the dimensions that grow with the facts, and may be too large to broadcast.
+_GROWING_IDS = (RACE.id, DRIVER.id, CONSTRUCTOR.id)
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,14 @@ class FactKeys:
     versioned: tuple[Dimension, ...] = ()
     known_races_only: bool = False
     deferred: Dimension | None = None
+    hot: Mapping[str, Sequence[int | None]] = field(default_factory=dict)
+
+    def spreading(self, *tables: DataFrame, hot_rows: int = HOT_ROWS) -> FactKeys:
+        """The same lookups, but spreading out the members that are hot in these source tables.
+
+        Finding them reads the tables' ids, which is worth it for a load but not for a view.
+        """
+        return replace(self, hot=hot_ids(tables, _GROWING_IDS, hot_rows))
 
     def attach(
         self,
@@ -68,7 +80,8 @@ class FactKeys:
             members = self._dated(members)
             on_miss = OnMiss.DROP_ROW if self.known_races_only else on_miss
         valid_on = "race_date" if dimension in self.versioned else None
-        return look_up_key(rows, members, dimension.id, keys, on_miss, attributes, valid_on)
+        hot = self.hot.get(dimension.id, ())
+        return look_up_key(rows, members, dimension.id, keys, on_miss, attributes, valid_on, hot)
 
     def _dated(self, races: DataFrame) -> DataFrame:
         if self.calendar:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import ChainMap
 
+from pyspark.sql import DataFrame
+
 from gridmart.operators.keys import Dimension
 from gridmart.operators.lookups import OnMiss
 from gridmart.tables import LazyTables, Tables
@@ -51,17 +53,26 @@ def star_keys(dimensions: Tables, deferred: Dimension | None = None) -> FactKeys
 
 def _star(source: Tables, numbered: bool, deferred: Dimension | None = None) -> Tables:
     dimensions = keyed_dimensions(members(source, coarse_group, race_context=False), numbered)
-    keys = star_keys(dimensions, deferred)
+    lookups = star_keys(dimensions, deferred)
+
+    def keys(*tables: str) -> FactKeys:
+        return lookups.spreading(*(source[table] for table in tables)) if numbered else lookups
+
+    def teams() -> DataFrame:
+        return facts.lowest_team_per_entry(source["results"])
+
     others = {
         "dim_date": lambda: days_between(source["races"].sparkSession, *STAR_CALENDAR),
-        "fact_race_result": lambda: facts.race_results(source["results"], keys),
+        "fact_race_result": lambda: facts.race_results(source["results"], keys("results")),
         "fact_qualifying": lambda: facts.qualifying(
-            facts.qualifying_times(source["qualifying"]), keys
+            facts.qualifying_times(source["qualifying"]), keys("qualifying")
         ),
-        "fact_lap_time": lambda: facts.lap_times(source["lap_times"], keys),
+        "fact_lap_time": lambda: facts.lap_times(source["lap_times"], keys("lap_times")),
         "fact_pit_stop": lambda: facts.pit_stops(
-            source["pit_stops"], keys, facts.lowest_team_per_entry(source["results"])
+            source["pit_stops"], keys("pit_stops", "results"), teams()
+        ),
+        "fact_driver_standing": lambda: facts.standings(
+            source["driver_standings"], keys("driver_standings"), DRIVER
         ),
-        "fact_driver_standing": lambda: facts.standings(source["driver_standings"], keys, DRIVER),
     }
     return ChainMap(LazyTables(others), dimensions)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from gridmart.analytics import queries as analytics
 from gridmart.operators.changes import unseen_rows
 from gridmart.operators.groups import attach_aggregates, latest_rows
+from gridmart.operators.lookups import OnMiss
+from gridmart.operators.versions import as_first_versions
 from gridmart.quality.queries import check_unique
 from gridmart.reports import cube_queries
 from gridmart.reports import queries as reports
@@ -18,6 +21,9 @@ from gridmart.session import overriding
 from gridmart.sources.feed import read_source
 from gridmart.warehouse import queries as warehouse
 from gridmart.warehouse.constellation import constellation_view
+from gridmart.warehouse.dimensions import CONSTRUCTOR
+from gridmart.warehouse.fact_keys import FactKeys
+from tests.comparison import rows_of
 from tests.made_up import AS_IF_LARGE
 from tests.plans import optimized_plan, physical_plan, written_plans
 
@@ -103,6 +109,33 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
         assert all("skew=true" in plan_of(joined, run=True) for joined in joins)
 
 
+@pytest.mark.parametrize("on_miss", [OnMiss.DROP_ROW, OnMiss.UNKNOWN_MEMBER])
+def test_a_hot_team_and_null_ids_are_spread_without_adaptive_execution(spark, on_miss):
+    team = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS constructor_id"
+    rows = spark.range(30_000).selectExpr("id AS result_id", "id div 10 AS race_id", team)
+    race = ("id AS race_id", "id AS race_key", "1 AS season", "1 AS circuit_id")
+    teams = spark.range(401).selectExpr("nullif(id, 400) AS constructor_id", "id constructor_key")
+    dimensions = {
+        "dim_race": spark.range(3000).selectExpr(*race, "DATE '2020-05-03' AS race_date"),
+        "dim_constructor": as_first_versions(teams),
+    }
+    versioned = (CONSTRUCTOR,) if on_miss is OnMiss.UNKNOWN_MEMBER else ()
+    plain = FactKeys(dimensions, on_miss, versioned=versioned)
+
+    def looked_up(keys):
+        found = keys.attach(rows, CONSTRUCTOR)
+        placed = rows_of(found.select("result_id", "constructor_key", F.spark_partition_id()))
+        largest_task = max(Counter(row[2] for row in placed).values())
+        return [row[:2] for row in placed], largest_task / len(placed)
+
+    foreign = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
+    with overriding(spark, foreign):
+        spreading = plain.spreading(rows, hot_rows=2000)
+        (expected, crowded), (found, spread) = looked_up(plain), looked_up(spreading)
+    assert {name: set(ids) for name, ids in spreading.hot.items()} == {"constructor_id": {7, None}}
+    assert found == expected and spread < 0.16 and crowded > 0.33
+
+
 @pytest.mark.parametrize(
     "query, member",
     [
