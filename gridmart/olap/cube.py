@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.olap.model import CubeModel, Hierarchy, MeasureGroup
+from gridmart.olap.model import CubeModel, Hierarchy, MeasureGroup, Summary
 from gridmart.operators.aggregation import (
     Measure,
     aggregate,
@@ -24,18 +24,26 @@ from gridmart.tables import Tables
 
 ALL_LEVEL = "all"
 
+# What a request is served from if no summary can serve it.
+FACT = "fact"
+AGGREGATE = "aggregate"
+
 
 @dataclass(frozen=True, eq=False)
 class Cube:
     """A model bound to tables, and narrowed by any number of slices.
 
-    A measure group reads its aggregate table if ``tables`` has one, and its fact otherwise. In a
-    cell with fact rows, sums count null as 0. In a cell without any, every measure is null.
+    A measure group reads the first of the ``summaries`` that can serve a request, and the
+    dimensions beside it in ``summary_tables``. Failing that, it reads its aggregate table if
+    ``tables`` has one, and its fact otherwise. In a cell with fact rows, sums count null as 0. In a
+    cell without any, every measure is null.
     """
 
     model: CubeModel
     tables: Tables
     slices: tuple[tuple[str, Column], ...] = ()
+    summaries: tuple[Summary, ...] = ()
+    summary_tables: Tables = field(default_factory=dict)
 
     def slice(self, **members: object) -> Cube:
         """Fix one attribute (a slice) or several (a dice) to a member each."""
@@ -67,6 +75,17 @@ class Cube:
         stored = self.model.stored_measures(measures)
         return self._presented(self._drill_across(by, stored), by, measures)
 
+    def served_from(self, by: Sequence[str], measures: Sequence[str]) -> dict[str, str]:
+        """What each measure group reads for these ``totals``: a summary's name, or its kind."""
+        stored = self.model.stored_measures(measures)
+
+        def origin(group: MeasureGroup) -> str:
+            if summary := self._summary_for(group, by, stored.keys() & group.measures.keys()):
+                return summary.name
+            return AGGREGATE if group.aggregate_table in self.tables else FACT
+
+        return {group.name: origin(group) for group in self._groups_of(stored)}
+
     def rollup(self, hierarchies: Mapping[str, Hierarchy], measures: Sequence[str]) -> DataFrame:
         """The measures at every combination of the levels of the hierarchies, totals included.
 
@@ -142,16 +161,35 @@ class Cube:
                 cells = cells.withColumns({name: totals.select(name).scalar() for name in wanted})
         return cells
 
+    def _summary_for(
+        self, group: MeasureGroup, by: Sequence[str], measures: Collection[str]
+    ) -> Summary | None:
+        needed = self._related(group, [*by, *(attribute for attribute, _ in self.slices)])
+        return next((s for s in self.summaries if self.model.serves(s, needed, measures)), None)
+
     def _group_totals(
         self, group: MeasureGroup, by: Sequence[str], measures: Mapping[str, Measure]
     ) -> DataFrame:
-        aggregated = group.aggregate_table in self.tables
-        rows = self.tables[group.aggregate_table if aggregated else group.fact_table]
-
-        on_fact = self.model.fact_attributes
-        rows = self._sliced(rows, on_fact)
-        in_use = {*by, *(attribute for attribute, _ in self.slices)}.difference(on_fact)
-        groupings: list[str | DataFrame] = [name for name in by if name in on_fact]
+        if summary := self._summary_for(group, by, measures):
+            beside = replace(self, tables=self.summary_tables)
+            return beside._totals_of(group, summary.table, summary.by, by, combining(measures))
+        grain = self.model.grain(group)
+        if group.aggregate_table in self.tables:
+            return self._totals_of(group, group.aggregate_table, grain, by, combining(measures))
+        return self._totals_of(group, group.fact_table, grain, by, measures)
+
+    def _totals_of(
+        self,
+        group: MeasureGroup,
+        table: str,
+        grain: Sequence[str],
+        by: Sequence[str],
+        measures: Mapping[str, Measure],
+    ) -> DataFrame:
+        """Aggregate a table. Attributes that are not in its ``grain`` come from the dimensions."""
+        rows = self._sliced(self.tables[table], grain)
+        in_use = {*by, *(attribute for attribute, _ in self.slices)}.difference(grain)
+        groupings: list[str | DataFrame] = [name for name in by if name in grain]
         for dimension in group.dimensions:
             used = in_use.intersection(self.model.attributes[dimension])
             if not used:
@@ -164,9 +202,8 @@ class Cube:
             else:
                 groupings.append(members)
 
-        totals = total_by(rows, groupings, combining(measures) if aggregated else measures)
-        sums = [name for name, measure in measures.items() if measure.function == "sum"]
-        return totals.fillna(0, subset=sums)
+        sums = [name for name in measures if group.measures[name].function == "sum"]
+        return total_by(rows, groupings, measures).fillna(0, subset=sums)
 
     def _presented(self, cells: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
         def value(name: str) -> Column:

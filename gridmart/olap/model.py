@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,6 +60,23 @@ class MeasureGroup:
         return f"agg_{self.name}"
 
 
+@dataclass(frozen=True)
+class Summary:
+    """Some ``measures`` of the measure ``group`` of that name, totalled ``by`` some attributes.
+
+    A dimension's key among those stands for all attributes of that dimension.
+    """
+
+    group: str
+    name: str
+    by: tuple[str, ...]
+    measures: tuple[str, ...]
+
+    @property
+    def table(self) -> str:
+        return f"summary_{self.group}_{self.name}"
+
+
 @dataclass(frozen=True)
 class CubeModel:
     """What a cube can be asked for. Attribute and measure names are unique within it.
@@ -79,7 +96,7 @@ class CubeModel:
 
     def dimension_of(self, attribute: str) -> Dimension:
         for dimension, columns in self.attributes.items():
-            if attribute in columns:
+            if attribute in columns or attribute == dimension.key:
                 return dimension
         raise ValueError(f"the cube has no attribute {attribute}")
 
@@ -99,3 +116,19 @@ class CubeModel:
     def grain(self, group: MeasureGroup) -> list[str]:
         """The columns by which a group's aggregate table is stored."""
         return [*self.fact_attributes, *(dimension.key for dimension in group.dimensions)]
+
+    def as_stored(self, summary: Summary) -> Summary:
+        """The summary with the stored measures for its ratios, if its group has all it names."""
+        measures = tuple(self.stored_measures(summary.measures))
+        group = next((group for group in self.groups if group.name == summary.group), None)
+        if not group or not measures or not group.measures.keys() >= set(measures):
+            raise ValueError(f"{summary.table} needs measures, and only those of its own group")
+        if unrelated := [a for a in summary.by if self.dimension_of(a) not in group.dimensions]:
+            raise ValueError(f"{group.fact_table} can't be summarized by {unrelated}")
+        return replace(summary, by=tuple(summary.by), measures=measures)
+
+    def serves(self, summary: Summary, attributes: Iterable[str], stored: Iterable[str]) -> bool:
+        """Whether a summary has these stored measures, and can tell these attributes apart."""
+        return set(stored) <= set(summary.measures) and all(
+            name in summary.by or self.dimension_of(name).key in summary.by for name in attributes
+        )

@@ -37,7 +37,7 @@ def aggregate_columns(measures: Mapping[str, Measure]) -> list[Column]:
 
 def aggregate(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """One row of measures per value of ``by``."""
-    return rows.groupBy(*by).agg(*aggregate_columns(measures))
+    return rows.groupBy(*dict.fromkeys(by)).agg(*aggregate_columns(measures))
 
 
 def total_by(

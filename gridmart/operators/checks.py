@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridmart.operators.cleanse import union_all, union_tagged
@@ -154,6 +154,22 @@ def table_counts(tables: Tables, /, **conditions: Mapping[str, str]) -> DataFram
     return stacked.groupBy("table_name").sum(*counted).toDF("table_name", *counted)
 
 
+class Tally:
+    """Row counts that are taken while the rows are written, and so cost no scan of their own."""
+
+    def __init__(self) -> None:
+        self._observations: dict[str, Observation] = {}
+
+    def counting(self, name: str, rows: DataFrame, condition: str = "true") -> DataFrame:
+        """The same rows. Write them as they are: in the last stage, a retried task counts once."""
+        observation = self._observations[name] = Observation()
+        return rows.observe(observation, F.expr(f"count_if({condition}) AS rows"))
+
+    def totals(self) -> dict[str, int]:
+        """The rows that met their condition, by name. Waits until all have been written."""
+        return {name: observation.get["rows"] for name, observation in self._observations.items()}
+
+
 def verdict(expected: str, loaded: str) -> Column:
     """OK where the two counts agree, else MISMATCH."""
     return F.when(F.col(expected) == F.col(loaded), OK).otherwise(MISMATCH)
