@@ -7,6 +7,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Where the files that a job replaces are kept. Readers skip names that begin with an underscore.
+EARLIER = "_earlier"
+
 
 class FileSystem:
     """Access to paths below ``root`` through Hadoop, with the session's own credentials.
@@ -20,6 +23,10 @@ class FileSystem:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(configuration)
 
+    def qualified_root(self) -> str:
+        """The root with its scheme, and absolute, so that it means the same in any session."""
+        return self._system.makeQualified(self._path(self._root)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a relative pattern."""
         literal_root = re.sub(r"([*?\[\]{}])", r"\\\1", self._root)

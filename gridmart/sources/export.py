@@ -6,13 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from gridmart.files import FileSystem
+from gridmart.files import EARLIER, FileSystem
 from gridmart.session import in_parallel
 from gridmart.tables import Tables
 
-# Readers skip names that begin with an underscore.
-EARLIER_EXPORTS = "_earlier"
-
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -41,7 +38,7 @@ def export_csv(spark: SparkSession, tables: Tables, folder: str) -> Tables:
 
     in_parallel(spark, write, tables)
     for name in filter(files.exists, tables):
-        files.move(name, f"{EARLIER_EXPORTS}/{run}/{name}")
+        files.move(name, f"{EARLIER}/{run}/{name}")
     for name in tables:
         files.move(f"{incoming}/{name}", name)
     files.remove_folder(incoming)

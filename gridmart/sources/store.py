@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridmart.files import FileSystem
 from gridmart.session import concurrently, in_parallel, scratch_path
+from gridmart.sources.buckets import Buckets
 from gridmart.tables import Tables
 
 BATCH_NO = "batch_no"
@@ -33,7 +34,8 @@ _MARKER_FILE = "_PUBLISHED"
 _ANY_LOAD = "load=*"
 _ANY_BATCH = f"{BATCH_NO}=*"
 
-Partitioning = Mapping[str, Sequence[str]]
+FileLayout = Sequence[str] | Buckets
+Partitioning = Mapping[str, FileLayout]
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -101,12 +103,12 @@ class TableStore(Mapping[str, DataFrame]):
         yield _Draft(self, [load])
         self._publish(load)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: FileLayout = ()) -> None:
         """Make ``rows`` the whole table. They may be derived from its present contents."""
         with self.reload() as draft:
             draft.create(table, rows, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: FileLayout = ()) -> None:
         """Add ``rows`` to the table, creating it if need be. No stored file is rewritten."""
         self._publish(self._write_addition(table, rows, partition_by))
 
@@ -180,7 +182,7 @@ class TableStore(Mapping[str, DataFrame]):
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def _write_addition(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write_addition(self, table: str, rows: DataFrame, partition_by: FileLayout) -> str:
         """Write rows for the table, and return the folder whose marker will add them to it."""
         batches = self.batches(table)
         if not batches:
@@ -193,8 +195,11 @@ class TableStore(Mapping[str, DataFrame]):
             raise ValueError(f"cannot append {given} to {table}, which is {stored}")
         return self._write(rows, self._next_folder(f"{folder}/{BATCH_NO}"), partition_by)
 
-    def _write(self, rows: DataFrame, batch: str, partition_by: Sequence[str]) -> str:
-        rows.write.parquet(f"{self.root}/{batch}", partitionBy=list(partition_by) or None)
+    def _write(self, rows: DataFrame, batch: str, partition_by: FileLayout) -> str:
+        if isinstance(partition_by, Buckets):
+            partition_by.write(rows, f"{self.root}/{batch}")
+        else:
+            rows.write.parquet(f"{self.root}/{batch}", partitionBy=list(partition_by) or None)
         return batch
 
     def _publish(self, folder: str) -> None:
@@ -220,7 +225,7 @@ class _Draft(_Selection):
     def reload(self) -> Iterator[_Draft]:
         yield self
 
-    def create(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def create(self, table: str, rows: DataFrame, partition_by: FileLayout) -> None:
         if BATCH_NO in rows.columns:
             raise ValueError(f"{table} can't be stored with a column {BATCH_NO} of its own")
         folder = f"{self._loads[0]}/{table}"

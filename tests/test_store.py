@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from gridmart.files import FileSystem
+from gridmart.files import EARLIER, FileSystem
 from gridmart.session import SHARED_FOLDER_SETTING, in_parallel, materialize, shared_folder
-from gridmart.sources.export import EARLIER_EXPORTS, export_csv
+from gridmart.sources.export import export_csv
 from gridmart.sources.store import TableStore
 from gridmart.tables import small_table
 from tests.comparison import rows_of
@@ -128,7 +128,7 @@ def test_a_plain_reader_sees_only_the_last_complete_export(spark, tmp_path):
     with pytest.raises(PySparkException):
         export_csv(spark, {"a": spark.range(9), "b": failing_midway(spark)}, str(tmp_path))
     assert ids(spark.read.csv(f"{tmp_path}/a", header=True)) == ["0", "1"]
-    (kept,) = (tmp_path / EARLIER_EXPORTS).iterdir()
+    (kept,) = (tmp_path / EARLIER).iterdir()
     assert ids(spark.read.csv(f"{kept}/a", header=True)) == ["0", "1", "2"]
 
 
