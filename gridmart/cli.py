@@ -8,25 +8,33 @@ from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.olap import racing
+from gridmart.olap.model import Summary
+from gridmart.olap.summaries import SUMMARIES_TABLE, store_summaries, summarized_cube
 from gridmart.operators.checks import table_counts
 from gridmart.plans import database_transfer, full_load, report_run
 from gridmart.plans.audit import utc_now
+from gridmart.plans.checked_history import load_history_checked
 from gridmart.plans.checked_publish import publish_checked
+from gridmart.plans.checked_source import load_source_checked
 from gridmart.plans.cube_process import process_cube
 from gridmart.plans.cube_refresh import SEASONS_TABLE, refresh_cube, refreshed_cube
 from gridmart.plans.history_load import HistoryLoad
 from gridmart.plans.source_load import load_source
+from gridmart.quality.comparison import compare_warehouses
 from gridmart.quality.feed import all_checks
+from gridmart.reports import overview
 from gridmart.reports.history import lineage
 from gridmart.reports.parameters import DEFAULTS, ReportParameters
 from gridmart.session import build_session, clear_scratch
+from gridmart.sources.catalog import publish_names, query_warehouse
+from gridmart.sources.csv_files import read_csv_folder
 from gridmart.sources.database import Database
-from gridmart.sources.delivery import read_csv_folder
 from gridmart.sources.feed import read_feed, snapshot
 from gridmart.sources.layouts import LAP_TIMES
 from gridmart.sources.store import TableStore
@@ -40,6 +48,8 @@ from gridmart.tables import Tables
 
 SUMMARY_ROWS = 100
 
+_WAREHOUSES = ("star", "constellation", "history")
+
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
@@ -68,30 +78,54 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
             options.add_argument("--to", required=True, help="folder to store the tables in")
         return options
 
+    def add_load(name: str, command: Command) -> ArgumentParser:
+        options = add(name, command)
+        options.set_defaults(command=partial(_and_publish_names, command))
+        options.add_argument("--database", help="catalog database that is to show the tables")
+        return options
+
     options = add("check", _check)
     options.add_argument("--feed", required=True, help="folder of the Parquet feed")
     options.add_argument("--strict", action="store_true", help="fail if anything is found")
 
-    _delivery_options(add("load-source", _load_source))
+    _delivery_options(_orphan_options(add_load("load-source", _load_source)))
     _delivery_options(add("export-constellation", _export_constellation))
 
     options = add("load-delivery", _load_delivery)
     _delivery_options(options)
     options.add_argument("--stated", type=Path, required=True, help="JSON file of rows per table")
 
-    _reload_options(add("load-constellation", _load_constellation))
-    options = _reload_options(add("load-star", _load_star))
+    _reload_options(add_load("load-constellation", _load_constellation))
+    options = _reload_options(add_load("load-star", _load_star))
     options.add_argument("--strict", action="store_true", help="publish nothing if a check fails")
-    options = _reload_options(add("load-checked", _load_checked))
+    options = _reload_options(add_load("load-checked", _load_checked))
     options.add_argument("--strict", action="store_true", help="publish nothing if a row is faulty")
     options.add_argument("--quarantine", required=True, help="folder for the faulty rows")
 
-    for name, command in (("load-history", _load_history), ("repair-history", _repair_history)):
-        options = _source_options(add(name, command))
-        options.add_argument("--source-system", help="for the audit row; default: the input folder")
+    _audit_options(_orphan_options(add_load("load-history", _load_history)))
+    _audit_options(add_load("repair-history", _repair_history))
+
+    options = add("compare", _compare)
+    for warehouse in _WAREHOUSES:
+        options.add_argument(f"--{warehouse}", required=True, help=f"a loaded {warehouse}")
 
     add("process-cube", _process_cube).add_argument("--star", required=True, help="a loaded star")
     _source_options(add("refresh-cube", _refresh_cube))
+    options = add("summarize-cube", _summarize_cube)
+    options.add_argument("--star", required=True, help="a loaded star or a processed cube")
+    options.add_argument("--design", type=Path, help="JSON list of group, name, by and measures")
+
+    options = _answer_options(add("ask-cube", _ask_cube, stores=False))
+    options.add_argument("--summaries", required=True, help="folder written by summarize-cube")
+    options.add_argument("--star", required=True, help="read only if no summary can serve")
+    options.add_argument("--by", nargs="*", default=[], help="the attributes to group by")
+    options.add_argument("--measures", nargs="+", required=True)
+
+    options = _answer_options(add("sql", _sql, stores=False))
+    options.add_argument("query", help="a query in Spark SQL that names the warehouse's tables")
+    options.add_argument("--warehouse", required=True, help="folder of any stored warehouse")
+    options.add_argument("--database", default="gridmart", help="catalog database for the names")
+
     _report_options(add("report", _report))
 
     _database_options(add("extract-source", _extract_source))
@@ -134,6 +168,26 @@ def _source_options(options: ArgumentParser, required: bool = True) -> ArgumentP
     return options
 
 
+def _orphan_options(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument(
+        "--orphans",
+        choices=["load", "set-aside", "refuse"],
+        default="load",
+        help="what becomes of rows without a parent; refuse fails the whole run on any fault",
+    )
+    return options
+
+
+def _audit_options(options: ArgumentParser) -> None:
+    options.add_argument("--source-system", help="for the audit row; default: the input folder")
+    _source_options(options)
+
+
+def _answer_options(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--to", help="a new folder for the whole answer, as Parquet")
+    return options
+
+
 def _reload_options(options: ArgumentParser) -> ArgumentParser:
     options.add_argument("--by-season", action="store_true", help="partition facts by season")
     return _source_options(options)
@@ -156,10 +210,10 @@ def _report_options(options: ArgumentParser) -> None:
         options.add_argument(flag, default=default, help="default: %(default)s", **kind)
 
 
-def _source(spark: SparkSession, options: Namespace, keep_lap_copies: bool = True) -> Tables:
+def _source(spark: SparkSession, options: Namespace) -> Tables:
     if options.feed:
         feed = read_feed(spark, options.feed)
-        return snapshot(feed, before=options.as_of, keep_lap_copies=keep_lap_copies)
+        return snapshot(feed, before=options.as_of, keep_lap_copies=True)
     if options.source:
         return TableStore(spark, options.source).pinned()
     raise SystemExit("this job needs --feed or --source")
@@ -174,6 +228,20 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
     return Database(spark, options.url, properties, options.connections)
 
 
+def _and_publish_names(load: Command, spark: SparkSession, options: Namespace) -> DataFrame:
+    summary = load(spark, options)
+    if options.database:
+        publish_names(TableStore(spark, options.to), options.database)
+    return summary
+
+
+def _answered(rows: DataFrame, options: Namespace) -> DataFrame:
+    if not options.to:
+        return rows
+    rows.write.parquet(options.to)
+    return table_counts({"answer": rows.sparkSession.read.parquet(options.to)})
+
+
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check the feed's keys, foreign keys, columns and hierarchies."""
     checks = all_checks(read_feed(spark, options.feed))
@@ -185,7 +253,10 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _load_source(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load a CSV delivery into typed source tables."""
-    return load_source(_delivery(spark, options), TableStore(spark, options.to))
+    lines, target = _delivery(spark, options), TableStore(spark, options.to)
+    if options.orphans == "load":
+        return load_source(lines, target)
+    return load_source_checked(lines, target, strict=options.orphans == "refuse")
 
 
 def _export_constellation(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -224,7 +295,11 @@ def _audited_input(spark: SparkSession, options: Namespace) -> tuple[Tables, dat
 
 def _load_history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add what is new to the history warehouse."""
-    return HistoryLoad(TableStore(spark, options.to)).run(*_audited_input(spark, options))
+    source, load_time, system = _audited_input(spark, options)
+    warehouse = TableStore(spark, options.to)
+    if options.orphans == "load":
+        return HistoryLoad(warehouse).run(source, load_time, system)
+    return load_history_checked(source, warehouse, load_time, options.orphans == "refuse", system)
 
 
 def _repair_history(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -234,6 +309,14 @@ def _repair_history(spark: SparkSession, options: Namespace) -> DataFrame:
     return lineage(warehouse).orderBy("audit_key", "table_name", ascending=[False, True])
 
 
+def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store where the three warehouses drop, double or link facts differently."""
+    warehouses = (TableStore(spark, getattr(options, kind)).pinned() for kind in _WAREHOUSES)
+    target = TableStore(spark, options.to)
+    target.replace("differences", compare_warehouses(*warehouses))
+    return target["differences"].groupBy("fact").count().orderBy("fact")
+
+
 def _process_cube(spark: SparkSession, options: Namespace) -> DataFrame:
     """Recompute and store the cube's aggregates."""
     star, target = TableStore(spark, options.star).pinned(), TableStore(spark, options.to)
@@ -243,10 +326,33 @@ def _process_cube(spark: SparkSession, options: Namespace) -> DataFrame:
 def _refresh_cube(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the cube's aggregates for the seasons that changed since the last refresh."""
     target = TableStore(spark, options.to)
-    refresh_cube(_source(spark, options, keep_lap_copies=False), target)
+    refresh_cube(_source(spark, options), target)
     return target[SEASONS_TABLE].groupBy("group_name", "changed_in").count()
 
 
+def _summarize_cube(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store summaries at chosen grains; by default, of results and laps by season and below."""
+    summaries = overview.SUMMARIES
+    if options.design:
+        summaries = [Summary(**fields) for fields in json.loads(options.design.read_text())]
+    star, target = TableStore(spark, options.star).pinned(), TableStore(spark, options.to)
+    store_summaries(racing.MODEL, star, summaries, target)
+    return target[SUMMARIES_TABLE]
+
+
+def _ask_cube(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Total measures by attributes, from the smallest summary that can serve them."""
+    star, summaries = TableStore(spark, options.star).pinned(), TableStore(spark, options.summaries)
+    cube = summarized_cube(racing.MODEL, star, summaries)
+    return _answered(cube.totals(options.by, options.measures), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Answer a SQL query from the last published load of a warehouse."""
+    warehouse = TableStore(spark, options.warehouse)
+    return _answered(query_warehouse(warehouse, options.query, options.database), options)
+
+
 def _cube_reports(store: TableStore, chosen: ReportParameters) -> Tables:
     tables = refreshed_cube(store).tables if SEASONS_TABLE in store else store
     return report_run.cube_reports(tables, chosen)

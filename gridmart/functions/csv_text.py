@@ -27,3 +27,18 @@ def record_fields(line: Column) -> Column:
     texts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TEXT_AFTER_COMMA), 1)
     undoubled = F.transform(texts, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
     return F.when(line.contains('""'), undoubled).otherwise(texts)
+
+
+def separator_count(line: Column) -> Column:
+    """The commas between the fields of a line; null if it is not quoted correctly."""
+    outside_quotes = F.regexp_replace(line, '"[^"]*+"', "")
+    return F.when(is_record(line), _occurrences(outside_quotes, ","))
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line that starts outside quotes ends inside them, and the other way round."""
+    return _occurrences(line, '"') % 2 == 1
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

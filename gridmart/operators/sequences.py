@@ -30,6 +30,11 @@ def in_blocks(rows: DataFrame, number: str) -> DataFrame:
     return rows.selectExpr("*", f"shiftright({number}, {_BLOCK_BITS}) AS {BLOCK}")
 
 
+def blocks_between(first: str, last: str) -> Column:
+    """The array of the blocks that the numbers from ``first`` to ``last`` lie in."""
+    return F.sequence(F.shiftright(first, _BLOCK_BITS), F.shiftright(last, _BLOCK_BITS))
+
+
 def without_copies(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame:
     """The distinct rows, with their ``block``. Rows equal in ``run`` and ``number`` must be copies.
 

@@ -70,6 +70,15 @@ def audited(
         _store(warehouse, batch)
 
 
+def was_cut_short(warehouse: TableStore, name: str) -> bool:
+    """Whether a batch of this name was killed, and none has succeeded since."""
+    if AUDIT_TABLE not in warehouse:
+        return False
+    own = warehouse[AUDIT_TABLE].where(F.col("batch_name") == name)
+    latest = own.where(F.col("batch_status") != FAILED).orderBy(F.desc("audit_key")).first()
+    return latest is not None and latest.batch_status == RUNNING
+
+
 def _store(warehouse: TableStore, batch: Batch) -> None:
     log = small_table(warehouse.spark, [astuple(batch)], _SCHEMA)
     if AUDIT_TABLE in warehouse:

@@ -6,156 +6,184 @@ therefore be repeated, and one that stopped midway is finished by simply running
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridmart.operators.changes import merge_snapshot
-from gridmart.operators.checks import table_counts
+from gridmart.operators.changes import differing_rows, merge_snapshot
+from gridmart.operators.checks import Tally, table_counts
 from gridmart.operators.cleanse import union_all
-from gridmart.operators.keys import UNKNOWN_KEY, Dimension
+from gridmart.operators.keys import Dimension
 from gridmart.operators.scd import merge_overwriting, merge_versioning, with_unknown_member
-from gridmart.plans.audit import audited
+from gridmart.plans.audit import audited, was_cut_short
 from gridmart.session import in_parallel, materialize
+from gridmart.sources.partitions import partition_name, replacing_partitions
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables, small_table
 from gridmart.warehouse import history
 from gridmart.warehouse.calendar import HISTORY_CALENDAR, days_between, extend_calendar
 from gridmart.warehouse.dimensions import (
-    CIRCUIT,
-    CONSTRUCTOR,
     DATE,
-    DRIVER,
     RACE,
     SESSION_TYPE,
     SOURCED_DIMENSIONS,
     session_types,
 )
-from gridmart.warehouse.increments import KEYED_GRAINS, RACE_RANGE, RACES_PER_RANGE, Increment
+from gridmart.warehouse.increments import IS_LINKED, RACES_PER_RANGE, Increment, partition_columns
 from gridmart.warehouse.weekend import race_weekends, stale_races
 
 DIMENSIONS = (DATE, *SOURCED_DIMENSIONS)
 FACT_TABLES = (*history.APPENDED_TABLES, history.WEEKEND_TABLE)
 ALL_TABLES = (*(dimension.table for dimension in DIMENSIONS), *FACT_TABLES)
 
-# The members that can arrive after their facts.
-_REPAIRED_KEYS = (RACE.key, CIRCUIT.key, DRIVER.key, CONSTRUCTOR.key)
+# Takes a load's source and audit key, and returns the source to load instead, or raises.
+Screen = Callable[[Tables, int], Tables]
 
-_PARTITIONING = dict.fromkeys(KEYED_GRAINS, [RACE_RANGE])
+_REPAIR = "unknown member repair"
 
 _REPORT_SCHEMA = "audit_key int, table_name string, rows_added bigint, total_rows bigint"
 
 
+@dataclass(frozen=True)
+class _Relinked:
+    """A fact's repair: the ``rows`` to write, the partitions they replace, the ``races`` hit."""
+
+    rows: DataFrame
+    outdated: list[str]
+    races: DataFrame
+
+
 @dataclass(frozen=True)
 class HistoryLoad:
     """Loads ``warehouse``, or only some of its ``tables`` to keep a smaller mart.
 
-    Facts point to the unknown member of any dimension that the warehouse doesn't have. Without
-    ``keep_versions``, drivers and teams have one version each, and every change overwrites it.
-    ``races_per_range`` sizes the facts' partitions and must stay the same for one warehouse.
+    Facts point to the unknown member of any dimension that the warehouse doesn't have.
+    ``races_per_range`` sizes the facts' partitions and must stay the same for one warehouse. Its
+    first load fixes the ``id_buckets`` of results and qualifying; by default, one per core.
 
     The source's laps may have copies. They are then dropped from the new laps alone.
     """
 
     warehouse: TableStore
     tables: Collection[str] = ALL_TABLES
-    keep_versions: bool = True
     races_per_range: int = RACES_PER_RANGE
+    id_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.tables).difference(ALL_TABLES):
             raise ValueError(f"the history warehouse has no tables {sorted(unknown)}")
 
     def run(
-        self, source: Tables, load_time: datetime, source_system: str | None = None
+        self,
+        source: Tables,
+        load_time: datetime,
+        source_system: str | None = None,
+        screen: Screen | None = None,
     ) -> DataFrame:
         """Load under a new audit row, and return the rows added to each table and its total.
 
-        The audit row's total counts appended facts and inserted or changed weekends.
+        The audit row's total counts appended facts and inserted or changed weekends. A ``screen``
+        sees the source before anything is stored, and its error fails the load like any other.
         """
         with audited(self.warehouse, "incremental load", load_time, source_system) as batch:
+            if screen:
+                source = screen(source, batch.audit_key)
             merged = set(self.tables).difference(history.APPENDED_TABLES)
-            before = self._sizes(merged)
-            self.apply(source, load_time, batch.audit_key)
-            stamped, totals = self._stamped_rows(batch.audit_key), self._sizes(self.tables)
-            batch.rows_inserted = sum(stamped.values())
+            before = self.sizes(merged)
+            written = self.apply(source, load_time, batch.audit_key)
+            batch.rows_inserted = sum(written.values())
 
-        added = stamped | {table: totals[table] - before.get(table, 0) for table in merged}
-        report = [(batch.audit_key, table, added[table], totals[table]) for table in sorted(totals)]
+        totals = self.sizes(self.tables)
+        added = written | {table: totals[table] - before.get(table, 0) for table in merged}
+        report = [(batch.audit_key, t, added.get(t, 0), totals[t]) for t in sorted(totals)]
         return small_table(self.warehouse.spark, report, _REPORT_SCHEMA)
 
-    def apply(self, source: Tables, load_time: datetime, audit_key: int) -> None:
-        """Merge the dimensions, append the facts in order, and update the weekends last."""
+    def apply(self, source: Tables, load_time: datetime, audit_key: int) -> dict[str, int]:
+        """Merge the dimensions, append the facts in order, and update the weekends last.
+
+        Returns how many rows took the audit key in each fact that was written, as counted then.
+        """
         self._load_dimensions(source, load_time)
-        increment = self._increment(self.warehouse)
-        self.warehouse.append_all(self._new_rows(source, increment, audit_key), _PARTITIONING)
-        if increment.checksums:
-            self.warehouse.replace_all(increment.checksums)
+        increment, tally = self._increment(source, audit_key), Tally()
+
+        def addition(table: str) -> DataFrame | None:
+            rows = increment.new_rows(table)
+            return None if rows is None else tally.counting(table, increment.arranged(table, rows))
 
-        if history.WEEKEND_TABLE in self.tables:
-            races = source["races"]
-            if (stored := self.warehouse.get(history.WEEKEND_TABLE)) is not None:
-                races = materialize(stale_races(races, increment.keys, self.warehouse, stored))
-            if stored is None or not races.isEmpty():
-                self._update_weekends(races, self.warehouse, audit_key)
+        additions = LazyTables({table: partial(addition, table) for table in self._facts()})
+        self.warehouse.append_all(additions, {t: increment.layout(t) for t in additions})
+        self._store_checksums(increment)
+        self._update_weekends(source["races"], self._weekends(), audit_key, tally)
+        return tally.totals()
 
     def repair(self, source: Tables, load_time: datetime, source_system: str | None = None) -> None:
         """Load the facts again that lack their race, circuit, driver or team, under an audit row.
 
         That links them to members that arrived since, and clears the doubles that loads leave.
-        Fully linked rows stay as they are. ``source`` must be complete, since the other rows are
-        taken from it anew. Facts and weekends are replaced together or not at all.
+        ``source`` must be complete, since those rows are taken from it anew. Only partitions that
+        lose or gain rows are written, and no file of fully linked rows is touched. A repair that
+        fails leaves facts and weekends as they were; one that is killed is finished by the next.
         """
-        with audited(self.warehouse, "unknown member repair", load_time, source_system) as batch:
+        was_killed = was_cut_short(self.warehouse, _REPAIR)
+        with audited(self.warehouse, _REPAIR, load_time, source_system) as batch:
             self._load_dimensions(source, load_time)
-            linked = {table: _fully_linked(self.warehouse[table]) for table in self._facts()}
-            increment = self._increment(linked)
-            new_rows = self._new_rows(source, increment, batch.audit_key)
-
-            def repaired(table: str) -> DataFrame:
-                return union_all(p for p in (linked[table], new_rows[table]) if p is not None)
-
-            with self.warehouse.reload() as draft:
-                facts = LazyTables({table: partial(repaired, table) for table in linked})
-                draft.replace_all(facts, partition_by=_PARTITIONING)
-                draft.replace_all(increment.checksums)
-                if history.WEEKEND_TABLE in self.tables:
-                    self._update_weekends(source["races"], draft, batch.audit_key)
-            batch.rows_inserted = sum(self._stamped_rows(batch.audit_key).values())
+            increment, tally = self._increment(source, batch.audit_key, linked_only=True), Tally()
+            found = in_parallel(self.warehouse.spark, partial(_relinked, increment), self._facts())
+            changes = {table: change for table, change in zip(self._facts(), found) if change}
+
+            current = None if was_killed else self._weekends()
+            if current is not None and changes:
+                hit = union_all(change.races for change in changes.values()).distinct()
+                current = current.join(hit, RACE.key, "left_anti")
+            with replacing_partitions(
+                self.warehouse,
+                {t: tally.counting(t, increment.arranged(t, c.rows)) for t, c in changes.items()},
+                {table: change.outdated for table, change in changes.items()},
+                {table: increment.layout(table) for table in changes},
+            ):
+                self._update_weekends(source["races"], current, batch.audit_key, tally)
+            self._store_checksums(increment)
+            batch.rows_inserted = sum(tally.totals().values())
+
+    def sizes(self, tables: Collection[str]) -> dict[str, int]:
+        """The stored tables' rows, unknown members aside. No column is read to count them."""
+        stored = {table: self.warehouse[table] for table in tables if table in self.warehouse}
+        sizes = table_counts(stored).collect() if stored else []
+        return {table: size if table in FACT_TABLES else size - 1 for table, size in sizes}
 
     def _facts(self) -> list[str]:
         return [table for table in history.APPENDED_TABLES if table in self.tables]
 
-    def _increment(self, stored: Tables) -> Increment:
-        return Increment(stored, history.history_keys(self.warehouse), self.races_per_range)
-
-    def _new_rows(
-        self, source: Tables, increment: Increment, audit_key: int
-    ) -> Mapping[str, DataFrame | None]:
-        def new_rows(table: str) -> DataFrame | None:
-            unstored = increment.unstored(table, history.source_rows(source, table))
-            if unstored is None:
-                return None
-            rows = history.fact_rows(table, unstored, source, increment.keys)
-            rows = rows.withColumn("audit_key", F.lit(audit_key))
-            if table not in _PARTITIONING:
-                return rows
-            return rows.withColumn(RACE_RANGE, increment.race_range()).hint("rebalance", RACE_RANGE)
-
-        return LazyTables({table: partial(new_rows, table) for table in self._facts()})
-
-    def _update_weekends(self, races: DataFrame, target: TableStore, audit_key: int) -> None:
-        keys = history.history_keys(self.warehouse)
-        weekends = race_weekends(races, keys, ChainMap(target, self.warehouse))
-        stored = self.warehouse.get(history.WEEKEND_TABLE)
+    def _increment(self, source: Tables, audit_key: int, linked_only: bool = False) -> Increment:
+        layout = self.races_per_range, self.id_buckets
+        return Increment(source, self.warehouse, audit_key, *layout, linked_only)
+
+    def _store_checksums(self, increment: Increment) -> None:
+        if increment.checksums:
+            self.warehouse.replace_all(increment.checksums)
+
+    def _weekends(self) -> DataFrame | None:
+        return self.warehouse.get(history.WEEKEND_TABLE)
+
+    def _update_weekends(
+        self, races: DataFrame, current: DataFrame | None, audit_key: int, tally: Tally
+    ) -> None:
+        """Summarize the races anew, but for those whose row in ``current`` is still up to date."""
+        if history.WEEKEND_TABLE not in self.tables:
+            return
+        keys, stored = history.history_keys(self.warehouse), self._weekends()
+        if current is not None:
+            races = materialize(stale_races(races, keys, self.warehouse, current))
+            if races.isEmpty():
+                return
+        weekends = race_weekends(races, keys, self.warehouse)
         merged = merge_snapshot(stored, weekends, [RACE.key], audit_key)
         if merged is not stored:
-            target.replace(history.WEEKEND_TABLE, merged)
+            counted = tally.counting(history.WEEKEND_TABLE, merged, f"audit_key = {audit_key}")
+            self.warehouse.replace(history.WEEKEND_TABLE, counted)
 
     def _load_dimensions(self, source: Tables, load_time: datetime) -> None:
         in_parallel(
@@ -171,7 +199,7 @@ class HistoryLoad:
         stored = self.warehouse.get(dimension.table)
         extract = history.extract(source, dimension)
         if dimension in history.TRACKED_COLUMNS:
-            tracked = history.TRACKED_COLUMNS[dimension] if self.keep_versions else ()
+            tracked = history.TRACKED_COLUMNS[dimension]
             merged = merge_versioning(stored, extract, dimension, tracked, load_time)
         else:
             merged = merge_overwriting(stored, extract, dimension, load_time)
@@ -188,23 +216,18 @@ class HistoryLoad:
         days = history.spelled_out(days_between(spark, *HISTORY_CALENDAR), DATE)
         extend_calendar(self.warehouse, with_unknown_member(days, DATE.key))
 
-    def _sizes(self, tables: Collection[str]) -> dict[str, int]:
-        """The stored tables' rows, unknown members aside. No column is read to count them."""
-        stored = {table: self.warehouse[table] for table in tables if table in self.warehouse}
-        sizes = _counted(stored)
-        return {table: size if table in FACT_TABLES else size - 1 for table, size in sizes.items()}
-
-    def _stamped_rows(self, audit_key: int) -> dict[str, int]:
-        """Each fact's rows with this audit key. Parquet statistics rule out the other batches."""
-        facts = (table for table in FACT_TABLES if table in self.tables)
-        is_stamped = F.col("audit_key") == audit_key
-        return _counted({table: self.warehouse[table].where(is_stamped) for table in facts})
-
-
-def _fully_linked(fact: DataFrame) -> DataFrame:
-    keys = (key for key in _REPAIRED_KEYS if key in fact.columns)
-    return fact.where(" AND ".join(f"{key} <> {UNKNOWN_KEY}" for key in keys))
-
 
-def _counted(tables: Tables) -> dict[str, int]:
-    return dict(table_counts(tables).collect()) if tables else {}
+def _relinked(increment: Increment, table: str) -> _Relinked | None:
+    """Compare a fact's unlinked rows with what loading them again gives; None if they agree."""
+    unlinked = increment.warehouse[table].where(f"{IS_LINKED} = 0")
+    reloaded = increment.new_rows(table)
+    reloaded = materialize(unlinked.limit(0) if reloaded is None else reloaded)
+
+    name = partition_name(partition_columns(table))
+    differing = differing_rows(unlinked.drop("audit_key"), reloaded.drop("audit_key"))
+    hit = materialize(differing.select(name.alias("name"), IS_LINKED, RACE.key).distinct())
+    changed = dict(hit.select("name", IS_LINKED).distinct().collect())
+    if not changed:
+        return None
+    outdated = [partition for partition, is_linked in changed.items() if not is_linked]
+    return _Relinked(reloaded.where(name.isin(*changed)), outdated, hit.select(RACE.key))

@@ -6,8 +6,9 @@ and the last sees everything.
 
 from __future__ import annotations
 
+import uuid
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.olap import racing
+from gridmart.olap.summaries import store_summaries, summarized_cube
 from gridmart.operators.checks import table_counts
 from gridmart.operators.cleanse import union_all, union_tagged
 from gridmart.operators.groups import join_groups
@@ -22,6 +24,7 @@ from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.lookups import or_unknown, star_join
 from gridmart.plans import full_load
 from gridmart.plans import report_run as reporting
+from gridmart.plans.checked_history import load_history_checked
 from gridmart.plans.checked_publish import publish_checked
 from gridmart.plans.cube_process import process_cube
 from gridmart.plans.cube_refresh import SEASONS_TABLE, refresh_cube
@@ -29,10 +32,14 @@ from gridmart.plans.database_transfer import publish_constellation
 from gridmart.plans.history_load import HistoryLoad
 from gridmart.plans.progress_load import PROGRESS_TABLE, update_race_progress
 from gridmart.plans.source_load import load_source
+from gridmart.quality.comparison import compare_warehouses
+from gridmart.reports import overview
+from gridmart.reports.careers import DRIVER_CAREERS
 from gridmart.reports.cube import group_seasons, season_totals
-from gridmart.reports.history import lineage, links_before_and_after, version_history
+from gridmart.reports.history import lineage, link_counts, links_before_and_after, version_history
 from gridmart.reports.parameters import DEFAULTS, ReportParameters
-from gridmart.session import in_parallel, scratch_path
+from gridmart.session import in_parallel, materialize, scratch_path
+from gridmart.sources.catalog import query_warehouse
 from gridmart.sources.database import embedded_database
 from gridmart.sources.feed import read_delivery, read_feed, read_source, revised_statuses, snapshot
 from gridmart.sources.store import TableStore
@@ -67,6 +74,9 @@ _TWO_LOADS = (MIDSEASON_LOAD, FINAL_LOAD)
 _THREE_ERAS = (MILLENNIUM_LOAD, MIDSEASON_LOAD, FINAL_LOAD)
 _FINAL_LOAD_REPEATED = (MIDSEASON_LOAD, FINAL_LOAD, FINAL_LOAD)
 
+# Which of those three loads is strict, where loads are checked.
+_STRICT = (False, True, False)
+
 
 def source_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV delivery into typed tables and account for the lines of each file."""
@@ -90,20 +100,36 @@ def warehouse_checked_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     Gives each run's rows by fault, its outcome, and the rows that a new reader sees after it.
     """
-    root, quarantine = scratch_path(spark, "constellation"), TableStore.scratch(spark, "quarantine")
-    loads, runs = _replay(spark, folder, _FINAL_LOAD_REPEATED), []
-    for (source, _), strict in zip(loads, (False, True, False)):
-        try:
-            counts = publish_checked(source, TableStore(spark, root), quarantine, strict)
-            outcome = "Published"
-        except full_load.LoadRefused as refusal:
-            counts, outcome = refusal.findings, "Refused"
-        reader = TableStore(spark, root)
+    runs = []
+    for counts, outcome, reader in _checked_runs(spark, folder):
         visible = table_counts({fact: reader[fact] for fact in constellation.FACT_TABLES})
         runs.append(counts.withColumn("outcome", F.lit(outcome)).join(visible, "table_name"))
     return union_all(runs).selectExpr(*counts.columns, "outcome", "row_count AS visible_rows")
 
 
+def warehouse_sql_access(spark: SparkSession, folder: str, sql: str = DRIVER_CAREERS) -> DataFrame:
+    """What one SQL text, which knows only table names, answers after each of three checked reloads.
+
+    The second is strict. If it is refused, every name still shows the first.
+    """
+    database, answers = f"racing_{uuid.uuid4().hex}", {}
+    for run_no, (_, _, warehouse) in enumerate(_checked_runs(spark, folder), start=1):
+        answers[run_no] = materialize(query_warehouse(warehouse, sql, database))
+    return union_tagged(answers, "run_no")
+
+
+def warehouse_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all three warehouses, the history in two loads, and list where their facts differ."""
+    source = read_source(spark, folder, keep_lap_copies=True)
+    enriched = constellation.build_constellation(source)
+    loads = [
+        lambda: _stored(spark, star.build_star(source), star.FACT_TABLES),
+        lambda: _stored(spark, enriched, constellation.FACT_TABLES),
+        lambda: _archive_and_live(spark, folder),
+    ]
+    return compare_warehouses(*in_parallel(spark, lambda load: load(), loads))
+
+
 def delivery_reconciliation(
     spark: SparkSession, folder: str, stated: Mapping[str, int] = STATED_ROWS
 ) -> DataFrame:
@@ -123,14 +149,24 @@ def delivery_to_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_process(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star, process the cube, and answer season totals from its aggregates alone."""
-    warehouse = _stored(spark, star.build_star(read_source(spark, folder)), star.FACT_TABLES)
+    source = read_source(spark, folder, keep_lap_copies=True)
+    warehouse = _stored(spark, star.build_star(source), star.FACT_TABLES)
     return season_totals(process_cube(racing.MODEL, warehouse, TableStore.scratch(spark, "cube")))
 
 
+def cube_summary_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarize results and laps at three grains, and answer five requests about each."""
+    tables = star.build_star(read_source(spark, folder, keep_lap_copies=True))
+    warehouse = _stored(spark, tables, (racing.RESULTS.fact_table, racing.LAPS.fact_table))
+    target = TableStore.scratch(spark, "summaries")
+    store_summaries(racing.MODEL, warehouse, overview.SUMMARIES, target)
+    return overview.answers(summarized_cube(racing.MODEL, warehouse, target))
+
+
 def cube_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cube in mid-2021 and refresh it; summarize each season and say when it changed."""
     store = TableStore.scratch(spark, "cube")
-    for source, _ in _replay(spark, folder, _TWO_LOADS, keep_lap_copies=False):
+    for source, _ in _replay(spark, folder, _TWO_LOADS):
         cube = refresh_cube(source, store)
     changes = store[SEASONS_TABLE].select("group_name", "season", "changed_in")
     dated = join_groups(group_seasons(cube), changes, ["group_name", "season"], "inner")
@@ -176,12 +212,20 @@ def history_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([load.run(source, load_time) for source, load_time in replayed])
 
 
+def history_checked_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the history without orphans in mid-2021, try all rows strictly, and hold back again."""
+    warehouse, reports = TableStore.scratch(spark, "history"), []
+    for (source, load_time), strict in zip(_replay(spark, folder, _FINAL_LOAD_REPEATED), _STRICT):
+        try:
+            reports.append(load_history_checked(source, warehouse, load_time, strict))
+        except full_load.LoadRefused as refusal:
+            reports.append(refusal.findings)
+    return union_all(reports)
+
+
 def history_load_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Load the history from an archive and then from the live system; trace its facts to each."""
-    load = HistoryLoad(TableStore.scratch(spark, "history"))
-    for (source, load_time), system in zip(_replay(spark, folder, _TWO_LOADS), ("archive", "live")):
-        load.run(source, load_time, system)
-    return lineage(load.warehouse)
+    return lineage(_archive_and_live(spark, folder))
 
 
 def unknown_member_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,9 +233,9 @@ def unknown_member_repair(spark: SparkSession, folder: str) -> DataFrame:
     load = HistoryLoad(TableStore.scratch(spark, "history"))
     for source, load_time in _replay(spark, folder, _TWO_LOADS):
         load.run(source, load_time)
-    before = load.warehouse.pinned()
+    before = materialize(link_counts(load.warehouse))
     load.repair(source, load_time)
-    return links_before_and_after(before, load.warehouse)
+    return links_before_and_after(before, link_counts(load.warehouse))
 
 
 def driver_change_reload(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,18 +330,17 @@ def append_new_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_new_standings(spark: SparkSession, folder: str) -> DataFrame:
-    """Both standing snapshots after two loads and a rerun; later reissues are not stored.
-
-    This mart keeps no versions, so a member has one standing per race however they are edited.
-    """
+    """Both standing snapshots after two loads and a rerun; later reissues are not stored."""
     tables = {member: f"fact_{member.name}_standing" for member in (DRIVER, CONSTRUCTOR)}
-    mart = _appended(spark, folder, (RACE, *tables), *tables.values(), keep_versions=False)
+    mart = _appended(spark, folder, (RACE, *tables), *tables.values())
+    version = or_unknown("version_no").alias("linked_version_no")
     snapshots = {
-        member.name: _linked(mart, table, (RACE, member)).selectExpr(
+        member.name: _linked(mart, table, (RACE, member), {member: version}).selectExpr(
             "standing_id",
             "audit_key",
             "linked_race_id",
             f"linked_{member.id} AS linked_member_id",
+            "linked_version_no",
             "standing_position",
             "cumulative_points AS points",
             "cumulative_wins AS wins",
@@ -322,35 +365,47 @@ def _stored(spark: SparkSession, tables: Tables, facts: tuple[str, ...]) -> Tabl
 
 
 def _replay(
-    spark: SparkSession, folder: str, load_times: Sequence[datetime], keep_lap_copies: bool = True
+    spark: SparkSession, folder: str, load_times: Sequence[datetime]
 ) -> list[tuple[Tables, datetime]]:
-    seen = partial(snapshot, read_feed(spark, folder), keep_lap_copies=keep_lap_copies)
+    seen = partial(snapshot, read_feed(spark, folder), keep_lap_copies=True)
     return [(seen(before=None if time == FINAL_LOAD else time), time) for time in load_times]
 
 
+def _checked_runs(spark: SparkSession, folder: str) -> Iterator[tuple[DataFrame, str, TableStore]]:
+    """Reload one constellation three times; give each run's counts, outcome and a new reader."""
+    root, quarantine = scratch_path(spark, "constellation"), TableStore.scratch(spark, "quarantine")
+    for (source, _), strict in zip(_replay(spark, folder, _FINAL_LOAD_REPEATED), _STRICT):
+        try:
+            counts = publish_checked(source, TableStore(spark, root), quarantine, strict)
+            outcome = "Published"
+        except full_load.LoadRefused as refusal:
+            counts, outcome = refusal.findings, "Refused"
+        yield counts, outcome, TableStore(spark, root)
+
+
+def _archive_and_live(spark: SparkSession, folder: str) -> TableStore:
+    """The history warehouse after a load from each of two source systems."""
+    load = HistoryLoad(TableStore.scratch(spark, "history"))
+    for (source, load_time), system in zip(_replay(spark, folder, _TWO_LOADS), ("archive", "live")):
+        load.run(source, load_time, system)
+    return load.warehouse
+
+
 def _mart(
-    spark: SparkSession,
-    loads: Sequence[tuple[Tables, datetime]],
-    *tables: str,
-    keep_versions: bool = True,
+    spark: SparkSession, loads: Sequence[tuple[Tables, datetime]], *tables: str
 ) -> TableStore:
     """Some tables of the history warehouse after the given loads, which are numbered from 1."""
-    load = HistoryLoad(TableStore.scratch(spark, "history"), tables, keep_versions)
+    load = HistoryLoad(TableStore.scratch(spark, "history"), tables)
     for audit_key, (source, load_time) in enumerate(loads, start=1):
         load.apply(source, load_time, audit_key)
     return load.warehouse
 
 
 def _appended(
-    spark: SparkSession,
-    folder: str,
-    dimensions: Sequence[Dimension],
-    *facts: str,
-    keep_versions: bool = True,
+    spark: SparkSession, folder: str, dimensions: Sequence[Dimension], *facts: str
 ) -> TableStore:
     loads = _replay(spark, folder, _FINAL_LOAD_REPEATED)
-    tables = [*(dimension.table for dimension in dimensions), *facts]
-    return _mart(spark, loads, *tables, keep_versions=keep_versions)
+    return _mart(spark, loads, *(dimension.table for dimension in dimensions), *facts)
 
 
 def _members(mart: Tables, dimension: Dimension) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from gridmart.operators.checks import orphan_counts, verdict
 from gridmart.operators.cleanse import TRIMMED, union_all
+from gridmart.sources.csv_files import read_csv_folder
 from gridmart.sources.delivery import (
     BROKEN,
-    NULL_KEY,
     REJECTED_LINES,
-    REPEATED_KEY,
+    REJECTIONS,
     STAGED_LINES,
     stage_delivery,
 )
@@ -39,11 +39,27 @@ def load_source(lines: DataFrame, target: TableStore) -> DataFrame:
     return _account(target)
 
 
+def load_csv_folder(folder: str, target: TableStore, crlf: bool = True) -> DataFrame:
+    """Load the fourteen files in a folder as ``load_source`` does, and say how they were read.
+
+    The result has a row per record or broken line: its file, its ``first_line`` and ``line_count``,
+    the ``outcome`` ok or broken, and the text ``fields`` of a record.
+    """
+    load_tables(read_csv_folder(target.spark, folder, crlf=crlf), target, DELIVERED_FILES)
+    is_broken = F.col("reason").eqNullSafe(BROKEN)
+    return target[STAGED_LINES].select(
+        "file_name",
+        F.col("line_no").alias("first_line"),
+        (F.regexp_count("line_text", F.lit("\n")).cast("bigint") + 1).alias("line_count"),
+        F.when(is_broken, BROKEN).otherwise("ok").alias("outcome"),
+        F.when(~is_broken, F.col("fields")).alias("fields"),
+    )
+
+
 def _account(loaded: TableStore) -> DataFrame:
     """Stack counts of different kinds by file, and add them up so that each file has one row."""
     files = [(layout.file_name,) for layout in DELIVERED_FILES]
-    reasons = (BROKEN, NULL_KEY, REPEATED_KEY)
-    rejections = [f"IF(reason = '{reason}', 1, 0) AS {reason}_lines" for reason in reasons]
+    rejections = [f"IF(reason = '{reason}', 1, 0) AS {reason}_lines" for reason in REJECTIONS]
     stored = orphan_counts(
         {file.file_name: loaded[file.name].select(*file.foreign_keys) for file in DELIVERED_FILES},
         {column: loaded[table] for column, table in PARENT_TABLES.items()},

@@ -1,24 +1,3 @@
-WITH foreign_keys(file_name, field_no, parent) AS (
-    VALUES ('races.csv', [2, 4], ['seasons', 'circuits']),
-           ('results.csv', [2, 3, 4, 18], ['races', 'drivers', 'constructors', 'statuses']),
-           ('sprint_results.csv', [2, 3, 4, 16], ['races', 'drivers', 'constructors', 'statuses']),
-           ('qualifying.csv', [2, 3, 4], ['races', 'drivers', 'constructors']),
-           ('lap_times.csv', [1, 2], ['races', 'drivers']),
-           ('pit_stops.csv', [1, 2], ['races', 'drivers']),
-           ('driver_standings.csv', [2, 3], ['races', 'drivers']),
-           ('constructor_standings.csv', [2, 3], ['races', 'constructors']),
-           ('constructor_results.csv', [2, 3], ['races', 'constructors'])
-), held AS (
-    SELECT file_name, line_no, parent || '.csv' AS parent_file,
-           if(parent = 'seasons', ints[field_no], ids[field_no]) AS id
-    FROM loaded_lines
-    JOIN (SELECT file_name, unnest(field_no) AS field_no, unnest(parent) AS parent
-          FROM foreign_keys) USING (file_name)
-), orphans AS (
-    SELECT DISTINCT held.file_name, held.line_no, true AS is_orphan
-    FROM held ANTI JOIN loaded_lines p ON p.file_name = parent_file AND p.ids[1] = id
-    WHERE id IS NOT NULL
-)
 SELECT file_name, count(outcome) AS data_lines,
        count(*) FILTER (outcome = 'broken') AS broken_lines,
        count(*) FILTER (outcome = 'null_key') AS null_key_lines,
@@ -27,5 +6,5 @@ SELECT file_name, count(outcome) AS data_lines,
        if(loaded_rows = data_lines, 'OK', 'MISMATCH') AS verdict
 FROM delivered_files
 LEFT JOIN judged_lines USING (file_name)
-LEFT JOIN orphans USING (file_name, line_no)
+LEFT JOIN orphaned_lines USING (file_name, line_no)
 GROUP BY file_name

@@ -1,49 +1,4 @@
-WITH known AS (
-    SELECT load_no, kind, member_id FROM first_arrivals JOIN two_loads ON since < sees_before
-), candidates AS (
-    SELECT 'fact_result' AS table_name, race_id, driver_id, constructor_id, arrived_at,
-           ['circuit', 'driver', 'constructor'] AS needs,
-           coalesce(status_id IN (SELECT status_id FROM statuses), false) AS has_status,
-           position_order IS NULL OR points IS NULL OR laps IS NULL AS lacks_value,
-           NULL::BIGINT AS row_id, NULL::BIGINT AS member
-    FROM (FROM results UNION ALL BY NAME FROM sprint_results)
-    UNION ALL
-    SELECT 'fact_qualifying', race_id, driver_id, constructor_id, arrived_at,
-           ['circuit', 'driver', 'constructor'], true, quali_position IS NULL, qualify_id, driver_id
-    FROM qualifying
-    UNION ALL
-    SELECT 'fact_lap_time', race_id, driver_id, NULL, arrived_at, ['circuit', 'driver'], true,
-           time_ms IS NULL, NULL, NULL
-    FROM distinct_laps
-    UNION ALL
-    SELECT 'fact_pit_stop', race_id, driver_id, NULL, arrived_at, ['circuit', 'driver'], true,
-           lap IS NULL, NULL, NULL
-    FROM distinct_stops
-    UNION ALL
-    SELECT 'fact_' || kind || '_standing', race_id, driver_id, constructor_id, arrived_at, [kind],
-           true, points IS NULL OR standing_position IS NULL OR wins IS NULL, standing_id, id
-    FROM (SELECT *, unnest(['driver', 'constructor']) AS kind,
-                 unnest([driver_id, constructor_id]) AS id
-          FROM standings)
-    WHERE id IS NOT NULL
-), checked AS (
-    SELECT table_name, l.load_no, e.race_id, member, row_id,
-           CASE WHEN race_date IS NULL OR NOT has_status
-                    OR NOT list_has_all([c.kind, d.kind, t.kind], needs) THEN 'bad_key'
-                WHEN lacks_value THEN 'null_value' END AS own_fault
-    FROM candidates e
-    JOIN two_loads l ON e.arrived_at < sees_before
-    LEFT JOIN races r ON r.race_id = e.race_id AND r.arrived_at < sees_before
-    LEFT JOIN known c ON c.load_no = l.load_no AND c.kind = 'circuit' AND c.member_id = circuit_id
-    LEFT JOIN known d ON d.load_no = l.load_no AND d.kind = 'driver' AND d.member_id = driver_id
-    LEFT JOIN known t
-        ON t.load_no = l.load_no AND t.kind = 'constructor' AND t.member_id = constructor_id
-), judged AS (
-    SELECT table_name, load_no, coalesce(own_fault, if(row_id > min(row_id) OVER (
-               PARTITION BY table_name, load_no, own_fault, race_id, member
-           ), 'repeated', 'clean')) AS fault
-    FROM checked
-), counted AS (
+WITH counted AS (
     SELECT run_no, table_name, count(*) FILTER (fault = 'bad_key') AS bad_key_rows,
            count(*) FILTER (fault = 'null_value') AS null_value_rows,
            count(*) FILTER (fault = 'repeated') AS repeated_rows,
@@ -52,11 +7,11 @@ WITH known AS (
                  unnest(['fact_result', 'fact_qualifying', 'fact_lap_time', 'fact_pit_stop',
                          'fact_driver_standing', 'fact_constructor_standing']) AS table_name
           FROM range(1, 4) runs(run))
-    LEFT JOIN judged USING (load_no, table_name)
+    LEFT JOIN judged_facts USING (load_no, table_name)
     GROUP BY run_no, table_name
 )
 SELECT *, if(outcome = 'Refused', lag(clean_rows) OVER (PARTITION BY table_name ORDER BY run_no),
              clean_rows) AS visible_rows
-FROM (SELECT *, if(run_no = 2 AND (SELECT bool_or(fault <> 'clean') FROM judged WHERE load_no = 2),
+FROM (SELECT *, if(run_no = 2 AND EXISTS (FROM judged_facts WHERE load_no = 2 AND fault <> 'clean'),
                    'Refused', 'Published') AS outcome
       FROM counted)

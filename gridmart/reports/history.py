@@ -116,29 +116,29 @@ def lineage(history: Tables) -> DataFrame:
     )
 
 
-def links_before_and_after(before: Tables, after: Tables) -> DataFrame:
-    """How many rows of each appended fact link to which race, driver and team, in two states.
+def link_counts(history: Tables) -> DataFrame:
+    """How many ``stored_rows`` of each appended fact link to which race, driver and team.
 
     Members appear under their source ids: -1 if unknown, and null if the fact has no such key.
     """
-    members = list(_UNKNOWN_COUNTS.values())
-    counts = {name: Measure("sum", name) for name in ("rows_before", "rows_after")}
 
-    def marked(state: Tables, table: str, *marks: int) -> DataFrame:
-        keys = [member.key for member in members if member.key in state[table].columns]
-        return state[table].select(*keys, *(F.lit(m).alias(name) for m, name in zip(marks, counts)))
-
-    def compared(table: str) -> DataFrame:
-        rows = marked(before, table, 1, 0).union(marked(after, table, 0, 1))
+    def counted(fact: DataFrame) -> DataFrame:
         ids = [
-            after[member.table].select(member.key, or_unknown(member.id).alias(member.id))
-            for member in members
-            if member.key in rows.columns
+            history[member.table].select(member.key, or_unknown(member.id).alias(member.id))
+            for member in _UNKNOWN_COUNTS.values()
+            if member.key in fact.columns
         ]
-        return total_by(rows, ids, counts)
+        return total_by(fact, ids, {"stored_rows": ROW_COUNT})
+
+    return union_tagged({table: counted(history[table]) for table in APPENDED_TABLES}, "table_name")
+
 
-    tables = union_tagged({table: compared(table) for table in APPENDED_TABLES}, "table_name")
-    return tables.select("table_name", *(member.id for member in members), *counts)
+def links_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``link_counts`` of two states side by side; 0 where a state has no such rows."""
+    states = {"rows_before": before, "rows_after": after}
+    counts = [F.expr(f"sum(IF(state = '{name}', stored_rows, 0)) AS {name}") for name in states]
+    links = ["table_name", *(member.id for member in _UNKNOWN_COUNTS.values())]
+    return union_tagged(states, "state").groupBy(links).agg(*counts)
 
 
 def points_as_was_and_as_is(source: Tables, versions: DataFrame) -> DataFrame:

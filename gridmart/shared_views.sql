@@ -296,6 +296,57 @@ CREATE VIEW history_facts AS
 SELECT * FROM offered_facts
 QUALIFY load_no = min(load_no) OVER (PARTITION BY table_name, grain);
 
+CREATE VIEW judged_facts AS
+WITH known AS (
+    SELECT load_no, kind, member_id FROM first_arrivals JOIN two_loads ON since < sees_before
+), candidates AS (
+    SELECT 'fact_result' AS table_name, race_id, driver_id, constructor_id, arrived_at,
+           ['circuit', 'driver', 'constructor'] AS needs,
+           coalesce(status_id IN (SELECT status_id FROM statuses), false) AS has_status,
+           position_order IS NULL OR points IS NULL OR laps IS NULL AS lacks_value,
+           NULL::BIGINT AS row_id, NULL::BIGINT AS member,
+           {'session': session, 'finish_position': finish_position, 'points': points} AS result
+    FROM (SELECT 1 AS session, * FROM results
+          UNION ALL BY NAME SELECT 2 AS session, * FROM sprint_results)
+    UNION ALL
+    SELECT 'fact_qualifying', race_id, driver_id, constructor_id, arrived_at,
+           ['circuit', 'driver', 'constructor'], true, quali_position IS NULL, qualify_id,
+           driver_id, NULL
+    FROM qualifying
+    UNION ALL
+    SELECT 'fact_lap_time', race_id, driver_id, NULL, arrived_at, ['circuit', 'driver'], true,
+           time_ms IS NULL, NULL, NULL, NULL
+    FROM distinct_laps
+    UNION ALL
+    SELECT 'fact_pit_stop', race_id, driver_id, NULL, arrived_at, ['circuit', 'driver'], true,
+           lap IS NULL, NULL, NULL, NULL
+    FROM distinct_stops
+    UNION ALL
+    SELECT 'fact_' || kind || '_standing', race_id, driver_id, constructor_id, arrived_at, [kind],
+           true, points IS NULL OR standing_position IS NULL OR wins IS NULL, standing_id, id, NULL
+    FROM (SELECT *, unnest(['driver', 'constructor']) AS kind,
+                 unnest([driver_id, constructor_id]) AS id
+          FROM standings)
+    WHERE id IS NOT NULL
+), checked AS (
+    SELECT table_name, l.load_no, e.race_id, member, row_id, driver_id, season, result,
+           CASE WHEN race_date IS NULL OR NOT has_status
+                    OR NOT list_has_all([c.kind, d.kind, t.kind], needs) THEN 'bad_key'
+                WHEN lacks_value THEN 'null_value' END AS own_fault
+    FROM candidates e
+    JOIN two_loads l ON e.arrived_at < sees_before
+    LEFT JOIN races r ON r.race_id = e.race_id AND r.arrived_at < sees_before
+    LEFT JOIN known c ON c.load_no = l.load_no AND c.kind = 'circuit' AND c.member_id = circuit_id
+    LEFT JOIN known d ON d.load_no = l.load_no AND d.kind = 'driver' AND d.member_id = driver_id
+    LEFT JOIN known t
+        ON t.load_no = l.load_no AND t.kind = 'constructor' AND t.member_id = constructor_id
+)
+SELECT table_name, load_no, driver_id, season, result.*,
+       coalesce(own_fault, if(row_id > min(row_id) OVER (
+           PARTITION BY table_name, load_no, own_fault, race_id, member
+       ), 'repeated', 'clean')) AS fault
+FROM checked;
+
 CREATE VIEW split_lines AS
 SELECT file_name, line_no,
        CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN
@@ -338,3 +389,26 @@ FROM (SELECT *, CASE WHEN file_name = 'seasons.csv' THEN [ints[1]]
 
 CREATE VIEW loaded_lines AS
 SELECT * FROM judged_lines WHERE outcome = 'loaded';
+
+CREATE VIEW line_references AS
+WITH foreign_keys(file_name, field_no, parent) AS (
+    VALUES ('races.csv', [2, 4], ['seasons', 'circuits']),
+           ('results.csv', [2, 3, 4, 18], ['races', 'drivers', 'constructors', 'statuses']),
+           ('sprint_results.csv', [2, 3, 4, 16], ['races', 'drivers', 'constructors', 'statuses']),
+           ('qualifying.csv', [2, 3, 4], ['races', 'drivers', 'constructors']),
+           ('lap_times.csv', [1, 2], ['races', 'drivers']),
+           ('pit_stops.csv', [1, 2], ['races', 'drivers']),
+           ('driver_standings.csv', [2, 3], ['races', 'drivers']),
+           ('constructor_standings.csv', [2, 3], ['races', 'constructors']),
+           ('constructor_results.csv', [2, 3], ['races', 'constructors'])
+)
+SELECT file_name, line_no, parent || '.csv' AS parent_file,
+       if(parent = 'seasons', ints[field_no], ids[field_no]) AS id
+FROM loaded_lines
+JOIN (SELECT file_name, unnest(field_no) AS field_no, unnest(parent) AS parent
+      FROM foreign_keys) USING (file_name);
+
+CREATE VIEW orphaned_lines AS
+SELECT DISTINCT held.file_name, held.line_no, true AS is_orphan
+FROM line_references held ANTI JOIN loaded_lines p ON p.file_name = parent_file AND p.ids[1] = id
+WHERE id IS NOT NULL;

@@ -1,24 +1,23 @@
 """CSV deliveries: from raw lines to typed tables with one row per key.
 
-A delivery is a DataFrame of ``file_name``, ``line_no`` and ``line_text``, with one record per line
-and the header on line 1. Keeping the raw line lets a load say exactly what it rejected and why.
+A delivery is a DataFrame of ``file_name``, ``line_no`` and ``line_text``, with one record per row
+and the header on line 1. Keeping the raw text lets a load say exactly what it rejected and why.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.casting import parse_value
 from gridmart.functions.csv_text import is_record, record_fields
-from gridmart.functions.labels import look_up, standardize
+from gridmart.functions.labels import look_up
 from gridmart.operators.cleanse import TextRules, clean_and_cast
 from gridmart.operators.groups import summarize
-from gridmart.session import materialize
 from gridmart.sources import layouts
 from gridmart.sources.layouts import Layout
 from gridmart.sources.store import TableStore
@@ -31,36 +30,11 @@ REJECTED_LINES = "rejected_lines"
 BROKEN = "broken"
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
+REJECTIONS = (BROKEN, NULL_KEY, REPEATED_KEY)
 
 _IS_DATA_LINE = "line_no <> 1"
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, read_as: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The delivery held in the UTF-8 ``*.csv`` files of a folder; ``read_as`` renames files.
-
-    The files are read once, in splits, and stored with each line's position. A line's number
-    follows from that position and the sizes of its own and the earlier splits, so no task sees a
-    whole file and no text is sorted.
-    """
-    split = ["file_name", "split_start"]
-    lines = materialize(
-        spark.read.text(folder, pathGlobFilter="*.csv").select(
-            F.col("_metadata.file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    splits = summarize(lines, split, size="count(*)", last="max(position)")
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = materialize(splits.select(*split, (lines_so_far - F.col("last")).alias("shift")))
-    numbered = lines.join(shifts, split).withColumn("line_no", F.expr("position + shift"))
-    file_name = standardize(F.col("file_name"), read_as or {}).alias("file_name")
-    return numbered.select(file_name, "line_no", "line_text")
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its text ``fields``, which are null if its quoting is broken."""
     line = F.col("line_text")
@@ -90,13 +64,18 @@ def read_file(
 
 
 def stage_delivery(
-    lines: DataFrame, files: Sequence[Layout], rules: TextRules, staging: TableStore
+    lines: DataFrame,
+    files: Sequence[Layout],
+    rules: TextRules,
+    staging: TableStore,
+    keep: Sequence[str] = (),
 ) -> Tables:
     """Stage the given files and return their typed tables; other files are ignored.
 
     The delivery is read and split once, into ``staged_lines``. Lines that are unreadable, have a
     null in their key, or repeat the key of an earlier line go to ``rejected_lines`` with their
-    text and reason. A typed table is its file's staged lines less the rejected ones.
+    text and reason. A typed table is its file's staged lines less the rejected ones, and has
+    those of the delivery's own columns that ``keep`` names.
     """
     staging.replace(STAGED_LINES, _keyed_lines(lines, files), partition_by=["file_name"])
     staged = staging[STAGED_LINES]
@@ -106,7 +85,8 @@ def stage_delivery(
     def typed(layout: Layout) -> DataFrame:
         of_file = F.col("file_name") == layout.file_name
         accepted = staged.where(of_file).join(rejected.where(of_file), "line_no", "left_anti")
-        return clean_and_cast(accepted.selectExpr(*_named_fields(layout)), layout.types, rules)
+        fields = accepted.selectExpr(*_named_fields(layout), *keep)
+        return clean_and_cast(fields, layout.types, rules)
 
     return LazyTables({layout.name: partial(typed, layout) for layout in files})
 

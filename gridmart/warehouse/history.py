@@ -52,6 +52,9 @@ APPENDED_TABLES = {
 }
 WEEKEND_TABLE = "fact_race_weekend"
 
+# The facts whose source rows name no team.
+TEAM_FROM_RESULTS = ("fact_lap_time", "fact_pit_stop")
+
 _LABELS = {
     RACE: {
         "is_season_finale": "IF(is_season_finale = 1, 'Yes', 'No')",

@@ -1,10 +1,16 @@
-"""Which source rows the history's facts don't hold yet, found before any costly lookup.
+"""Which source rows the history's facts don't hold yet, and the file layouts that make that cheap.
 
 Every source row is considered in every load, so no arrival time has to be trusted.
 
+Results and qualifying are stored in sorted buckets of their ids. The source's ids are dealt to the
+same buckets, so the stored ids are compared where they lie.
+
 Laps, stops and standings are stored by ranges of race keys. New races get the highest keys, so a
 load seldom touches an old range. The source's grains are summed up in a checksum per range, and a
 range whose checksum is that of an earlier load is complete: its stored rows are not read.
+
+In every fact, the rows that point to an unknown member have partitions of their own. Those are all
+that a repair ever replaces.
 """
 
 from __future__ import annotations
@@ -14,21 +20,31 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.operators.changes import unseen_rows
+from gridmart.functions.numbers import flag
+from gridmart.operators.changes import differing_rows
 from gridmart.operators.groups import join_groups
+from gridmart.operators.keys import UNKNOWN_KEY
 from gridmart.operators.sequences import BLOCK, in_blocks, is_free, taken_numbers
 from gridmart.session import materialize
+from gridmart.sources.buckets import Buckets
+from gridmart.sources.catalog import from_catalog
+from gridmart.sources.store import FileLayout, TableStore
 from gridmart.tables import Tables
-from gridmart.warehouse.dimensions import CONSTRUCTOR, DRIVER, RACE, SESSION_TYPE
+from gridmart.warehouse import history
+from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DRIVER, RACE, SESSION_TYPE
 from gridmart.warehouse.fact_keys import FactKeys
 
 RACE_RANGE = "race_range"
 RACES_PER_RANGE = 65_536
 
+# A flag on the rows that have all of the members that can arrive after their facts.
+IS_LINKED = "is_linked"
+_LATE_KEYS = (RACE.key, CIRCUIT.key, DRIVER.key, CONSTRUCTOR.key)
+
 # Facts whose grain is made of source ids.
 ID_GRAINS = {
-    "fact_race_result": (SESSION_TYPE.key, "result_id"),
-    "fact_qualifying": ("qualify_id",),
+    "fact_race_result": [SESSION_TYPE.key, "result_id"],
+    "fact_qualifying": ["qualify_id"],
 }
 
 # Facts whose grain is the race key, the key of this member, and this number.
@@ -40,45 +56,96 @@ KEYED_GRAINS = {
 }
 
 
+def partition_columns(table: str) -> list[str]:
+    """The columns that an appended fact is partitioned by."""
+    return [RACE_RANGE, IS_LINKED] if table in KEYED_GRAINS else [IS_LINKED]
+
+
 @dataclass
 class Increment:
-    """One load's comparison of a source with the facts in ``stored``.
+    """One load's comparison of a source with the facts in a warehouse whose dimensions are loaded.
 
-    It gathers the source's ``checksums`` as tables. They must be stored only after the new rows.
+    With ``linked_only``, stored rows that point to an unknown member count as absent. It gathers
+    the source's ``checksums`` as tables. They must be stored only after the new rows.
     """
 
-    stored: Tables
-    keys: FactKeys
+    source: Tables
+    warehouse: TableStore
+    audit_key: int
     races_per_range: int = RACES_PER_RANGE
+    id_buckets: int | None = None
+    linked_only: bool = False
     checksums: dict[str, DataFrame] = field(default_factory=dict)
 
-    def race_range(self) -> Column:
+    def new_rows(self, table: str) -> DataFrame | None:
+        """The source rows whose grain a fact lacks, as it stores them; None if there are none."""
+        rows = history.source_rows(self.source, table)
+        teams = [self.source["results"]] if table in history.TEAM_FROM_RESULTS else []
+        keys = history.history_keys(self.warehouse).spreading(rows, *teams)
+        if table in KEYED_GRAINS:
+            unstored = self._unstored_by_keys(table, rows, keys)
+        else:
+            unstored = self._unstored_by_ids(table, rows)
+        if unstored is None:
+            return None
+
+        fact = history.fact_rows(table, unstored, self.source, keys)
+        is_linked = " AND ".join(f"{k} <> {UNKNOWN_KEY}" for k in _LATE_KEYS if k in fact.columns)
+        places = {RACE_RANGE: self._race_range(), IS_LINKED: flag(is_linked)}
+        stamped = fact.withColumn("audit_key", F.lit(self.audit_key))
+        return stamped.withColumns({name: places[name] for name in partition_columns(table)})
+
+    def layout(self, table: str) -> FileLayout:
+        """How a fact's files are laid out. It keeps the buckets that its first load gave it."""
+        spark, partition_by = self.warehouse.spark, partition_columns(table)
+        if table in KEYED_GRAINS:
+            return partition_by
+        if batches := self.warehouse.batches(table):
+            return Buckets.of(spark, f"{self.warehouse.root}/{batches[0]}") or partition_by
+        count = self.id_buckets or spark.sparkContext.defaultParallelism
+        return Buckets(ID_GRAINS[table], count, partition_by)
+
+    def arranged(self, table: str, rows: DataFrame) -> DataFrame:
+        """A fact's rows, shuffled so that they fill few files of its ``layout``."""
+        layout = self.layout(table)
+        if isinstance(layout, Buckets):
+            return layout.dealt(rows)
+        return rows.hint("rebalance", *layout)
+
+    def _race_range(self) -> Column:
         """The range of a row's race key. The unknown race has one of its own."""
         return F.floor(F.col(RACE.key) / self.races_per_range).cast("int")
 
-    def unstored(self, table: str, rows: DataFrame) -> DataFrame | None:
-        """Those of a fact's source rows whose grain it doesn't hold, or None if there are none."""
-        if table in KEYED_GRAINS:
-            return self._unstored_by_keys(table, rows)
-        if table not in self.stored:
+    def _held(self, stored: DataFrame) -> DataFrame:
+        return stored.where(f"{IS_LINKED} = 1") if self.linked_only else stored
+
+    def _unstored_by_ids(self, table: str, rows: DataFrame) -> DataFrame | None:
+        """Only the source's ids are shuffled. The few that are new then pick their rows."""
+        if table not in self.warehouse:
             return rows
-        return _unless_empty(unseen_rows(rows, self.stored[table], ID_GRAINS[table]))
+        grain = ID_GRAINS[table]
+        with from_catalog(self.warehouse, table) as stored:
+            new = _unless_empty(rows.select(grain).join(self._held(stored), grain, "left_anti"))
+        return None if new is None else rows.join(new, grain, "left_semi").select(rows.columns)
 
-    def _unstored_by_keys(self, table: str, rows: DataFrame) -> DataFrame | None:
+    def _unstored_by_keys(self, table: str, rows: DataFrame, keys: FactKeys) -> DataFrame | None:
         """Compares bitmaps of numbers, so only the rows that turn out to be new are ever moved."""
         member, number = KEYED_GRAINS[table]
         ids, run = [RACE.id, member.id], [RACE.key, member.key]
-        keyed = self.keys.attach(taken_numbers(rows, ids, number), member)
+        keyed = keys.attach(taken_numbers(rows, ids, number), member)
         sent = keyed.select(*ids, *run, BLOCK, F.col("taken").alias("sent"))
-        blocks = materialize(sent.withColumn(RACE_RANGE, self.race_range()))
+        blocks = materialize(sent.withColumn(RACE_RANGE, self._race_range()))
         touched = self._touched_ranges(table, blocks, F.xxhash64(*run, BLOCK, "sent"))
-        if table not in self.stored:
+        if table not in self.warehouse:
             return rows
+        stored = self.warehouse[table]
+        if self.linked_only:
+            touched |= _ranges_in(stored.where(f"{IS_LINKED} = 0"))
         if not touched:
             return None
 
         in_touched = F.col(RACE_RANGE).isin(touched)
-        held = taken_numbers(self.stored[table].where(in_touched), run, number)
+        held = taken_numbers(self._held(stored).where(in_touched), run, number)
         compared = blocks.where(in_touched).join(held, [*run, BLOCK], "left")
         lacking = compared.where("sent & ~coalesce(taken, 0L) <> 0").select(*ids, BLOCK, "taken")
         if (lacking := _unless_empty(lacking)) is None:
@@ -86,17 +153,20 @@ class Increment:
         candidates = join_groups(in_blocks(rows, number), lacking, [*ids, BLOCK], "inner")
         return candidates.where(is_free(number)).select(*rows.columns)
 
-    def _touched_ranges(self, table: str, blocks: DataFrame, block_hash: Column) -> list[int]:
+    def _touched_ranges(self, table: str, blocks: DataFrame, block_hash: Column) -> set[int]:
         name = f"checksums_of_{table}"
         checksum = F.sum(block_hash.cast("decimal(28,0)")).alias("checksum")
-        present = blocks.groupBy(RACE_RANGE).agg(checksum)
-        differing = present.exceptAll(self.stored[name]) if name in self.stored else present
-        touched = [row[RACE_RANGE] for row in differing.collect()]
-        if touched or name not in self.stored:
+        present, earlier = blocks.groupBy(RACE_RANGE).agg(checksum), self.warehouse.get(name)
+        touched = _ranges_in(present if earlier is None else differing_rows(present, earlier))
+        if touched or earlier is None:
             self.checksums[name] = present
         return touched
 
 
+def _ranges_in(rows: DataFrame) -> set[int]:
+    return {row[RACE_RANGE] for row in rows.select(RACE_RANGE).distinct().collect()}
+
+
 def _unless_empty(rows: DataFrame) -> DataFrame | None:
     """The rows as a table of known size, which Spark can broadcast when they are few."""
     rows = materialize(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import shlex
 import shutil
 from datetime import datetime
 
@@ -9,6 +11,7 @@ import pytest
 
 from gridmart import plain_sql
 from gridmart.cli import parse
+from gridmart.plans.full_load import LoadRefused
 from gridmart.session import in_parallel
 from gridmart.sources.store import TableStore
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -16,7 +19,7 @@ from tests.made_up import event, write_feed
 
 
 def run(spark, line):
-    options = parse(line.split())
+    options = parse(shlex.split(line))
     return options.command(spark, options)
 
 
@@ -25,7 +28,7 @@ def warehouses(spark, small_feed, tmp_path_factory):
     """The parent folder of all three warehouses and the processed cube."""
     root = tmp_path_factory.mktemp("warehouses")
     loads = [
-        f"load-star --feed {small_feed} --to {root}/star --by-season",
+        f"load-star --feed {small_feed} --to {root}/star --by-season --database nightly",
         f"load-constellation --feed {small_feed} --to {root}/constellation",
         f"load-history --feed {small_feed} --to {root}/history --as-of 2022-01-01",
     ]
@@ -69,6 +72,39 @@ def test_report_parameters_are_options(spark, warehouses, store):
     assert rows_of(store["team_wins_by_decade"], "constructor_name") == [("Vorlanti",)]
 
 
+def test_plain_sql_finds_the_top_winners_by_table_names(spark, small_feed, warehouses):
+    question = """SELECT full_name, sum(is_win) AS wins FROM {0}fact_race_result
+                  JOIN {0}dim_driver USING (driver_key) GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5"""
+    _, winners = run_sql(small_feed, plain_sql.statements()["top_winners"])
+    expected = [row[1:3] for row in winners[:5]]
+    assert spark.sql(question.format("nightly.")).collect() == expected
+    answer = run(spark, f"sql --warehouse {warehouses}/star '{question.format('')}'")
+    assert answer.collect() == expected
+
+
+def test_a_designed_summary_answers_without_the_star(spark, small_feed, warehouses, tmp_path):
+    era = {"group": "race_result", "name": "era", "by": ["decade"], "measures": ["finish_rate"]}
+    (design := tmp_path / "design.json").write_text(json.dumps([era]))
+    run(spark, f"summarize-cube --star {warehouses}/cube --design {design} --to {tmp_path}")
+    request = f"--by decade --measures entries finishes finish_rate --to {tmp_path}/out"
+    run(spark, f"ask-cube --summaries {tmp_path} --star {tmp_path}/absent {request}")
+    _, expected = run_sql(small_feed, plain_sql.statements()["cube_finish_by_decade"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").collect(), expected)
+
+
+def test_a_comparison_shows_what_an_older_history_lacks(spark, warehouses, store):
+    kinds = " ".join(f"--{one} {warehouses}/{one}" for one in ("star", "constellation", "history"))
+    assert run(spark, f"compare {kinds} --to {store.root}").count() == 5
+    assert not store["differences"].where("history_rows = 0 AND star_rows > 0").isEmpty()
+
+
+def test_orphans_can_stop_a_history_load(spark, tmp_path, store):
+    feed = write_feed(tmp_path / "feed", lap_times=[event(lap=1, driver_id=404)])
+    with pytest.raises(LoadRefused, match="lap_times.driver_id"):
+        run(spark, f"load-history --feed {feed} --to {store.root} --orphans refuse")
+    assert list(store) == ["dim_audit", "held_rows"]
+
+
 def test_the_checks_store_their_findings_and_can_stop_a_run(spark, small_feed, store):
     line = f"check --feed {small_feed} --to {store.root}"
     with pytest.raises(SystemExit, match="orphaned_ids"):

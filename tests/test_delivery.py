@@ -5,7 +5,8 @@ from __future__ import annotations
 from gridmart.plans.full_load import export_constellation, reconcile_delivery
 from gridmart.plans.source_load import load_source
 from gridmart.session import overriding
-from gridmart.sources.delivery import REJECTED_LINES, read_csv_folder
+from gridmart.sources.csv_files import read_csv_folder
+from gridmart.sources.delivery import REJECTED_LINES
 from gridmart.sources.layouts import DELIVERED_FILES
 from tests.comparison import rows_of
 from tests.plans import physical_plan

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections import ChainMap
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gridmart.plans.audit import AUDIT_TABLE, audited
+from gridmart.files import FileSystem
+from gridmart.plans.audit import AUDIT_TABLE, audited, was_cut_short
 from gridmart.plans.history_load import DIMENSIONS, FACT_TABLES, HistoryLoad
 from gridmart.plans.progress_load import update_race_progress
 from gridmart.quality.warehouse import key_errors
 from gridmart.reports.history import load_log, version_history
+from gridmart.session import overriding
 from gridmart.sources.store import TableStore
 from gridmart.warehouse.history import first_load
 from tests.comparison import rows_of
-from tests.made_up import ONE_RACE, event, race, result, source_of
+from tests.made_up import AS_IF_LARGE, ONE_RACE, event, race, result, source_of
+from tests.plans import written_plans
 
 JUNE, JULY = datetime(2020, 6, 1), datetime(2020, 7, 1)
 
@@ -131,9 +136,96 @@ def test_a_repair_links_late_members_and_clears_doubles(spark, store):
     results = rows_of(store["fact_race_result"], "result_id", "driver_key", "audit_key")
     assert results == [(1, 1, 1), (2, 2, 3), (3, -1, 3)]
     assert rows_of(store["fact_race_weekend"], "winner_driver_key", "audit_key") == [(2, 3)]
+    assert rows_of(store["fact_race_weekend"], "stop_count") == [(1,)]
     assert load_log(store).collect()[-1][:3] == (3, "Succeeded", 3)
 
 
+def test_stored_ids_are_compared_where_they_lie(spark, store):
+    tables = ["fact_race_result", "fact_qualifying"]
+
+    def source(last):
+        results, entries = [*map(result, range(last))], [event(qualify_id=n) for n in range(last)]
+        return source_of(spark, results=results, sprint_results=results[:5], qualifying=entries)
+
+    HistoryLoad(store, tables, id_buckets=3).apply(source(30), JUNE, audit_key=1)
+    later = HistoryLoad(TableStore(spark, store.root), tables, id_buckets=5)
+    later.apply(source(40), JUNE, audit_key=2)
+    with overriding(spark, AS_IF_LARGE), written_plans() as plans:
+        assert later.apply(source(47), JULY, audit_key=3) == dict.fromkeys(tables, 7)
+
+    comparisons = [plan for plan in plans if "LeftAnti" in plan]
+    assert len(comparisons) == 2
+    for plan in comparisons:
+        stored_side = plan[plan.rindex("+- Sort") :]
+        assert "Exchange" not in stored_side and "SelectedBucketsCount: 3 out of 3" in stored_side
+    assert rows_of(store["fact_qualifying"], "qualify_id") == [(n,) for n in range(47)]
+    assert store["fact_race_result"].count() == 52
+    assert not spark.catalog.listTables("default", "gridmart_*")
+
+
+@pytest.fixture
+def late_driver(spark, store):
+    """A load whose stops of race 2 lack a driver, and the source in which that one has arrived."""
+    facts = ["fact_race_result", "fact_qualifying", "fact_pit_stop", "fact_race_weekend"]
+    dimensions = ["dim_race", "dim_circuit", "dim_driver", "dim_constructor"]
+    load = HistoryLoad(store, [*dimensions, *facts], races_per_range=2, id_buckets=2)
+    entries = [(1, 1), (1, 404), (2, 1), (2, 2)]
+    tables = {
+        "races": [race(1), race(2)],
+        "results": [result(n, race_id=r, driver_id=d) for n, (r, d) in enumerate(entries)],
+        "pit_stops": [event(stop_no=1, race_id=r, driver_id=d) for r, d in entries],
+    }
+    load.run(source_of(spark, drivers=ONE_RACE["drivers"][:1], **tables), JUNE)
+    return load, source_of(spark, **tables)
+
+
+def fact_files(store):
+    reader = TableStore(store.spark, store.root)
+    return {name for table in FACT_TABLES if table in reader for name in reader[table].inputFiles()}
+
+
+def test_a_repair_replaces_only_changed_partitions_and_a_second_none(store, late_driver):
+    load, source = late_driver
+    before = fact_files(store)
+    load.repair(source, JULY)
+    after = fact_files(store)
+
+    def stop_partitions(files):
+        return [name.split("/")[-3:-1] for name in files if "fact_pit_stop" in name]
+
+    assert stop_partitions(before - after) == [["race_range=1", "is_linked=0"]]
+    assert stop_partitions(after - before) == [["race_range=1", "is_linked=1"]]
+    assert not [name for name in before - after if "is_linked=1" in name]
+    stops = rows_of(store["fact_pit_stop"], "race_id", "driver_key", "audit_key")
+    assert stops == [(1, -1, 1), (1, 1, 1), (2, 1, 1), (2, 2, 2)]
+
+    load.repair(source, JULY)
+    assert fact_files(store) == after
+    assert load_log(store).collect()[-1][:3] == (3, "Succeeded", 0)
+
+
+def test_a_failed_repair_changes_nothing_and_a_killed_one_is_finished(store, late_driver):
+    load, source = late_driver
+    before, real_move, moves = fact_files(store), FileSystem.move, count()
+
+    def failing_once(files, path, to):
+        if next(moves) == 1:
+            raise OSError("made up for the test")
+        real_move(files, path, to)
+
+    with patch.object(FileSystem, "move", failing_once), pytest.raises(OSError):
+        load.repair(source, JULY)
+    assert fact_files(store) == before
+
+    # With no move possible, the repair stops as a killed one would: new rows beside the old.
+    with patch.object(FileSystem, "move", side_effect=OSError), pytest.raises(OSError):
+        load.repair(source, JULY)
+    assert store["fact_pit_stop"].count() == 5
+    load.repair(source, JULY)
+    for fact in ("fact_race_result", "fact_pit_stop"):
+        assert rows_of(store[fact], "race_key", "driver_key") == [(1, -1), (1, 1), (2, 1), (2, 2)]
+
+
 def test_a_race_with_the_id_of_the_unknown_member_takes_no_orphans(spark):
     orphans = [result(1, race_id=404), result(2, race_id=None)]
     source = source_of(spark, races=[race(-1)], results=[*orphans, result(3, race_id=-1)])
@@ -176,7 +268,8 @@ def test_race_progress_reports_how_many_rows_it_touched(spark, store):
 def test_a_load_is_on_record_while_it_runs(store):
     with audited(store, "trial", JUNE):
         found = rows_of(store[AUDIT_TABLE], "audit_key", "load_time", "batch_status", "ended_at")
-    assert found == [(1, JUNE, "Running", None)]
+        assert was_cut_short(store, "trial") and not was_cut_short(store, "other")
+    assert found == [(1, JUNE, "Running", None)] and not was_cut_short(store, "trial")
 
 
 def test_unknown_tables_are_refused(store):
