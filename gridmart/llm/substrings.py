@@ -13,18 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import arrays
 from gridmart.llm.arrays import Batches
 from gridmart.llm.expressions import content_address, let, text_or_empty, uncovered, words
 from gridmart.llm.frames import attach, empty, private, stored, stored_with_ids
+from gridmart.llm.parcels import FAN_OUT, PARCELS, Network, Windows, unpacked
 
 # A bucket is sized for this many windows, and a task unpacks about as many at a time.
 BUCKET_WINDOWS = 750_000
@@ -32,12 +31,15 @@ BUCKET_WINDOWS = 750_000
 # Sizes the buckets of the first level before the words are counted.
 _BYTES_PER_WORD = 6
 
-_PARCELS = "bucket long, names binary, places binary"
 _SURVIVORS = "text_no long, starts array<int>, names array<long>, n_windows long"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, shortest: int = 8, bucket_windows: int = BUCKET_WINDOWS
+    docs: DataFrame,
+    window: int = 35,
+    shortest: int = 8,
+    bucket_windows: int = BUCKET_WINDOWS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut every word inside ``window`` consecutive words that also start anywhere else.
 
@@ -48,18 +50,21 @@ def remove_repeated_passages(
     - ``longest_repeat``: the words in the document's longest repeated passage, rounded down to
       ``window`` times a power of two unless the whole text has a copy; 0 if nothing is cut.
 
-    Counting begins at the last halving of ``window`` that has at least ``shortest`` words. That
-    changes the cost, never the result. Repeated rows are copies of each other and lose all their
-    words, unless they are shorter than a window. Null and empty texts have no words.
+    Counting begins at the last halving of ``window`` that has at least ``shortest`` words. That,
+    the size of buckets and the ``fan_out`` towards them change the cost, never the result. Repeated
+    rows are copies of each other and lose all their words, unless they are shorter than a window.
+    Null and empty texts have no words.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    copies = docs.groupBy(text_or_empty().alias("text")).agg((F.count("*") > 1).alias("is_copied"))
-    measures = {"address": content_address(F.col("text")), "n_bytes": F.octet_length("text")}
-    texts = stored_with_ids(copies.withColumns(measures), "text_no")
+    if window < 1 or fan_out < 2:
+        raise ValueError("a window has at least one word, and the fan-out is at least 2")
+    copies = docs.groupBy(content_address(text_or_empty()).alias("address")).agg(
+        F.any_value(text_or_empty()).alias("text"), (F.count("*") > 1).alias("is_copied")
+    )
+    texts = stored_with_ids(copies.withColumn("n_bytes", F.octet_length("text")), "text_no")
 
     address, found = private("address"), private("found")
-    repeats = _repeats_per_text(texts, window, shortest, bucket_windows)
+    levels = _doubling(texts, window, shortest, bucket_windows, fan_out)
+    repeats = _repeats_per_text(docs.sparkSession, levels, window)
     affected = (
         texts.join(repeats, "text_no", "left")
         .where("is_copied OR longest IS NOT NULL")
@@ -92,11 +97,11 @@ def _cut(docs: DataFrame, found: str, window: int) -> DataFrame:
 
 
 def _repeats_per_text(
-    texts: DataFrame, window: int, shortest: int, bucket_windows: int
+    spark: SparkSession, counted: Iterator[tuple[int, DataFrame]], window: int
 ) -> DataFrame:
     """The ``spans`` that repeated windows cover in a text, and the ``longest`` level it reached."""
-    levels = empty(texts.sparkSession, "text_no long, starts array<int>, length int")
-    for length, survivors in _doubling(texts, window, shortest, bucket_windows):
+    levels = empty(spark, "text_no long, starts array<int>, length int")
+    for length, survivors in counted:
         starts = F.col("starts") if length == window else F.lit(None)
         if length >= window:
             levels = levels.union(survivors.select("text_no", starts, F.lit(length)))
@@ -123,7 +128,7 @@ def _covered_spans(starts: Column, window: int) -> Column:
 
 
 def _doubling(
-    texts: DataFrame, window: int, shortest: int, bucket_windows: int
+    texts: DataFrame, window: int, shortest: int, bucket_windows: int, fan_out: int
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each counted length with its repeated windows, listed by text, while there are any."""
     lengths = _lengths(window)
@@ -135,10 +140,10 @@ def _doubling(
     expected = -(-_total(texts, "n_bytes") // _BYTES_PER_WORD)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     while expected:
-        buckets = max(cores, -(-expected // bucket_windows))
-        sent = source.mapInArrow(_sender(candidates, buckets), _PARCELS)
-        repeated = sent.groupBy("bucket").applyInArrow(_counter(buckets, bucket_windows), _PARCELS)
-        source = stored(repeated.groupBy("bucket").applyInArrow(_list_by_text, _SURVIVORS))
+        network = Network.reaching(max(cores, -(-expected // bucket_windows)), fan_out)
+        sent = source.mapInArrow(_sender(candidates, network), PARCELS)
+        repeated = network.delivered(sent).applyInArrow(_counter(network, bucket_windows), PARCELS)
+        source = stored(network.delivered(repeated).applyInArrow(_list_by_text, _SURVIVORS))
         yield length, source
         half, length = length, next(lengths)
         candidates, expected = _extended_windows(length - half), _total(source, "n_windows")
@@ -159,23 +164,14 @@ def _total(table: DataFrame, column: str) -> int:
     return table.agg(F.sum(column)).first()[0] or 0
 
 
-class _Windows(NamedTuple):
-    text_nos: np.ndarray
-    starts: np.ndarray
-    names: np.ndarray
-
-    def take(self, chosen: np.ndarray | slice) -> _Windows:
-        return _Windows(*(column[chosen] for column in self))
-
-
 # Turns a task's input into chunks of windows, each with a second hash that picks its bucket.
-_Candidates = Callable[[Batches], Iterator[tuple[_Windows, np.ndarray]]]
+_Candidates = Callable[[Batches], Iterator[tuple[Windows, np.ndarray]]]
 
 
 def _all_windows(lengths: list[int]) -> _Candidates:
     """Every window of the last length, built up from single words through the others."""
 
-    def candidates(texts: Batches) -> Iterator[tuple[_Windows, np.ndarray]]:
+    def candidates(texts: Batches) -> Iterator[tuple[Windows, np.ndarray]]:
         for chunk in arrays.text_chunks(texts):
             split = arrays.split_words(chunk["text"])
             names = left = right = split.hashes()
@@ -185,7 +181,7 @@ def _all_windows(lengths: list[int]) -> _Candidates:
             owners = split.owners()[: len(names)]
             starts = np.arange(len(names)) - split.bounds[owners]
             fits = starts + lengths[-1] <= np.diff(split.bounds)[owners]
-            windows = _Windows(chunk["text_no"].to_numpy()[owners], starts, names)
+            windows = Windows(chunk["text_no"].to_numpy()[owners], starts, names)
             yield windows.take(fits), arrays.pair_hash(~right, left)[fits]
 
     return candidates
@@ -194,7 +190,7 @@ def _all_windows(lengths: list[int]) -> _Candidates:
 def _extended_windows(shift: int) -> _Candidates:
     """The windows made of two survivors that start ``shift`` words apart."""
 
-    def candidates(survivors: Batches) -> Iterator[tuple[_Windows, np.ndarray]]:
+    def candidates(survivors: Batches) -> Iterator[tuple[Windows, np.ndarray]]:
         for batch in survivors:
             starts, bounds = arrays.flattened(batch["starts"])
             names = batch["names"].flatten().to_numpy().view(np.uint64)
@@ -204,13 +200,13 @@ def _extended_windows(shift: int) -> _Candidates:
             paired = places[following] == places + shift
             left, right = names[paired], names[following[paired]]
             text_nos = batch["text_no"].to_numpy()[owners[paired]]
-            windows = _Windows(text_nos, starts.to_numpy()[paired], arrays.pair_hash(left, right))
+            windows = Windows(text_nos, starts.to_numpy()[paired], arrays.pair_hash(left, right))
             yield windows, arrays.pair_hash(~right, left)
 
     return candidates
 
 
-def _sender(candidates: _Candidates, buckets: int) -> Callable[[Batches], Batches]:
+def _sender(candidates: _Candidates, network: Network) -> Callable[[Batches], Batches]:
     """Send equal windows to one bucket, but at most three of them from each chunk.
 
     Two are enough to show that bucket the repeat. Any further ones go together to a bucket salted
@@ -226,30 +222,31 @@ def _sender(candidates: _Candidates, buckets: int) -> Callable[[Batches], Batche
             further = np.repeat(sizes >= 4, sizes) & (np.arange(len(firsts)) - firsts >= 2)
             moved, salts = by_name[further], windows.text_nos[by_name[firsts[further]]]
             routes[moved] = arrays.pair_hash(routes[moved], salts.view(np.uint64))
-            yield _packed(windows, routes, buckets)
+            origin = arrays.scramble(windows.text_nos[:1].view(np.uint64)).sum()
+            yield network.send(windows, routes, int(origin))
 
     return send
 
 
-def _counter(buckets: int, at_once: int) -> Callable[[Batches], Batches]:
+def _counter(network: Network, at_once: int) -> Callable[[Batches], Batches]:
     """Return a bucket's repeated windows to their texts, holding one window per name meanwhile."""
 
     def keep_repeated(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[_Windows] = []
-        for arrived in _unpacked(parcels, at_once):
-            windows = _joined([*held, arrived])
+        held: list[Windows] = []
+        for bucket, arrived, _ in unpacked(parcels, at_once):
+            windows = Windows.joined([*held, arrived])
             by_name = np.argsort(windows.names)
             is_first = arrays.run_starts(windows.names[by_name])
             is_alone = is_first & np.append(is_first[1:], True)
             repeated = windows.take(np.sort(by_name[~is_alone]))
-            yield _packed(repeated, arrays.scramble(repeated.text_nos.view(np.uint64)), buckets)
+            yield network.send(repeated, arrays.scramble(repeated.text_nos.view(np.uint64)), bucket)
             held = [windows.take(by_name[is_first])]
 
     return keep_repeated
 
 
 def _list_by_text(parcels: pa.Table) -> pa.Table:
-    windows = _joined(list(_unpacked(parcels.to_batches(), BUCKET_WINDOWS)))
+    windows = Windows.joined([load.windows for load in unpacked(parcels.to_batches())])
     windows = windows.take(np.lexsort((windows.starts, windows.text_nos)))
     text_nos, starts, names = windows.take(arrays.run_starts(windows.text_nos, windows.starts))
     bounds = arrays.run_bounds(text_nos)
@@ -260,44 +257,3 @@ def _list_by_text(parcels: pa.Table) -> pa.Table:
         "n_windows": np.diff(bounds),
     }
     return pa.table(columns)
-
-
-def _packed(windows: _Windows, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Places shrink to about two bytes, as differences in byte planes."""
-    targets = (routes % buckets).astype(np.min_scalar_type(buckets))
-    by_target = np.argsort(targets, kind="stable")
-    windows, targets = windows.take(by_target), targets[by_target]
-    bounds = arrays.run_bounds(targets)
-    compressor = zstandard.ZstdCompressor(level=1)
-    names, places = [], []
-    for first, end in pairwise(bounds):
-        parcel = windows.take(slice(first, end))
-        steps = np.diff(np.stack([parcel.text_nos, parcel.starts]), prepend=0)
-        places.append(compressor.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes()))
-        names.append(parcel.names.tobytes())
-    columns = {
-        "bucket": targets[bounds[:-1]].astype(np.int64),
-        "names": pa.array(names, pa.binary()),
-        "places": pa.array(places, pa.binary()),
-    }
-    return pa.record_batch(columns)
-
-
-def _unpacked(parcels: Batches, at_once: int) -> Iterator[_Windows]:
-    decompressor = zstandard.ZstdDecompressor()
-    pending, size = [], 0
-    for batch in parcels:
-        for names, places in zip(batch["names"].to_pylist(), batch["places"].to_pylist()):
-            planes = np.frombuffer(decompressor.decompress(places), np.uint8).reshape(8, -1)
-            text_nos, starts = planes.T.copy().view(np.int64).reshape(2, -1).cumsum(axis=1)
-            pending.append(_Windows(text_nos, starts, np.frombuffer(names, np.uint64)))
-            size += len(starts)
-            if size >= at_once:
-                yield _joined(pending)
-                pending, size = [], 0
-    if pending:
-        yield _joined(pending)
-
-
-def _joined(parts: list[_Windows]) -> _Windows:
-    return _Windows(*map(np.concatenate, zip(*parts)))

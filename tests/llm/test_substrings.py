@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridmart.llm import queries, substrings
+from gridmart.llm.parcels import FAN_OUT, Network, Windows, unpacked
 from gridmart.llm.substrings import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENT, documents, edited, in_id_order, prose, table
@@ -59,11 +61,11 @@ def test_planted_passages_go_and_everything_else_stays(spark):
     assert {(row.address, row.spans, row.text_no) for row in cut} == {("mine",) * 3}
 
 
-@pytest.mark.parametrize("window, shortest", [(11, 1), (7, 8)])
-def test_texts_full_of_chance_repeats_agree_with_brute_force(spark, window, shortest):
+@pytest.mark.parametrize("window, shortest, fan_out", [(11, 1, 100), (7, 8, 3)])
+def test_texts_full_of_chance_repeats_agree_with_brute_force(spark, window, shortest, fan_out):
     draw = random.Random(window)
     texts = [" ".join(draw.choices("aabé", k=draw.randint(0, 40))) for _ in range(150)]
-    cut = remove_repeated_passages(documents(spark, texts), window, shortest, bucket_windows=60)
+    cut = remove_repeated_passages(documents(spark, texts), window, shortest, 60, fan_out)
     rows = in_id_order(cut)
     assert [row.kept_text for row in rows] == kept_texts(texts, window)
     assert 0 < sum(row.n_removed for row in rows) < sum(row.n_words for row in rows)
@@ -75,13 +77,32 @@ def test_a_passage_in_every_text_reaches_no_bucket_in_full():
         pa.record_batch({"text": [edited(passage, 11, mark=str(n)) for n in ids], "text_no": ids})
         for ids in (list(range(first, first + 50)) for first in range(0, 1000, 50))
     ]
-    send = substrings._sender(substrings._all_windows([1, 2, 3, 5, 9]), buckets=1000)
+    send = substrings._sender(substrings._all_windows([1, 2, 3, 5, 9]), Network.reaching(1000))
     parcels = pa.Table.from_batches(send(iter(chunks))).to_pandas()
     loads = (parcels["names"].map(len) // 8).groupby(parcels["bucket"]).sum()
     assert loads.sum() == 4 * 1000
     assert loads.max() < 150
 
 
+@pytest.mark.parametrize("terabytes, hops", [(1, 2), (100, 3)])
+def test_a_chunk_makes_a_bounded_number_of_parcels_at_any_corpus_size(terabytes, hops):
+    size = substrings.BUCKET_WINDOWS
+    buckets = terabytes * 10**12 // 6 // size
+    network = Network.reaching(buckets)
+    assert network.hops == hops and buckets <= network.fan_out**hops < 1.02 * buckets
+
+    routes = np.random.default_rng(0).integers(0, 2**64, size, np.uint64)
+    parcels = network.send(Windows(*np.divmod(np.arange(size), 500), routes), routes, 123_456_789)
+    assert len(parcels) == network.fan_out <= FAN_OUT
+    for left in reversed(range(hops - 1)):
+        (parcels,) = network.relay(left)(iter([parcels[-1:]]))
+        assert len(parcels) <= network.fan_out
+    for row in range(len(parcels)):
+        ((bucket, windows, _),) = unpacked([parcels[row : row + 1]])
+        assert (windows.names % network.fan_out**hops == bucket).all()
+        assert (routes[windows.text_nos * 500 + windows.starts] == windows.names).all()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).select("kept_text").collect() == []
 
