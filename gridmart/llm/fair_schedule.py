@@ -21,6 +21,9 @@ from gridmart.llm.expressions import let, quotient
 # The product of two counts may not fit a bigint.
 _WIDE = "decimal(38, 0)"
 
+# Appending to an array copies it, so a stretch is filled in runs of this many slots.
+_RUN = 64
+
 
 def release(block: Column, share: Column, period: int) -> Column:
     """The first slot that the block may take."""
@@ -75,10 +78,21 @@ def one_period(cohorts: DataFrame, period: int) -> DataFrame:
         return F.struct(heads.alias("heads"), served.alias("served"))
 
     start, latest = F.col("start"), F.col("latest")
-    nothing = F.array().cast("array<struct<cohort: bigint, turn: bigint>>")
-    opening = progress(F.zip_with(latest, _turns_taken(latest), head), nothing)
-    slots = F.sequence(start, F.least(start + length, F.lit(period)) - 1)
-    order = F.posexplode(F.aggregate(slots, opening, fill)["served"]).alias("step", "taken")
+    last = F.least(start + length, F.lit(period)) - 1
+    run_type = "array<struct<cohort: bigint, turn: bigint>>"
+
+    def fill_run(state: Column, first: Column) -> Column:
+        def appended(run: Column) -> Column:
+            return progress(run["heads"], F.array_append(state["served"], run["served"]))
+
+        slots = F.sequence(first, F.least(first + (_RUN - 1), last))
+        unfilled = progress(state["heads"], F.array().cast(run_type))
+        return F.aggregate(slots, unfilled, fill, appended)
+
+    heads = F.zip_with(latest, _turns_taken(latest), head)
+    opening = progress(heads, F.array().cast(f"array<{run_type}>"))
+    runs = F.aggregate(F.sequence(start, last, F.lit(_RUN)), opening, fill_run)["served"]
+    order = F.posexplode(F.flatten(runs)).alias("step", "taken")
     return openings.select("start", order).select("taken.*", (start + F.col("step")).alias("slot"))
 
 

@@ -11,6 +11,7 @@ worked out for one such period, and every block then finds its slot by arithmeti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -21,21 +22,20 @@ from gridmart.llm.expressions import quotient, text_or_empty
 from gridmart.llm.fair_schedule import deadline, one_period, release
 from gridmart.llm.frames import attach, number_within, private, stored
 
-# A whole period is worked out however few the documents are, so a written ``Recipe`` whose shares
-# add up to more is refused. A table of shares has no such bound.
-MAX_PERIOD = 20_000
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """Target weights as whole-number ``shares`` by source; all other sources split the ``rest``."""
+    """Target weights as whole-number ``shares`` by source; all other sources split the ``rest``.
+
+    Shares may be of any size, but a whole period is worked out however few the documents are.
+    """
 
     shares: Mapping[str, int]
     rest: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.all_shares) < 0 or not 0 < sum(self.all_shares) <= MAX_PERIOD:
-            raise ValueError(f"shares must not be negative, and their sum be 1 to {MAX_PERIOD}")
+        if min(self.all_shares) < 0 or not any(self.all_shares):
+            raise ValueError("shares must not be negative, and at least one must be positive")
 
     @property
     def sources(self) -> list[str]:
@@ -43,8 +43,10 @@ class Recipe:
 
     @property
     def all_shares(self) -> list[int]:
-        """The shares of the ``sources``, and then that of the rest."""
-        return [*(self.shares[source] for source in self.sources), self.rest]
+        """The shares of the ``sources``, and then that of the rest, in their lowest terms."""
+        shares = [*(self.shares[source] for source in self.sources), self.rest]
+        unit = math.gcd(*shares) or 1
+        return [share // unit for share in shares]
 
 
 def tempered_recipe(docs: DataFrame, exponent: float = 0.5) -> DataFrame:

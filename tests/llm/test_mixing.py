@@ -10,6 +10,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from gridmart.llm import fair_schedule
 from gridmart.llm.fair_schedule import one_period
 from gridmart.llm.mixing import Recipe, mix_sources, tempered_recipe
 from tests.llm.corpus import table
@@ -79,6 +80,20 @@ def test_the_mixture_ends_where_an_absent_source_is_due(spark):
     assert mixed.where("selected").count() == 3
 
 
+def test_large_written_shares_are_scheduled_exactly(spark):
+    shares = {"a": 70_001, "b": 20_011, "c": 9_973}
+    period = sum(shares.values())
+    heads, expected = dict.fromkeys(shares, 0), []
+    for slot in range(140):
+        times = {s: window(heads[s], Fraction(shares[s], period)) for s in shares}
+        _, source = min((due, s) for s, (first, due) in times.items() if first <= slot)
+        heads[source] += 1
+        expected.append(source)
+    mixed = mix_sources(corpus(spark, dict.fromkeys(shares, 100)), Recipe(shares))
+    assert [row.source for row in mixed.where("slot < 140").orderBy("slot").collect()] == expected
+    assert Recipe({"a": 3 * 10**15}, rest=10**15).all_shares == [3, 1]
+
+
 def test_a_hot_source_is_damped_and_a_tiny_one_cuts_nothing_short(spark):
     docs = corpus(spark, {"hot": 1600, "a": 200, "b": 198, "c": 1, "d": 1, None: 30})
     recipe = tempered_recipe(docs)
@@ -104,7 +119,8 @@ def test_each_of_many_sources_has_its_own_weight_and_counts_in_the_average(spark
 
 
 @pytest.mark.parametrize("seed", range(4))
-def test_stretches_join_up_to_one_pass_of_earliest_deadline_first(spark, seed):
+def test_stretches_join_up_to_one_pass_of_earliest_deadline_first(spark, monkeypatch, seed):
+    monkeypatch.setattr(fair_schedule, "_RUN", 4**seed)
     draw = random.Random(seed)
     cohorts = [(at, draw.randint(1, 4 ** (at % 5)), draw.choice([1, 1, 2, 9])) for at in range(12)]
     period = sum(share * members for _, share, members in cohorts)
@@ -122,7 +138,7 @@ def test_stretches_join_up_to_one_pass_of_earliest_deadline_first(spark, seed):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("shares", [{}, {"a": -1, "b": 2}, {"a": 10**6}])
+@pytest.mark.parametrize("shares", [{}, {"a": -1, "b": 2}, {"a": 0}])
 def test_unusable_shares_are_refused(shares):
     with pytest.raises(ValueError):
         Recipe(shares)
