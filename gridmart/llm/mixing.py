@@ -97,12 +97,20 @@ def mix_sources(
     # Places are found for the keys alone, so that the texts stay out of most shuffles.
     keys = stored(keyed.select(*identity).toDF("stream", "draw", "content"))
     places = _places(keys, stored(streams), block_size).toDF(*identity, copy, place)
-    copies = Window.partitionBy(*identity).orderBy("doc_id")
-    placed = keyed.withColumn(copy, F.row_number().over(copies)).join(places, [*identity, copy])
+    placed = _with_copy_numbers(keyed, keys.toDF(*identity), copy).join(places, [*identity, copy])
     outcome = {name: F.col(place)[name] for name in places.schema[place].dataType.names}
     return placed.withColumns(outcome).drop(*identity, copy, place)
 
 
+def _with_copy_numbers(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Number the rows of each key from 1. Only those whose key is repeated are sorted for that."""
+    key = keys.columns
+    repeated = stored(keys.groupBy(key).count().where("count > 1").drop("count"))
+    number = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
+    single = rows.join(repeated, key, "left_anti").withColumn(name, F.lit(1))
+    return single.union(rows.join(repeated, key, "left_semi").withColumn(name, number))
+
+
 def _written_streams(spark: SparkSession, recipe: Recipe) -> tuple[Column, DataFrame]:
     """A document's stream, and all streams: the named sources and the rest, each its own cohort."""
     listed = F.array_position(F.lit(recipe.sources).cast("array<string>"), F.col("source"))
