@@ -99,6 +99,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     option("--end-id", type=int, required=True, help="the id that closes a document")
     option("--pad-id", type=int, required=True, help="the id that fills up a sequence")
     option("--window", type=int, default=2048, help="the tokens in a sequence, a multiple of 8")
+    option("--order", default="doc_id", help="the column that sequences follow, such as position")
 
     option = command("shard", _shard)
     option("--shards", type=int, required=True, help="how many shards there are")
@@ -190,7 +191,8 @@ def _mix(docs: DataFrame, options: Namespace) -> None:
 def _pack(docs: DataFrame, options: Namespace) -> None:
     """Tokenize the documents and write them as training sequences of equal length."""
     encoder, window = tokens.Encoder(options.tokenizer), options.window
-    packed = packing.pack_pieces(tokens.token_pieces(docs, encoder, options.end_id, window), window)
+    pieces = tokens.token_pieces(docs, encoder, options.end_id, window, keep=[options.order])
+    packed = packing.pack_pieces(pieces, window, order=[options.order, "start"])
     packing.assemble_sequences(packed, options.pad_id, window).write.parquet(options.to)
 
 

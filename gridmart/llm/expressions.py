@@ -36,6 +36,16 @@ def draws(seed: int, count: int) -> list[Column]:
     return [F.conv(F.substring(digest, 8 * n + 1, 8), 16, 10).cast("long") for n in range(count)]
 
 
+def storage_order() -> Column:
+    """A value that sorts rows as a sorted table holds them, however its files are split to read."""
+    parts = {
+        "file": F.input_file_name(),
+        "split": F.input_file_block_start(),
+        "row": F.monotonically_increasing_id(),
+    }
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating the value once even if the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

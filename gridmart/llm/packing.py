@@ -1,35 +1,50 @@
 """Packing of token pieces into training sequences with little padding.
 
-Only a histogram of the pieces' lengths is collected. The plan made from it says which numbered
-piece of each length goes to which sequence, and the pieces are numbered and placed in parallel.
+Only a histogram of the pieces' lengths is collected. The plan made from it says how many sequences
+hold which lengths. Each piece of a length then takes one of the seats for that length, in parallel.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmart.llm.expressions import quotient
-from gridmart.llm.frames import number_within, private, stored_with_ids
+from gridmart.llm.frames import private, stored, stored_with_ids
 from gridmart.llm.packing_plan import Pattern, plan_packing
 from gridmart.llm.tokens import ID_TYPE
+from gridmart.operators.keys import number_rows
+from gridmart.tables import small_table
 
+# The seats of a pattern are listed in runs of this many sequences, which spread over the tasks.
+_SEQUENCES_PER_RUN = 1 << 16
 
-def pack_pieces(pieces: DataFrame, window: int = 2048, grain: int = 8, depth: int = 3) -> DataFrame:
+
+def pack_pieces(
+    pieces: DataFrame,
+    window: int = 2048,
+    grain: int = 8,
+    depth: int = 3,
+    order: Sequence[Column | str] = ("doc_id", "start"),
+) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset``, both gapless from 0, to pieces with a ``length``.
 
     No piece is cut, and no sequence exceeds ``window``. The plan rounds lengths up to multiples of
-    ``grain``, which keeps it small and costs half a grain of padding per piece. Pieces that round
-    to the same length, repeated rows included, are interchangeable. A length that is null or not
-    between 1 and the window is an error.
+    ``grain``, which keeps it small and costs half a grain of padding per piece; take a finer one
+    for very short pieces. A length that is null or not between 1 and the window is an error.
+
+    The sequences follow the pieces' ``order``: a piece shares its sequence with others from about
+    the same part of that order, and sequences are numbered by their earliest piece. Nulls come
+    first, and ties go by a hash of the whole row, so the partitioning of the input changes nothing.
     """
     if window % grain:
         raise ValueError("the window must be a multiple of the grain")
-    piece, size, rank, seats = map(private, ("piece", "size", "rank", "seats"))
+    piece, size, place = map(private, ("piece", "size", "place"))
     length = F.col("length")
     grains = F.when(length.between(1, window), quotient(length + grain - 1, grain)).otherwise(0)
     sized = stored_with_ids(pieces.withColumn(size, grains), piece)
@@ -40,18 +55,13 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, grain: int = 8, depth: in
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length between 1 and {window}")
 
-    seating = pieces.sparkSession.createDataFrame(_seating(plan_packing(histogram, depth)))
-    block = F.col(seats)
-    is_seated = (F.col(size) == block["size"]) & F.col(rank).between(block["first"], block["last"])
-    sequence_id = block["sequence"] + quotient(F.col(rank) - block["first"], block["per_sequence"])
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc(size), rank)
-    return (
-        number_within(sized, size, [piece], rank)
-        .join(F.broadcast(seating.select(F.struct("*").alias(seats))), is_seated)
-        .withColumn("sequence_id", sequence_id)
-        .withColumn("offset", F.sum(length).over(in_sequence) - length)
-        .drop(piece, size, rank, seats)
-    )
+    hashable = (name for name, kind in pieces.dtypes if not re.search("map<|variant", kind))
+    turn = F.struct(*order, F.xxhash64(*hashable), piece)
+    queue = sized.select(piece, size, length, turn).toDF("piece", "size", "length", "turn")
+    seats = _seats(pieces.sparkSession, plan_packing(histogram, depth))
+    placed = sized.join(_places(queue, seats).toDF(piece, place), piece)
+    outcome = {name: F.col(place)[name] for name in ("sequence_id", "offset")}
+    return placed.withColumns(outcome).drop(piece, size, place)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -73,15 +83,38 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _seating(plan: list[Pattern]) -> pa.Table:
-    """The pieces of a size numbered ``first`` to ``last`` fill the sequences from ``sequence``."""
-    names = ("size", "first", "last", "sequence", "per_sequence")
-    seated: Counter[int] = Counter()
-    blocks, sequence = [], 0
-    for sizes, repeats in plan:
-        for size, count in sizes.items():
-            first = seated[size]
-            seated[size] += count * repeats
-            blocks.append(dict(zip(names, (size, first, seated[size] - 1, sequence, count))))
-        sequence += repeats
-    return pa.Table.from_pylist(blocks, pa.schema([(name, pa.int64()) for name in names]))
+def _seats(spark: SparkSession, plan: list[Pattern]) -> DataFrame:
+    """A row per planned piece: its ``size``, its ``sequence``, and that one's ``phase``.
+
+    The sequences of every pattern are spread evenly over the phases from 0 to 1.
+    """
+    firsts = accumulate((pattern.repeats for pattern in plan), initial=0)
+    rows = [([*sizes.elements()], n, first) for (sizes, n), first in zip(plan, firsts)]
+    repeats, run, repeat = F.col("repeats"), F.col("run"), F.col("repeat")
+    return (
+        small_table(spark, rows, "sizes array<long>, repeats long, first long")
+        .withColumn("run", F.explode(F.sequence(F.lit(0), repeats - 1, F.lit(_SEQUENCES_PER_RUN))))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "first", run)
+        .withColumn("end", F.least(run + _SEQUENCES_PER_RUN, repeats))
+        .withColumn("repeat", F.explode(F.sequence(run, F.col("end") - 1)))
+        .select(
+            F.explode("sizes").alias("size"),
+            (F.col("first") + repeat).alias("sequence"),
+            ((repeat + 0.5) / repeats).alias("phase"),
+        )
+    )
+
+
+def _places(queue: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each ``piece`` with a struct of its ``sequence_id`` and ``offset``.
+
+    There are as many seats of a size as pieces, so sorting both by size and numbering them pairs
+    the n-th piece in turn with the n-th seat by phase.
+    """
+    by_phase = number_rows(seats, ["size", "phase", "sequence"], "seat").select("seat", "sequence")
+    seated = stored(number_rows(queue, ["size", "turn"], "seat").join(by_phase, "seat"))
+    earliest = seated.groupBy("sequence").agg(F.min("turn").alias("turn"))
+    ids = number_rows(earliest, ["turn"], "sequence_id", start=0).drop("turn")
+    offset = F.sum("length").over(Window.partitionBy("sequence").orderBy("turn")) - F.col("length")
+    place = F.struct("sequence_id", offset.alias("offset"))
+    return seated.join(ids, "sequence").select("piece", place)

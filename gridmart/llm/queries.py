@@ -85,15 +85,17 @@ def document_quality(
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing_manifest(read_table(spark, folder))
+    return packing_manifest(read_table(spark, folder), F.col("doc_id"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The packed pieces of the documents. The tokenizer's folder defaults to $TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, Encoder(path, by_word=True), END_OF_DOCUMENT_ID)
+def packing_manifest(docs: DataFrame, order: Column, tokenizers: str | None = None) -> DataFrame:
+    """The documents' pieces, packed in this order. ``tokenizers`` defaults to $TOKENIZER_DIR."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    queued = docs.select("doc_id", "text", order.alias("turn"))
+    pieces = token_pieces(queued, Encoder(path, by_word=True), END_OF_DOCUMENT_ID, keep=["turn"])
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    manifest = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "turn")
+    return packing.pack_pieces(manifest, order=["turn", "start"]).drop("turn")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -85,14 +86,19 @@ class Encoder:
         return pa.concat_arrays([batch["ids"] for batch in self._known]).take(rows)
 
 
-def token_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int = 2048) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, encoder: Encoder, end_id: int, window: int = 2048, keep: Sequence[str] = ()
+) -> DataFrame:
     """Tokenize each document, close it with ``end_id``, and cut it after every ``window`` ids.
 
     Returns a row per piece: ``doc_id``, the ``start`` and ``length`` of the piece, the document's
     ``doc_tokens``, and the ``ids`` as bytes of ``ID_TYPE``. A null or empty text is just the end
-    id. Repeated rows each have their pieces. Other columns are ignored.
+    id. Repeated rows each have their pieces. Other columns are dropped, but for those to ``keep``.
     """
     shared = broadcast(docs.sparkSession, encoder)
+    texts = docs.select(*dict.fromkeys(["doc_id", *keep]), text_or_empty().alias("text"))
+    added = StructType.fromDDL("start long, length long, doc_tokens long, ids binary")
+    schema = StructType([*texts.drop("text").schema, *added])
 
     def cut(batches: Batches) -> Batches:
         for chunk in arrays.text_chunks(batches):
@@ -103,12 +109,10 @@ def token_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int = 2
             starts = (np.arange(len(owners)) - arrays.bounds_of(counts)[owners]) * window
             lengths = np.minimum(totals[owners] - starts, window)
             pieces = [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])]
-            columns = [chunk["doc_id"].take(owners), starts, lengths, totals[owners], pieces]
-            yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
+            carried = chunk.drop_columns("text").take(owners).columns
+            yield pa.record_batch([*carried, starts, lengths, totals[owners], pieces], schema.names)
 
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    added = StructType.fromDDL("start long, length long, doc_tokens long, ids binary")
-    return texts.mapInArrow(cut, StructType([texts.schema[0], *added]))
+    return texts.mapInArrow(cut, schema)
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:

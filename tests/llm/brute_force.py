@@ -8,7 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 
@@ -149,3 +149,65 @@ def importance_sample(docs: list[tuple], target: Iterable[str], percent: int = 5
     for rank, row in enumerate(eligible[: percent * len(eligible) // 100], start=1):
         row[4] = rank
     return list(map(tuple, rows))
+
+
+def bins_by_first_fit(lengths: Iterable[int], capacity: int) -> int:
+    """How many bins it takes if each length, from the largest, goes to the first it fits."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        fitting = next((at for at, room in enumerate(rooms) if room >= length), None)
+        if fitting is None:
+            rooms.append(capacity - length)
+        else:
+            rooms[fitting] -= length
+    return len(rooms)
+
+
+def letter_grams(text: str) -> list[tuple]:
+    runs = ("".join(run) for is_letter, run in groupby(text.lower(), str.isalpha) if is_letter)
+    return [gram for run in runs for size in (3, 4, 5) for gram in windows(f" {run} ", size)]
+
+
+def languages(lessons: Iterable[tuple], texts: Iterable[str], min_share: float) -> list[tuple]:
+    """For each text: the language that knows most of its n-grams, their number, and that share."""
+    known = {}
+    for lang, lesson in lessons:
+        counts = Counter(letter_grams(lesson))
+        known[lang] = {gram for gram, n in counts.items() if n >= min_share * counts.total()}
+    found = []
+    for grams in map(letter_grams, texts):
+        hits = {lang: sum(gram in own for gram in grams) for lang, own in known.items()}
+        best = max(hits, key=lambda lang: (hits[lang], -len(known[lang])))
+        found.append((best, len(grams), hits[best] / len(grams)))
+    return found
+
+
+def murmur3(data: bytes, seed: int = 42) -> int:
+    """The 32-bit hash as Spark computes it, which takes each trailing byte for a block."""
+
+    def rotated(value: int, bits: int) -> int:
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    whole = len(data) - len(data) % 4
+    blocks = [*np.frombuffer(data[:whole], "<i4").tolist(), *np.frombuffer(data[whole:], "i1")]
+    for block in map(int, blocks):
+        seed = rotated(seed ^ rotated(block * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    value = seed % 2**32 ^ len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        value = (value ^ value >> shift) * factor % 2**32
+    return (value + 2**31) % 2**32 - 2**31
+
+
+def likelihood_ratios(texts: Sequence[str], trusted: Iterable[str], buckets: int) -> list[float]:
+    """Each text's mean log ratio of the trusted to the raw share of its unigrams and bigrams."""
+
+    def grams(text: str) -> list[int]:
+        tokens = [murmur3(token.encode()) for token in re.findall(r"\w+|[^\w\s]+", text)]
+        pairs = (np.array(pair, "<i4") for pair in windows(tokens, 2))
+        chained = [murmur3(second.tobytes(), murmur3(first.tobytes())) for first, second in pairs]
+        return [value % buckets for value in tokens + chained]
+
+    good, raw = (Counter(gram for text in own for gram in grams(text)) for own in (trusted, texts))
+    share = good.total() / raw.total()
+    ratios = {gram: math.log((good[gram] + 1) / (n * share + 1)) for gram, n in raw.items()}
+    return [np.mean([ratios[gram] for gram in grams(text)]) for text in texts]

@@ -18,10 +18,13 @@ from gridmart.llm.packing import assemble_sequences, pack_pieces
 from gridmart.llm.packing_plan import filling_combinations, fit_repeats, plan_packing
 from gridmart.llm.queries import TOKENIZER_FILE
 from gridmart.llm.tokens import ID_TYPE, Encoder, token_pieces
+from tests.comparison import rows_of
+from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENT, prose, table
 
-WORD_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-BYTE_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TOKENIZERS = os.path.expandvars("$TOKENIZER_DIR")
+WORD_TOKENIZER = os.path.join(TOKENIZERS, TOKENIZER_FILE)
+BYTE_TOKENIZER = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
 
 TRICKY = ["", " ", "It's 2024!\n\tΟΔΟΣ İx", "a ́é\xa0b\x1cc\0", "x<|endoftext|>y \U0001f600"]
 
@@ -97,6 +100,24 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
         assert np.frombuffer(ids, ID_TYPE)[used:].tolist() == [7] * (64 - used)
 
 
+def test_sequences_follow_the_given_order_however_the_pieces_are_partitioned(spark):
+    lengths = np.random.default_rng(0).integers(1, 33, 6000).tolist()
+    rows = [(n // 2, 0, length) for n, length in enumerate(lengths)]
+    pieces = table(spark, "doc_id long, start long, length long", rows)
+    one, seven = (rows_of(pack_pieces(pieces.repartition(n), 32, grain=1)) for n in (1, 7))
+    assert one == seven
+
+    sequences = defaultdict(list)
+    for doc_id, _, _, sequence_id, _ in sorted(one, key=lambda row: row[3:]):
+        sequences[sequence_id].append(doc_id)
+    assert all(ids == sorted(ids) for ids in sequences.values())
+    firsts = [ids[0] for ids in sequences.values()]
+    assert firsts == sorted(firsts)
+    assert np.mean([ids[-1] - ids[0] for ids in sequences.values()]) < 0.05 * 3000
+
+    assert len(sequences) <= 1.002 * brute_force.bins_by_first_fit(lengths, 32)
+
+
 def test_pieces_that_cannot_be_placed_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(table(spark, "length long", zip([None, 0, 5, 2049])))

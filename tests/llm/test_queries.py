@@ -16,11 +16,12 @@ import corpus_pipeline
 from gridmart.llm import plain_sql, queries
 from gridmart.llm.frames import stored
 from gridmart.llm.secrets import Rule
-from gridmart.session import in_parallel
+from gridmart.session import in_parallel, overriding
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import edited, in_id_order, prose, table
 from tests.llm.test_packing import WORD_TOKENIZER
+from tests.made_up import AS_IF_LARGE
 from tests.plans import physical_plan
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -122,6 +123,21 @@ def test_every_stage_takes_effect_and_leaves_other_columns_alone(spark):
     assert_same_rows((row[:5] for row in rows_of(pack(spark, docs, "unused"))), pieces)
 
 
+def test_every_prefix_of_the_sequences_has_the_shares_of_the_mixture(spark):
+    # Each source has texts of its own length, so sequences that went by length would go by source.
+    words = {"long": 420, "medium": 190, "short": 45}
+    sources = [source for source in words for _ in range(300)]
+    rows = [(n, prose(words[source], n % 3), "aa", source, 0) for n, source in enumerate(sources)]
+    with overriding(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "2000"}):
+        mixed = stored(corpus_pipeline.mix(spark, table(spark, DOCUMENTS, rows), "unused"))
+        packed = rows_of(corpus_pipeline.pack(spark, mixed, "unused"), "sequence_id", "doc_id")
+    assert len(mixed.inputFiles()) > 1
+    for source in words:
+        so_far = np.cumsum([sources[doc_id] == source for _, doc_id in packed])
+        fair = so_far[-1] * np.arange(1, len(packed) + 1) / len(packed)
+        assert np.abs(so_far - fair).max() < 15
+
+
 def test_every_stage_takes_rows_of_nulls_as_its_own_input(spark):
     nulls, worded = (None,) * 5, (2, prose(20, 1), "aa", None, None)
     docs = table(spark, DOCUMENTS, [nulls, nulls, (1, "", None, None, 0), worded])
