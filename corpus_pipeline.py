@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import language, mixing, queries, secrets
+from gridmart.llm.expressions import storage_order
 from gridmart.llm.frames import stored
 from gridmart.llm.minmax_hash import drop_near_duplicates
 from gridmart.session import scratch_path
@@ -51,8 +52,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the rows, null texts as empty ones, and place every piece in a sequence."""
-    return queries.packing_manifest(docs)
+    """Tokenize the rows, null texts as empty ones, and place every piece in a sequence.
+
+    The sequences follow the order in which the rows are stored, which is that of the mixture.
+    """
+    return queries.packing_manifest(docs, storage_order())
 
 
 STAGES = [
