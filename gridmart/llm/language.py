@@ -23,9 +23,6 @@ from gridmart.llm.frames import broadcast, private, stored
 
 UNDETERMINED = "und"
 
-# The model is broadcast and takes 2 MB for every eight languages.
-MAX_LANGUAGES = 256
-
 # N-grams have three to this many characters.
 LONGEST_GRAM = 5
 
@@ -53,16 +50,14 @@ def learn_languages(labelled: DataFrame, min_share: float = 5e-6) -> LanguageFil
     """Build the filters from the ``text`` and ``lang`` of all rows; null labels are skipped.
 
     A language's filter takes the n-grams that make up at least ``min_share`` of its n-grams. There
-    are at most ``1 / min_share`` of those, so the filters don't fill up as the corpus grows.
+    are at most ``1 / min_share`` of those, so the filters don't fill up as the corpus grows. There
+    may be any number of languages; the model takes 2 MB for every eight of them.
     """
     texts = labelled.where("lang IS NOT NULL").select("lang", text_or_empty().alias("text"))
     partial = texts.mapInArrow(_count_grams, "lang string, gram long, n long")
     counts = stored(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    largest = totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1)
-    languages = tuple(row.lang for row in largest.collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    languages = tuple(row.lang for row in totals.orderBy(F.desc("total"), "lang").collect())
 
     is_common = F.col("n") >= min_share * F.col("total")
     common = counts.join(F.broadcast(totals), "lang").where(is_common)
@@ -87,8 +82,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double, n_grams long")
     def predict(texts: pa.Array) -> pa.Array:
-        chunks = arrays.text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-        return pa.concat_arrays([_predict(chunk["text"], shared.value) for chunk in chunks])
+        return arrays.by_chunk(texts, lambda chunk: _predict(chunk, shared.value), _CHUNK_BYTES)
 
     # Marked so that a filter on the outcome does not make Spark evaluate it a second time.
     verdict = private("verdict")
@@ -138,7 +132,7 @@ def _bit_sliced(languages: tuple[str, ...], blocks: pa.Table) -> LanguageFilters
 
 
 def _predict(texts: pa.Array, filters: LanguageFilters) -> pa.StructArray:
-    """Each distinct word is looked up once, and its bits then count wherever it occurs."""
+    """Each distinct word is looked up, eight languages at a time, and counts wherever it occurs."""
     split = arrays.split_words(texts)
     grams, word_of = _grams(split.vocabulary)
     owners = split.owners()
@@ -147,12 +141,13 @@ def _predict(texts: pa.Array, filters: LanguageFilters) -> pa.StructArray:
         per_word = np.bincount(words, minlength=len(split.vocabulary)).astype(np.float64)
         return np.bincount(owners, per_word[split.codes], len(texts))
 
-    slots = (((grams >> shift) & (_SLOTS - 1)).view(np.int64) for shift in _SHIFTS)
-    masks = np.bitwise_and.reduce([filters.masks.take(slot, axis=0) for slot in slots])
+    slots = [((grams >> shift) & (_SLOTS - 1)).astype(np.int32) for shift in _SHIFTS]
     n_grams = count_per_text(word_of)
     best, scores = np.zeros(len(texts), np.int64), np.full(len(texts), -np.inf)
     for index, chance in enumerate(filters.false_positive_rates):
-        hits = count_per_text(word_of[masks[:, index // 8] & (1 << index % 8) > 0])
+        if index % 8 == 0:
+            masks = np.bitwise_and.reduce([filters.masks[slot, index // 8] for slot in slots])
+        hits = count_per_text(word_of[masks & (1 << index % 8) > 0])
         corrected = (hits / np.maximum(n_grams, 1) - chance) / (1 - chance)
         wins = (corrected > scores) & (n_grams > 0)
         best[wins], scores[wins] = index + 1, corrected[wins]

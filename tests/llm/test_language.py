@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import language, queries
 from gridmart.llm.language import identify_languages, keep_known_languages, learn_languages
+from tests.llm import brute_force
 from tests.llm.corpus import SYLLABLES, documents, in_id_order, prose, table
 
 LABELLED = "lang string, text string"
@@ -61,6 +62,36 @@ def test_ties_go_to_the_larger_language_among_more_than_eight(spark):
     assert [row.lang_pred for row in rows] == ["l9", "last"]
 
 
+def test_each_of_300_languages_is_learned_and_found(spark):
+    texts = [chr(0x4E00 + n) * 4 for n in range(300)]
+    many = learn_languages(table(spark, LABELLED, [(f"l{n}", texts[n]) for n in range(300)]))
+    rows = in_id_order(identify_languages(documents(spark, texts).coalesce(1), many))
+    assert [(row.lang_pred, row.score) for row in rows] == [(f"l{n}", 1) for n in range(300)]
+
+
+def test_the_filters_decide_as_plain_sets_of_n_grams_do(spark):
+    lessons = [(lang, prose(400 - 50 * n, 0, lang)) for n, lang in enumerate(SYLLABLES)]
+    sizes = np.random.default_rng(0).integers(1, 30, (150, 3)).tolist()
+    texts = [
+        ", 1-".join(prose(size, n, lang).title() for size, lang in zip(own, SYLLABLES))
+        for n, own in enumerate(sizes)
+    ]
+    learned = learn_languages(table(spark, LABELLED, lessons), min_share=4e-4)
+    rows = in_id_order(identify_languages(documents(spark, texts), learned))
+    expected = brute_force.languages(lessons, texts, min_share=4e-4)
+    assert [(row.lang_pred, row.n_grams) for row in rows] == [own[:2] for own in expected]
+    assert [row.score for row in rows] == pytest.approx([own[2] for own in expected], abs=1e-6)
+
+
+def test_held_out_labels_change_no_prediction(spark, small_feed, tmp_path):
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    wrong = F.when(is_held_out, "zz").otherwise(F.col("lang"))
+    docs = queries.read_table(spark, small_feed).withColumn("lang", wrong)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    altered, given = (queries.document_languages(spark, str(f)) for f in (tmp_path, small_feed))
+    assert in_id_order(altered) == in_id_order(given)
+
+
 def test_a_crowded_filter_gains_nothing_from_its_false_positives(filters):
     noise = np.random.default_rng(0).random(len(filters.masks)) < 0.95
     crowded = language.LanguageFilters(
