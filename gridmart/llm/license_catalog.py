@@ -1,4 +1,7 @@
-"""The sentences by which common licences are granted, and the rules that combine them."""
+"""The sentences by which common licences are granted, and the rules that combine them.
+
+Where a text can be read in two ways, the reading that is less permissive is meant to win.
+"""
 
 from __future__ import annotations
 
@@ -10,19 +13,46 @@ CLASSES = ("none", "permissive", "copyleft", "unknown", "restricted", "proprieta
 # Every known sentence has one of these, in lower case. Other sentences are not examined.
 CUES = (
     "licen|copyright|©|rights|redistribut|permission|warrant|as is|public domain|commons"
-    "|under|advertising"
+    "|under|advertising|conditions|cc[ -]by"
+)
+
+# One operand of an SPDX expression, after the tag or the operand before it. An exception that
+# follows it only widens the licence.
+SPDX_OPERAND = (
+    r"(?:spdx-license-identifier:|\G(?!\A)[ \t)]*+\b(?:and|or)\b)"
+    r"[ \t(]*+([\w.:+-]++)(?:[ \t]++with[ \t]++[\w.-]++)?"
+)
+
+# The verbs of a grant.
+_OFFERED = "licen[sc]ed|released|distributed|available|published|provided|shared|modify it"
+
+# A clause ends at these marks and at "but". A negation holds to the end of its clause, unless "and"
+# starts a new statement before the grant.
+_IN_CLAUSE = r"(?:(?!\bbut\b)[^,;:()])"
+_NEGATION = r"(?:\b(?:not|no|nor|none|nothing|never|neither|cannot)|n['’]t)\b"
+_DENIABLE = (
+    rf"\b(?:(?:{_OFFERED})(?:\W+\w+){{0,2}}\W+under|subject to the terms|public domain|cc)\b"
+)
+_DENIAL = (
+    rf"{_NEGATION}(?:(?!\band\b|{_NEGATION}|{_DENIABLE}){_IN_CLAUSE})*+{_DENIABLE}{_IN_CLAUSE}*+"
 )
 
-# Applied in order to a sentence in lower case, these leave plain words in one spelling.
+# Applied in order to a sentence in lower case, these drop the grants that it denies, and leave
+# plain words in one spelling.
 SPELLINGS = (
+    (_DENIAL, " denied "),
     (r"©", " copyright "),
     (r"(?<=\d)\+", " or later"),
     (r"[^\p{L}\p{N}]+", " "),
+    (r"^ | $", ""),
     (r"licenc", "licens"),
-    (r"(?:gnu )?general public license", "gpl"),
+    (r"general public license", "gpl"),
     (r"(?:lesser|library) gpl", "lgpl"),
     (r"affero gpl", "agpl"),
+    (r"free documentation license", "gfdl"),
+    (r"\bgnu |as published by the free software foundation (?:either )?", ""),
     (r"mozilla public license", "mpl"),
+    (r"eclipse public license", "epl"),
     (r"creative commons", "cc"),
     (r"attribution", "by"),
     (r"non ?commercial", "nc"),
@@ -32,20 +62,39 @@ SPELLINGS = (
     (r"\b(?:version|ver|v) ?(?=\d)", ""),
 )
 
-# The opening of a sentence that grants a licence by name, unless it is negated.
 _GRANT = (
-    r"(?<!not |never |longer |n t )"
-    r"(?:(?:licensed|released|distributed|available|published|modify it) under"
-    r"|subject to the terms of|spdx license identifier)"
+    rf"(?:(?:{_OFFERED})(?: \w+){{0,2}} under|subject to the terms of|spdx license identifier"
+    r"|^license)"
 )
-_NAMED = rf"(?:{_GRANT}(?: (?!not )\w+){{0,12}}?|(?<=^|^ )license) "
-_GNU_VERSION = r"(?: \w+){0,10}? "
+
+# The words of a list of licences. No others may stand between a grant and a name.
+_LISTED = (
+    r"(?:the|an?|terms|conditions|of|and|or|either|both|licenses?|only|later|\d+"
+    r"|mit|isc|bsd|clause|apache|artistic|[me]pl|[al]?gpl|gfdl)\b"
+)
+_NAMED = rf"{_GRANT}(?: {_LISTED}){{0,20}}? "
+
+# What follows a name that other things have too, such as a university.
+_AS_LICENSE = rf"(?= licenses?\b|$| (?:and|or) {_LISTED})"
+
+
+def _versioned(name: str, version: str) -> str:
+    """A grant of one version: the number follows the name, or comes just before it."""
+    after = rf"{name}(?: {name})?(?: license)?(?: \d(?: \d)? or)? {version}"
+    return _NAMED + rf"(?:{after}|{version}(?: 0)? of the {name})"
+
+
+def _creative_commons(terms: str) -> str:
+    """Conditions hold wherever they are named, with or without a grant."""
+    return rf"cc by {terms}(?! nd\b| sa\b)"
+
 
 # Identifiers with the patterns of their normalized sentences.
 SENTENCES = {
     "copyright": r"copyright (?:c |copyright )?\d{4}",
     "reserved": r"all rights reserved",
     "as_is": r"(?:is provided|is distributed on an)(?: \w+){0,8}? as is",
+    # The clauses of short licences and of standard headers.
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"copyright notice and this permission notice shall be included in all copies",
     "isc_grant": r"permission to use copy modify and(?: or)? distribute this software for any",
@@ -54,81 +103,164 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce",
     "bsd_advertising": r"all advertising materials mentioning features",
     "bsd_endorsement": r"be used to endorse or promote products",
+    "apache_compliance": r"use this file except in compliance with the license",
+    "free_software": r"is free software you can redistribute it",
     "dedication": r"(?:released into|dedicated to|placed in|work is in) the public domain",
-    "mit": _NAMED + r"mit",
-    "isc": _NAMED + r"isc",
+    # The first and last sentences of long licences.
+    "apache2_title": r"apache license 2 0 january 2004",
+    "gpl2_title": r"gpl 2 june 1991",
+    "gpl3_title": r"gpl 3 29 june 2007",
+    "agpl3_title": r"agpl 3 19 november 2007",
+    "lgpl2_title": r"lgpl 2 1 february 1999",
+    "lgpl3_title": r"lgpl 3 29 june 2007",
+    "mpl2_title": r"^mpl 2 0$",
+    "artistic_intent": r"state the conditions under which a package may be copied",
+    "cc0_title": r"^cc legal code$",
+    "cc0_waiver": r"waives abandons and surrenders all of affirmer s copyright",
+    "end_of_terms": r"end of terms and conditions",
+    "sample_copyright": r"copyright c year name of author",
+    "lgpl3_proxy": r"choose that version for the library",
+    "mpl2_exhibit": r"is incompatible with secondary licenses as defined by the mpl 2 0",
+    # Grants by name.
+    "mit": _NAMED + "mit" + _AS_LICENSE,
+    "isc": _NAMED + "isc" + _AS_LICENSE,
     "bsd2": _NAMED + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd3": _NAMED + r"(?:bsd 3 clause|3 clause bsd|new bsd)",
-    "apache2": _NAMED + r"apache(?: software)?(?: license)? 2",
-    "mpl2": _NAMED + r"mpl 2",
-    "agpl3": _NAMED + r"agpl" + _GNU_VERSION + r"3",
-    "lgpl2": _NAMED + r"lgpl" + _GNU_VERSION + r"2 1",
-    "lgpl3": _NAMED + r"lgpl" + _GNU_VERSION + r"3",
-    "gpl2": _NAMED + r"gpl" + _GNU_VERSION + r"2",
-    "gpl3": _NAMED + r"gpl" + _GNU_VERSION + r"3",
+    "apache2": _versioned("apache(?: software)?", "2"),
+    "artistic2": _versioned("artistic", "2"),
+    "epl1": _versioned("epl", "1"),
+    "epl2": _versioned("epl", "2"),
+    "mpl2": _versioned("mpl", "2"),
+    "agpl3": _versioned("agpl", "3"),
+    "lgpl2": _versioned("lgpl", "2 1"),
+    "lgpl3": _versioned("lgpl", "3"),
+    "gpl2": _versioned("gpl", "2"),
+    "gpl3": _versioned("gpl", "3"),
     "or_later": r"or (?:at your option )?(?:any )?later",
     "cc0": _NAMED + r"cc ?(?:0|zero)",
-    "cc_by": _NAMED + r"cc by(?! nc| nd| sa)",
-    "cc_by_sa": _NAMED + r"cc by sa",
-    "cc_by_nd": _NAMED + r"cc by nd",
-    "cc_by_nc": _NAMED + r"cc by nc(?! nd| sa)",
-    "cc_by_nc_sa": _NAMED + r"cc by nc sa",
-    "cc_by_nc_nd": _NAMED + r"cc by nc nd",
+    "cc_by": _NAMED + r"cc by(?! nc| nd| sa)|cc by [1-4] [05]",
+    "cc_by_sa": _creative_commons("sa"),
+    "cc_by_nd": _creative_commons("nd"),
+    "cc_by_nc": _creative_commons("nc"),
+    "cc_by_nc_sa": _creative_commons("nc sa"),
+    "cc_by_nc_nd": _creative_commons("nc nd"),
+    # A further licence in a list, which is none of the above.
+    "unknown_too": (
+        _NAMED + r"(?:and|or) (?:(?:the )?(?:[al]?gpl|[me]pl)\b(?!(?: license)? \d)"
+        rf"|the (?!{_LISTED}|cc|new bsd|simplified bsd)(?:\w+ ){{1,4}}license)"
+    ),
 }
 
-# A sentence that is none of the above but matches this grants some other licence.
-UNKNOWN_GRANT = _NAMED + r"(?:license|[al]?gpl|mpl|bsd)\b|spdx license identifier"
+# A sentence that has no identifiers but these and matches the pattern grants some other licence.
+NAMELESS = ("copyright", "reserved", "free_software", "or_later")
+UNKNOWN_GRANT = (
+    _GRANT + r"(?: \w+){0,12}? (?:license|[al]?gpl|gfdl|[me]pl|bsd)\b|spdx license identifier"
+)
 
 
 class LicenseRule(NamedTuple):
-    """A licence is recognized by its ``sentences`` in this order; ``name?`` may be missing."""
+    """A licence is recognized by its ``sentences`` in this order.
+
+    ``name?`` may be missing, and ``...`` stands for the body of a long licence, whatever it says.
+    """
 
     license: str
     license_class: str
     sentences: str
 
 
-# A rule uses up the sentences that it matches, so longer rules come before their own beginnings.
+def _rules(license_class: str, sentences: dict[str, list[str]]) -> list[LicenseRule]:
+    return [LicenseRule(name, license_class, own) for name in sentences for own in sentences[name]]
+
+
+def _gnu_text(name: str) -> list[str]:
+    """The whole text, with or without the appendix that shows how to apply it."""
+    terms = f"{name}_title ... end_of_terms"
+    return [f"{terms} ... sample_copyright free_software {name} or_later", terms]
+
+
+def _gnu_grants(license: str, name: str) -> dict[str, list[str]]:
+    header = f"reserved? free_software {name}"
+    return {
+        f"{license}-or-later": [f"{header} or_later", f"{name} or_later"],
+        f"{license}-only": [header, name, f"{name}_title"],
+    }
+
+
+# A rule uses up the sentences that it matches, so whole texts come first, and longer rules before
+# their own beginnings. Only a full header takes the "all rights reserved" above it for its own.
 RULES = (
-    LicenseRule(
-        "BSD-4-Clause",
+    *_rules(
+        "copyleft",
+        {
+            "LGPL-3.0-only": ["lgpl3_title ... lgpl3_proxy"],
+            "LGPL-2.1-only": _gnu_text("lgpl2"),
+            "AGPL-3.0-only": _gnu_text("agpl3"),
+            "GPL-2.0-only": _gnu_text("gpl2"),
+            "GPL-3.0-only": _gnu_text("gpl3"),
+            "MPL-2.0": ["mpl2_title ... mpl2_exhibit"],
+        },
+    ),
+    *_rules(
         "permissive",
-        "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement as_is?",
+        {
+            "Apache-2.0": [
+                "apache2_title ... end_of_terms",
+                "reserved? apache2 apache_compliance",
+                "apache2",
+            ],
+            "BSD-4-Clause": [
+                "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement as_is?"
+            ],
+            "BSD-3-Clause": [
+                "reserved? bsd_grant bsd_source bsd_binary bsd_endorsement as_is?",
+                "bsd3",
+            ],
+            "BSD-2-Clause": ["reserved? bsd_grant bsd_source bsd_binary as_is?", "bsd2"],
+            "MIT": ["reserved? mit_grant mit_notice as_is?", "mit"],
+            "MIT-0": ["reserved? mit_grant as_is"],
+            "ISC": ["reserved? isc_grant as_is", "isc"],
+            "CC0-1.0": ["cc0_title ... cc0_waiver", "cc0"],
+            "CC-BY": ["cc_by"],
+            "Public-Domain": ["dedication"],
+        },
+    ),
+    *_rules(
+        "copyleft",
+        {
+            **_gnu_grants("AGPL-3.0", "agpl3"),
+            **_gnu_grants("LGPL-2.1", "lgpl2"),
+            **_gnu_grants("LGPL-3.0", "lgpl3"),
+            **_gnu_grants("GPL-2.0", "gpl2"),
+            **_gnu_grants("GPL-3.0", "gpl3"),
+            "MPL-2.0": ["mpl2"],
+            "EPL-1.0": ["epl1"],
+            "EPL-2.0": ["epl2"],
+            "Artistic-1.0": ["artistic_intent"],
+            "Artistic-2.0": ["artistic2"],
+            "CC-BY-SA": ["cc_by_sa"],
+        },
+    ),
+    *_rules(
+        "restricted",
+        {
+            "CC-BY-ND": ["cc_by_nd"],
+            "CC-BY-NC": ["cc_by_nc"],
+            "CC-BY-NC-SA": ["cc_by_nc_sa"],
+            "CC-BY-NC-ND": ["cc_by_nc_nd"],
+        },
     ),
-    LicenseRule(
-        "BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement as_is?"
+    *_rules(
+        "unknown",
+        {
+            "Unknown": [
+                "unknown_grant",
+                "unknown_too",
+                "reserved? bsd_grant",
+                "reserved? mit_grant",
+                "reserved? isc_grant",
+            ]
+        },
     ),
-    LicenseRule("BSD-3-Clause", "permissive", "bsd3"),
-    LicenseRule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary as_is?"),
-    LicenseRule("BSD-2-Clause", "permissive", "bsd2"),
-    LicenseRule("MIT", "permissive", "mit_grant mit_notice as_is?"),
-    LicenseRule("MIT", "permissive", "mit"),
-    LicenseRule("MIT-0", "permissive", "mit_grant as_is"),
-    LicenseRule("ISC", "permissive", "isc_grant as_is"),
-    LicenseRule("ISC", "permissive", "isc"),
-    LicenseRule("Apache-2.0", "permissive", "apache2"),
-    LicenseRule("MPL-2.0", "copyleft", "mpl2"),
-    LicenseRule("AGPL-3.0-or-later", "copyleft", "agpl3 or_later"),
-    LicenseRule("AGPL-3.0-only", "copyleft", "agpl3"),
-    LicenseRule("LGPL-2.1-or-later", "copyleft", "lgpl2 or_later"),
-    LicenseRule("LGPL-2.1-only", "copyleft", "lgpl2"),
-    LicenseRule("LGPL-3.0-or-later", "copyleft", "lgpl3 or_later"),
-    LicenseRule("LGPL-3.0-only", "copyleft", "lgpl3"),
-    LicenseRule("GPL-2.0-or-later", "copyleft", "gpl2 or_later"),
-    LicenseRule("GPL-2.0-only", "copyleft", "gpl2"),
-    LicenseRule("GPL-3.0-or-later", "copyleft", "gpl3 or_later"),
-    LicenseRule("GPL-3.0-only", "copyleft", "gpl3"),
-    LicenseRule("CC0-1.0", "permissive", "cc0"),
-    LicenseRule("CC-BY", "permissive", "cc_by"),
-    LicenseRule("CC-BY-SA", "copyleft", "cc_by_sa"),
-    LicenseRule("CC-BY-ND", "restricted", "cc_by_nd"),
-    LicenseRule("CC-BY-NC", "restricted", "cc_by_nc"),
-    LicenseRule("CC-BY-NC-SA", "restricted", "cc_by_nc_sa"),
-    LicenseRule("CC-BY-NC-ND", "restricted", "cc_by_nc_nd"),
-    LicenseRule("Public-Domain", "permissive", "dedication"),
-    LicenseRule("Unknown", "unknown", "unknown_grant"),
-    LicenseRule("Unknown", "unknown", "bsd_grant"),
-    LicenseRule("Unknown", "unknown", "mit_grant"),
-    LicenseRule("Unknown", "unknown", "isc_grant"),
     LicenseRule("All-Rights-Reserved", "proprietary", "reserved"),
 )

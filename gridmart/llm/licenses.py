@@ -26,6 +26,10 @@ _OTHER = "other"
 # What may stand between two sentences of a rule.
 _GAP = f"(?: {_OTHER}| copyright){{0,2}}"
 
+# Stands for the sentences that a rule has used up. The body of a licence can't reach across it.
+_USED = "-"
+_BODY = f"[^{_USED}]*?"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -35,7 +39,7 @@ def scan_licenses(
     """Add the known ``license_sentences`` of each text, its ``licenses`` and its ``license_class``.
 
     Sentences are in text order, and licences distinct and in rule order. The class is the most
-    restrictive one among them. "All rights reserved" next to a licence is part of its header and
+    restrictive one among them. "All rights reserved" above a full licence header is part of it and
     is not reported. Texts without a licence, null and empty ones included, get empty lists and the
     class ``none``. Rows are judged one by one, without a shuffle.
     """
@@ -69,15 +73,22 @@ def _identifiers(lowered: Column, sentences: Mapping[str, str]) -> Column:
             for name, pattern in sentences.items()
         )
         found = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
-        grants = normalized.rlike(catalog.UNKNOWN_GRANT)
-        fallback = F.array(F.when(grants, "unknown_grant").otherwise(_OTHER))
-        return let(found, lambda names: F.when(F.size(names) > 0, names).otherwise(fallback))
+
+        def or_unknown(names: Column) -> Column:
+            names_none = F.forall(names, lambda name: name.isin(*catalog.NAMELESS))
+            grants = names_none & normalized.rlike(catalog.UNKNOWN_GRANT)
+            unknown = F.when(grants, F.array_append(names, "unknown_grant"))
+            return unknown.when(F.size(names) > 0, names).otherwise(F.array(F.lit(_OTHER)))
+
+        return let(found, or_unknown)
 
     def identify(sentence: Column) -> Column:
         legal = F.when(sentence.rlike(catalog.CUES), let(_normalized(sentence), known))
         return legal.when(sentence.rlike(r"\p{L}"), F.array(F.lit(_OTHER))).otherwise(F.array())
 
-    return F.flatten(F.transform(F.split(lowered, _SENTENCE_END), identify))
+    # Each operand of an SPDX expression is a sentence of its own, so that none goes unnoticed.
+    spelled_out = F.regexp_replace(lowered, catalog.SPDX_OPERAND, ". spdx license identifier $1. ")
+    return F.flatten(F.transform(F.split(spelled_out, _SENTENCE_END), identify))
 
 
 def _normalized(sentence: Column) -> Column:
@@ -93,7 +104,7 @@ def _matching_rules(identifiers: Column, rules: Sequence[LicenseRule]) -> Column
         return F.struct(rest.alias("rest"), matched.alias("matched"))
 
     def apply(now: Column, rule: Column) -> Column:
-        rest = F.regexp_replace(now["rest"], rule["pattern"], F.lit(" -"))
+        rest = F.regexp_replace(now["rest"], rule["pattern"], F.lit(f" {_USED}"))
         used = state(rest, F.array_append(now["matched"], rule))
         return F.when(F.regexp_like(now["rest"], rule["pattern"]), used).otherwise(now)
 
@@ -114,8 +125,13 @@ def _matching_rules(identifiers: Column, rules: Sequence[LicenseRule]) -> Column
 
 def _sequence_pattern(rule: LicenseRule) -> str:
     """A regular expression over identifiers that each follow a space."""
-    first, *others = [*rule.sentences.split(), "reserved?"]
-    steps = (
-        rf"(?:{_GAP} {name.rstrip('?')}\b)" + ("?" if name.endswith("?") else "") for name in others
-    )
-    return rf"(?: reserved{_GAP})? {first}\b" + "".join(steps)
+    pattern, gap = "", ""
+    for step in rule.sentences.split():
+        sentence = rf" {step.rstrip('?')}\b"
+        if step == "...":
+            gap = _BODY
+        elif step.endswith("?"):
+            pattern += f"(?:{gap}{sentence})?" if gap else f"(?:{sentence}{_GAP})?"
+        else:
+            pattern, gap = pattern + gap + sentence, _GAP
+    return pattern

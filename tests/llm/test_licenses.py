@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from gridmart.llm import license_catalog as catalog
 from gridmart.llm.licenses import scan_licenses
+from tests.llm import plain_licenses
 from tests.llm.corpus import documents, in_id_order, prose
 
 BSD_GRANT = """/*
@@ -23,6 +28,27 @@ GNU_HEADER = """# This program is free software: you can redistribute it and/or
 # the Free Software Foundation, either version 2.1 of the License, or
 # (at your option) any later version."""
 
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+
+RESERVED, OWNED = "All rights reserved.", "All-Rights-Reserved"
+
+# The whole licence texts that Debian and its descendants ship, by file name.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "Artistic": ("Artistic-1.0", "copyleft"),
+    "BSD": ("BSD-3-Clause", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "permissive"),
+    "GPL-2": ("GPL-2.0-only", "copyleft"),
+    "GPL-3": ("GPL-3.0-only", "copyleft"),
+    "LGPL-2.1": ("LGPL-2.1-only", "copyleft"),
+    "LGPL-3": ("LGPL-3.0-only", "copyleft"),
+    "MPL-2.0": ("MPL-2.0", "copyleft"),
+    "GPL-1": ("Unknown", "unknown"),
+    "GFDL-1.2": ("Unknown", "unknown"),
+}
+
 CASES = [
     (BSD_GRANT + SOURCE + BINARY + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
     (BSD_GRANT + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
@@ -40,6 +66,28 @@ CASES = [
     ("Released under the GPL.", ["Unknown"], "unknown"),
     ("Distributed under the Alder Community License.", ["Unknown"], "unknown"),
     ("This is not licensed under the MIT License.", [], "none"),
+    ("This is not currently licensed under the MIT License.", [], "none"),
+    ("It isn't free. None of it is released under CC BY 4.0 or the ISC license.", [], "none"),
+    ("Not licensed under MIT but released under GPLv3.", ["GPL-3.0-only"], "copyleft"),
+    ("It may not be sold and is licensed under CC BY-NC-SA.", ["CC-BY-NC-SA"], "restricted"),
+    ("This work was never released into the public domain.", [], "none"),
+    (f"It was published under the auspices of MIT Press. {RESERVED}", [OWNED], "proprietary"),
+    ("The data was published under MIT supervision.", [], "none"),
+    (
+        f"Copyright 2020 Acme. {RESERVED} No copying. The font is released under the MIT License.",
+        ["MIT", OWNED],
+        "proprietary",
+    ),
+    (f"Copyright 2020 Ada Ash. {RESERVED}\n{APACHE_HEADER}", ["Apache-2.0"], "permissive"),
+    ("SPDX-License-Identifier: MIT AND EPL-2.0", ["MIT", "EPL-2.0"], "copyleft"),
+    ("# SPDX-License-Identifier: (ISC OR Alder-1.0)\nor else", ["ISC", "Unknown"], "unknown"),
+    ("SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception", ["Apache-2.0"], "permissive"),
+    ("Dual licensed under the MIT and GPL licenses.", ["MIT", "Unknown"], "unknown"),
+    ("Released under the MIT License and the Alder Fair License.", ["MIT", "Unknown"], "unknown"),
+    ("Licensed under the GPL version 2, see section 3.", ["GPL-2.0-only"], "copyleft"),
+    ("Distributed under version 3 of the GNU GPL.", ["GPL-3.0-only"], "copyleft"),
+    ("Photo: J. Doe, CC BY-NC 4.0", ["CC-BY-NC"], "restricted"),
+    ("Send me a cc by Friday.", [], "none"),
     ("They studied at MIT and have a driving licence.", [], "none"),
     *[("", [], "none")] * 2,
     (None, [], "none"),
@@ -56,7 +104,38 @@ def test_licences_are_told_by_their_sentences_and_their_order(spark):
     assert {row.sequence for row in rows} == {"mine"}
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system ships no licence texts")
+def test_a_whole_licence_is_just_that_licence_and_hides_no_notice_after_it(spark):
+    texts = [(SYSTEM_FOLDER / name).read_text() for name in WHOLE_TEXTS]
+    followed = [f"{text}\n\nThe pictures are ours. {RESERVED}" for text in texts]
+    rows = in_id_order(scan_licenses(documents(spark, texts + followed)))
+    assert [(*row.licenses, row.license_class) for row in rows] == [
+        *WHOLE_TEXTS.values(),
+        *((name, OWNED, "proprietary") for name, _ in WHOLE_TEXTS.values()),
+    ]
+
+
+def test_shuffled_notices_agree_with_a_plain_matcher(spark):
+    draw = random.Random(0)
+    parts = [text for text, _, _ in CASES if text and len(text) < 1000]
+    parts += [BSD_GRANT, SOURCE, BINARY, ENDORSEMENT, RESERVED, prose(5, 1) + ".", "It is not"] * 3
+    parts += ["GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "END OF TERMS AND CONDITIONS"] * 3
+    texts = [
+        "".join(draw.choice(parts) + draw.choice([" ", "\n", "\n\n"]) for _ in range(n % 9))
+        for n in range(600)
+    ]
+    rows = in_id_order(scan_licenses(documents(spark, texts)))
+    found = [(row.license_sentences, row.licenses, row.license_class) for row in rows]
+    assert found == list(map(plain_licenses.scan, texts))
+    assert {row.license_class for row in rows} == set(catalog.CLASSES)
+
+
+def test_an_endless_clause_is_read_in_one_go(spark):
+    texts = [f"It is not {prose(50_000, 1)} licensed under MIT", "not a licence " * 50_000]
+    assert [row.licenses for row in scan_licenses(documents(spark, texts)).collect()] == [[], []]
+
+
 def test_rules_use_only_known_sentences_and_classes():
     used = {name.rstrip("?") for rule in catalog.RULES for name in rule.sentences.split()}
-    assert used ^ set(catalog.SENTENCES) == {"copyright", "unknown_grant"}
+    assert used ^ set(catalog.SENTENCES) == {"copyright", "unknown_grant", "..."}
     assert {rule.license_class for rule in catalog.RULES} < set(catalog.CLASSES)
