@@ -54,6 +54,14 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     assert [row.score for row in rows] == pytest.approx([good, bad, bad, 0], abs=1e-6)
 
 
+def test_scores_agree_with_brute_force_where_buckets_collide(spark):
+    texts = [f"{prose(n, n, lang)}!? #{n}" for n in range(40) for lang in ("aa", "bb", "cc")]
+    docs = documents(spark, texts)
+    rows = in_id_order(judge_quality(docs, fit_log_ratios(docs, F.expr("doc_id % 3 = 0"), 501)))
+    expected = brute_force.likelihood_ratios(texts, trusted=texts[::3], buckets=501)
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize("corpus", [[], ["some text"]])
 def test_without_trusted_text_only_the_surface_rules_decide(spark, corpus):
     log_ratios = fit_log_ratios(documents(spark, corpus), F.lit(False))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from gridmart.llm import queries
 from gridmart.llm.sharding import assign_shards, jump_hash, moves_on_growth, write_shards
 from gridmart.session import overriding
 from tests.comparison import rows_of
@@ -50,3 +53,12 @@ def test_slots_are_gapless_and_the_same_however_the_rows_are_partitioned(spark,
     written = spark.read.parquet(str(tmp_path / "out"))
     assert rows_of(written, "shard", "slot", "doc_id", "text", "lane") == rows
     assert len(written.inputFiles()) == sum(-(-size // 50) for size in sizes.values())
+
+
+def test_the_sample_corpus_agrees_with_brute_force(spark, sample_feed):
+    expected = []
+    for doc_id, text in rows_of(queries.read_table(spark, sample_feed), "doc_id", "text"):
+        key, data = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seed=42), text.encode()
+        shards = (brute_force.jump_hash(key, count) for count in (24, 25))
+        expected.append((doc_id, len(data) + 8, zlib.crc32(data), "key", *shards))
+    assert rows_of(queries.document_shards(spark, sample_feed).drop("slot")) == expected
