@@ -116,7 +116,7 @@ class HistoryLoad:
         additions = LazyTables({table: partial(addition, table) for table in self._facts()})
         self.warehouse.append_all(additions, {t: increment.layout(t) for t in additions})
         self._store_checksums(increment)
-        self._update_weekends(source["races"], self._weekends(), audit_key, tally)
+        self._update_weekends(source, self._weekends(), audit_key, tally)
         return tally.totals()
 
     def repair(self, source: Tables, load_time: datetime, source_system: str | None = None) -> None:
@@ -144,7 +144,7 @@ class HistoryLoad:
                 {table: change.outdated for table, change in changes.items()},
                 {table: increment.layout(table) for table in changes},
             ):
-                self._update_weekends(source["races"], current, batch.audit_key, tally)
+                self._update_weekends(source, current, batch.audit_key, tally)
             self._store_checksums(increment)
             batch.rows_inserted = sum(tally.totals().values())
 
@@ -169,12 +169,13 @@ class HistoryLoad:
         return self.warehouse.get(history.WEEKEND_TABLE)
 
     def _update_weekends(
-        self, races: DataFrame, current: DataFrame | None, audit_key: int, tally: Tally
+        self, source: Tables, current: DataFrame | None, audit_key: int, tally: Tally
     ) -> None:
         """Summarize the races anew, but for those whose row in ``current`` is still up to date."""
         if history.WEEKEND_TABLE not in self.tables:
             return
         keys, stored = history.history_keys(self.warehouse), self._weekends()
+        races = source["races"]
         if current is not None:
             races = materialize(stale_races(races, keys, self.warehouse, current))
             if races.isEmpty():
