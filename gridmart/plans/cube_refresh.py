@@ -111,7 +111,9 @@ def _versions_of(group: MeasureGroup) -> str:
 
 
 def _seasons(store: TableStore) -> list[Row]:
-    return store[SEASONS_TABLE].collect() if SEASONS_TABLE in store else []
+    if SEASONS_TABLE not in store:
+        return []
+    return store[SEASONS_TABLE].select("group_name", "season", "changed_in", "stored_in").collect()
 
 
 def _among_seasons(seasons: list[int | None]) -> Column:
