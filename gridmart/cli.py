@@ -42,9 +42,10 @@ from gridmart.streaming.csv_ingest import CsvIngest
 from gridmart.streaming.driver_history import DriverHistoryStream
 from gridmart.streaming.lap_fact import LapFactStream
 from gridmart.streaming.pit_measures import PitMeasuresStream
+from gridmart.streaming.placement import DEFAULT_PERIOD, PERIODS
 from gridmart.streaming.race_weekend import RaceWeekendStream
 from gridmart.streaming.runner import read_stream
-from gridmart.tables import Tables
+from gridmart.tables import MissingTableError, Tables
 
 SUMMARY_ROWS = 100
 
@@ -141,6 +142,9 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     options.add_argument("job", choices=["lap-lines", "drivers", "laps", "weekends", "pit-stops"])
     options.add_argument("--landing", required=True, help="folder with a subfolder per feed table")
     options.add_argument("--every", help="such as '30 seconds'; by default, catch up and stop")
+    options.add_argument(
+        "--period", choices=PERIODS, default=DEFAULT_PERIOD, help="the races that share a partition"
+    )
     return parser.parse_args(arguments)
 
 
@@ -406,16 +410,18 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
         ingest.start(landed("csv_lines"), options.every).awaitTermination()
         return ingest.outcomes().groupBy("outcome").count()
 
-    store = TableStore(spark, options.to)
-    if options.job == "drivers":
-        job, tables = DriverHistoryStream(store), ["drivers"]
-    elif options.job == "laps":
-        job, tables = LapFactStream(_source(spark, options), store), ["lap_times"]
-    elif options.job == "pit-stops":
-        job, tables = PitMeasuresStream(_source(spark, options), store), ["pit_stops"]
+    by_race = {
+        "laps": (LapFactStream, ["lap_times"]),
+        "pit-stops": (PitMeasuresStream, ["pit_stops"]),
+        "weekends": (RaceWeekendStream, ["results", "pit_stops"]),
+    }
+    if options.job in by_race:
+        kind, tables = by_race[options.job]
+        job = kind(spark, _source(spark, options), options.to, options.period)
     else:
-        job, tables = RaceWeekendStream(_source(spark, options), store), ["results", "pit_stops"]
+        job, tables = DriverHistoryStream(spark, options.to), ["drivers"]
     job.start(*map(landed, tables), every=options.every).awaitTermination()
-    if not store:
-        raise SystemExit(f"nothing has landed in {options.landing} yet")
-    return table_counts({options.job: job.table()})
+    try:
+        return table_counts({options.job: job.table()})
+    except MissingTableError:
+        raise SystemExit(f"nothing has landed in {options.landing} yet") from None

@@ -3,4 +3,5 @@
 Rows can come more than a year late and must still count exactly once, so no watermark could ever
 expire anything. The jobs therefore keep no streaming state. What they have seen is in the tables
 they write, and each micro-batch is applied to those with the same operators as a batch load.
+Those tables are partitioned, so that a batch reads only the partitions that its own rows belong to.
 """

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmart.sources.store import TableStore
+from gridmart.streaming.partitioned import PART, PartitionedTable, id_bucket, reach_of
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import SortedTable, UpsertTable, around_ids
+from gridmart.streaming.sinks import UpsertTable
 from gridmart.warehouse.history import driver_versions
 
-_TABLE = "live_driver"
+_TABLE = "driver_history"
 
 
 class DriverHistoryStream:
@@ -20,20 +20,23 @@ class DriverHistoryStream:
     would not do. An edit stored twice is a copy, and changes nothing.
     """
 
-    def __init__(self, store: TableStore) -> None:
-        self._store = store
-        self._edits = SortedTable(store, f"{_TABLE}_edits", ["driver_id"])
-        self._versions = UpsertTable(store, _TABLE, ["driver_id"])
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._root = root
+        self._edits = PartitionedTable(spark, f"{root}/{_TABLE}_edits", ["driver_id"])
+        self._versions = UpsertTable(spark, f"{root}/{_TABLE}", ["driver_id"])
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(edits, self.apply_batch, self._store, _TABLE, every)
+        return start_batches(edits, self.apply_batch, self._root, _TABLE, every)
 
     def apply_batch(self, edits: DataFrame, batch_id: int) -> None:
-        self._edits.append(edits)
-        nearby = self._edits.rows().where(around_ids(edits, "driver_id"))
+        bucket = id_bucket("driver_id")
+        placed = edits.withColumn(PART, bucket)
+        self._edits.append(placed)
+        nearby = self._edits.rows(reach_of(placed, "driver_id")).drop(PART)
         touched = edits.select("driver_id").distinct()
-        self._versions.append(driver_versions(nearby.join(touched, "driver_id", "left_semi")))
+        versions = driver_versions(nearby.join(touched, "driver_id", "left_semi"))
+        self._versions.append(versions.withColumn(PART, bucket))
 
     def table(self) -> DataFrame:
         """The dimension as stored so far."""
-        return self._versions.rows()
+        return self._versions.rows().drop(PART)

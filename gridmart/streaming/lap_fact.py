@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block, without_copies
 from gridmart.sources.layouts import LAP_TIMES
-from gridmart.sources.store import TableStore
 from gridmart.streaming.context import with_race_and_team
+from gridmart.streaming.partitioned import PART
+from gridmart.streaming.placement import DEFAULT_PERIOD, RacePlacement
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import STREAM_BATCH, Ledger, around_ids
+from gridmart.streaming.sinks import STREAM_BATCH, Ledger
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import ENTRY
 
+_TABLE = "lap_fact"
+
 
 class LapFactStream:
-    """Stores each streamed lap once. ``source`` supplies the static races and results."""
+    """Stores each streamed lap once, in a partition for the ``period`` of its race.
+
+    ``source`` supplies the static races and results.
+    """
 
-    def __init__(self, source: Tables, store: TableStore) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Tables, root: str, period: str = DEFAULT_PERIOD
+    ) -> None:
         self._source = source
-        self._ledger = Ledger(store, "live_lap_time", LAP_TIMES.key)
+        self._root = root
+        self._placement = RacePlacement(source["races"], f"{root}/{_TABLE}_races", period)
+        self._ledger = Ledger(spark, f"{root}/{_TABLE}", LAP_TIMES.key)
 
     def start(self, laps: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(laps, self.apply_batch, self._ledger.store, self._ledger.table, every)
+        return start_batches(laps, self.apply_batch, self._root, _TABLE, every)
 
     def apply_batch(self, laps: DataFrame, batch_id: int) -> None:
         sent = in_blocks(laps.select(*LAP_TIMES.key, "lap_position", "time_ms"), "lap")
-        around = around_ids(laps, "race_id")
+        parts, reach = self._placement.place(laps, "left")
         blocks = sent.select(*ENTRY, BLOCK).distinct()
-        blocks = with_race_and_team(blocks, self._source, around, "left")
+        blocks = with_race_and_team(blocks, self._source, reach.around, "left")
+        blocks = blocks.join(parts, "race_id")
         keyed = join_per_block(without_copies(sent, ENTRY, "lap"), blocks, ENTRY, "inner").select(
             *LAP_TIMES.key,
             "date_key",
@@ -38,9 +49,10 @@ class LapFactStream:
             "lap_position",
             "time_ms",
             BLOCK,
+            PART,
         )
-        self._ledger.add(keyed, around, batch_id)
+        self._ledger.add(keyed, reach, batch_id)
 
     def table(self) -> DataFrame:
         """The fact as stored so far."""
-        return self._ledger.rows().drop(STREAM_BATCH)
+        return self._ledger.rows().drop(STREAM_BATCH, PART)

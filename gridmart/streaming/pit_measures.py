@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.functions.numbers import flag
 from gridmart.olap.racing import MODEL
 from gridmart.operators.aggregation import Measure
 from gridmart.sources.layouts import PIT_STOPS
-from gridmart.sources.store import TableStore
 from gridmart.streaming.context import with_race_and_team
+from gridmart.streaming.partitioned import PART, id_bucket, reach_of
+from gridmart.streaming.placement import DEFAULT_PERIOD, RacePlacement
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable, around_ids
+from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import IS_OUTLIER
 
-_TABLE = "live_pit_measures"
+_TABLE = "pit_measures"
 _MEASURES = {
     **MODEL.stored_measures(["stop_count"]),
     "outlier_count": Measure("sum", "is_outlier"),
@@ -25,25 +26,32 @@ _MEASURES = {
 
 
 class PitMeasuresStream:
-    """Adds each streamed stop of a known race to its cell once. Races and results are static."""
+    """Adds each streamed stop of a known race to its cell once. Races and results are static.
 
-    def __init__(self, source: Tables, store: TableStore) -> None:
+    Stops are partitioned by the ``period`` of their race, and cells by season.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: Tables, root: str, period: str = DEFAULT_PERIOD
+    ) -> None:
         self._source = source
-        self._store = store
-        self._seen = Ledger(store, f"{_TABLE}_stops", PIT_STOPS.key)
-        cells = UpsertTable(store, _TABLE, ["constructor_id", "season"])
+        self._root = root
+        self._placement = RacePlacement(source["races"], f"{root}/{_TABLE}_races", period)
+        self._seen = Ledger(spark, f"{root}/{_TABLE}_stops", PIT_STOPS.key)
+        cells = UpsertTable(spark, f"{root}/{_TABLE}", ["constructor_id", "season"])
         self._totals = RunningTotals(cells, _MEASURES)
 
     def start(self, stops: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(stops, self.apply_batch, self._store, _TABLE, every)
+        return start_batches(stops, self.apply_batch, self._root, _TABLE, every)
 
     def apply_batch(self, stops: DataFrame, batch_id: int) -> None:
         distinct = stops.select(*PIT_STOPS.key, "duration_ms").distinct()
-        around = around_ids(stops, "race_id")
-        placed = with_race_and_team(distinct, self._source, around, "inner")
-        self._seen.add(placed.drop("date_key", "circuit_id"), around, batch_id)
-        fresh = self._seen.added_by(batch_id)
-        self._totals.add(fresh.withColumn("is_outlier", flag(IS_OUTLIER)), batch_id)
+        parts, reach = self._placement.place(stops, "inner")
+        keyed = with_race_and_team(distinct, self._source, reach.around, "inner")
+        self._seen.add(keyed.drop("date_key", "circuit_id").join(parts, "race_id"), reach, batch_id)
+        derived = {"is_outlier": flag(IS_OUTLIER), PART: id_bucket("season", run=1)}
+        fresh = self._seen.added_by(batch_id, reach).withColumns(derived)
+        self._totals.add(fresh, reach_of(fresh, "constructor_id"), batch_id)
 
     def table(self) -> DataFrame:
         """The measures as stored so far, with the average stop derived from them."""

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.operators.aggregation import Measure
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.lookups import or_unknown
-from gridmart.sources.store import TableStore
+from gridmart.streaming.placement import DEFAULT_PERIOD, RacePlacement
 from gridmart.streaming.runner import start_batches
-from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable, around_ids
+from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
 from gridmart.tables import Tables
 from gridmart.warehouse.weekend import ROLES, winning_margin
 
-_TABLE = "live_race_weekend"
+_TABLE = "race_weekend"
 
 # Counts as applied to every stored row, so that announcing races adds only the new ones.
 _BEFORE_ALL_BATCHES = -1
@@ -33,14 +33,20 @@ _MEASURES = {
 
 
 class RaceWeekendStream:
-    """Updates the rows of the races that a batch has events for. ``source`` has the races."""
+    """Updates the rows of the races that a batch has events for. ``source`` has the races.
 
-    def __init__(self, source: Tables, store: TableStore) -> None:
+    Events and summaries are partitioned by the ``period`` of their race.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: Tables, root: str, period: str = DEFAULT_PERIOD
+    ) -> None:
         self._races = source["races"].select("race_id")
-        self._store = store
+        self._root = root
+        self._placement = RacePlacement(source["races"], f"{root}/{_TABLE}_races", period)
         event_key = ["kind", "race_id", "event_id", "event_no"]
-        self._seen = Ledger(store, f"{_TABLE}_events", event_key)
-        self._totals = RunningTotals(UpsertTable(store, _TABLE, ["race_id"]), _MEASURES)
+        self._seen = Ledger(spark, f"{root}/{_TABLE}_events", event_key)
+        self._totals = RunningTotals(UpsertTable(spark, f"{root}/{_TABLE}", ["race_id"]), _MEASURES)
 
     def start(
         self, results: DataFrame, stops: DataFrame, every: str | None = None
@@ -49,14 +55,14 @@ class RaceWeekendStream:
         events = race_events(results, stops)
         no_event = {field.name: F.lit(None).cast(field.dataType) for field in events.schema}
         del no_event["race_id"]
-        self._totals.add(self._races.withColumns(no_event), _BEFORE_ALL_BATCHES)
-        return start_batches(events, self.apply_batch, self._store, _TABLE, every)
+        parts, reach = self._placement.place(self._races, "inner")
+        self._totals.add(parts.withColumns(no_event), reach, _BEFORE_ALL_BATCHES)
+        return start_batches(events, self.apply_batch, self._root, _TABLE, every)
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        around = around_ids(events, "race_id")
-        of_known_races = events.distinct().join(self._races.where(around), "race_id")
-        self._seen.add(of_known_races, around, batch_id)
-        self._totals.add(self._seen.added_by(batch_id), batch_id)
+        parts, reach = self._placement.place(events, "inner")
+        self._seen.add(events.distinct().join(parts, "race_id"), reach, batch_id)
+        self._totals.add(self._seen.added_by(batch_id, reach), reach, batch_id)
 
     def table(self) -> DataFrame:
         """The snapshot as stored so far."""

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridmart.sources.feed import FEED_SCHEMAS
-from gridmart.sources.store import TableStore
 
 
 def read_stream(
@@ -35,9 +34,9 @@ def resumable(stream: DataFrame, root: str, name: str, every: str | None) -> Dat
 def start_batches(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    store: TableStore,
+    root: str,
     name: str,
     every: str | None,
 ) -> StreamingQuery:
     """Run ``apply_batch`` on each micro-batch. After a failure it gets the last batch again."""
-    return resumable(stream, store.root, name, every).foreachBatch(apply_batch).start()
+    return resumable(stream, root, name, every).foreachBatch(apply_batch).start()

@@ -1,92 +1,56 @@
-"""Stored tables to which a micro-batch can be applied twice with the same outcome.
+"""Stored tables to which a micro-batch can be applied twice, or in part, with the same outcome.
 
-A batch writes only what it changes, and reads only around its own keys: the tables are sorted by
-an id, so Parquet's statistics let a search for some ids skip all other files and pages.
+All rows of a key must always be given the same ``part``.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.aggregation import Measure, aggregate, combining
 from gridmart.operators.cleanse import union_all
 from gridmart.operators.groups import join_groups
 from gridmart.operators.sequences import BLOCK, in_blocks, is_free, taken_numbers
-from gridmart.sources.store import BATCH_NO, TableStore
+from gridmart.streaming.partitioned import PART, WRITE, PartitionedTable, Reach
 
 STREAM_BATCH = "stream_batch"
 
-# A batch's ids are described by this many ranges. Fewer ids get a range each.
-ID_RANGES = 32
 
-
-def around_ids(rows: DataFrame, column: str) -> Column:
-    """A condition that scans can test on statistics, and that holds for all ids of ``rows``."""
-    ids = rows.select(column).distinct().repartitionByRange(ID_RANGES, column)
-    ranges = ids.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
-    within = (F.col(column).between(low, high) for _, low, high in ranges if low is not None)
-    return reduce(operator.or_, within, F.isnull(column))
-
-
-@dataclass(frozen=True)
-class SortedTable:
-    """A table whose appends are sorted by ``key``, and merged when there are ``compact_after``."""
-
-    store: TableStore
-    table: str
-    key: Sequence[str]
-    compact_after: int = 64
-
-    def exists(self) -> bool:
-        return self.table in self.store
-
-    def rows(self) -> DataFrame:
-        return self.store[self.table]
-
-    def append(self, rows: DataFrame) -> None:
-        if len(self.store.batches(self.table)) >= self.compact_after:
-            self.store.replace(self.table, self.rows().orderBy(*self.key))
-        clustered = rows.hint("rebalance", self.key[0]).sortWithinPartitions(*self.key)
-        self.store.append(self.table, clustered)
-
-
-class Ledger(SortedTable):
+class Ledger(PartitionedTable):
     """Holds each event once, however late or often it is sent, with the batch that brought it.
 
     An event is identified by ``key``, whose last column is a number, such as the lap.
     """
 
-    def add(self, events: DataFrame, around: Column, batch_id: int) -> None:
-        """Store the new ones among distinct ``events``, all of which meet ``around``."""
+    def add(self, events: DataFrame, reach: Reach, batch_id: int) -> None:
+        """Store the new ones among distinct ``events``, all of which are within ``reach``."""
         if self.exists():
             *run, number = self.key
-            taken = taken_numbers(self.rows().where(around), run, number)
+            taken = taken_numbers(self.rows(reach), run, number)
             compared = in_blocks(events, number).join(taken, [*run, BLOCK], "left")
             events = compared.where(is_free(number)).select(*events.columns)
         self.append(events.drop(BLOCK).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint")))
 
-    def added_by(self, batch_id: int) -> DataFrame:
+    def added_by(self, batch_id: int, reach: Reach) -> DataFrame:
         """The events that any attempt at one batch has stored."""
-        return self.rows().where(F.col(STREAM_BATCH) == batch_id).drop(STREAM_BATCH)
+        return self.rows(reach).where(F.col(STREAM_BATCH) == batch_id).drop(STREAM_BATCH)
 
 
-class UpsertTable(SortedTable):
+class UpsertTable(PartitionedTable):
     """A table in which the rows appended last for a ``key`` replace all its earlier rows."""
 
-    def rows(self, among: DataFrame | None = None) -> DataFrame:
-        """The present rows of all keys, or of those found in ``among``."""
-        written = self.store.with_batch_numbers(self.table)
+    def rows(self, reach: Reach | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The present rows of all keys, or of those within ``reach`` and found in ``among``."""
+        written = self._written(reach)
         if among is not None:
-            nearby = written.where(around_ids(among, self.key[0]))
-            written = join_groups(nearby, among.select(*self.key).distinct(), self.key, "left_semi")
-        newest = written.groupBy(*self.key).agg(F.max(BATCH_NO).alias(BATCH_NO))
-        return join_groups(written, newest, [*self.key, BATCH_NO], "left_semi").drop(BATCH_NO)
+            keys = among.select(*self.key).distinct()
+            written = join_groups(written, keys, self.key, "left_semi")
+        newest = written.groupBy(*self.key).agg(F.max(WRITE).alias(WRITE))
+        return join_groups(written, newest, [*self.key, WRITE], "left_semi").drop(WRITE)
 
 
 @dataclass(frozen=True)
@@ -97,15 +61,15 @@ class RunningTotals:
     measures: Mapping[str, Measure]
 
     def rows(self) -> DataFrame:
-        return self.cells.rows().drop(STREAM_BATCH)
+        return self.cells.rows().drop(STREAM_BATCH, PART)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, reach: Reach, batch_id: int) -> None:
         """Merge the rows into their cells, skipping cells that already include this batch."""
-        key = self.cells.key
-        parts = [aggregate(rows, key, self.measures).withColumn(STREAM_BATCH, F.lit(None))]
+        key = [*self.cells.key, PART]
+        sides = [aggregate(rows, key, self.measures).withColumn(STREAM_BATCH, F.lit(None))]
         if self.cells.exists():
-            parts.append(self.cells.rows(among=rows))
+            sides.append(self.cells.rows(reach, among=rows).select(*sides[0].columns))
         merging = {**combining(self.measures), STREAM_BATCH: Measure("max", STREAM_BATCH)}
-        merged = aggregate(union_all(parts), key, merging)
+        merged = aggregate(union_all(sides), key, merging)
         pending = merged.where(F.isnull(STREAM_BATCH) | (F.col(STREAM_BATCH) < batch_id))
         self.cells.append(pending.withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint")))

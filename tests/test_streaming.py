@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridmart.files import FileSystem
 from gridmart.operators.cleanse import union_all
 from gridmart.sources.layouts import LAP_TIMES
 from gridmart.streaming.csv_ingest import CsvIngest
 from gridmart.streaming.driver_history import DriverHistoryStream
 from gridmart.streaming.lap_fact import LapFactStream
+from gridmart.streaming.partitioned import PART, id_bucket, reach_of
 from gridmart.streaming.pit_measures import PitMeasuresStream
+from gridmart.streaming.placement import RacePlacement
 from gridmart.streaming.race_weekend import RaceWeekendStream
 from gridmart.streaming.runner import read_stream
-from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable, around_ids
-from gridmart.tables import small_table
+from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
+from gridmart.tables import MissingTableError, small_table
 from tests.comparison import rows_of
 from tests.made_up import event, feed_table, race, result, source_of
 from tests.plans import rows_scanned
 
 
+def writes_read(rows):
+    """The partition, generation and write of every folder that the rows are read from."""
+    pattern = r"part=(-?\d+)/generation=(\d+)/write=(\d+)"
+    return {tuple(map(int, re.search(pattern, path).groups())) for path in rows.inputFiles()}
+
+
+@pytest.fixture
+def root(tmp_path):
+    return str(tmp_path / "live")
+
+
 @pytest.fixture
 def land(spark, tmp_path):
     """Lands rows of a feed table as one more file, and gives the stream of all its files."""
@@ -54,11 +69,11 @@ def test_lines_are_typed_or_quarantined_once_across_restarts(spark, tmp_path, la
     assert quarantined == [(3, texts[2], "broken"), (4, texts[3], "null_key")]
 
 
-def test_a_lap_is_stored_once_even_if_its_race_became_known_in_between(spark, store, land):
+def test_a_lap_is_stored_once_even_if_its_race_became_known_in_between(spark, root, land):
     results = [result(1, constructor_id=9), result(2, constructor_id=3)]
     first = [event(lap=2), event(lap=2), event(race_id=2, lap=1)]
     for races, laps in (([race(1)], first), ([race(1), race(2)], [event(lap=1), *first])):
-        job = LapFactStream(source_of(spark, races=races, results=results), store)
+        job = LapFactStream(spark, source_of(spark, races=races, results=results), root)
         job.start(land("lap_times", laps)).awaitTermination()
     assert [row[:6] for row in rows_of(job.table())] == [
         (1, 1, 1, 20200503, 1, 3),
@@ -67,12 +82,12 @@ def test_a_lap_is_stored_once_even_if_its_race_became_known_in_between(spark, st
     ]
 
 
-def test_an_edit_out_of_order_splits_a_stored_version(store, land):
+def test_an_edit_out_of_order_splits_a_stored_version(spark, root, land):
     def edit(year, code):
         names = {"forename": "Ada", "surname": str(year)}
         return {"driver_id": 1, "code": code, **names, "arrived_at": datetime(year, 1, 1)}
 
-    job = DriverHistoryStream(store)
+    job = DriverHistoryStream(spark, root)
     for edits in ([edit(2001, "A"), edit(2003, "A"), {"driver_id": 2}], [edit(2002, "B")] * 2):
         job.start(land("drivers", edits)).awaitTermination()
     columns = ("driver_id", "version_no", "code", "full_name", "effective_date")
@@ -84,7 +99,7 @@ def test_an_edit_out_of_order_splits_a_stored_version(store, land):
     ]
 
 
-def test_a_late_result_with_a_lower_id_becomes_the_winner(spark, store, land):
+def test_a_late_result_with_a_lower_id_becomes_the_winner(spark, root, land):
     early = [
         result(5, finish_position=1, time_ms=900, laps=50),
         result(6, finish_position=2, time_ms=1000),
@@ -94,7 +109,7 @@ def test_a_late_result_with_a_lower_id_becomes_the_winner(spark, store, land):
     stop = event(stop_no=1)
     deliveries = [([1, 2], early, [stop, stop]), ([1, 2, 3], late, [stop, event(stop_no=2)])]
     for race_ids, results, stops in deliveries:
-        job = RaceWeekendStream(source_of(spark, races=[*map(race, race_ids)]), store)
+        job = RaceWeekendStream(spark, source_of(spark, races=[*map(race, race_ids)]), root)
         job.start(land("results", results), land("pit_stops", stops)).awaitTermination()
     assert rows_of(job.table()) == [
         (1, 3, 2, 50, 2, 300),
@@ -104,17 +119,17 @@ def test_a_late_result_with_a_lower_id_becomes_the_winner(spark, store, land):
 
 
 @pytest.mark.parametrize("totals_written", [False, True])
-def test_a_batch_that_crashed_halfway_counts_once(spark, store, land, monkeypatch, totals_written):
+def test_a_batch_that_crashed_halfway_counts_once(spark, root, land, monkeypatch, totals_written):
     source = source_of(spark, races=[race(1), race(2, season=None)], results=[result(1)])
-    job = PitMeasuresStream(source, store)
+    job = PitMeasuresStream(spark, source, root)
     first = [event(stop_no=1, duration_ms=20_000), event(race_id=2, stop_no=1)]
     job.start(land("pit_stops", first)).awaitTermination()
 
     add = RunningTotals.add
 
-    def crash(totals, rows, batch_id):
+    def crash(totals, rows, reach, batch_id):
         if totals_written:
-            add(totals, rows, batch_id)
+            add(totals, rows, reach, batch_id)
         raise RuntimeError("power cut")
 
     second = [event(stop_no=2, duration_ms=70_000), event(race_id=404, stop_no=1), *first]
@@ -129,26 +144,108 @@ def test_a_batch_that_crashed_halfway_counts_once(spark, store, land, monkeypatc
     ]
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, store):
-    table = UpsertTable(store, "t", ["id"], compact_after=2)
+def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, root):
+    table = UpsertTable(spark, root, ["id"], compact_after=2)
     first = [(1, "a"), (1, "b"), (None, "c"), (2, "d")]
     for rows in (first, [(1, "e")], [(None, "f")], [(2, "g")]):
-        table.append(small_table(spark, rows, "id int, text string"))
-    assert rows_of(table.rows()) == [(None, "f"), (1, "e"), (2, "g")]
-    assert len(store.batches("t")) == 2
+        sent = small_table(spark, rows, "id int, text string")
+        table.append(sent.withColumn(PART, id_bucket("id")))
+    assert rows_of(table.rows(), "id", "text") == [(None, "f"), (1, "e"), (2, "g")]
+    assert writes_read(table.rows()) == {(0, 1, 0), (0, 1, 1)}
 
 
-def test_a_ledger_stays_compact_and_a_batch_reads_only_around_its_races(spark, store):
+def test_a_ledger_stays_compact_and_a_batch_reads_only_around_its_races(spark, root):
     def laps(*ranges):
         rows = union_all(spark.range(*bounds) for bounds in ranges)
-        return rows.selectExpr("id div 100 AS race_id", "int(id % 100) AS lap")
+        return rows.selectExpr("id div 100 AS race_id", "int(id % 100) AS lap", "0 AS part")
 
-    ledger = Ledger(store, "laps", ["race_id", "lap"], compact_after=2)
-    batches = [(0, 600_000), (599_999, 600_001), (7, 8), (600_000, 600_002)]
+    ledger = Ledger(spark, root, ["race_id", "lap"], compact_after=2)
+    batches = [(0, 600_000), (599_999, 600_001), (7, 8), (600_000, 600_002), (600_001, 600_003)]
     for batch_id, bounds in enumerate(batches):
-        ledger.add(laps(bounds), around_ids(laps(bounds), "race_id"), batch_id)
-    assert (ledger.rows().count(), len(store.batches("laps"))) == (600_002, 2)
-    assert rows_of(ledger.added_by(3)) == [(6000, 1)]
-
-    two_far_races = around_ids(laps((100, 101), (500_000, 500_001)), "race_id")
-    assert 200 <= rows_scanned(ledger.rows().where(two_far_races)) < 60_000
+        reach = reach_of(laps(bounds), "race_id")
+        ledger.add(laps(bounds), reach, batch_id)
+    assert (ledger.rows().count(), len(writes_read(ledger.rows()))) == (600_003, 2)
+    assert rows_of(ledger.added_by(3, reach), "race_id", "lap") == [(6000, 1)]
+
+    two_far_races = reach_of(laps((100, 101), (500_000, 500_001)), "race_id")
+    assert 200 <= rows_scanned(ledger.rows(two_far_races)) < 60_000
+
+
+def test_a_thousand_scattered_races_read_only_the_partition_of_their_week(spark, root, monkeypatch):
+    day = "date_add(DATE '2020-01-12', int(id % 10) * 7) AS race_date"
+    races = spark.range(10_000).selectExpr("id AS race_id", "2020 season", "1L circuit_id", day)
+    job = LapFactStream(spark, {"races": races, "results": feed_table(spark, "results", [])}, root)
+
+    def laps(of_races, last):
+        values = "1L AS driver_id", "1 AS lap_position", "1 AS time_ms"
+        return of_races.selectExpr("race_id", f"explode(sequence(1, {last})) AS lap", *values)
+
+    job.apply_batch(laps(races, 3), 0)
+    reads, rows = [], Ledger.rows
+
+    def recording(ledger, reach=None):
+        reads.append(rows(ledger, reach))
+        return reads[-1]
+
+    monkeypatch.setattr(Ledger, "rows", recording)
+    job.apply_batch(laps(races.where("race_id % 10 = 1"), 4), 1)
+    (compared,) = reads
+    assert (writes_read(compared), rows_scanned(compared)) == ({(20200113, 0, 0)}, 3000)
+    assert job.table().count() == 31_000
+
+
+def test_a_race_keeps_its_partition_when_its_date_or_the_period_changes(spark, root):
+    def placed(races, period, ids):
+        placement = RacePlacement(feed_table(spark, "races", races), root, period)
+        parts, reach = placement.place(small_table(spark, zip(ids), "race_id long"), "left")
+        assert reach.parts == {part for _, part in rows_of(parts)}
+        return rows_of(parts)
+
+    first = placed([race(1), race(2, race_date=None)], "week", [1, 1, 2, 20_000])
+    assert first == [(1, 20200427), (2, -1), (20_000, -2)]
+    ids = [1, 2, 20_000, 2**40]
+    moved = [race(race_id, race_date=date(2021, 8, 8)) for race_id in ids]
+    assert placed(moved, "year", ids) == [*first, (2**40, 20210101)]
+
+
+@pytest.mark.parametrize(
+    "step, compactions", [("move", 1), ("write_text", 2)], ids=["appending", "compacting"]
+)
+def test_a_failed_write_counts_once_and_only_crowded_partitions_are_compacted(
+    spark, root, monkeypatch, step, compactions
+):
+    ledger = Ledger(spark, root, ["race_id", "lap"], compact_after=1)
+
+    def add(batch_id, *race_ids):
+        rows = [(race_id, batch_id, race_id) for race_id in race_ids]
+        laps = small_table(spark, rows, "race_id long, lap int, part int")
+        ledger.add(laps, reach_of(laps, "race_id"), batch_id)
+
+    working = getattr(FileSystem, step)
+
+    def failing(files, path, argument):
+        if "part=2" in path:
+            raise OSError("power cut")
+        working(files, path, argument)
+
+    add(0, 1, 2, 3)
+    earlier_reader = ledger.rows()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileSystem, step, failing)
+        add(1, 1, 2)
+    add(1, 1, 2)
+    assert rows_of(ledger.rows(), "race_id", "lap") == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0)]
+    add(2, 1, 2)
+    assert writes_read(ledger.rows()) == {(1, compactions, 0), (2, 2, 0), (3, 0, 0)}
+    assert (ledger.rows().count(), earlier_reader.count()) == (6, 3)
+    compacted = [folder for folder in ledger.obsolete_folders() if "_staged" not in folder]
+    earlier = [*((1, generation) for generation in range(compactions)), (2, 0), (2, 1)]
+    assert compacted == [f"{root}/part={p}/generation={g}" for p, g in earlier]
+
+
+def test_an_empty_batch_leaves_an_empty_table_and_none_leaves_no_table(spark, root):
+    job = PitMeasuresStream(spark, source_of(spark), root)
+    with pytest.raises(MissingTableError):
+        job.table()
+    job.apply_batch(feed_table(spark, "pit_stops", []), 0)
+    assert job.table().collect() == []
