@@ -28,6 +28,10 @@ WORD_CACHE_BYTES = 64_000_000
 
 _TEXTS_PER_CALL = 256
 
+# Words made of letters and at most one of these stops are tokenized this many to a text.
+_STOPS = ".,;:!?"
+_WORDS_PER_TEXT = 64
+
 
 class Encoder:
     """A tokenizer file of the ``tokenizers`` library. Only the submitting machine needs the file.
@@ -62,6 +66,18 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray | None:
+        """Which ids are marked as the end of a word; None unless a stop is a word of its own."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        marked[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        probes = self._tokenized(pa.array([f"a{stop}" for stop in _STOPS])).to_pylist()
+        return marked if all(marked[ids].sum() == 2 for ids in probes) else None
+
     def _tokenized(self, texts: pa.Array) -> pa.ListArray:
         ids, sizes = [np.empty(0, ID_TYPE)], []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
@@ -72,6 +88,31 @@ class Encoder:
             sizes.extend(map(len, lists))
         return pa.ListArray.from_arrays(arrays.bounds_of(np.array(sizes)), np.concatenate(ids))
 
+    def _tokenized_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Most are tokenized many to a text, which takes half as long.
+
+        Such a text is cut at the ids that end a word. Letters have at least one, and so has a
+        stop. A text that has more than that in all is ambiguous, and its words go one by one.
+        """
+        if (ends_word := self._ends_word) is None:
+            return self._tokenized(words)
+        plain = np.flatnonzero(pc.match_substring_regex(words, rf"^\pL+[{_STOPS}]?$"))
+        chosen = words.take(plain).cast(pa.string())
+        n_ends = 1 + np.asarray(pc.not_equal(chosen, pc.ascii_rtrim(chosen, _STOPS)))
+        groups = np.append(np.arange(0, len(plain), _WORDS_PER_TEXT), len(plain))
+        texts = self._tokenized(pc.binary_join(pa.ListArray.from_arrays(groups, chosen), " "))
+
+        ids, bounds = arrays.flattened(texts)
+        found = np.diff(arrays.bounds_of(ends_word[ids.to_numpy()])[bounds])
+        is_clear = found == np.diff(arrays.bounds_of(n_ends)[groups])
+        ids, is_cut = texts.filter(is_clear).flatten(), is_clear.repeat(np.diff(groups))
+        cuts = np.append(0, np.flatnonzero(ends_word[ids.to_numpy()]) + 1)
+        together = pa.ListArray.from_arrays(cuts[arrays.bounds_of(n_ends[is_cut])], ids)
+
+        others = np.delete(np.arange(len(words)), plain[is_cut])
+        both = pa.concat_arrays([together, self._tokenized(words.take(others))])
+        return both.take(np.argsort(np.append(plain[is_cut], others), kind="stable"))
+
     def _looked_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of these distinct words."""
         if sum(batch.nbytes for batch in self._known) > self._cache_bytes:
@@ -82,7 +123,7 @@ class Encoder:
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(rows < 0)
         rows[rows < 0] = len(known) + np.arange(len(new))
-        self._known.append(pa.record_batch({"word": new, "ids": self._tokenized(new)}))
+        self._known.append(pa.record_batch({"word": new, "ids": self._tokenized_words(new)}))
         return pa.concat_arrays([batch["ids"] for batch in self._known]).take(rows)
 
 

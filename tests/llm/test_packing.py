@@ -39,6 +39,16 @@ def test_ids_are_those_of_the_tokenizer_whatever_the_cache_holds(path, by_word):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_words_tokenized_together_have_the_ids_that_they_have_alone():
+    tokenizer, encoder = Tokenizer.from_file(WORD_TOKENIZER), Encoder(WORD_TOKENIZER, by_word=True)
+    points = [*range(0x21, 0x3100), *range(0xF900, 0x20000, 7)]
+    words = [f"{chr(n)}{'ab'[: n % 3]}{'.,'[: n % 5 // 2]}" for n in points]
+    for texts in (words, words[:5], ["İstanbul,", "plain", "it's"], ["123"]):
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoder(BYTE_TOKENIZER, by_word=True)
