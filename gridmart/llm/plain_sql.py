@@ -48,3 +48,54 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
 FROM reached
 GROUP BY vec_id
 """
+
+BENCHMARK_CONTAMINATION = r"""
+WITH worded AS (
+    SELECT is_item, doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id, text FROM documents
+          UNION ALL BY NAME SELECT true AS is_item, item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, doc_id, item_id, width, unnest(range(len(words) - width + 1)) AS start,
+           unnest(list_transform(range(len(words) - width + 1),
+                                 lambda k: array_to_string(words[k + 1 : k + width], ' '))) AS run
+    FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 10)
+), hits AS (
+    SELECT d.doc_id, i.item_id::VARCHAR AS item, unnest(range(d.start, d.start + d.width)) AS word
+    FROM windows d JOIN windows i USING (run) WHERE i.is_item AND NOT d.is_item
+)
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM worded WHERE NOT is_item)
+LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n, list_transform(
+        [1, 9, 17, 25], lambda k: ('0x' || substr(sha256(concat('1:', doc_id)), k, 8))::BIGINT
+    ) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), marked AS (
+    SELECT *, '<P>' || substr(whole, 1, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m,
+           '<S>' || substr(whole, b + 1) AS s
+    FROM cut
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+       if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END)
+           AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM marked
+"""

@@ -45,16 +45,19 @@ def empty_corpus(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "query, name, sql",
+    "query, sql",
     [
-        (queries.document_duplicates, "documents", plain_sql.DOCUMENT_DUPLICATES),
-        (queries.embedding_duplicates, "embeddings", plain_sql.EMBEDDING_DUPLICATES),
+        (queries.document_duplicates, plain_sql.DOCUMENT_DUPLICATES),
+        (queries.embedding_duplicates, plain_sql.EMBEDDING_DUPLICATES),
+        (queries.benchmark_contamination, plain_sql.BENCHMARK_CONTAMINATION),
+        (queries.infilling_examples, plain_sql.INFILLING_EXAMPLES),
     ],
-    ids=["documents", "embeddings"],
+    ids=["documents", "embeddings", "contamination", "infilling"],
 )
-def test_duplicates_are_what_their_sql_states(spark, small_feed, query, name, sql):
+def test_results_are_what_their_sql_states(spark, small_feed, query, sql):
     database = duckdb.connect()
-    database.execute(f"CREATE VIEW {name} AS FROM '{small_feed}/{name}.parquet'")
+    for name in ("documents", "embeddings", "benchmark"):
+        database.execute(f"CREATE VIEW {name} AS FROM '{small_feed}/{name}.parquet'")
     assert_same_rows(query(spark, small_feed).collect(), database.execute(sql).fetchall())
 
 
