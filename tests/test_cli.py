@@ -14,6 +14,7 @@ from gridmart.cli import parse
 from gridmart.plans.full_load import LoadRefused
 from gridmart.session import in_parallel
 from gridmart.sources.store import TableStore
+from gridmart.streaming.driver_history import DriverHistoryStream
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import event, write_feed
 
@@ -121,7 +122,8 @@ def test_a_stream_catches_up_and_stops(spark, small_feed, tmp_path):
     summary = run(spark, f"stream drivers --landing {landing} --to {tmp_path}/live")
     _, versions = run_sql(small_feed, plain_sql.statements()["driver_scd_history"])
     assert rows_of(summary) == [("drivers", len(versions))]
-    assert "live_driver" in TableStore(spark, f"{tmp_path}/live")
+    stored = DriverHistoryStream(spark, f"{tmp_path}/live").table()
+    assert not stored.isEmpty()
 
 
 @pytest.mark.parametrize(

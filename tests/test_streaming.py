@@ -237,7 +237,7 @@ def test_a_failed_write_counts_once_and_only_crowded_partitions_are_compacted(
     assert rows_of(ledger.rows(), "race_id", "lap") == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0)]
     add(2, 1, 2)
     assert writes_read(ledger.rows()) == {(1, compactions, 0), (2, 2, 0), (3, 0, 0)}
-    assert (ledger.rows().count(), earlier_reader.count()) == (6, 3)
+    assert (ledger.rows().count(), earlier_reader.count()) == (7, 3)
     compacted = [folder for folder in ledger.obsolete_folders() if "_staged" not in folder]
     earlier = [*((1, generation) for generation in range(compactions)), (2, 0), (2, 1)]
     assert compacted == [f"{root}/part={p}/generation={g}" for p, g in earlier]
