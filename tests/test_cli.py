@@ -122,8 +122,19 @@ def test_a_stream_catches_up_and_stops(spark, small_feed, tmp_path):
     summary = run(spark, f"stream drivers --landing {landing} --to {tmp_path}/live")
     _, versions = run_sql(small_feed, plain_sql.statements()["driver_scd_history"])
     assert rows_of(summary) == [("drivers", len(versions))]
-    stored = DriverHistoryStream(spark, f"{tmp_path}/live").table()
-    assert not stored.isEmpty()
+    assert DriverHistoryStream(spark, f"{tmp_path}/live").table().count() == len(versions)
+
+
+def test_a_stream_is_partitioned_by_the_chosen_period(spark, small_feed, tmp_path):
+    (tmp_path / "lap_times").mkdir()
+    live = tmp_path / "live"
+    line = f"stream laps --feed {small_feed} --landing {tmp_path} --to {live} --period year"
+    with pytest.raises(SystemExit, match="nothing has landed"):
+        run(spark, line)
+    shutil.copyfile(f"{small_feed}/lap_times.parquet", tmp_path / "lap_times" / "first.parquet")
+    _, laps = run_sql(small_feed, "SELECT DISTINCT race_id, driver_id, lap FROM lap_times")
+    assert rows_of(run(spark, line)) == [("laps", len(laps))]
+    assert {part.name[-4:] for part in live.glob("lap_fact/part=[12]*")} == {"0101"}
 
 
 @pytest.mark.parametrize(
