@@ -3,8 +3,8 @@
 Every cell belongs to one race, and depends on that race's rows and on which members are known.
 Arrival times are not trusted. Instead, three kinds of change are traced to their races:
 
-- Rows were added, edited or removed. Each table has a digest per race, which takes one scan and no
-  join.
+- Rows were added, edited or removed. Each table has a digest per race, which takes one scan of the
+  columns that cells are made of, and no join.
 - A member arrived. Every id that had no member is kept with its race, and is looked for again.
 - A member left. Only then is the source searched for the races that refer to it.
 """
@@ -36,7 +36,18 @@ _INPUTS_OF = {
     racing.PIT_STOPS.name: ("races", "pit_stops", "results"),
     racing.STANDINGS.name: ("races", "driver_standings"),
 }
-_INPUTS = sorted({table for tables in _INPUTS_OF.values() for table in tables})
+
+# What the cells take from those tables, besides the race. An edit of any other column affects none.
+_ENTRANT = (DRIVER.id, CONSTRUCTOR.id)
+_OUTCOME = ("grid", "finish_position", "points", "laps", "time_ms", "fastest_lap_time")
+CELL_INPUTS = {
+    "races": (CIRCUIT.id, "season", "race_date"),
+    "results": (*_ENTRANT, STATUS.id, *_OUTCOME),
+    "qualifying": (*_ENTRANT, "quali_position", "q1", "q2", "q3"),
+    "lap_times": (DRIVER.id, "lap", "lap_position", "time_ms"),
+    "pit_stops": (DRIVER.id, "lap", "duration_ms"),
+    "driver_standings": (DRIVER.id, "standing_position", "points", "wins"),
+}
 
 _MEMBERS = (CIRCUIT, DRIVER, CONSTRUCTOR, STATUS)
 
@@ -54,11 +65,14 @@ class SourceChanges:
     def __init__(self, source: Tables, stored: Tables) -> None:
         self._source, self._stored = source, stored
         self._members = _listed({one.id: source[PARENT_TABLES[one.id]] for one in _MEMBERS})
-        digests = {table: group_digests(source[table], RACE.id) for table in _INPUTS}
+        digests = {
+            table: group_digests(source[table].select(RACE.id, *columns), RACE.id)
+            for table, columns in CELL_INPUTS.items()
+        }
         self._digests = union_tagged(digests, "input")
         self.is_everything = DIGESTS_TABLE not in stored
         if self.is_everything:
-            self._touched_inputs = set(_INPUTS)
+            self._touched_inputs = set(CELL_INPUTS)
         else:
             self._digests = materialize(self._digests)
             self._touched = materialize(self._trace())
@@ -94,7 +108,7 @@ class SourceChanges:
         earlier = _listed({member.id: self._stored[member.table] for member in _MEMBERS})
         gone = materialize(earlier.join(self._members, _MEMBER, "left_anti"))
         if not gone.isEmpty():
-            held = _references({table: self._source[table] for table in _INPUTS})
+            held = _references({table: self._source[table] for table in CELL_INPUTS})
             touched = touched.union(held.join(gone, _MEMBER, "left_semi").select(_INPUT_OF_RACE))
         return touched.dropna().distinct()
 

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.operators.cleanse import union_all
 from gridmart.operators.groups import summarize
 from gridmart.session import materialize
+from gridmart.tables import Tables
 
 NEW = "new"
 CHANGED = "changed"
@@ -53,6 +55,21 @@ def group_digests(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(digest.alias("digest"))
 
 
+def outdated_tables(wanted: Tables, stored: Tables, names: Sequence[str]) -> list[str]:
+    """Those of the named tables that are absent from ``stored``, or differ there from ``wanted``.
+
+    Tables with the same columns are compared by one digest each, so no row is shuffled.
+    """
+
+    def digests(tables: Tables) -> DataFrame:
+        tagged = (tables[name].withColumn("_table", F.lit(name)) for name in alike)
+        return union_all(group_digests(rows, "_table") for rows in tagged)
+
+    alike = [n for n in names if n in stored and stored[n].dtypes == wanted[n].dtypes]
+    unequal = dict(differing_rows(digests(wanted), digests(stored)).collect()) if alike else {}
+    return [name for name in names if name not in alike or name in unequal]
+
+
 def unseen_rows(incoming: DataFrame, stored: DataFrame | None, grain: Sequence[str]) -> DataFrame:
     """The incoming rows whose grain is not stored yet; appending them makes a load repeatable.
 

@@ -19,7 +19,7 @@ from gridmart.olap.cube import Cube
 from gridmart.olap.deltas import SourceChanges
 from gridmart.olap.model import MeasureGroup
 from gridmart.olap.racing import LAPS, MODEL, live_star, racing_cube
-from gridmart.operators.changes import differing_rows
+from gridmart.operators.changes import differing_rows, outdated_tables
 from gridmart.session import in_parallel, materialize
 from gridmart.sources.store import BATCH_NO, TableStore
 from gridmart.tables import LazyTables, Tables, small_table
@@ -36,7 +36,8 @@ def refresh_cube(source: Tables, target: TableStore) -> Cube:
 
     Refreshes that write a season are numbered from 1, and a season's ``changed_in`` is the last of
     them that wrote it. A season that has lost all its facts is no longer listed. The source's laps
-    may have copies, which are then dropped from the affected races alone.
+    may have copies, which are then dropped from the affected races alone. A dimension is written
+    only if it changed, so a refresh from the same source writes nothing at all.
     """
     known, stored = _seasons(target), refreshed_cube(target).tables
     changes = SourceChanges(source, stored)
@@ -60,8 +61,11 @@ def refresh_cube(source: Tables, target: TableStore) -> Cube:
 
     seasons = [row for rows in in_parallel(target.spark, refresh, MODEL.groups) for row in rows]
     listing = {SEASONS_TABLE: small_table(target.spark, seasons, _SEASONS_SCHEMA).coalesce(1)}
-    state, dimensions = ChainMap(listing, changes.records()), [d.table for d in MODEL.attributes]
-    target.replace_all(ChainMap(state, live_star(source)), [*state, *dimensions])
+    records, star = changes.records(), live_star(source)
+    state = ChainMap(listing, records) if records else {}
+    dimensions = outdated_tables(star, target, [dimension.table for dimension in MODEL.attributes])
+    if state or dimensions:
+        target.replace_all(ChainMap(state, star), [*state, *dimensions])
     return refreshed_cube(target)
 
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridmart.olap.deltas import SourceChanges
+from gridmart.olap.deltas import CELL_INPUTS, SourceChanges
 from gridmart.olap.racing import LAPS, MODEL, live_star, racing_cube
 from gridmart.plans import cube_refresh
 from gridmart.plans.cube_refresh import SEASONS_TABLE, refresh_cube, refreshed_cube
 from gridmart.reports.cube import season_totals
 from gridmart.session import in_parallel
-from gridmart.sources.feed import snapshot
+from gridmart.sources.feed import read_source, snapshot
 from gridmart.sources.store import TableStore
 from tests.comparison import rows_of
 from tests.made_up import ONE_RACE, event, feed_of, race, result, source_of
+from tests.plans import optimized_plan
 
 ALL_GROUPS = [group.name for group in MODEL.groups]
 
@@ -34,6 +38,7 @@ BEFORE = {
 # Per edit of the source: the tables that it replaces, and the races it affects in each group.
 EDITS = {
     "renamed team": ({"constructors": [{"constructor_id": 3, "constructor_name": "New"}]}, {}),
+    "renamed race": ({"races": [race(1, race_name="New"), *BEFORE["races"][1:]]}, {}),
     "late driver": ({"drivers": [*ONE_RACE["drivers"], {"driver_id": 7}]}, {"lap_time": [3]}),
     "lost driver": ({"drivers": ONE_RACE["drivers"][:1]}, {"driver_standing": [3]}),
     "late circuit": (
@@ -108,3 +113,31 @@ def test_a_refresh_writes_only_changed_seasons_and_equals_a_full_cube(spark, sto
     changes = rows_of(store[SEASONS_TABLE], "season", "changed_in")
     assert changes == [(None, 2), (2019, 1), (2020, 1)]
     assert len(set(cube.tables["agg_race_result"].inputFiles()) - first_files) == 1
+
+
+def test_no_cell_depends_on_a_column_that_the_digests_leave_out(spark, small_feed):
+    source = read_source(spark, small_feed, keep_lap_copies=True)
+
+    def guarded(table):
+        others = [(n, t) for n, t in source[table].dtypes if n not in CELL_INPUTS[table]]
+        traps = {n: F.raise_error(F.lit(n)).cast(t) for n, t in others if n != "race_id"}
+        return source[table].withColumns(traps)
+
+    trapped = ChainMap({table: guarded(table) for table in CELL_INPUTS}, source)
+    assert "raise_error" in optimized_plan(live_star(trapped)["fact_race_result"])
+    for group in MODEL.groups:
+        assert "raise_error" not in optimized_plan(cube_refresh._cells(group, trapped)), group.name
+
+
+def test_a_renamed_team_rewrites_one_table_and_a_repeat_none(spark, store):
+    def tables_written_for(edits):
+        before = set(Path(store.root).glob("load=*/*/batch_no=*"))
+        refresh_cube(source_with(spark, edits), store)
+        after = set(Path(store.root).glob("load=*/*/batch_no=*"))
+        return {batch.parent.name for batch in after - before}
+
+    renamed, _ = EDITS["renamed team"]
+    assert tables_written_for({}) > {dimension.table for dimension in MODEL.attributes}
+    assert tables_written_for(renamed) == {"dim_constructor"}
+    assert tables_written_for(renamed) == set()
+    assert rows_of(refreshed_cube(store).totals(["constructor_name"], ["entries"])) == [("New", 3)]
