@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import flag, percentage
+from gridmart.operators.skew import SALTED_ID, salted
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -93,15 +94,19 @@ def gap_to_best(
     gap: str,
     gap_percent: str,
     among: DataFrame | None = None,
+    hot: Sequence[int | None] = (),
 ) -> DataFrame:
     """Add how far ``value`` lies above its group's minimum, absolutely and in percent.
 
     The minimum is taken ``among`` other rows if those are given. Rows with a null group have no
-    minimum, and so no gap.
+    minimum, and so no gap. The rows of the ``hot`` ids, which are values of the first group column,
+    are spread over many tasks.
     """
     best = F.col("_best")
     distance = F.col(value) - best
     gaps = {gap: distance, gap_percent: percentage(distance, best, "decimal(7,3)")}
     rivals = rows if among is None else among
-    with_best = attach_aggregates(rows, rivals, group, _best=f"min({value})")
-    return with_best.withColumns(gaps).drop("_best")
+    minima, on = summarize(rivals, group, _best=f"min({value})"), list(group)
+    if hot:
+        (rows, minima), on = salted(rows, minima, group[0], hot), [*group, SALTED_ID]
+    return rows.join(minima, on, "left").withColumns(gaps).drop("_best", SALTED_ID)

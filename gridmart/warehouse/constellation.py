@@ -72,6 +72,10 @@ def _constellation(
         rows = number_rows(rows, [SESSION_TYPE.key, "result_id"], "result_key")
         return facts.session_results(rows, own_keys, "result_key", *facts.ENTRY)
 
+    def qualifying() -> DataFrame:
+        times, own_keys = facts.qualifying_times(source["qualifying"]), keys("qualifying")
+        return facts.qualifying(facts.with_pole_gaps(times, own_keys), own_keys)
+
     def teams() -> DataFrame:
         return facts.first_team_per_entry(source["results"])
 
@@ -82,9 +86,7 @@ def _constellation(
         "dim_date": lambda: days_of_race_years(source["races"]),
         "dim_session_type": lambda: session_types(source["races"].sparkSession),
         "fact_result": results,
-        "fact_qualifying": lambda: facts.qualifying(
-            facts.with_pole_gaps(facts.qualifying_times(source["qualifying"])), keys("qualifying")
-        ),
+        "fact_qualifying": qualifying,
         "fact_lap_time": lambda: facts.lap_times(
             source["lap_times"], keys("lap_times", "results"), teams()
         ),

@@ -125,12 +125,16 @@ def qualifying_times(qualifying: DataFrame) -> DataFrame:
     return timed.drop("q1", "q2", "q3", "car_number")
 
 
-def with_pole_gaps(times: DataFrame, all_times: DataFrame | None = None) -> DataFrame:
+def with_pole_gaps(
+    times: DataFrame, keys: FactKeys, all_times: DataFrame | None = None
+) -> DataFrame:
     """Add the gap to the race's fastest qualifying lap, and flags for the segments reached.
 
-    That lap is searched in ``all_times``, if ``times`` are only part of their sessions.
+    That lap is searched in ``all_times``, if ``times`` are only part of their sessions. The races
+    that ``keys`` spreads out are spread out here too.
     """
-    gaps = gap_to_best(times, ["race_id"], "best_lap_ms", "gap_ms", "gap_pct", all_times)
+    hot = keys.hot.get(RACE.id, ())
+    gaps = gap_to_best(times, [RACE.id], "best_lap_ms", "gap_ms", "gap_pct", all_times, hot)
     return gaps.withColumns(
         {"reached_q2": flag("q2_ms IS NOT NULL"), "reached_q3": flag("q3_ms IS NOT NULL")}
     )

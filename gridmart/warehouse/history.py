@@ -112,7 +112,7 @@ def fact_rows(table: str, rows: DataFrame, source: Tables, keys: FactKeys) -> Da
             raced = rows.select("race_id").distinct()
             sessions = source["qualifying"].join(raced, "race_id", "left_semi")
             times, all_times = facts.qualifying_times(rows), facts.qualifying_times(sessions)
-            return facts.qualifying(facts.with_pole_gaps(times, all_times), keys)
+            return facts.qualifying(facts.with_pole_gaps(times, keys, all_times), keys)
         case "fact_lap_time":
             return facts.lap_times(rows, keys, facts.lowest_team_per_entry(source["results"]))
         case "fact_pit_stop":

@@ -23,6 +23,7 @@ from gridmart.warehouse import queries as warehouse
 from gridmart.warehouse.constellation import constellation_view
 from gridmart.warehouse.dimensions import CONSTRUCTOR
 from gridmart.warehouse.fact_keys import FactKeys
+from gridmart.warehouse.facts import with_pole_gaps
 from tests.comparison import rows_of
 from tests.made_up import AS_IF_LARGE
 from tests.plans import optimized_plan, physical_plan, written_plans
@@ -136,6 +137,24 @@ def test_a_hot_team_and_null_ids_are_spread_without_adaptive_execution(spark, on
     assert found == expected and spread < 0.16 and crowded > 0.33
 
 
+def test_a_hot_race_gets_its_gaps_to_pole_in_many_tasks(spark):
+    race = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS race_id"
+    laps = ("int(nullif(id % 997, 0)) + 80000 AS best_lap_ms", "1 AS q2_ms", "1 AS q3_ms")
+    times = spark.range(30_000).selectExpr("id AS qualify_id", race, *laps)
+    plain = FactKeys({}, OnMiss.NULL_KEY)
+
+    def gaps(keys):
+        found = with_pole_gaps(times, keys)
+        placed = found.select("*", F.spark_partition_id()).collect()
+        largest_task = max(Counter(row[-1] for row in placed).values())
+        return (found.dtypes, Counter(row[:-1] for row in placed)), largest_task / len(placed)
+
+    with overriding(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        expected, crowded = gaps(plain)
+        found, spread = gaps(plain.spreading(times, hot_rows=2000))
+    assert found == expected and spread < 0.2 and crowded > 0.33
+
+
 @pytest.mark.parametrize(
     "query, member",
     [
