@@ -26,13 +26,14 @@ from gridmart.plans.cube_process import process_cube
 from gridmart.plans.cube_refresh import SEASONS_TABLE, refresh_cube, refreshed_cube
 from gridmart.plans.history_load import HistoryLoad
 from gridmart.plans.source_load import load_source
+from gridmart.plans.sql_access import answer_sql
 from gridmart.quality.comparison import compare_warehouses
 from gridmart.quality.feed import all_checks
 from gridmart.reports import overview
 from gridmart.reports.history import lineage
 from gridmart.reports.parameters import DEFAULTS, ReportParameters
 from gridmart.session import build_session, clear_scratch
-from gridmart.sources.catalog import publish_names, query_warehouse
+from gridmart.sources.catalog import publish_names
 from gridmart.sources.csv_files import read_csv_folder
 from gridmart.sources.database import Database
 from gridmart.sources.feed import read_feed, snapshot
@@ -124,7 +125,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
 
     options = _answer_options(add("sql", _sql, stores=False))
     options.add_argument("query", help="a query in Spark SQL that names the warehouse's tables")
-    options.add_argument("--warehouse", required=True, help="folder of any stored warehouse")
+    options.add_argument("--warehouse", help="folder of any stored warehouse or cube")
+    options.add_argument("--live", help="folder that streams write to; their tables are live_*")
     options.add_argument("--database", default="gridmart", help="catalog database for the names")
 
     _report_options(add("report", _report))
@@ -352,9 +354,11 @@ def _ask_cube(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Answer a SQL query from the last published load of a warehouse."""
-    warehouse = TableStore(spark, options.warehouse)
-    return _answered(query_warehouse(warehouse, options.query, options.database), options)
+    """Answer a SQL query from the last published load of a warehouse, and from live streams."""
+    if not (options.warehouse or options.live):
+        raise SystemExit("this job needs --warehouse or --live")
+    answer = answer_sql(spark, options.query, options.warehouse, options.live, options.database)
+    return _answered(answer, options)
 
 
 def _cube_reports(store: TableStore, chosen: ReportParameters) -> Tables:

@@ -8,10 +8,11 @@ metastore, every session and tool that uses it sees the names; without, they las
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from gridmart.session import in_parallel
 from gridmart.sources.buckets import Buckets, passing_table
 from gridmart.sources.partitions import partition_folders
 from gridmart.sources.store import BATCH_NO, TableStore
+from gridmart.tables import Tables
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,7 +33,8 @@ def publish_names(warehouse: TableStore, database: str) -> list[str]:
     """Make ``<database>.<table>`` show each table as it is published now; return the tables.
 
     Call it after every load. A refused or failed load has published nothing, and changes no name.
-    All external tables are declared before the first view turns to its new one.
+    All external tables are declared before the first view turns to its new one. If the catalog
+    refuses to turn a view, the others are turned back, so that all names stay on the same load.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
@@ -48,10 +51,12 @@ def publish_names(warehouse: TableStore, database: str) -> list[str]:
         return f"{table}_{state}"
 
     current = in_parallel(spark, declared, tables)
-    for table, files in zip(tables, current):
-        verb = "ALTER" if spark.catalog.tableExists(f"{database}.{table}") else "CREATE"
-        columns = ", ".join(f"`{column}`" for column in load[table].columns)
-        spark.sql(f"{verb} VIEW {database}.{table} AS SELECT {columns} FROM {backstage}.{files}")
+    with ExitStack() as undo:
+        for table, files in zip(tables, current):
+            columns = ", ".join(f"`{column}`" for column in load[table].columns)
+            query = f"SELECT {columns} FROM {backstage}.{files}"
+            undo.callback(spark.sql, _turn_view(spark, f"{database}.{table}", query))
+        undo.pop_all()
 
     # These are external tables too, so their files stay.
     for _, name, _ in spark.sql(f"SHOW TABLES IN {backstage}").collect():
@@ -60,15 +65,20 @@ def publish_names(warehouse: TableStore, database: str) -> list[str]:
     return tables
 
 
-def run_sql(spark: SparkSession, database: str, sql: str) -> DataFrame:
-    """A query whose tables are named without their database. Use it before the next load."""
-    with _current_database_lock:
-        usual = spark.catalog.currentDatabase()
+def run_sql(
+    spark: SparkSession, database: str, sql: str, beside: Tables | None = None
+) -> DataFrame:
+    """A query whose tables are named without their database. Use it before the next load.
+
+    The tables ``beside`` the database have their names for this query alone, and hide namesakes.
+    """
+    with _current_database_lock, ExitStack() as restore:
+        restore.callback(spark.catalog.setCurrentDatabase, spark.catalog.currentDatabase())
         spark.catalog.setCurrentDatabase(database)
-        try:
-            return spark.sql(sql)
-        finally:
-            spark.catalog.setCurrentDatabase(usual)
+        for name, rows in (beside or {}).items():
+            rows.createTempView(name)
+            restore.callback(spark.catalog.dropTempView, name)
+        return spark.sql(sql)
 
 
 def query_warehouse(warehouse: TableStore, sql: str, database: str = "gridmart") -> DataFrame:
@@ -85,6 +95,16 @@ def from_catalog(store: TableStore, table: str) -> Iterator[DataFrame]:
         yield store.spark.table(name)
 
 
+def _turn_view(spark: SparkSession, view: str, query: str) -> str:
+    """Make the view show ``query``, and return the statement that takes this back."""
+    if not spark.catalog.tableExists(view):
+        spark.sql(f"CREATE VIEW {view} AS {query}")
+        return f"DROP VIEW {view}"
+    ((description,),) = spark.sql(f"DESCRIBE EXTENDED {view} AS JSON").collect()
+    spark.sql(f"ALTER VIEW {view} AS {query}")
+    return f"ALTER VIEW {view} AS {json.loads(description)['view_text']}"
+
+
 def _declare(store: TableStore, table: str, folders: list[str], name: str) -> None:
     """Create an external table over the folders. Every step can be repeated."""
     spark, root = store.spark, FileSystem(store.spark, store.root).qualified_root()

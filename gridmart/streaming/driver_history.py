@@ -10,7 +10,7 @@ from gridmart.streaming.runner import start_batches
 from gridmart.streaming.sinks import UpsertTable
 from gridmart.warehouse.history import driver_versions
 
-_TABLE = "driver_history"
+TABLE = "driver_history"
 
 
 class DriverHistoryStream:
@@ -21,12 +21,13 @@ class DriverHistoryStream:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self._root = root
-        self._edits = PartitionedTable(spark, f"{root}/{_TABLE}_edits", ["driver_id"])
-        self._versions = UpsertTable(spark, f"{root}/{_TABLE}", ["driver_id"])
+        self._edits = PartitionedTable(spark, f"{root}/{TABLE}_edits", ["driver_id"])
+        self._versions = _versions(spark, root)
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(edits, self.apply_batch, self._root, _TABLE, every)
+        return start_batches(edits, self.apply_batch, self._root, TABLE, every)
 
     def apply_batch(self, edits: DataFrame, batch_id: int) -> None:
         bucket = id_bucket("driver_id")
@@ -39,4 +40,13 @@ class DriverHistoryStream:
 
     def table(self) -> DataFrame:
         """The dimension as stored so far."""
-        return self._versions.rows().drop(PART)
+        return stored(self._spark, self._root)
+
+
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension that a stream has stored under ``root`` so far."""
+    return _versions(spark, root).rows().drop(PART)
+
+
+def _versions(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/{TABLE}", ["driver_id"])

@@ -15,7 +15,7 @@ from gridmart.streaming.sinks import STREAM_BATCH, Ledger
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import ENTRY
 
-_TABLE = "lap_fact"
+TABLE = "lap_fact"
 
 
 class LapFactStream:
@@ -27,13 +27,14 @@ class LapFactStream:
     def __init__(
         self, spark: SparkSession, source: Tables, root: str, period: str = DEFAULT_PERIOD
     ) -> None:
+        self._spark = spark
         self._source = source
         self._root = root
-        self._placement = RacePlacement(source["races"], f"{root}/{_TABLE}_races", period)
-        self._ledger = Ledger(spark, f"{root}/{_TABLE}", LAP_TIMES.key)
+        self._placement = RacePlacement(source["races"], f"{root}/{TABLE}_races", period)
+        self._ledger = _ledger(spark, root)
 
     def start(self, laps: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(laps, self.apply_batch, self._root, _TABLE, every)
+        return start_batches(laps, self.apply_batch, self._root, TABLE, every)
 
     def apply_batch(self, laps: DataFrame, batch_id: int) -> None:
         sent = in_blocks(laps.select(*LAP_TIMES.key, "lap_position", "time_ms"), "lap")
@@ -55,4 +56,13 @@ class LapFactStream:
 
     def table(self) -> DataFrame:
         """The fact as stored so far."""
-        return self._ledger.rows().drop(STREAM_BATCH, PART)
+        return stored(self._spark, self._root)
+
+
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The fact that a stream has stored under ``root`` so far."""
+    return _ledger(spark, root).rows().drop(STREAM_BATCH, PART)
+
+
+def _ledger(spark: SparkSession, root: str) -> Ledger:
+    return Ledger(spark, f"{root}/{TABLE}", LAP_TIMES.key)

@@ -17,7 +17,7 @@ from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
 from gridmart.tables import Tables
 from gridmart.warehouse.facts import IS_OUTLIER
 
-_TABLE = "pit_measures"
+TABLE = "pit_measures"
 _MEASURES = {
     **MODEL.stored_measures(["stop_count"]),
     "outlier_count": Measure("sum", "is_outlier"),
@@ -34,15 +34,15 @@ class PitMeasuresStream:
     def __init__(
         self, spark: SparkSession, source: Tables, root: str, period: str = DEFAULT_PERIOD
     ) -> None:
+        self._spark = spark
         self._source = source
         self._root = root
-        self._placement = RacePlacement(source["races"], f"{root}/{_TABLE}_races", period)
-        self._seen = Ledger(spark, f"{root}/{_TABLE}_stops", PIT_STOPS.key)
-        cells = UpsertTable(spark, f"{root}/{_TABLE}", ["constructor_id", "season"])
-        self._totals = RunningTotals(cells, _MEASURES)
+        self._placement = RacePlacement(source["races"], f"{root}/{TABLE}_races", period)
+        self._seen = Ledger(spark, f"{root}/{TABLE}_stops", PIT_STOPS.key)
+        self._totals = _totals(spark, root)
 
     def start(self, stops: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(stops, self.apply_batch, self._root, _TABLE, every)
+        return start_batches(stops, self.apply_batch, self._root, TABLE, every)
 
     def apply_batch(self, stops: DataFrame, batch_id: int) -> None:
         distinct = stops.select(*PIT_STOPS.key, "duration_ms").distinct()
@@ -54,7 +54,17 @@ class PitMeasuresStream:
         self._totals.add(fresh, reach_of(fresh, "constructor_id"), batch_id)
 
     def table(self) -> DataFrame:
-        """The measures as stored so far, with the average stop derived from them."""
-        cells = self._totals.rows().select("season", "constructor_id", *_MEASURES)
-        totals = cells.fillna({"total_pit_ms": 0})
-        return totals.withColumn("avg_pit_seconds", MODEL.ratios["avg_pit_seconds"].value())
+        """The measures as stored so far."""
+        return stored(self._spark, self._root)
+
+
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The measures that a stream has stored under ``root``, and the average stop they give."""
+    cells = _totals(spark, root).rows().select("season", "constructor_id", *_MEASURES)
+    totals = cells.fillna({"total_pit_ms": 0})
+    return totals.withColumn("avg_pit_seconds", MODEL.ratios["avg_pit_seconds"].value())
+
+
+def _totals(spark: SparkSession, root: str) -> RunningTotals:
+    cells = UpsertTable(spark, f"{root}/{TABLE}", ["constructor_id", "season"])
+    return RunningTotals(cells, _MEASURES)

@@ -15,7 +15,7 @@ from gridmart.streaming.sinks import Ledger, RunningTotals, UpsertTable
 from gridmart.tables import Tables
 from gridmart.warehouse.weekend import ROLES, winning_margin
 
-_TABLE = "race_weekend"
+TABLE = "race_weekend"
 
 # Counts as applied to every stored row, so that announcing races adds only the new ones.
 _BEFORE_ALL_BATCHES = -1
@@ -41,12 +41,13 @@ class RaceWeekendStream:
     def __init__(
         self, spark: SparkSession, source: Tables, root: str, period: str = DEFAULT_PERIOD
     ) -> None:
+        self._spark = spark
         self._races = source["races"].select("race_id")
         self._root = root
-        self._placement = RacePlacement(source["races"], f"{root}/{_TABLE}_races", period)
+        self._placement = RacePlacement(source["races"], f"{root}/{TABLE}_races", period)
         event_key = ["kind", "race_id", "event_id", "event_no"]
-        self._seen = Ledger(spark, f"{root}/{_TABLE}_events", event_key)
-        self._totals = RunningTotals(UpsertTable(spark, f"{root}/{_TABLE}", ["race_id"]), _MEASURES)
+        self._seen = Ledger(spark, f"{root}/{TABLE}_events", event_key)
+        self._totals = _totals(spark, root)
 
     def start(
         self, results: DataFrame, stops: DataFrame, every: str | None = None
@@ -57,7 +58,7 @@ class RaceWeekendStream:
         del no_event["race_id"]
         parts, reach = self._placement.place(self._races, "inner")
         self._totals.add(parts.withColumns(no_event), reach, _BEFORE_ALL_BATCHES)
-        return start_batches(events, self.apply_batch, self._root, _TABLE, every)
+        return start_batches(events, self.apply_batch, self._root, TABLE, every)
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
         parts, reach = self._placement.place(events, "inner")
@@ -66,14 +67,20 @@ class RaceWeekendStream:
 
     def table(self) -> DataFrame:
         """The snapshot as stored so far."""
-        return self._totals.rows().select(
-            "race_id",
-            "entrants",
-            "stop_count",
-            "race_laps",
-            or_unknown("winner.driver_id").alias("winner_driver_id"),
-            winning_margin().alias("margin_ms"),
-        )
+        return stored(self._spark, self._root)
+
+
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot that a stream has stored under ``root`` so far."""
+    cells = _totals(spark, root).rows()
+    return cells.select(
+        "race_id",
+        "entrants",
+        "stop_count",
+        "race_laps",
+        or_unknown("winner.driver_id").alias("winner_driver_id"),
+        winning_margin().alias("margin_ms"),
+    )
 
 
 def race_events(results: DataFrame, stops: DataFrame) -> DataFrame:
@@ -92,3 +99,7 @@ def race_events(results: DataFrame, stops: DataFrame) -> DataFrame:
         "stop": stops.selectExpr("race_id", "driver_id AS event_id", "stop_no AS event_no"),
     }
     return union_tagged(kinds, "kind")
+
+
+def _totals(spark: SparkSession, root: str) -> RunningTotals:
+    return RunningTotals(UpsertTable(spark, f"{root}/{TABLE}", ["race_id"]), _MEASURES)

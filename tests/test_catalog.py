@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gridmart.sources.catalog import publish_names, query_warehouse, run_sql
 from gridmart.sources.store import TableStore
@@ -39,6 +40,18 @@ def test_names_show_each_row_once_after_reloads_appends_and_a_refusal(spark, sto
     assert spark.sql(f"SHOW TABLES IN {database}_files").count() == 2
 
 
+def test_a_name_that_cannot_turn_leaves_all_others_on_the_earlier_load(spark, store, database):
+    store.replace("a", spark.range(1))
+    publish_names(store, database)
+    spark.range(5, 6).write.saveAsTable(f"{database}.taken")
+
+    store.replace_all(dict.fromkeys(["a", "new", "taken"], spark.range(10, 11)))
+    with pytest.raises(AnalysisException):
+        publish_names(store, database)
+    assert rows_of(run_sql(spark, database, "TABLE a UNION ALL TABLE taken")) == [(0,), (5,)]
+    assert not spark.catalog.tableExists(f"{database}.new")
+
+
 def test_partitions_of_any_value_keep_their_type_and_are_pruned(spark, tmp_path, database):
     store = TableStore(spark, f"{tmp_path}/it's here")
     values = [(1, 2020, "007"), (2, None, "it's a/b = 100%"), (3, 2021, None), (4, -1, "007")]

@@ -138,7 +138,7 @@ def test_a_stream_is_partitioned_by_the_chosen_period(spark, small_feed, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "line", ["load-star --to x", "report --to x", "stream laps --landing x --to x"]
+    "line", ["load-star --to x", "report --to x", "stream laps --landing x --to x", "sql x"]
 )
 def test_a_job_without_its_input_is_refused(spark, line):
     with pytest.raises(SystemExit):
