@@ -13,14 +13,15 @@ CLASSES = ("none", "permissive", "copyleft", "unknown", "restricted", "proprieta
 # Every known sentence has one of these, in lower case. Other sentences are not examined.
 CUES = (
     "licen|copyright|©|rights|redistribut|permission|warrant|as is|public domain|commons"
-    "|under|advertising|conditions|cc[ -]by"
+    "|under|advertising|conditions|cc[ -]by|commercial|use only|purposes only|proprietary"
+    "|prohibited|not evil"
 )
 
 # One operand of an SPDX expression, after the tag or the operand before it. An exception that
-# follows it only widens the licence.
+# follows it only widens the licence; any other addition is an operand of its own.
 SPDX_OPERAND = (
-    r"(?:spdx-license-identifier:|\G(?!\A)[ \t)]*+\b(?:and|or)\b)"
-    r"[ \t(]*+([\w.:+-]++)(?:[ \t]++with[ \t]++[\w.-]++)?"
+    r"(?:spdx-license-identifier:|\G(?!\A)[ \t)]*+\b(?:and|or|with)\b)"
+    r"[ \t(]*+([\w.:+-]++)(?:[ \t]++with[ \t]++[\w.-]*(?:exception|note)[\w.-]*+)?"
 )
 
 # The verbs of a grant.
@@ -33,14 +34,31 @@ _NEGATION = r"(?:\b(?:not|no|nor|none|nothing|never|neither|cannot)|n['’]t)\b"
 _DENIABLE = (
     rf"\b(?:(?:{_OFFERED})(?:\W+\w+){{0,2}}\W+under|subject to the terms|public domain|cc)\b"
 )
-_DENIAL = (
-    rf"{_NEGATION}(?:(?!\band\b|{_NEGATION}|{_DENIABLE}){_IN_CLAUSE})*+{_DENIABLE}{_IN_CLAUSE}*+"
+
+# A grant that is past, planned or supposed frees nothing, but its conditions may bind.
+_NOT_NOW = r"\b(?:formerly|previously|originally|once|used to|will|would|might|should|whether)\b"
+_CONDITIONS = (
+    r"gpl|[me]pl\b|public\W+licen|artistic|\b(?:nc|nd|sa)\b|commercial|alike|deriv|only"
+    r"|reserved|proprietary|commons.clause"
+)
+_AHEAD = rf"{_IN_CLAUSE}{{0,200}}?"
+_ONLY_FREES = (
+    rf"(?:(?<=domain)|(?={_AHEAD}\b(?:mit|isc|bsd|apache|cc0?|commons)\b))"
+    rf"(?!{_AHEAD}(?:{_CONDITIONS}))"
 )
 
+
+def _grant_after(trigger: str, provided: str = "") -> str:
+    """The rest of a clause in which a grant follows ``trigger``, and meets ``provided``."""
+    between = rf"(?:(?!\band\b|{trigger}|{_DENIABLE}){_IN_CLAUSE})*+"
+    return rf"{trigger}{between}{_DENIABLE}{provided}{_IN_CLAUSE}*+"
+
+
 # Applied in order to a sentence in lower case, these drop the grants that it denies, and leave
 # plain words in one spelling.
 SPELLINGS = (
-    (_DENIAL, " denied "),
+    (_grant_after(_NEGATION), " denied "),
+    (_grant_after(_NOT_NOW, _ONLY_FREES), " denied "),
     (r"©", " copyright "),
     (r"(?<=\d)\+", " or later"),
     (r"[^\p{L}\p{N}]+", " "),
@@ -144,6 +162,19 @@ SENTENCES = {
     "cc_by_nc": _creative_commons("nc"),
     "cc_by_nc_sa": _creative_commons("nc sa"),
     "cc_by_nc_nd": _creative_commons("nc nd"),
+    # Riders, which narrow whatever licence they accompany, and claims of ownership.
+    "commons_clause": r"commons clause",
+    "limited_use": (
+        r"for (?:nc|academic|research|personal|evaluation)(?: \w+){0,3}? (?:use|purposes) only"
+        r"|only for (?:nc|academic|research|personal|evaluation) (?:use|purposes)"
+        r"|(?:not(?: be used| licensed)? for(?: any)?|no) commercial (?:use|purposes?)"
+        r"|commercial use (?:is )?(?:strictly )?(?:prohibited|forbidden|not allowed|not permitted)"
+        r"|commercial use requires|used for good not evil|no (?:nuclear|military) license"
+    ),
+    "proprietary": (
+        r"proprietary and confidential|confidential and proprietary|is now proprietary"
+        r"|unauthori[sz]ed (?:copying|reproduction|distribution)(?: \w+){0,12}? prohibited"
+    ),
     # A further licence in a list, which is none of the above.
     "unknown_too": (
         _NAMED + r"(?:and|or) (?:(?:the )?(?:[al]?gpl|[me]pl)\b(?!(?: license)? \d)"
@@ -248,6 +279,8 @@ RULES = (
             "CC-BY-NC": ["cc_by_nc"],
             "CC-BY-NC-SA": ["cc_by_nc_sa"],
             "CC-BY-NC-ND": ["cc_by_nc_nd"],
+            "Commons-Clause": ["commons_clause"],
+            "Limited-Use": ["limited_use"],
         },
     ),
     *_rules(
@@ -263,4 +296,5 @@ RULES = (
         },
     ),
     LicenseRule("All-Rights-Reserved", "proprietary", "reserved"),
+    LicenseRule("Proprietary", "proprietary", "proprietary"),
 )

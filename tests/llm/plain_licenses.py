@@ -30,8 +30,8 @@ def _sentences(text: str) -> list[str]:
     def one_by_one(expression: regex.Match) -> str:
         return "".join(f". {TAG} {operand}. " for operand in expression.captures("id"))
 
-    operand = r"[ (]*(?<id>[\w.:+-]+)(?: with [\w.-]+)?"
-    text = regex.sub(rf"{TAG}{operand}(?:[ )]+(?:and|or)\b{operand})*", one_by_one, text)
+    operand = r"[ (]*(?<id>[\w.:+-]+)(?: with [\w.-]*(?:exception|note)[\w.-]*)?"
+    text = regex.sub(rf"{TAG}{operand}(?:[ )]+(?:and|or|with)\b{operand})*", one_by_one, text)
     return regex.split(r"(?<![ ,]v)\.\s|[!?]\s|(?<=met|conditions):\s|\n[^\p{L}\p{N}\n]*\n", text)
 
 

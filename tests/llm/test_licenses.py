@@ -32,6 +32,7 @@ APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"
 you may not use this file except in compliance with the License."""
 
 RESERVED, OWNED = "All rights reserved.", "All-Rights-Reserved"
+MIT_LIMITED, MIT_UNSOLD = ["MIT", "Limited-Use"], ["MIT", "Commons-Clause"]
 
 # The whole licence texts that Debian and its descendants ship, by file name.
 SYSTEM_FOLDER = Path("/usr/share/common-licenses")
@@ -87,6 +88,23 @@ CASES = [
     ("Licensed under the GPL version 2, see section 3.", ["GPL-2.0-only"], "copyleft"),
     ("Distributed under version 3 of the GNU GPL.", ["GPL-3.0-only"], "copyleft"),
     ("Photo: J. Doe, CC BY-NC 4.0", ["CC-BY-NC"], "restricted"),
+    ("Licensed under the MIT License for non-commercial use only.", MIT_LIMITED, "restricted"),
+    ("Released under MIT. Commercial use is prohibited.", MIT_LIMITED, "restricted"),
+    ("Released under MIT. It shall be used for Good, not Evil.", MIT_LIMITED, "restricted"),
+    ("Released under MIT. Commercial use is welcome.", ["MIT"], "permissive"),
+    ("The data may not be used for commercial purposes.", ["Limited-Use"], "restricted"),
+    ("Licensed under the MIT License with the Commons Clause.", MIT_UNSOLD, "restricted"),
+    ("SPDX-License-Identifier: MIT WITH Commons-Clause", MIT_UNSOLD, "restricted"),
+    ("SPDX-License-Identifier: MIT WITH Alder-Rider", ["MIT", "Unknown"], "unknown"),
+    ("SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note", ["GPL-2.0-only"], "copyleft"),
+    ("Unauthorized copying of this file is strictly prohibited.", ["Proprietary"], "proprietary"),
+    ("Formerly licensed under MIT, it is now proprietary.", ["Proprietary"], "proprietary"),
+    ("The code will be released under the MIT License.", [], "none"),
+    ("Ask whether it is licensed under the Apache License 2.0.", [], "none"),
+    ("It was originally released under GPLv3.", ["GPL-3.0-only"], "copyleft"),
+    ("The photos will be shared under CC BY-NC 4.0.", ["CC-BY-NC"], "restricted"),
+    ("It will be distributed under the Alder License.", ["Unknown"], "unknown"),
+    ("One day it might be released into the public domain.", [], "none"),
     ("Send me a cc by Friday.", [], "none"),
     ("They studied at MIT and have a driving licence.", [], "none"),
     *[("", [], "none")] * 2,
