@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import language, licenses, mixing, packing, quality, secrets, sharding, tokens
-from gridmart.llm.decontamination import Winnowing, decontaminate
+from gridmart.llm.decontamination import Winnowing, benchmark_leaks, decontaminate
 from gridmart.llm.infilling import Infilling, Sentinels, fill_in_middle
 from gridmart.llm.minmax_hash import Similarity, drop_near_duplicates
 from gridmart.llm.range_join import near_duplicate_vectors
@@ -71,10 +71,11 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     option = command("group-embeddings", _group_embeddings)
     option("--min-cosine", type=float, default=0.9, help="the least cosine of a link")
 
-    option = command("decontaminate", _decontaminate)
-    option("--benchmark", required=True, help="a table of items with item_id and text")
-    option("--window", type=int, default=Winnowing.window, help="the words in the shortest match")
-    option("--drop", action="store_true", help="drop whole documents instead of cutting passages")
+    cleaning = command("decontaminate", _decontaminate)
+    cleaning("--drop", action="store_true", help="drop whole documents instead of cutting passages")
+    for option in (cleaning, command("report-leaks", _report_leaks)):
+        option("--benchmark", required=True, help="a table of items with item_id and text")
+        option("--window", type=int, default=Winnowing.window, help="words in the shortest match")
 
     option = command("resample", _resample)
     option("--target", required=True, help="a table with the text that the sample should resemble")
@@ -163,6 +164,12 @@ def _decontaminate(docs: DataFrame, options: Namespace) -> None:
     (cleaned.where("n_hit = 0") if options.drop else cleaned).write.parquet(options.to)
 
 
+def _report_leaks(docs: DataFrame, options: Namespace) -> None:
+    """Tell for each item of a benchmark how much of it the documents hold, and how many do."""
+    benchmark = docs.sparkSession.read.parquet(options.benchmark)
+    benchmark_leaks(docs, benchmark, Winnowing(options.window)).write.parquet(options.to)
+
+
 def _resample(docs: DataFrame, options: Namespace) -> None:
     """Draw a share of the documents, favouring those that resemble a target."""
     model = fit_importance(docs, docs.sparkSession.read.parquet(options.target))

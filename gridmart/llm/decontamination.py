@@ -71,27 +71,12 @@ def benchmark_overlaps(
     - ``item_ids``: the sorted, distinct ids of the items with such a window. Rows of one id are one
       item, and an item with a null id hits words but is not listed.
     """
-    fingerprinted = _winnowed(text_or_empty(), winnowing)["passages"]
-    known = stored(benchmark.select("item_id", F.inline(fingerprinted)))
-    holders = _extended(known, "item_id")
-    windows = stored_with_ids(holders.select("window").distinct(), "window_no")
-
-    widths = [row.width for row in known.select("width").distinct().collect()]
-    sieve = broadcast(docs.sparkSession, _sieve(known, winnowing.sieve_blocks))
-    scan = docs.select("doc_id", _winnowed(text_or_empty(), winnowing, widths, sieve).alias("scan"))
-    scanned = stored_with_ids(scan.select("doc_id", "scan.*"), "row_no")
-
-    suspects = scanned.select("row_no", F.inline("passages"))
-    hits = attach(suspects, known.select("fingerprint").distinct(), "fingerprint", "row_no")
-    shared = attach(stored(_extended(hits, "row_no")), windows, "window", "row_no")
-    found = _per_document(shared, attach(holders, windows, "window", "item_id"))
-
+    scanned, shared, holders = _matched(docs, benchmark, winnowing)
     spans = F.coalesce("hit_spans", F.array())
-    n_hit = F.aggregate(spans, F.lit(0), lambda n, span: n + span["end"] - span["start"])
-    return scanned.join(found, "row_no", "left").select(
+    return scanned.join(_per_document(shared, holders), "row_no", "left").select(
         "doc_id",
         "n_words",
-        n_hit.cast("long").alias("n_hit"),
+        _words_in(spans).alias("n_hit"),
         spans.alias("hit_spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
@@ -124,6 +109,69 @@ def decontaminate(
     return marked.withColumns(outcome).drop(address, spans)
 
 
+def benchmark_leaks(
+    docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
+) -> DataFrame:
+    """The overlaps as the benchmark sees them, to choose the items that still test a model fairly.
+
+    Adds to each item its ``n_words``, the ``n_leaked`` among them in windows that any document has,
+    and the ``n_documents`` with such a window; all are 0 for a null or empty text. Every row counts
+    by itself on both sides, whatever its id, and against an empty corpus nothing has leaked.
+    """
+    number = private("number")
+    items = stored_with_ids(benchmark, number)
+    numbered = items.select(F.col(number).alias("item_id"), "text")
+    _, shared, holders = _matched(docs, numbered, winnowing)
+    shared = stored(shared.drop("window"))
+    seen = shared.select("window_no").distinct()
+    leaked = stored(attach(holders.drop("window"), seen, "window_no", "item_id"))
+
+    starts, ends = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
+    quoted = _per_document(shared, leaked).select(F.explode("item_ids").alias("item_id"))
+    found = (
+        leaked.groupBy("item_id")
+        .agg(starts, ends)
+        .join(quoted.groupBy("item_id").count(), "item_id")
+        .select(
+            F.col("item_id").alias(number),
+            _words_in(_merged(F.col("start"), F.col("end"))).alias("n_leaked"),
+            F.col("count").alias("n_documents"),
+        )
+    )
+    counts = {name: F.zeroifnull(name) for name in ("n_leaked", "n_documents")}
+    n_words = F.regexp_count(text_or_empty(), F.lit(f"[^{_SEPARATORS}]+")).cast("long")
+    measured = items.drop(*counts).withColumn("n_words", n_words)
+    return measured.join(found, number, "left").withColumns(counts).drop(number)
+
+
+def _matched(
+    docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents by ``row_no``, the windows that they share, and all windows of the items.
+
+    Equal windows have the same ``window_no``.
+    """
+    fingerprinted = _winnowed(text_or_empty(), winnowing)["passages"]
+    known = stored(benchmark.select("item_id", F.inline(fingerprinted)))
+    holders = _extended(known, "item_id")
+    windows = stored_with_ids(holders.select("window").distinct(), "window_no")
+
+    widths = [row.width for row in known.select("width").distinct().collect()]
+    sieve = broadcast(docs.sparkSession, _sieve(known, winnowing.sieve_blocks))
+    scan = docs.select("doc_id", _winnowed(text_or_empty(), winnowing, widths, sieve).alias("scan"))
+    scanned = stored_with_ids(scan.select("doc_id", "scan.*"), "row_no")
+
+    suspects = scanned.select("row_no", F.inline("passages"))
+    hits = attach(suspects, known.select("fingerprint").distinct(), "fingerprint", "row_no")
+    shared = attach(stored(_extended(hits, "row_no")), windows, "window", "row_no")
+    return scanned, shared, attach(holders, windows, "window", "item_id")
+
+
+def _words_in(spans: Column) -> Column:
+    total = F.aggregate(spans, F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return total.cast("long")
+
+
 def _extended(passages: DataFrame, owner: str) -> DataFrame:
     """Every ``window`` that a fingerprint stands for, with its ``start`` and ``end``."""
     words, width = F.col("words"), F.col("width")

@@ -119,6 +119,14 @@ def test_benchmark_passages_are_cut_or_their_documents_dropped(spark, job, tmp_p
     assert rows_of(job("decontaminate", docs, *options, "--drop")) == [(1, "one two", 0, [])]
 
 
+def test_leaks_are_reported_per_item(spark, job, tmp_path):
+    # The items are made up for the test.
+    documents(spark, ["one two three four", "five six"]).write.parquet(f"{tmp_path}/items")
+    docs = documents(spark, ["One, two, three!"] * 2)
+    leaks = job("report-leaks", docs, "--benchmark", tmp_path / "items", "--window", 3)
+    assert rows_of(leaks, "n_words", "n_leaked", "n_documents") == [(2, 0, 0), (4, 3, 2)]
+
+
 def test_documents_like_the_target_are_drawn_with_their_text(spark, job, tmp_path):
     documents(spark, [prose(200, 3)]).write.parquet(f"{tmp_path}/target")
     docs = documents(spark, [prose(200, seed) for seed in range(10)])

@@ -10,8 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.llm import decontamination, queries
-from gridmart.llm.decontamination import Winnowing, benchmark_overlaps, decontaminate
+from gridmart.llm.decontamination import (
+    Winnowing,
+    benchmark_leaks,
+    benchmark_overlaps,
+    decontaminate,
+)
 from gridmart.session import overriding
+from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENT, documents, edited, in_id_order, prose, table
 from tests.made_up import AS_IF_LARGE
@@ -66,6 +72,32 @@ def test_texts_full_of_ties_and_chance_matches_agree_with_brute_force(spark, win
     assert 20 < sum(row.n_hit > 0 for row in rows) < len(rows)
 
 
+def test_the_leaks_of_odd_items_agree_with_brute_force(spark):
+    long = prose(40, 1)
+    items = [(1, long), (1, long), (1, prose(20, 2)), (None, "Öl ist 42"), (3, None), (4, "?!")]
+    halves = " ".join(long.split()[:12]), " ".join(long.split()[25:])
+    texts = [*halves, *[f"{halves[0]} Öl, IST 42 {halves[0]}"] * 3, prose(50_000, 3), None, ""]
+
+    def leak(item):
+        own = brute_force.plain_words(item)
+        width = min(len(own), 10) or 1
+        wanted = brute_force.windows(own, width)
+        held = [set(brute_force.windows(brute_force.plain_words(text), width)) for text in texts]
+        starts = [at for at, window in enumerate(wanted) if any(window in one for one in held)]
+        covered = {at + step for at in starts for step in range(width)}
+        return len(own), len(covered), sum(not one.isdisjoint(wanted) for one in held)
+
+    benchmark = table(spark, ITEM, items).withColumn("n_leaked", F.lit("mine"))
+    found = benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert_same_rows(found, [(item_id, text, *leak(text)) for item_id, text in items])
+    assert leak(long) == (40, 27, 5)
+
+
+def test_nothing_leaks_into_an_empty_corpus(spark):
+    found = benchmark_leaks(documents(spark, []), table(spark, ITEM, [(1, "one two")]))
+    assert found.collect() == [(1, "one two", 2, 0, 0)]
+
+
 def test_a_template_of_all_items_in_a_third_of_the_documents(spark):
     template = prose(12, 1)
     items = [(n, f"{template} {prose(10, n)}") for n in range(100, 400)]
