@@ -66,7 +66,7 @@ def least_reachable(ids: Sequence[int], pairs: Iterable[tuple[int, int]]) -> lis
 
 def secret_spans(text: str | None, rules: Sequence[Rule]) -> list[tuple[str, int, int]]:
     found = sorted(
-        (match.start(rule.group), rank, match.end(rule.group))
+        (match.start(0 if rule.whole_match else rule.group), rank, match.end(rule.group))
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length

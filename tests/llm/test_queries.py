@@ -69,7 +69,7 @@ def test_native_queries_run_no_python_and_take_an_empty_corpus(spark, empty_corp
 
 def test_secret_digests_agree_with_brute_force(spark, sample_feed):
     rules = [
-        Rule("assign", r"""(?i)(token|secret)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+        Rule("assign", r"""(?i)(token|secret)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12, True),
         Rule("hex", "[0-9a-f]+", min_length=16),
     ]
     listed = [
@@ -84,6 +84,17 @@ def test_secret_digests_agree_with_brute_force(spark, sample_feed):
     assert any(listed)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ['\U0001f600 Token = "0123456789abcdef"', "password = only.eleven", None]
+    rows = table(spark, "doc_id long, text string", list(enumerate(texts)))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [((1, 0, 1), "assign:2:27,hex:11:27"), ((0, 0, 0), ""), ((0, 0, 0), "")]
+    assert [row[1:] for row in in_id_order(queries.document_secrets(spark, str(tmp_path)))] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for counts, spans in expected
+    ]
+
+
 def test_every_stage_takes_effect_and_leaves_other_columns_alone(spark):
     # The token is made up for the test.
     leaky = f'{prose(40, 3)} token = "0123456789abcdef" {prose(5, 4)}'
