@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import flag
@@ -81,18 +81,27 @@ def win_probabilities(source: Tables, first_scored_season: int = FIRST_SCORED_SE
     If the earlier seasons lack either wins or losses, all results get their smoothed win rate.
     """
     rows = materialize(starting_conditions(source))
-    rows = rows.withColumn("features", array_to_vector("features"))
     training = rows.where(F.col("season") < first_scored_season)
     scored = rows.where(F.col("season") >= first_scored_season)
 
     starts, wins = training.selectExpr("count(*)", "count_if(is_win = 1)").first()
     if 0 < wins < starts:
         learner = LogisticRegression(labelCol="is_win", regParam=RIDGE_PENALTY, tol=1e-10)
-        scored = learner.fit(training).transform(scored)
-        probability = vector_to_array(F.col("probability"))[1]
+        model = learner.fit(training.withColumn("features", array_to_vector("features")))
+        probability = _probability(model, F.col("features"))
     else:
         probability = F.lit((wins + PRIOR_WINS) / (starts + PRIOR_STARTS))
 
     margin = F.lit(LEAST_PROBABILITY)
     bounded = F.least(F.greatest(probability, margin), 1 - margin)
     return scored.select("result_id", "is_win", bounded.alias("win_probability"))
+
+
+def _probability(model: LogisticRegressionModel, features: Column) -> Column:
+    """The model's chance of a win, as an expression of its coefficients.
+
+    ``transform`` would send the model to the tasks with its training summary, which holds the
+    session. A session can't be serialized once any job in it has used an ``Observation``.
+    """
+    terms = (features[at] * float(weight) for at, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

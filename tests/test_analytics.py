@@ -9,6 +9,7 @@ from collections import ChainMap, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gridmart.analytics import queries
@@ -175,3 +176,18 @@ def test_odd_starts_are_scored_whatever_there_is_to_learn_from(spark, earlier_po
     scored = rows_of(win_probabilities(source_of(spark, races=races, results=earlier + later)))
     assert [row[0] for row in scored] == [0, 1, 2, 3]
     assert all(0 < row[2] < 1 for row in scored)
+
+
+def test_results_are_scored_in_a_session_that_has_observed_a_job(spark):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+
+    results = [
+        result(10 * n + grid, race_id=n, driver_id=grid, grid=grid, finish_position=grid)
+        for n in (1, 2)
+        for grid in (1, 2)
+    ]
+    source = source_of(spark, races=[race(1, season=2010), race(2)], results=results)
+    chances = dict(rows_of(win_probabilities(source), "result_id", "win_probability"))
+    assert set(chances) == {21, 22} and 0 < chances[22] < 0.5 < chances[21] < 1
