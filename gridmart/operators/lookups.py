@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from gridmart.operators.keys import UNKNOWN_KEY
 from gridmart.operators.skew import SALTED_ID, salted
 
+# A few megabytes of ids and keys.
+BROADCAST_ROWS = 100_000
+
 
 class OnMiss(Enum):
     """What happens to a fact row whose id is null or absent from the dimension."""
@@ -29,6 +32,15 @@ def or_unknown(key: Column | str) -> Column:
     return F.coalesce(key, F.lit(UNKNOWN_KEY))
 
 
+def shuffled_if_large(stored: DataFrame) -> DataFrame:
+    """A stored table, which joins may broadcast only if it has at most ``BROADCAST_ROWS`` rows.
+
+    Spark goes by the compressed size of the columns used, and so takes millions of ids and keys for
+    a small table. Each of a job's many joins would then pass all of them through the driver anew.
+    """
+    return stored.hint("merge") if stored.count() > BROADCAST_ROWS else stored
+
+
 def star_join(fact: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
     """Inner-join a fact to dimensions, each on its first column."""
     for members in dimensions:

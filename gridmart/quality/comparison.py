@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.keys import Dimension
-from gridmart.operators.lookups import OnMiss, look_up_key
+from gridmart.operators.lookups import OnMiss, look_up_key, shuffled_if_large
 from gridmart.operators.skew import hot_ids
 from gridmart.session import in_parallel, materialize
 from gridmart.tables import Tables
@@ -56,6 +56,6 @@ def _rows_by_ids(warehouse: Tables) -> DataFrame:
     counts = materialize(keys.groupBy(keys.columns).count())
     hot = hot_ids([counts], [member.key for member in _MEMBERS])
     for member in _MEMBERS:
-        ids, crowded = warehouse[member.table], hot.get(member.key, ())
+        ids, crowded = shuffled_if_large(warehouse[member.table]), hot.get(member.key, ())
         counts = look_up_key(counts, ids, member.key, [member.id], OnMiss.NULL_KEY, hot=crowded)
     return counts

@@ -17,6 +17,7 @@ from gridmart.warehouse.dimensions import (
     DRIVER,
     SESSION_TYPE,
     SOURCED_DIMENSIONS,
+    for_lookups,
     keyed_dimensions,
     members,
     session_types,
@@ -60,7 +61,7 @@ def _constellation(
     source: Tables, wanted: tuple[Dimension, ...], numbered: bool, deferred: Dimension | None = None
 ) -> Tables:
     dimensions = keyed_dimensions(members(source, keyword_group), numbered, wanted)
-    lookups = constellation_keys(dimensions, deferred)
+    lookups = constellation_keys(for_lookups(dimensions) if numbered else dimensions, deferred)
 
     def keys(*tables: str) -> FactKeys:
         return lookups.spreading(*(source[table] for table in tables)) if numbered else lookups

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable
 from functools import partial
 
@@ -13,6 +14,7 @@ from gridmart.functions.labels import full_name, look_up, standardize
 from gridmart.functions.numbers import flag
 from gridmart.operators.groups import exists_flag, mark_last_in_group
 from gridmart.operators.keys import Dimension
+from gridmart.operators.lookups import shuffled_if_large
 from gridmart.tables import LazyTables, Tables
 from gridmart.warehouse import geography
 from gridmart.warehouse.status_groups import CLASSIFIED_GROUPS
@@ -27,6 +29,9 @@ SESSION_TYPE = Dimension("session_type")
 
 SOURCED_DIMENSIONS = (CIRCUIT, RACE, DRIVER, CONSTRUCTOR, STATUS)
 
+# The dimensions that grow with the facts, and may be too large to broadcast.
+GROWING_DIMENSIONS = (RACE, DRIVER, CONSTRUCTOR)
+
 GRAND_PRIX = 1
 SPRINT = 2
 
@@ -159,3 +164,13 @@ def keyed_dimensions(
         return with_keys(unkeyed[dimension.table], dimension, numbered)
 
     return LazyTables({dimension.table: partial(keyed, dimension) for dimension in wanted})
+
+
+def for_lookups(stored: Tables) -> Tables:
+    """The tables, with the growing dimensions ``shuffled_if_large`` as they are on first use."""
+
+    def sized(table: str) -> DataFrame:
+        return shuffled_if_large(stored[table])
+
+    growing = [dimension.table for dimension in GROWING_DIMENSIONS if dimension.table in stored]
+    return ChainMap(LazyTables({table: partial(sized, table) for table in growing}), stored)

@@ -14,10 +14,9 @@ from gridmart.operators.keys import UNKNOWN_KEY, Dimension
 from gridmart.operators.lookups import OnMiss, look_up_key
 from gridmart.operators.skew import HOT_ROWS, hot_ids
 from gridmart.tables import Tables
-from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DATE, DRIVER, RACE
+from gridmart.warehouse.dimensions import CIRCUIT, DATE, GROWING_DIMENSIONS, RACE
 
-# The ids of the dimensions that grow with the facts, and may be too large to broadcast.
-_GROWING_IDS = (RACE.id, DRIVER.id, CONSTRUCTOR.id)
+_GROWING_IDS = tuple(dimension.id for dimension in GROWING_DIMENSIONS)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from gridmart.warehouse.dimensions import (
     DATE,
     DRIVER,
     SOURCED_DIMENSIONS,
+    for_lookups,
     keyed_dimensions,
     members,
 )
@@ -53,7 +54,7 @@ def star_keys(dimensions: Tables, deferred: Dimension | None = None) -> FactKeys
 
 def _star(source: Tables, numbered: bool, deferred: Dimension | None = None) -> Tables:
     dimensions = keyed_dimensions(members(source, coarse_group, race_context=False), numbered)
-    lookups = star_keys(dimensions, deferred)
+    lookups = star_keys(for_lookups(dimensions) if numbered else dimensions, deferred)
 
     def keys(*tables: str) -> FactKeys:
         return lookups.spreading(*(source[table] for table in tables)) if numbered else lookups
