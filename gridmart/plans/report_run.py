@@ -11,11 +11,13 @@ from gridmart.reports.parameters import DEFAULTS, ReportParameters
 from gridmart.sources.feed import snapshot
 from gridmart.sources.store import TableStore
 from gridmart.tables import LazyTables, Tables
+from gridmart.warehouse.dimensions import for_lookups
 from gridmart.warehouse.history import driver_versions
 
 
 def star_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -> Tables:
     """The reports on a star warehouse, by name."""
+    tables = for_lookups(tables)
     return LazyTables(
         {
             "top_winners": lambda: star.top_winners(tables, chosen.top_drivers),
@@ -35,6 +37,7 @@ def star_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -> Tables:
 
 def constellation_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -> Tables:
     """The reports on a constellation warehouse, by name."""
+    tables = for_lookups(tables)
     return LazyTables(
         {
             "top_grand_prix_winners": lambda: constellation.top_grand_prix_winners(
@@ -63,7 +66,7 @@ def constellation_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -
 
 def cube_reports(tables: Tables, chosen: ReportParameters = DEFAULTS) -> Tables:
     """The reports on a processed cube, or on the cube over a star warehouse, by name."""
-    racing = racing_cube(tables)
+    racing = racing_cube(for_lookups(tables))
     return LazyTables(
         {
             "cube_top_drivers": lambda: cube.top_drivers(racing, chosen.top_drivers),

@@ -8,6 +8,7 @@ import pytest
 
 from gridmart.operators import lookups
 from gridmart.plans.full_load import write_warehouse
+from gridmart.plans.report_run import cube_reports, star_reports
 from gridmart.quality.comparison import compare_warehouses
 from gridmart.sources.feed import read_source
 from gridmart.warehouse import constellation, star
@@ -43,3 +44,9 @@ def test_full_loads_and_their_comparison_broadcast_no_large_dimension(source, st
     for rows in (tables["fact_race_result"], enriched, differences):
         assert not broadcast_members(physical_plan(rows))
     assert store["fact_race_result"].count() == 1 and differences.isEmpty()
+
+
+def test_standing_reports_broadcast_no_large_dimension(source, store, all_large):
+    write_warehouse(star.build_star(source), store, star.FACT_TABLES)
+    for report in (star_reports(store)["top_winners"], cube_reports(store)["cube_top_drivers"]):
+        assert not broadcast_members(physical_plan(report))
