@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.dates import date_literal, timestamp_literal
 from gridmart.operators.changes import CHANGED, NEW, changed_rows
 from gridmart.operators.keys import UNKNOWN_KEY, UNKNOWN_LABEL, Dimension
+from gridmart.operators.lookups import shuffled_if_large
 from gridmart.operators.versions import CURRENT, EXPIRED, as_first_versions, validity
 from gridmart.session import materialize
 
@@ -31,7 +32,8 @@ def merge_overwriting(
     if stored is None:
         return _inserted(extract, dimension, now, after_key=0)
     attributes = _attributes(extract, dimension)
-    changes = materialize(changed_rows(extract, stored, [dimension.id], attributes))
+    current = shuffled_if_large(stored)
+    changes = materialize(changed_rows(extract, current, [dimension.id], attributes))
     if changes.isEmpty():
         return stored
 
@@ -57,8 +59,9 @@ def merge_versioning(
         return _inserted(as_first_versions(extract), dimension, now, after_key=0)
     attributes = _attributes(extract, dimension)
     is_current = F.col("row_status") == CURRENT
+    current = shuffled_if_large(stored).where(is_current)
     changes = materialize(
-        changed_rows(extract, stored.where(is_current), [dimension.id], attributes, ["version_no"])
+        changed_rows(extract, current, [dimension.id], attributes, ["version_no"])
     )
     if changes.isEmpty():
         return stored

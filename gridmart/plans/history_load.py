@@ -30,6 +30,7 @@ from gridmart.warehouse.dimensions import (
     RACE,
     SESSION_TYPE,
     SOURCED_DIMENSIONS,
+    for_lookups,
     session_types,
 )
 from gridmart.warehouse.increments import IS_LINKED, RACES_PER_RANGE, Increment, partition_columns
@@ -174,7 +175,7 @@ class HistoryLoad:
         """Summarize the races anew, but for those whose row in ``current`` is still up to date."""
         if history.WEEKEND_TABLE not in self.tables:
             return
-        keys, stored = history.history_keys(self.warehouse), self._weekends()
+        keys, stored = history.history_keys(for_lookups(self.warehouse)), self._weekends()
         races = source["races"]
         if current is not None:
             races = materialize(stale_races(races, keys, self.warehouse, current))

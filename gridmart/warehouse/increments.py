@@ -24,6 +24,7 @@ from gridmart.functions.numbers import flag
 from gridmart.operators.changes import differing_rows
 from gridmart.operators.groups import join_groups
 from gridmart.operators.keys import UNKNOWN_KEY
+from gridmart.operators.lookups import shuffled_if_large
 from gridmart.operators.sequences import BLOCK, in_blocks, is_free, taken_numbers
 from gridmart.session import materialize
 from gridmart.sources.buckets import Buckets
@@ -31,7 +32,14 @@ from gridmart.sources.catalog import from_catalog
 from gridmart.sources.store import FileLayout, TableStore
 from gridmart.tables import Tables
 from gridmart.warehouse import history
-from gridmart.warehouse.dimensions import CIRCUIT, CONSTRUCTOR, DRIVER, RACE, SESSION_TYPE
+from gridmart.warehouse.dimensions import (
+    CIRCUIT,
+    CONSTRUCTOR,
+    DRIVER,
+    RACE,
+    SESSION_TYPE,
+    for_lookups,
+)
 from gridmart.warehouse.fact_keys import FactKeys
 
 RACE_RANGE = "race_range"
@@ -77,11 +85,14 @@ class Increment:
     linked_only: bool = False
     checksums: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self._keys = history.history_keys(for_lookups(self.warehouse))
+
     def new_rows(self, table: str) -> DataFrame | None:
         """The source rows whose grain a fact lacks, as it stores them; None if there are none."""
         rows = history.source_rows(self.source, table)
         teams = [self.source["results"]] if table in history.TEAM_FROM_RESULTS else []
-        keys = history.history_keys(self.warehouse).spreading(rows, *teams)
+        keys = self._keys.spreading(rows, *teams)
         if table in KEYED_GRAINS:
             unstored = self._unstored_by_keys(table, rows, keys)
         else:
@@ -126,7 +137,9 @@ class Increment:
         grain = ID_GRAINS[table]
         with from_catalog(self.warehouse, table) as stored:
             new = _unless_empty(rows.select(grain).join(self._held(stored), grain, "left_anti"))
-        return None if new is None else rows.join(new, grain, "left_semi").select(rows.columns)
+        if new is None:
+            return None
+        return rows.join(shuffled_if_large(new), grain, "left_semi").select(rows.columns)
 
     def _unstored_by_keys(self, table: str, rows: DataFrame, keys: FactKeys) -> DataFrame | None:
         """Compares bitmaps of numbers, so only the rows that turn out to be new are ever moved."""
@@ -146,10 +159,13 @@ class Increment:
 
         in_touched = F.col(RACE_RANGE).isin(touched)
         held = taken_numbers(self._held(stored).where(in_touched), run, number)
-        compared = blocks.where(in_touched).join(held, [*run, BLOCK], "left")
+        compared = shuffled_if_large(blocks).where(in_touched).join(held, [*run, BLOCK], "left")
         lacking = compared.where("sent & ~coalesce(taken, 0L) <> 0").select(*ids, BLOCK, "taken")
         if (lacking := _unless_empty(lacking)) is None:
             return None
+        # A block of laps stands for dozens of rows, which its broadcast spares a shuffle.
+        if table != "fact_lap_time":
+            lacking = shuffled_if_large(lacking)
         candidates = join_groups(in_blocks(rows, number), lacking, [*ids, BLOCK], "inner")
         return candidates.where(is_free(number)).select(*rows.columns)
 

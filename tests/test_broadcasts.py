@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
 from gridmart.operators import lookups
 from gridmart.plans.full_load import write_warehouse
+from gridmart.plans.history_load import HistoryLoad
 from gridmart.plans.report_run import cube_reports, star_reports
 from gridmart.quality.comparison import compare_warehouses
 from gridmart.sources.feed import read_source
 from gridmart.warehouse import constellation, star
 from tests.made_up import event, result, write_feed
-from tests.plans import physical_plan
+from tests.plans import physical_plan, written_plans
+
+JUNE = datetime(2020, 6, 1)
 
 
 @pytest.fixture
@@ -50,3 +54,13 @@ def test_standing_reports_broadcast_no_large_dimension(source, store, all_large)
     write_warehouse(star.build_star(source), store, star.FACT_TABLES)
     for report in (star_reports(store)["top_winners"], cube_reports(store)["cube_top_drivers"]):
         assert not broadcast_members(physical_plan(report))
+
+
+def test_a_history_load_broadcasts_no_large_dimension(source, store, all_large):
+    load = HistoryLoad(store, ["dim_race", "dim_driver", "dim_constructor", "fact_lap_time"])
+    with written_plans() as plans:
+        load.run(source, JUNE)
+    of_laps = [plan for plan in plans if "block#" in plan]
+    assert of_laps and not broadcast_members("".join(of_laps))
+    linked = store["fact_lap_time"].select("race_key", "driver_key", "constructor_key")
+    assert linked.collect() == [(1, 1, 1)]
