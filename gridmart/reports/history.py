@@ -11,7 +11,7 @@ from gridmart.operators.aggregation import ROW_COUNT, Measure, aggregate, combin
 from gridmart.operators.cleanse import union_all, union_tagged
 from gridmart.operators.groups import attach_aggregates
 from gridmart.operators.keys import UNKNOWN_KEY
-from gridmart.operators.lookups import or_unknown, point_in_time_join
+from gridmart.operators.lookups import or_unknown, point_in_time_join, shuffled_if_large
 from gridmart.operators.versions import CURRENT
 from gridmart.tables import Tables
 from gridmart.warehouse.dimensions import CONSTRUCTOR, DRIVER, RACE
@@ -86,6 +86,7 @@ def lineage(history: Tables) -> DataFrame:
 
     A count of unknown members is null if the fact has no such key.
     """
+    race_days = shuffled_if_large(history[RACE.table]).select(RACE.key, "race_date")
 
     def per_load(table: str) -> DataFrame:
         fact = history[table]
@@ -95,7 +96,6 @@ def lineage(history: Tables) -> DataFrame:
             if dimension.key in fact.columns
         }
         counts = {"stored_rows": ROW_COUNT, **unknown}
-        race_days = history[RACE.table].select(RACE.key, "race_date")
         dated = aggregate(fact, ["audit_key", RACE.key], counts).join(race_days, RACE.key)
         days = {
             "first_race_date": Measure("min", "race_date"),

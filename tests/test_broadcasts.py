@@ -12,6 +12,7 @@ from gridmart.plans.full_load import write_warehouse
 from gridmart.plans.history_load import HistoryLoad
 from gridmart.plans.report_run import cube_reports, star_reports
 from gridmart.quality.comparison import compare_warehouses
+from gridmart.reports.history import lineage
 from gridmart.sources.feed import read_source
 from gridmart.warehouse import constellation, star
 from tests.made_up import event, result, write_feed
@@ -64,3 +65,10 @@ def test_a_history_load_broadcasts_no_large_dimension(source, store, all_large):
     assert of_laps and not broadcast_members("".join(of_laps))
     linked = store["fact_lap_time"].select("race_key", "driver_key", "constructor_key")
     assert linked.collect() == [(1, 1, 1)]
+
+
+def test_the_lineage_broadcasts_no_large_dimension(source, store, all_large):
+    HistoryLoad(store).run(source, JUNE)
+    traced = lineage(store)
+    assert not broadcast_members(physical_plan(traced))
+    assert sum(row.stored_rows for row in traced.collect()) == 2
