@@ -44,11 +44,23 @@ def without_copies(rows: DataFrame, run: Sequence[str], number: str) -> DataFram
     Run and number must not be null. Saying so in the plan lets all uses of the result share one
     shuffle, whatever conditions Spark infers from their joins.
     """
+    return unpacked(packed_blocks(rows, run, number))
+
+
+def packed_blocks(rows: DataFrame, run: Sequence[str], number: str) -> DataFrame:
+    """One row per run and block, with the array of its distinct ``events``.
+
+    Joining blocks before they are ``unpacked`` spares the join a sort of all their events.
+    """
     is_placed = " AND ".join(f"{name} IS NOT NULL" for name in (*run, number, BLOCK))
     values = ", ".join(name for name in rows.columns if name not in (*run, BLOCK))
     blocks = in_blocks(rows, number).where(is_placed).groupBy(*run, BLOCK)
-    packed = blocks.agg(F.expr(f"collect_set(struct({values})) AS events"))
-    return packed.selectExpr(*run, "inline(events)", BLOCK)
+    return blocks.agg(F.expr(f"collect_set(struct({values})) AS events"))
+
+
+def unpacked(blocks: DataFrame) -> DataFrame:
+    """One row per event of ``packed_blocks``, with all other columns of its block."""
+    return blocks.selectExpr(f"* EXCEPT (events, {BLOCK})", "inline(events)", BLOCK)
 
 
 def join_per_block(rows: DataFrame, blocks: DataFrame, run: Sequence[str], how: str) -> DataFrame:

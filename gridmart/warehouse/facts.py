@@ -15,7 +15,13 @@ from gridmart.functions.numbers import flag
 from gridmart.operators.cleanse import union_tagged
 from gridmart.operators.groups import first_rows, gap_to_best, summarize
 from gridmart.operators.keys import Dimension
-from gridmart.operators.sequences import BLOCK, join_per_block, without_copies
+from gridmart.operators.sequences import (
+    BLOCK,
+    join_per_block,
+    packed_blocks,
+    unpacked,
+    without_copies,
+)
 from gridmart.tables import Tables
 from gridmart.warehouse.dimensions import (
     CIRCUIT,
@@ -43,6 +49,7 @@ IS_PODIUM = "finish_position <= 3"
 IS_POLE = "grid = 1"
 IS_OUTLIER = f"duration_ms > {LONGEST_REGULAR_STOP_MS}"
 
+_LAP_COLUMNS = (*ENTRY, "lap", "lap_position", "time_ms")
 _RESULT_DIMENSIONS = (CIRCUIT, DRIVER, CONSTRUCTOR, STATUS)
 _EVENT_KEYS = ("season", "date_key", "race_key", "circuit_key", "driver_key")
 _TEAM_EVENT_KEYS = (*_EVENT_KEYS, "constructor_key")
@@ -152,16 +159,19 @@ def distinct_laps(laps: DataFrame) -> DataFrame:
     """Each lap once, in blocks. Laps that come in blocks are taken to be without copies already."""
     if BLOCK in laps.columns:
         return laps
-    return without_copies(laps.select(*ENTRY, "lap", "lap_position", "time_ms"), ENTRY, "lap")
+    return without_copies(laps.select(*_LAP_COLUMNS), ENTRY, "lap")
 
 
 def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -> DataFrame:
     """Each lap once, under its dimension keys; with a team key if ``teams`` has each entry's team.
 
     This is by far the largest table. All lookups are made once per block of laps, so the laps
-    take part in a single join, and on a key that no busy driver or race can crowd.
+    take part in a single join, and on a key that no busy driver or race can crowd. Laps that
+    may have copies are packed to drop those, and stay packed until after that join.
     """
-    laps = distinct_laps(laps)
+    may_have_copies = BLOCK not in laps.columns
+    if may_have_copies:
+        laps = packed_blocks(laps.select(*_LAP_COLUMNS), ENTRY, "lap")
     blocks = laps.select(*ENTRY, BLOCK).distinct()
     if teams is None:
         key_columns = _EVENT_KEYS
@@ -170,6 +180,8 @@ def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -
         key_columns = _TEAM_EVENT_KEYS
         blocks = keys.attach(blocks.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
     keyed = join_per_block(laps, blocks, ENTRY, "inner")
+    if may_have_copies:
+        keyed = unpacked(keyed)
     return keyed.selectExpr(*ENTRY, "lap", *key_columns, "lap_position", "time_ms")
 
 

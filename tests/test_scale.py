@@ -18,14 +18,14 @@ from gridmart.quality.queries import check_unique
 from gridmart.reports import cube_queries
 from gridmart.reports import queries as reports
 from gridmart.session import overriding
-from gridmart.sources.feed import read_source
+from gridmart.sources.feed import read_source, snapshot
 from gridmart.warehouse import queries as warehouse
 from gridmart.warehouse.constellation import constellation_view
 from gridmart.warehouse.dimensions import CONSTRUCTOR
 from gridmart.warehouse.fact_keys import FactKeys
 from gridmart.warehouse.facts import with_pole_gaps
 from tests.comparison import rows_of
-from tests.made_up import AS_IF_LARGE
+from tests.made_up import AS_IF_LARGE, event, feed_of, result
 from tests.plans import optimized_plan, physical_plan, written_plans
 
 # Makes a partition of a few kilobytes count as skewed.
@@ -195,3 +195,13 @@ def test_only_suspect_laps_are_shuffled_to_find_repeats(spark, small_feed):
 def test_stored_rows_that_share_a_grain_are_merged_before_the_anti_join(spark):
     stored = spark.range(9).selectExpr("id % 2 AS id")
     assert "Aggregate" in optimized_plan(unseen_rows(spark.range(3), stored, ["id"]))
+
+
+def test_laps_with_copies_get_their_keys_before_they_are_unpacked(spark):
+    sent = [event(lap=1, time_ms=90), event(lap=1, time_ms=90), event(lap=70)]
+    feed = feed_of(spark, lap_times=[*sent, event(lap=1, driver_id=404)], results=[result(1)])
+    fact = constellation_view(snapshot(feed, keep_lap_copies=True))["fact_lap_time"]
+    plan = optimized_plan(fact)
+    assert plan.count("Generate inline") == 1 and plan.index("Generate") < plan.index("Join")
+    expected = constellation_view(snapshot(feed))["fact_lap_time"].collect()
+    assert len(expected) == 3 and Counter(fact.collect()) == Counter(expected)
