@@ -6,7 +6,9 @@ partitioned by season answers them without a join and without reading other seas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import age_in_years
@@ -162,12 +164,18 @@ def distinct_laps(laps: DataFrame) -> DataFrame:
     return without_copies(laps.select(*_LAP_COLUMNS), ENTRY, "lap")
 
 
-def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -> DataFrame:
+def lap_times(
+    laps: DataFrame,
+    keys: FactKeys,
+    teams: DataFrame | None = None,
+    cluster_by: Sequence[Column] = (),
+) -> DataFrame:
     """Each lap once, under its dimension keys; with a team key if ``teams`` has each entry's team.
 
     This is by far the largest table. All lookups are made once per block of laps, so the laps
     take part in a single join, and on a key that no busy driver or race can crowd. Laps that
-    may have copies are packed to drop those, and stay packed until after that join.
+    may have copies are packed to drop those, and stay packed until after that join, and after
+    the shuffle that brings equal values of ``cluster_by``, expressions of the keys, together.
     """
     may_have_copies = BLOCK not in laps.columns
     if may_have_copies:
@@ -180,6 +188,8 @@ def lap_times(laps: DataFrame, keys: FactKeys, teams: DataFrame | None = None) -
         key_columns = _TEAM_EVENT_KEYS
         blocks = keys.attach(blocks.join(teams, ENTRY, "left"), CIRCUIT, DRIVER, CONSTRUCTOR)
     keyed = join_per_block(laps, blocks, ENTRY, "inner")
+    if cluster_by:
+        keyed = keyed.withColumn("_cluster", F.struct(*cluster_by)).hint("rebalance", "_cluster")
     if may_have_copies:
         keyed = unpacked(keyed)
     return keyed.selectExpr(*ENTRY, "lap", *key_columns, "lap_position", "time_ms")

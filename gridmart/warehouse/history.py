@@ -7,10 +7,11 @@ null: a failed lookup points to the unknown member.
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.keys import UNKNOWN_LABEL, Dimension
@@ -100,10 +101,13 @@ def source_rows(source: Tables, table: str) -> DataFrame:
     return source[APPENDED_TABLES[table]]
 
 
-def fact_rows(table: str, rows: DataFrame, source: Tables, keys: FactKeys) -> DataFrame:
+def fact_rows(
+    table: str, rows: DataFrame, source: Tables, keys: FactKeys, laps_by: Sequence[Column] = ()
+) -> DataFrame:
     """Some of a fact's ``source_rows``, as that fact stores them.
 
-    Teams and qualifying gaps are taken from the whole source, not just from these rows.
+    Teams and qualifying gaps are taken from the whole source, not just from these rows. Laps come
+    clustered by the expressions ``laps_by``.
     """
     match table:
         case "fact_race_result":
@@ -114,7 +118,8 @@ def fact_rows(table: str, rows: DataFrame, source: Tables, keys: FactKeys) -> Da
             times, all_times = facts.qualifying_times(rows), facts.qualifying_times(sessions)
             return facts.qualifying(facts.with_pole_gaps(times, keys, all_times), keys)
         case "fact_lap_time":
-            return facts.lap_times(rows, keys, facts.lowest_team_per_entry(source["results"]))
+            teams = facts.lowest_team_per_entry(source["results"])
+            return facts.lap_times(rows, keys, teams, laps_by)
         case "fact_pit_stop":
             return facts.pit_stops(rows, keys, facts.lowest_team_per_entry(source["results"]))
         case "fact_driver_standing":

@@ -15,6 +15,7 @@ that a repair ever replaces.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -100,9 +101,9 @@ class Increment:
         if unstored is None:
             return None
 
-        fact = history.fact_rows(table, unstored, self.source, keys)
-        is_linked = " AND ".join(f"{k} <> {UNKNOWN_KEY}" for k in _LATE_KEYS if k in fact.columns)
-        places = {RACE_RANGE: self._race_range(), IS_LINKED: flag(is_linked)}
+        laps_by = [self._race_range(), _is_linked(_LATE_KEYS)]
+        fact = history.fact_rows(table, unstored, self.source, keys, laps_by)
+        places = {RACE_RANGE: self._race_range(), IS_LINKED: _is_linked(fact.columns)}
         stamped = fact.withColumn("audit_key", F.lit(self.audit_key))
         return stamped.withColumns({name: places[name] for name in partition_columns(table)})
 
@@ -121,7 +122,8 @@ class Increment:
         layout = self.layout(table)
         if isinstance(layout, Buckets):
             return layout.dealt(rows)
-        return rows.hint("rebalance", *layout)
+        # New laps are arranged already, while they are still packed in blocks.
+        return rows if table == "fact_lap_time" else rows.hint("rebalance", *layout)
 
     def _race_range(self) -> Column:
         """The range of a row's race key. The unknown race has one of its own."""
@@ -179,6 +181,10 @@ class Increment:
         return touched
 
 
+def _is_linked(columns: Collection[str]) -> Column:
+    return flag(" AND ".join(f"{key} <> {UNKNOWN_KEY}" for key in _LATE_KEYS if key in columns))
+
+
 def _ranges_in(rows: DataFrame) -> set[int]:
     return {row[RACE_RANGE] for row in rows.select(RACE_RANGE).distinct().collect()}
 

@@ -14,6 +14,7 @@ from gridmart.operators.changes import unseen_rows
 from gridmart.operators.groups import attach_aggregates, latest_rows
 from gridmart.operators.lookups import OnMiss
 from gridmart.operators.versions import as_first_versions
+from gridmart.plans.history_load import HistoryLoad
 from gridmart.quality.queries import check_unique
 from gridmart.reports import cube_queries
 from gridmart.reports import queries as reports
@@ -25,7 +26,7 @@ from gridmart.warehouse.dimensions import CONSTRUCTOR
 from gridmart.warehouse.fact_keys import FactKeys
 from gridmart.warehouse.facts import with_pole_gaps
 from tests.comparison import rows_of
-from tests.made_up import AS_IF_LARGE, event, feed_of, result
+from tests.made_up import AS_IF_LARGE, LONG_AGO, event, feed_of, result
 from tests.plans import optimized_plan, physical_plan, written_plans
 
 # Makes a partition of a few kilobytes count as skewed.
@@ -205,3 +206,13 @@ def test_laps_with_copies_get_their_keys_before_they_are_unpacked(spark):
     assert plan.count("Generate inline") == 1 and plan.index("Generate") < plan.index("Join")
     expected = constellation_view(snapshot(feed))["fact_lap_time"].collect()
     assert len(expected) == 3 and Counter(fact.collect()) == Counter(expected)
+
+
+def test_a_history_load_shuffles_no_single_laps_to_their_files(spark, store):
+    feed = feed_of(spark, lap_times=[event(lap=1), event(lap=2), event(lap=1, race_id=404)])
+    load = HistoryLoad(store, ["dim_race", "fact_lap_time"])
+    with written_plans() as plans:
+        load.apply(snapshot(feed, keep_lap_copies=True), LONG_AGO, audit_key=1)
+    ((single, packed),) = [plan.split("Generate inline") for plan in plans if "inline" in plan]
+    assert "Exchange" not in single and "REBALANCE" in packed
+    assert rows_of(store["fact_lap_time"], "race_range", "lap") == [(-1, 1), (0, 1), (0, 2)]
