@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import ChainMap, Counter
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.operators.checks import table_counts
 from gridmart.operators.cleanse import union_tagged
 from gridmart.plans.full_load import LoadRefused, write_warehouse
 from gridmart.quality.constraints import CONSTRAINTS, FAULTS
@@ -34,28 +35,44 @@ def publish_checked(
     Faulty rows are added to their fact's namesake in ``quarantine`` with their ``run_no`` and
     ``fault``, and the counts to its ``checked_runs``. If there is any, a ``strict`` run raises
     ``LoadRefused`` with those counts and leaves the warehouse as it was.
+
+    The facts are written straight into a load that is published only after the checks.
     """
-    spark, tables = warehouse.spark, build_constellation(source)
+    tables = build_constellation(source, shuffle_large=False)
+    with warehouse.reload() as draft:
+
+        def keep_clean(fact: str) -> DataFrame:
+            judged = CONSTRAINTS[fact].with_fault(tables[fact])
+            if not by_season:
+                return draft.sort_out(fact, judged, "fault")
+            judged = materialize(judged)
+            clean = judged.where("fault IS NULL").drop("fault")
+            draft.create(fact, clean.hint("rebalance", "season"), ["season"])
+            return judged.where("fault IS NOT NULL")
+
+        rejected = dict(zip(FACT_TABLES, in_parallel(warehouse.spark, keep_clean, FACT_TABLES)))
+        report, faulty = _record_run(draft, rejected, quarantine)
+        if strict and faulty:
+            raise LoadRefused(f"faulty rows in {', '.join(faulty)}; see {quarantine.root}", report)
+        write_warehouse(tables, draft, facts=())
+    return report
 
-    def judge(fact: str) -> DataFrame:
-        return materialize(CONSTRAINTS[fact].with_fault(tables[fact]))
 
-    judged = dict(zip(FACT_TABLES, in_parallel(spark, judge, FACT_TABLES)))
-    faults = union_tagged({fact: rows.select("fault") for fact, rows in judged.items()}, "fact")
+def _record_run(
+    clean: Tables, rejected: Tables, quarantine: TableStore
+) -> tuple[DataFrame, list[str]]:
+    """Quarantine the rejected rows; return the run's counts and the facts that have such rows."""
+    faults = union_tagged({fact: rows.select("fault") for fact, rows in rejected.items()}, "fact")
     counts = Counter({row[:2]: row[2] for row in faults.groupBy("fact", "fault").count().collect()})
+    sizes = dict(table_counts({fact: clean[fact] for fact in rejected}).collect())
 
     run_no = len(quarantine.batches(RUNS_TABLE)) + 1
-    lines = [(run_no, fact, *(counts[fact, fault] for fault in (*FAULTS, None))) for fact in judged]
-    report = small_table(spark, lines, _REPORT_SCHEMA)
+    lines = [(run_no, t, *(counts[t, fault] for fault in FAULTS), sizes[t]) for t in rejected]
+    report = small_table(quarantine.spark, lines, _REPORT_SCHEMA)
     faulty = {
-        fact: rows.where("fault IS NOT NULL").withColumn("run_no", F.lit(run_no))
-        for fact, rows in judged.items()
+        fact: rows.withColumn("run_no", F.lit(run_no))
+        for fact, rows in rejected.items()
         if any(counts[fact, fault] for fault in FAULTS)
     }
     quarantine.append_all({RUNS_TABLE: report.coalesce(1), **faulty})
-    if strict and faulty:
-        raise LoadRefused(f"faulty rows in {', '.join(faulty)}; see {quarantine.root}", report)
-
-    clean = {fact: rows.where("fault IS NULL").drop("fault") for fact, rows in judged.items()}
-    write_warehouse(ChainMap(clean, tables), warehouse, FACT_TABLES, by_season)
-    return report
+    return report, list(faulty)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.operators.groups import attach_aggregates
+from gridmart.operators.groups import summarize
 from gridmart.session import materialize
 
 BAD_KEY = "bad_key"
@@ -38,7 +38,10 @@ class Constraints:
             return judged
         judged = materialize(judged)
         sound = judged.where("fault IS NULL")
-        compared = attach_aggregates(sound, sound, self.grain, first_id=f"min({self.row_id})")
+        grains = summarize(sound, self.grain, first_id=f"min({self.row_id})", holders="count(*)")
+        # Few grains repeat. Stored, they can be broadcast, and the fact's rows stay where they are.
+        shared = materialize(grains.where("holders > 1").drop("holders"))
+        compared = sound.join(shared, list(self.grain), "left")
         repeat = F.when(F.col(self.row_id) > F.col("first_id"), REPEATED)
         checked = compared.withColumn("fault", repeat).drop("first_id")
         return judged.where("fault IS NOT NULL").unionByName(checked)

@@ -21,11 +21,9 @@ from gridmart.files import FileSystem
 from gridmart.session import in_parallel
 from gridmart.sources.buckets import Buckets, passing_table
 from gridmart.sources.partitions import partition_folders
-from gridmart.sources.store import BATCH_NO, TableStore
+from gridmart.sources.store import BATCH_NO, NULL_PARTITION, TableStore
 from gridmart.tables import Tables
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 _current_database_lock = threading.Lock()
 
 
@@ -131,7 +129,7 @@ def _partition_values(folder: str) -> dict[str, str]:
     """The partition columns that a folder stands for, with their values as SQL."""
     _, _, *levels = folder.split("/")
     pairs = (level.split("=", 1) for level in levels)
-    return {name: "NULL" if v == _NULL_PARTITION else _literal(unquote(v)) for name, v in pairs}
+    return {name: "NULL" if v == NULL_PARTITION else _literal(unquote(v)) for name, v in pairs}
 
 
 def _literal(text: str) -> str:

@@ -23,17 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridmart.files import FileSystem
-from gridmart.session import concurrently, in_parallel, scratch_path
+from gridmart.session import concurrently, in_parallel, overriding, scratch_path
 from gridmart.sources.buckets import Buckets
 from gridmart.tables import Tables
 
 BATCH_NO = "batch_no"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_PUBLISHED"
 _ANY_LOAD = "load=*"
 _ANY_BATCH = f"{BATCH_NO}=*"
 
+# With a file open for each of a few partitions, a task needn't sort its rows to write them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 FileLayout = Sequence[str] | Buckets
 Partitioning = Mapping[str, FileLayout]
 
@@ -226,12 +230,30 @@ class _Draft(_Selection):
         yield self
 
     def create(self, table: str, rows: DataFrame, partition_by: FileLayout) -> None:
+        folder = self._declare(table, rows)
+        self._publish(self._write(rows, f"{folder}/{BATCH_NO}=0", partition_by))
+
+    def sort_out(self, table: str, rows: DataFrame, reason: str) -> DataFrame:
+        """Create the table from the rows with a null ``reason``, less that text column.
+
+        The same write puts all other rows in a batch that is never published. They are returned.
+        """
+        folder = self._declare(table, rows.drop(reason))
+        kept, others = f"{folder}/{BATCH_NO}=0", f"{folder}/{BATCH_NO}=1"
+        with overriding(self.spark, _UNSORTED_WRITES):
+            self._write(rows, others, [reason])
+        if self._files.exists(without_reason := f"{others}/{reason}={NULL_PARTITION}"):
+            self._files.move(without_reason, kept)
+        self._publish(kept)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{others}")
+
+    def _declare(self, table: str, rows: DataFrame) -> str:
         if BATCH_NO in rows.columns:
             raise ValueError(f"{table} can't be stored with a column {BATCH_NO} of its own")
         folder = f"{self._loads[0]}/{table}"
         self._files.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         self._schemas[folder] = rows.schema
-        self._publish(self._write(rows, f"{folder}/{BATCH_NO}=0", partition_by))
+        return folder
 
 
 def _parent(path: str) -> str:

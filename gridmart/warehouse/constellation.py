@@ -36,9 +36,13 @@ FACT_TABLES = (
 )
 
 
-def build_constellation(source: Tables) -> Tables:
-    """The constellation's thirteen tables, with surrogate keys that count from 1."""
-    return _constellation(source, SOURCED_DIMENSIONS, numbered=True)
+def build_constellation(source: Tables, shuffle_large: bool = True) -> Tables:
+    """The constellation's thirteen tables, with surrogate keys that count from 1.
+
+    Without ``shuffle_large``, Spark's size limit alone decides which dimensions are broadcast. That
+    shuffles fewer fact rows, but passes more members through the driver.
+    """
+    return _constellation(source, SOURCED_DIMENSIONS, numbered=True, shuffle_large=shuffle_large)
 
 
 def constellation_view(
@@ -58,10 +62,14 @@ def constellation_keys(dimensions: Tables, deferred: Dimension | None = None) ->
 
 
 def _constellation(
-    source: Tables, wanted: tuple[Dimension, ...], numbered: bool, deferred: Dimension | None = None
+    source: Tables,
+    wanted: tuple[Dimension, ...],
+    numbered: bool,
+    deferred: Dimension | None = None,
+    shuffle_large: bool = False,
 ) -> Tables:
     dimensions = keyed_dimensions(members(source, keyword_group), numbered, wanted)
-    lookups = constellation_keys(for_lookups(dimensions) if numbered else dimensions, deferred)
+    lookups = constellation_keys(for_lookups(dimensions) if shuffle_large else dimensions, deferred)
 
     def keys(*tables: str) -> FactKeys:
         return lookups.spreading(*(source[table] for table in tables)) if numbered else lookups
