@@ -202,8 +202,11 @@ class TableStore(Mapping[str, DataFrame]):
     def _write(self, rows: DataFrame, batch: str, partition_by: FileLayout) -> str:
         if isinstance(partition_by, Buckets):
             partition_by.write(rows, f"{self.root}/{batch}")
+        elif partition_by:
+            with overriding(self.spark, _UNSORTED_WRITES):
+                rows.write.parquet(f"{self.root}/{batch}", partitionBy=list(partition_by))
         else:
-            rows.write.parquet(f"{self.root}/{batch}", partitionBy=list(partition_by) or None)
+            rows.write.parquet(f"{self.root}/{batch}")
         return batch
 
     def _publish(self, folder: str) -> None:
@@ -240,8 +243,7 @@ class _Draft(_Selection):
         """
         folder = self._declare(table, rows.drop(reason))
         kept, others = f"{folder}/{BATCH_NO}=0", f"{folder}/{BATCH_NO}=1"
-        with overriding(self.spark, _UNSORTED_WRITES):
-            self._write(rows, others, [reason])
+        self._write(rows, others, [reason])
         if self._files.exists(without_reason := f"{others}/{reason}={NULL_PARTITION}"):
             self._files.move(without_reason, kept)
         self._publish(kept)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridmart.analytics import queries as analytics
@@ -216,3 +217,18 @@ def test_a_history_load_shuffles_no_single_laps_to_their_files(spark, store):
     ((single, packed),) = [plan.split("Generate inline") for plan in plans if "inline" in plan]
     assert "Exchange" not in single and "REBALANCE" in packed
     assert rows_of(store["fact_lap_time"], "race_range", "lap") == [(-1, 1), (0, 1), (0, 2)]
+
+
+def test_partitions_are_written_side_by_side_and_not_sorted_first(spark, store, monkeypatch):
+    setting, in_force = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        in_force.append(int(spark.conf.get(setting)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = spark.range(0, 200, numPartitions=1).selectExpr("id", "int(id % 20) AS part")
+    store.append("numbers", rows, ["part"])
+    assert in_force[0] > 1 and spark.conf.get(setting) == "0"
+    assert rows_of(store["numbers"]) == rows_of(rows)
