@@ -5,19 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.operators.sequences import BLOCK, in_blocks, join_per_block
+from gridmart.operators.sequences import packed_blocks, unpacked
 from gridmart.warehouse.facts import ENTRY
 
+# Sorting this many laps takes a task some 100 MB.
+LAPS_PER_TASK = 1_000_000
 
-def gap_trace(laps: DataFrame) -> DataFrame:
+
+def gap_trace(laps: DataFrame, laps_per_task: int = LAPS_PER_TASK) -> DataFrame:
     """For each of the distinct laps, the elapsed time, running position, gaps and places gained.
 
     A driver's elapsed time is known only while every lap from the first has a time. Laps without it
     take no position, and all their measures are null. Ties go to the lower driver id.
+
+    The laps may have copies. They are counted first, so that more laps make more tasks and not
+    larger ones: their compressed size, which Spark would go by, says little about a sort's memory.
     """
+    cores = laps.sparkSession.sparkContext.defaultParallelism
+    tasks = max(laps.count() // laps_per_task + 1, cores)
+    blocks = packed_blocks(laps.select(*ENTRY, "lap", "time_ms"), ENTRY, "lap")
+    timed = _with_elapsed_time(unpacked(blocks.repartition(tasks, *ENTRY)))
+
     elapsed = F.col("elapsed_ms")
     field = Window.partitionBy("race_id", "lap").orderBy(elapsed.asc_nulls_last(), "driver_id")
-    ordered = _with_elapsed_time(laps).withColumns(
+    ordered = timed.repartition(tasks, "race_id", "lap").withColumns(
         {
             "running_position": F.when(elapsed.isNotNull(), F.row_number().over(field)),
             "gap_to_leader_ms": elapsed - F.first(elapsed).over(field),
@@ -25,20 +36,12 @@ def gap_trace(laps: DataFrame) -> DataFrame:
         }
     )
     before = F.lag("running_position").over(Window.partitionBy(*ENTRY).orderBy("lap"))
-    return ordered.withColumn("places_gained", before - F.col("running_position"))
+    gained = before - F.col("running_position")
+    return ordered.repartition(tasks, *ENTRY).withColumn("places_gained", gained)
 
 
 def _with_elapsed_time(laps: DataFrame) -> DataFrame:
-    """Laps are summed where they lie, within their block, and then only from block to block."""
-    laps = in_blocks(laps, "lap").withColumn("counted_ms", F.expr("IF(lap >= 1, time_ms, NULL)"))
-    totals = laps.groupBy(*ENTRY, BLOCK).agg(
-        F.sum("counted_ms").alias("ms"), F.count("counted_ms").alias("timed")
-    )
-    earlier = Window.partitionBy(*ENTRY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.withColumns({name: F.sum(name).over(earlier) for name in ("ms", "timed")})
-
-    so_far = Window.partitionBy(*ENTRY, BLOCK).orderBy("lap")
-    is_complete = F.col("timed") + F.count("counted_ms").over(so_far) == F.col("lap")
-    elapsed = F.when(is_complete, F.col("ms") + F.sum("counted_ms").over(so_far))
-    started = join_per_block(laps, starts.fillna(0, ["ms", "timed"]), ENTRY, "inner")
-    return started.select(*ENTRY, "lap", elapsed.alias("elapsed_ms"))
+    counted = F.expr("IF(lap >= 1, time_ms, NULL)")
+    so_far = Window.partitionBy(*ENTRY).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    elapsed = F.when(F.count(counted).over(so_far) == F.col("lap"), F.sum(counted).over(so_far))
+    return laps.select(*ENTRY, "lap", elapsed.alias("elapsed_ms"))
